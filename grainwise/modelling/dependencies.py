@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
@@ -79,7 +79,7 @@ def pairwise_dependencies(rows: DataFrame) -> DataFrame:
 
 
 def discover_dependencies(rows: DataFrame, max_columns: int = 2) -> dict[Dependency, int]:
-    """All minimal dependencies on up to `max_columns` columns, with each determinant's number of values.
+    """Minimal dependencies on up to `max_columns` columns, with each determinant's number of values.
 
     `rows` is read twice for each size of determinant, so it should be a stored table.
     """
@@ -88,7 +88,7 @@ def discover_dependencies(rows: DataFrame, max_columns: int = 2) -> dict[Depende
         candidates = [
             Dependency(determinant, dependent)
             for determinant in combinations(rows.columns, size)
-            if not any(name in closure(set(determinant) - {name}, found) for name in determinant)
+            if _worth_testing(determinant, found, rows.columns)
             for dependent in rows.columns
             if dependent not in closure(determinant, found)
         ]
@@ -97,6 +97,23 @@ def discover_dependencies(rows: DataFrame, max_columns: int = 2) -> dict[Depende
     return found
 
 
+def _worth_testing(determinant: tuple[str, ...], found: Collection[Dependency], columns: Sequence[str]) -> bool:
+    """Whether these columns are independent, and would still share a table once `found` is split off.
+
+    A product's name is nearly unique, so name and billed price may happen to identify the product. But
+    the name moves to the product table and the price does not, and the accident says nothing about the
+    design. Of two columns that determine each other, the later one counts as the attribute.
+    """
+    if any(name in closure(set(determinant) - {name}, found) for name in determinant):
+        return False
+    for rule in found:
+        mutual = closure([rule.dependent], found).issuperset(rule.determinant)
+        is_attribute = not mutual or columns.index(rule.dependent) > columns.index(rule.determinant[0])
+        if is_attribute and rule.dependent in determinant and set(determinant) - closure(rule.determinant, found):
+            return False
+    return True
+
+
 def _holding(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
     if not candidates:
         return {}
