@@ -16,10 +16,11 @@ def typed_view(table: Table, strict: bool = False) -> View:
         f"{parse_sql(field.name, field.holds, strict)} AS `{field.name}`" if field.holds else f"`{field.name}`"
         for field in table.fields
     ]
+    selected = ", ".join(columns).replace("{", "{{").replace("}", "}}")
     return View(
         name=f"{table.name}_typed_strict" if strict else f"{table.name}_typed",
         comment=f"{table.name} with real dates and times. Invalid text {'is an error' if strict else 'reads as null'}.",
-        sql=f"SELECT {', '.join(columns)} FROM {{{table.name}}}",
+        sql=f"SELECT {selected} FROM {{{table.name}}}",
     )
 
 

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
 
 
-def exact_cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    """`value` as `target`, or null if it does not fit.
+def exact_cast_sql(column: str, source: T.DataType, target: T.DataType) -> str:
+    """SQL for `column` as `target`, or null if its value does not fit.
 
     Text must be a plain ASCII number, outer spaces aside. An integer is never made by dropping a
     fraction, and nothing wraps around. Decimals round extra places half away from zero.
     """
+    value = f"`{column}`"
     if source == target:
         return value
-    converted = value.try_cast(target)
+    converted = f"try_cast({value} AS {target.simpleString()})"
     if isinstance(source, T.StringType):
         layout = _INTEGER_TEXT if isinstance(target, T.IntegralType) else _DECIMAL_TEXT
-        return F.when(value.rlike(layout), converted)
+        return f"IF({value} RLIKE r'{layout}', {converted}, NULL)"
     if isinstance(target, T.IntegralType) and isinstance(source, T.FractionalType):
-        return F.when(converted == value, converted)
+        return f"IF({converted} = {value}, {converted}, NULL)"
     return converted

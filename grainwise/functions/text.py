@@ -1,7 +1,8 @@
-"""Text as a byte-order locale treats it: only the letters A to Z have a case."""
+"""Text as a byte-order locale treats it, where only A to Z have a case, and text inside SQL."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -18,3 +19,13 @@ def like(text: Column, pattern: str, ignore_case: bool = False) -> Column:
     if ignore_case:
         return F.like(fold_case(text), fold_case(F.lit(pattern)))
     return text.like(pattern)
+
+
+def sql_names(columns: Iterable[str]) -> str:
+    """Column names as a quoted SQL list."""
+    return ", ".join(f"`{name}`" for name in columns)
+
+
+def sql_text(text: str) -> str:
+    """`text` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

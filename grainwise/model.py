@@ -10,6 +10,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
+from string import Formatter
 from typing import Any
 
 from pyspark.sql import types as T
@@ -95,8 +96,8 @@ class Table:
 
     def __post_init__(self) -> None:
         _check_names("column", self.columns)
-        if not self.fields or self.fields[0].type not in ("bigint", "int"):
-            raise DeclarationError(f"table {self.name} must start with an integer key")
+        if not self.fields or self.fields[0].type not in ("bigint", "int") or not self.fields[0].required:
+            raise DeclarationError(f"table {self.name} must start with a required integer key")
 
     @property
     def key(self) -> str:
@@ -156,13 +157,20 @@ class View:
     """A named query that stores no rows.
 
     In `sql`, `{orders}` stands for a table as it is and `{distinct_orders}` for the same table with
-    each row once. The two are the same after a load, so published views pay nothing for it.
+    each row once. The two are the same after a load, so published views pay nothing for it. Earlier
+    views are named the same way, and a literal brace is doubled.
     """
 
     name: str
     comment: str
     sql: str
 
+    @property
+    def sources(self) -> dict[str, str]:
+        """For each placeholder in `sql`, the table or view that it names."""
+        slots = [slot for _, slot, _, _ in Formatter().parse(self.sql) if slot]
+        return {slot: slot.removeprefix("distinct_") for slot in slots}
+
 
 @dataclass(frozen=True)
 class Control:
@@ -199,6 +207,10 @@ class Dataset:
                 raise DeclarationError(f"{table.name} points at {sorted(late)}, not declared before it")
             if parents.count(table.name) > 1:
                 raise DeclarationError(f"{table.name} may point at itself through one column only")
+        for view in self.views:
+            if unknown := set(view.sources.values()) - declared:
+                raise DeclarationError(f"view {view.name} reads {sorted(unknown)}, not declared before it")
+            declared.add(view.name)
         for control in self.controls:
             table = self.table(control.table)
             follows_key = control.measure in (Measure.JOINED, Measure.CHILDLESS)

@@ -7,12 +7,11 @@ Parquet enforces no keys, required columns or foreign keys. An empty result mean
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainwise.functions.casts import exact_cast
+from grainwise.functions.casts import exact_cast_sql
 from grainwise.functions.temporal import parse_sql
 from grainwise.model import Field, data_type
 from grainwise.operators.joins import lookup
@@ -21,7 +20,7 @@ from grainwise.operators.reshape import one_row_per_measure
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether a row has a null in one of the columns."""
-    return reduce(Column.__or__, (F.col(name).isNull() for name in columns), F.lit(False))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
@@ -35,9 +34,9 @@ def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> Dat
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Like `key_violations`, and tell copies (`distinct_rows` is 1) from conflicting versions."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    groups = versions.groupBy(key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-    return groups.where((F.col("row_count") > 1) | F.col(key).isNull())
+    versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    groups = versions.groupBy(key).agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
+    return groups.where(f"row_count > 1 OR `{key}` IS NULL")
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,9 +54,8 @@ def orphans(children: DataFrame, foreign_key: str, parents: DataFrame, key: str)
 
 def unfit_values(rows: DataFrame, field: Field) -> DataFrame:
     """Rows in which a column does not fit its declared type, or the date or time that it stands for."""
-    value = F.col(field.name)
     if field.holds:
-        parsed = F.expr(parse_sql(field.name, field.holds))
+        parsed = parse_sql(field.name, field.holds)
     else:
-        parsed = exact_cast(value, rows.schema[field.name].dataType, data_type(field.type))
-    return rows.where(value.isNotNull() & parsed.isNull())
+        parsed = exact_cast_sql(field.name, rows.schema[field.name].dataType, data_type(field.type))
+    return rows.where(f"`{field.name}` IS NOT NULL AND {parsed} IS NULL")

@@ -18,7 +18,7 @@ ROOTED, BROKEN, LOOP = "rooted", "broken", "loop"
 
 def _with_next(walkers: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the struct `up`: the row of the node that each walker's `next` names, or null."""
-    targets = nodes.select(F.col("node").alias("next"), F.struct(*nodes.columns).alias("up"))
+    targets = nodes.selectExpr("node AS next", "struct(*) AS up")
     return lookup(walkers, targets, "next", "left")
 
 
@@ -56,13 +56,13 @@ def inherit_distance(nodes: DataFrame, key: str, parent_key: str, distance: str)
 
     Unmarked nodes have a null distance. Returns the key and the resulting distance of every node.
     """
-    known = nodes.select(F.col(key).alias("node"), F.col(parent_key).alias("next"), F.col(distance).alias("distance"))
+    known = nodes.select(key, parent_key, distance).toDF("node", "next", "distance")
     reach = 1
     while True:
-        nearest = F.least("distance", F.col("up.distance") + reach)
-        advanced = _with_next(known, known).select("node", "up.next", nearest.alias("distance"))
+        nearest = f"least(distance, up.distance + {reach}) AS distance"
+        advanced = _with_next(known, known).selectExpr("node", "up.next", nearest)
         known, furthest = materialize_measuring(advanced, F.max("distance"))
         reach *= 2
         # A mark that had further to travel would by now have got `reach - 1` steps from its source.
         if furthest is None or furthest < reach - 1:
-            return known.select(F.col("node").alias(key), F.col("distance").alias(distance))
+            return known.select("node", "distance").toDF(key, distance)

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from grainwise.functions.text import sql_text
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,10 +22,10 @@ def stack_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     """`rows` with constant text columns in front."""
-    return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
+    return rows.selectExpr(*(f"{sql_text(text)} AS {name}" for name, text in labels.items()), "*")
 
 
 def one_row_per_measure(measures: DataFrame, value_type: str, name: str = "metric", value: str = "value") -> DataFrame:
     """Turn one row of measures into a row for each, so that they all share one scan. Nulls stay."""
-    alike = measures.selectExpr(*(f"CAST(`{column}` AS {value_type})" for column in measures.columns))
-    return alike.toDF(*measures.columns).unpivot([], measures.columns, name, value)
+    pairs = [f"{sql_text(column)}, CAST(`{column}` AS {value_type})" for column in measures.columns]
+    return measures.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS ({name}, {value})")

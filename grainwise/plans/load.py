@@ -79,10 +79,8 @@ def publish_load(
     ]
     if faults:
         raise LoadRefused(staged, faults)
-    tables = open_release(staged.release, namespace)
-    tables.check_views()
     release = staged.release.store.publish(staged.release)
-    tables.register()
+    open_release(release, namespace).register()
     _log.info("%s loaded: %s", staged.dataset.name, ", ".join(f"{metric} {value}" for metric, value in line.items()))
     return release
 

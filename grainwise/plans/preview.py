@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grainwise.model import Dataset, Table
 from grainwise.operators.reshape import labelled, stack
-from grainwise.plans.screening import DISTANCE, is_kept, screen
+from grainwise.plans.screening import DISTANCE, IS_KEPT, screen
 from grainwise.session import JobPool, materialize
 from grainwise.sources.conform import REASON
 from grainwise.sources.extracts import locate_extract, read_extract
@@ -30,7 +30,7 @@ def preview_rejections(spark: SparkSession, root: str, dataset: Dataset) -> Data
         for table in dataset.tables:
             verdicts[table.name] = pool.submit(decide, table)
     refused = stack(
-        labelled(verdicts[table.name].result().where(~is_kept()), table_name=dataset.full_name(table))
+        labelled(verdicts[table.name].result().where(f"NOT {IS_KEPT}"), table_name=dataset.full_name(table))
         for table in dataset.tables
     )
     return refused.toDF("table_name", "row_key", "reason", "distance")

@@ -15,15 +15,17 @@ Exact copies are no fault: they count once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grainwise.model import Field, Table
+from grainwise.functions.text import sql_names
+from grainwise.model import Table
 from grainwise.operators.hierarchy import inherit_distance
 from grainwise.operators.joins import lookup
 from grainwise.session import materialize
@@ -34,7 +36,19 @@ DISTANCE = "reject_distance"
 VERDICT = "verdict"
 KEPT, REJECTED, CONTESTED = "kept", "rejected", "contested"
 
-_COPIES, _CONTESTED = "_copies", "_contested"
+IS_KEPT = f"{REASON} IS NULL"
+
+
+class Fault(NamedTuple):
+    """A rule's breach: the SQL condition that shows it, and the reason and column to record."""
+
+    condition: str
+    reason: str
+    column: str
+
+
+def missing_values(columns: Sequence[str]) -> list[Fault]:
+    return [Fault(f"`{name}` IS NULL", "missing_value", name) for name in columns]
 
 
 def quarantine_name(table: Table) -> str:
@@ -51,16 +65,25 @@ def empty_quarantine(table: Table) -> StoredTable:
 
 def as_parents(rows: DataFrame, key: str) -> DataFrame:
     """Parents for `judge` from a table whose rows all count as kept."""
-    return rows.select(F.col(key).alias("key")).distinct().withColumn(DISTANCE, F.lit(None).cast("int"))
+    return rows.select(key).distinct().selectExpr(f"`{key}` AS key", f"CAST(NULL AS INT) AS {DISTANCE}")
+
+
+def refuse(rows: DataFrame, faults: Sequence[Fault], overrule: bool = False) -> DataFrame:
+    """Mark each row with the first fault that applies. An earlier reason stays, unless `overrule`."""
+
+    def marked(name: str, values: list[str]) -> str:
+        cases = " ".join(f"WHEN {fault.condition} THEN '{value}'" for fault, value in zip(faults, values, strict=True))
+        return f"CASE {cases} ELSE {name} END" if overrule else f"IF({IS_KEPT}, CASE {cases} END, {name})"
+
+    reasons, columns = [fault.reason for fault in faults], [fault.column for fault in faults]
+    return rows.withColumns({REASON: F.expr(marked(REASON, reasons)), COLUMN: F.expr(marked(COLUMN, columns))})
 
 
-def refuse(rows: DataFrame, faults: list[tuple[Column, str, str]]) -> DataFrame:
-    """Give rows that have no reason yet the first of the (condition, reason, column) that applies."""
-    found = [F.when(F.col(REASON).isNotNull(), F.array(REASON, COLUMN))]
-    found += [F.when(condition, F.lit([reason, column])) for condition, reason, column in faults]
-    first = F.col("_fault")
-    marked = rows.withColumn("_fault", F.coalesce(*found))
-    return marked.withColumns({REASON: first[0], COLUMN: first[1]}).drop("_fault")
+def write_verdicts(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[Part, Part]:
+    """Write marked rows in one pass, sorted by `key`, as a part of kept rows and one of refused rows."""
+    rows = rows.withColumn(VERDICT, F.expr(f"IF({IS_KEPT}, '{KEPT}', '{REJECTED}')"))
+    parts = store.write_split(table.name, rows, key, VERDICT, (KEPT, REJECTED))
+    return parts[KEPT], parts[REJECTED]
 
 
 def judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], probe: DataFrame) -> DataFrame:
@@ -74,16 +97,16 @@ def judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], probe
     # Null if the parent does not exist, 0 if it is kept, else the distance that it hands down.
     links = {field.name: f"_via_{field.name}" for field in table.foreign_keys}
     for field in table.foreign_keys:
-        handed_down = F.coalesce(F.col(DISTANCE) + 1, F.lit(0)).alias(links[field.name])
-        known = parents[field.parent].select(F.col("key").alias(field.name), handed_down)
+        handed_down = f"coalesce({DISTANCE} + 1, 0) AS {links[field.name]}"
+        known = parents[field.parent].selectExpr(f"key AS `{field.name}`", handed_down)
         rows = lookup(rows, known, field.name, "left", probe=probe)
 
-    faults = [(F.col(name).isNull(), "missing_value", name) for name in table.required]
-    faults += [(F.col(name).isNotNull() & F.col(link).isNull(), "orphan", name) for name, link in links.items()]
-    faults += [(F.col(link) > 0, "parent_rejected", name) for name, link in links.items()]
-    nearest = F.array_min(F.array_remove(F.array(F.lit(0), *links.values()), 0))
-    distance = F.when(F.col(REASON) == "parent_rejected", nearest).when(F.col(REASON).isNotNull(), 0)
-    return refuse(rows, faults).withColumn(DISTANCE, distance).drop(*links.values())
+    faults = missing_values(table.required)
+    faults += [Fault(f"`{name}` IS NOT NULL AND {link} IS NULL", "orphan", name) for name, link in links.items()]
+    faults += [Fault(f"{link} > 0", "parent_rejected", name) for name, link in links.items()]
+    nearest = reduce(lambda best, link: f"least({best}, nullif({link}, 0))", links.values(), "NULL")
+    distance = f"CASE WHEN {REASON} = 'parent_rejected' THEN {nearest} WHEN NOT {IS_KEPT} THEN 0 END"
+    return refuse(rows, faults).withColumn(DISTANCE, F.expr(distance)).drop(*links.values())
 
 
 def screen(raw: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
@@ -92,49 +115,36 @@ def screen(raw: DataFrame, table: Table, parents: Mapping[str, DataFrame], store
     `parents` are as for `judge`; a table that points at itself needs no entry of its own. `stored` are
     the rows that the table already has, when appending.
     """
-    typed = conform(raw, table)
-    rows = _one_row_per_key(typed, table)
-    known = typed.select(table.key)
+    typed, key = conform(raw, table), table.key
+    rows = _one_row_per_key(typed, key)
+    key_faults = [Fault(f"_contested AND `{key}` IS NOT NULL", "key_conflict", key)]
     if stored is not None:
-        known = known.union(stored.select(table.key))
-        rows = rows.join(stored.select(table.key, F.lit(True).alias("_stored")), table.key, "left")
-        rows = _overrule(rows, F.col("_stored"), "duplicate_key", table.key).drop("_stored")
-    rows = _overrule(rows, F.col(_CONTESTED) & F.col(table.key).isNotNull(), "key_conflict", table.key)
-    rows = judge(rows, table, {**parents, table.name: as_parents(known, table.key)}, typed)
-    for field in table.foreign_keys:
-        if field.parent == table.name:
-            rows = _cascade_within(rows, table, field)
-    return rows
-
+        rows = rows.join(stored.selectExpr(f"`{key}`", "true AS _stored").distinct(), key, "left")
+        key_faults.append(Fault("_stored", "duplicate_key", key))
+    rows = refuse(rows, key_faults, overrule=True)
 
-def _one_row_per_key(typed: DataFrame, table: Table) -> DataFrame:
-    """Drop copies and find conflicts in one shuffle: a key is contested if its least and greatest rows differ."""
-    others = [name for name in typed.columns if name != table.key]
-    row = F.struct(*others)
-    per_key = typed.groupBy(table.key).agg(
-        F.min(row).alias("_least"), F.max(row).alias("_greatest"), F.count("*").alias(_COPIES)
-    )
-    return per_key.select(table.key, "_least.*", _COPIES, (F.col("_least") != F.col("_greatest")).alias(_CONTESTED))
+    own_link = next((field for field in table.foreign_keys if field.parent == table.name), None)
+    if own_link is None:
+        return judge(rows, table, parents, typed)
+    own_keys = typed.select(key) if stored is None else typed.select(key).union(stored.select(key))
+    rows = materialize(judge(rows, table, {**parents, table.name: as_parents(own_keys, key)}, typed))
+    # A key that is already stored remains a valid parent, although a row that offers it again is refused.
+    return _cascade_within(rows, rows if stored is None else rows.where("_stored IS NULL"), key, own_link.name)
 
 
-def _overrule(rows: DataFrame, condition: Column, reason: str, column: str) -> DataFrame:
-    return rows.withColumns(
-        {
-            REASON: F.when(condition, reason).otherwise(F.col(REASON)),
-            COLUMN: F.when(condition, column).otherwise(F.col(COLUMN)),
-        }
+def _one_row_per_key(typed: DataFrame, key: str) -> DataFrame:
+    """Drop copies and find conflicts in one shuffle: a key is contested if its least and greatest rows differ."""
+    row = f"struct({sql_names(name for name in typed.columns if name != key)})"
+    per_key = typed.groupBy(key).agg(
+        F.expr(f"min({row}) AS _least"), F.expr(f"max({row}) AS _greatest"), F.expr("count(*) AS _copies")
     )
+    return per_key.selectExpr(f"`{key}`", "_least.*", "_copies", "_least != _greatest AS _contested")
 
 
-def _cascade_within(rows: DataFrame, table: Table, link: Field) -> DataFrame:
+def _cascade_within(rows: DataFrame, new_rows: DataFrame, key: str, parent_key: str) -> DataFrame:
     """Refuse the descendants of refused rows in a table that points at itself."""
-    rows = materialize(rows)
-    # A key that is already stored remains a valid parent, although the row offering it again is refused.
-    offered = rows.where(~F.col(REASON).eqNullSafe("duplicate_key"))
-    inherited = inherit_distance(offered, table.key, link.name, DISTANCE).withColumnRenamed(DISTANCE, "_inherited")
-    marked = refuse(
-        rows.join(inherited, table.key, "left"), [(F.col("_inherited").isNotNull(), "parent_rejected", link.name)]
-    )
+    inherited = inherit_distance(new_rows, key, parent_key, DISTANCE).toDF(key, "_inherited")
+    marked = refuse(rows.join(inherited, key, "left"), [Fault("_inherited IS NOT NULL", "parent_rejected", parent_key)])
     return marked.withColumn(DISTANCE, F.coalesce("_inherited", DISTANCE)).drop("_inherited")
 
 
@@ -173,35 +183,31 @@ class Screened:
         return cls(parts, tuple(Part(**part) for part in saved["versions"]), saved["offered_rows"], saved["totals"])
 
 
-def is_kept() -> Column:
-    """Whether a screened row has passed every rule."""
-    return F.col(REASON).isNull()
-
-
 def write_screened(
     store: Store,
     raw: DataFrame,
     table: Table,
     parents: Mapping[str, DataFrame],
     stored: DataFrame | None = None,
-    totals: Mapping[str, Column] | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> Screened:
     """Screen an extract and write the outcome to `store`, without publishing it.
 
+    `totals` are SQL aggregates to take on the screened rows, before they are written.
     Files are sorted by the first foreign key, so that a look-up of one parent skips most pages.
     """
     seen = Observation()
-    measures = [total.cast("string").alias(name) for name, total in (totals or {}).items()]
-    verdict = F.when(is_kept(), KEPT).when(F.col(_CONTESTED), CONTESTED).otherwise(REJECTED)
+    measures = [F.expr(f"CAST({total} AS STRING) AS `{name}`") for name, total in (totals or {}).items()]
+    verdict = f"CASE WHEN {IS_KEPT} THEN '{KEPT}' WHEN _contested THEN '{CONTESTED}' ELSE '{REJECTED}' END"
     rows = (
         screen(raw, table, parents, stored)
-        .observe(seen, F.sum(_COPIES).alias(_COPIES), *measures)
-        .select(*empty_quarantine(table).schema.names, verdict.alias(VERDICT))
+        .observe(seen, F.expr("sum(_copies) AS _copies"), *measures)
+        .select(*empty_quarantine(table).schema.names, F.expr(f"{verdict} AS {VERDICT}"))
     )
     order = [field.name for field in table.foreign_keys[:1]]
     parts = store.write_split(table.name, rows, table.key, VERDICT, (KEPT, REJECTED, CONTESTED), order)
     measured = dict(seen.get)
-    offered_rows = measured.pop(_COPIES) or 0
+    offered_rows = measured.pop("_copies") or 0
 
     versions = ()
     if parts[CONTESTED].rows:
@@ -212,7 +218,6 @@ def write_screened(
 
 def _rows_of_contested_keys(typed: DataFrame, table: Table, contested: DataFrame) -> DataFrame:
     """Fetch what `_one_row_per_key` folded together. Rows without a key end up here too."""
-    keyless = F.col(table.key).isNull()
     rows = lookup(typed, contested, table.key, "left_semi", nulls_match=True).distinct()
-    rows = refuse(_overrule(rows, ~keyless, "key_conflict", table.key), [(keyless, "missing_value", table.key)])
-    return rows.withColumn(DISTANCE, F.lit(0))
+    rows = refuse(rows, [Fault(f"`{table.key}` IS NOT NULL", "key_conflict", table.key)], overrule=True)
+    return refuse(rows, missing_values([table.key])).withColumn(DISTANCE, F.lit(0))

@@ -13,17 +13,17 @@ from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from grainwise import files
 from grainwise.errors import IntegrityError
 from grainwise.model import Control, Dataset, Measure, Table
 from grainwise.operators.fanout import join_profile
-from grainwise.plans.screening import Screened, empty_quarantine, is_kept, quarantine_name, screen, write_screened
+from grainwise.plans.screening import IS_KEPT, Screened, empty_quarantine, quarantine_name, screen, write_screened
 from grainwise.session import JobPool
 from grainwise.sources.extracts import locate_extract, read_extract
 from grainwise.sources.store import Release, Store, StoredTable
+from grainwise.sources.tables import check_views
 
 Figures = dict[str, Decimal | None]
 
@@ -50,14 +50,14 @@ def stage_dataset(
     return _Staging(store, root, dataset, before_table or (lambda name: None)).run()
 
 
-def row_aggregates(dataset: Dataset, table: Table, among: Column) -> dict[str, Column]:
-    """Aggregates for the controls that need only one table, over its rows that meet `among`."""
+def _row_aggregates(dataset: Dataset, table: Table, among: str) -> dict[str, str]:
+    """SQL aggregates for the controls that need only one table, over its rows that meet `among`."""
     aggregates = {}
     for control in dataset.controls:
         if control.table == table.name and control.measure == Measure.SUM:
-            aggregates[control.name] = F.sum(F.when(among, F.expr(control.argument)))
+            aggregates[control.name] = f"sum(IF({among}, {control.argument}, NULL))"
         elif control.table == table.name and control.measure == Measure.COUNT:
-            aggregates[control.name] = F.count_if(among & F.expr(control.argument))
+            aggregates[control.name] = f"count_if({among} AND ({control.argument}))"
     return aggregates
 
 
@@ -74,6 +74,10 @@ class _Receipts:
         self._present = set(files.names_in(self._spark, self._folder))
         self._attempt = sum(name.endswith(".void") for name in self._present)
 
+    @property
+    def empty(self) -> bool:
+        return not self._present
+
     def reuse_or_make(self, inputs: object, make: Callable[[], Screened]) -> Screened:
         """The result recorded for exactly these inputs, or else a new one, which is recorded."""
         name = hashlib.sha256(json.dumps([self._attempt, inputs]).encode()).hexdigest() + ".json"
@@ -94,16 +98,19 @@ class _Staging:
         self._paths = {table.name: locate_extract(store.spark, root, dataset, table) for table in dataset.tables}
         self._base = store.current()
         self._receipts = _Receipts(self._base)
+        self._extracts: dict[str, DataFrame] = {}
         self._staged: dict[str, Future[Screened]] = {}
 
     def run(self) -> StagedLoad:
         dataset = self._dataset
         across_tables = [control for control in dataset.controls if control.measure in _PROFILE_COLUMNS]
-        with JobPool(self._spark, 2 * len(dataset.tables) + len(across_tables)) as pool:
+        with JobPool(self._spark, 2 * len(dataset.tables) + len(across_tables) + 1) as pool:
+            views = pool.submit(check_views, self._spark, dataset)
             for table in dataset.tables:
                 self._staged[table.name] = pool.submit(self._stage, table)
             checks = [pool.submit(self._reconcile_table, table) for table in dataset.tables]
             checks += [pool.submit(self._reconcile_relation, control) for control in across_tables]
+        views.result()
         screened = {name: future.result() for name, future in self._staged.items()}
         try:
             figures = {name: value for check in checks for name, value in check.result().items()}
@@ -113,6 +120,9 @@ class _Staging:
         return StagedLoad(dataset, self._release(screened, figures), screened)
 
     def _stage(self, table: Table) -> Screened:
+        if self._receipts.empty:
+            # There is nothing to reuse, so open the extract while the parents are still at work.
+            self._extract(table)
         inputs = [
             asdict(self._dataset),
             table.name,
@@ -123,11 +133,11 @@ class _Staging:
         return self._receipts.reuse_or_make(inputs, lambda: self._write(table))
 
     def _write(self, table: Table) -> Screened:
-        totals = row_aggregates(self._dataset, table, is_kept())
+        totals = _row_aggregates(self._dataset, table, IS_KEPT)
         for control in self._dataset.controls:
             if control.table == table.name and control.measure == Measure.JOINED:
                 # Each kept row with this foreign key has matched exactly one kept parent.
-                totals[control.name] = F.count_if(is_kept() & F.col(control.argument).isNotNull())
+                totals[control.name] = f"count_if({IS_KEPT} AND `{control.argument}` IS NOT NULL)"
         return write_screened(self._store, self._extract(table), table, self._parents(table), totals=totals)
 
     def _parents(self, table: Table) -> dict[str, DataFrame]:
@@ -137,20 +147,22 @@ class _Staging:
         }
 
     def _extract(self, table: Table) -> DataFrame:
-        return read_extract(self._spark, self._paths[table.name], self._dataset, table)
+        if table.name not in self._extracts:
+            self._extracts[table.name] = read_extract(self._spark, self._paths[table.name], self._dataset, table)
+        return self._extracts[table.name]
 
     def _kept(self, table: Table) -> DataFrame:
         """The kept rows, worked out from the extract again instead of being read back."""
-        return screen(self._extract(table), table, self._parents(table)).where(is_kept())
+        return screen(self._extract(table), table, self._parents(table)).where(IS_KEPT)
 
     def _written(self, table: Table) -> DataFrame:
         return self._store.read(table.schema, [self._staged[table.name].result().kept])
 
     def _reconcile_table(self, table: Table) -> Figures:
         name, screened = self._dataset.full_name(table), self._staged[table.name].result()
-        aggregates = {name: F.count("*"), **row_aggregates(self._dataset, table, F.lit(True))}
-        written = self._written(table).agg(*(value.alias(metric) for metric, value in aggregates.items())).first()
-        return _agreed(written.asDict(), {name: screened.kept.rows, **screened.totals})
+        aggregates = {name: "count(*)", **_row_aggregates(self._dataset, table, "true")}
+        written = self._written(table).selectExpr(*(f"{sql} AS `{metric}`" for metric, sql in aggregates.items()))
+        return _agreed(written.first().asDict(), {name: screened.kept.rows, **screened.totals})
 
     def _reconcile_relation(self, control: Control) -> Figures:
         child = self._dataset.table(control.table)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainwise.model import Table
 from grainwise.operators.gates import require_none
-from grainwise.plans.screening import KEPT, REJECTED, VERDICT, empty_quarantine, is_kept, quarantine_name
+from grainwise.plans.screening import empty_quarantine, quarantine_name, write_verdicts
 from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
 from grainwise.sources.store import Release, Store, StoredTable
 
@@ -20,12 +20,11 @@ def load_typed(store: Store, table: Table, raw: DataFrame, strict: bool = False)
     With `strict`, one unfit value or malformed record raises IntegrityError and nothing is published.
     """
     release = store.current()
-    rows = conform(raw, table).withColumn(VERDICT, F.when(is_kept(), KEPT).otherwise(REJECTED))
-    parts = store.write_split(table.name, rows, table.key, VERDICT, (KEPT, REJECTED))
-    quarantine = empty_quarantine(table).adding([parts[REJECTED]])
+    kept, refused = write_verdicts(store, table, conform(raw, table), table.key)
+    quarantine = empty_quarantine(table).adding([refused])
     if strict and quarantine.rows:
         excerpt = F.substring(RECORD, 1, _EXCERPT_CHARACTERS).alias(RECORD)
         examples = store.read(quarantine.schema, quarantine.parts).select(REASON, COLUMN, excerpt)
         require_none(examples, f"{quarantine.rows} records do not fit {table.name}")
-    stored = StoredTable(table.schema, table.grain, (parts[KEPT],))
+    stored = StoredTable(table.schema, table.grain, (kept,))
     return release.update_with({table.name: stored, quarantine_name(table): quarantine})

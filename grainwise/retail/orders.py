@@ -11,11 +11,11 @@ from grainwise.functions.money import MONEY, line_amount, total
 from grainwise.operators.constraints import any_null, key_violations
 from grainwise.operators.gates import require_none
 from grainwise.operators.joins import lookup
-from grainwise.plans.screening import empty_quarantine, quarantine_name, refuse
+from grainwise.plans.screening import empty_quarantine, missing_values, quarantine_name, refuse
 from grainwise.session import JobPool
 from grainwise.sources.conform import conform
 from grainwise.sources.store import Store, StoredTable
-from grainwise.sources.tables import open_dataset
+from grainwise.sources.tables import Tables, open_dataset
 
 NATURAL_KEY = ("order_id", "product_id")
 
@@ -92,10 +92,7 @@ def merge_order_lines(spark: SparkSession, root: str, target: str | None = None)
             total(line_amount()).alias("amount"),
         )
     )
-    set_aside = refuse(
-        conform(retail.rows("order_items", where=unkeyed), ORDER_ITEMS),
-        [(F.col(name).isNull(), "missing_value", name) for name in NATURAL_KEY],
-    )
+    set_aside = refuse(conform(retail.rows("order_items", where=unkeyed), ORDER_ITEMS), missing_values(NATURAL_KEY))
     with JobPool(spark, 2) as pool:
         kept = pool.submit(store.write, "order_products", merged)
         refused = pool.submit(store.write, quarantine_name(ORDER_ITEMS), set_aside)

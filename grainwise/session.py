@@ -25,7 +25,12 @@ _scratch_lock = threading.Lock()
 
 def build_session(app_name: str = "grainwise", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. They also run on any session that the caller builds."""
-    defaults = {"spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.ui.enabled": "false",
+        # Recording a Python call site for every column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 

@@ -11,11 +11,7 @@ from pyspark.sql.types import StructType
 
 from grainwise import files
 from grainwise.errors import PublishError
-
-
-def sql_text(text: str) -> str:
-    """`text` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from grainwise.functions.text import sql_text
 
 
 def define_namespace(spark: SparkSession, namespace: str) -> None:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grainwise.errors import ExtractError
-from grainwise.functions.casts import exact_cast
+from grainwise.functions.casts import exact_cast_sql
+from grainwise.functions.text import sql_names
 from grainwise.model import Table
 
 # Text readers put here the raw text of a record that they cannot split into columns.
@@ -17,6 +17,8 @@ MALFORMED = "_malformed"
 # Why a row is refused, the column at fault, and the row as delivered if it could not be typed.
 REASON, COLUMN, RECORD = "reject_reason", "reject_column", "reject_record"
 
+_NO_TEXT = "CAST(NULL AS STRING)"
+
 
 def require_columns(found: Sequence[str], table: Table) -> None:
     """Raise ExtractError unless every declared column is there. Order and extra columns do not matter."""
@@ -31,18 +33,18 @@ def conform(raw: DataFrame, table: Table) -> DataFrame:
     number: its row is marked 'unfit_value' and keeps its raw text.
     """
     require_columns(raw.columns, table)
-    typed = {
-        field.name: exact_cast(F.col(field.name), raw.schema[field.name].dataType, field.dataType)
-        for field in table.schema
-    }
-    converted = [field.name for field in table.schema if raw.schema[field.name].dataType != field.dataType]
-    no_text = F.lit(None).cast("string")
-    unfit = F.coalesce(*(F.when(F.col(name).isNotNull() & typed[name].isNull(), name) for name in converted), no_text)
-    malformed = F.col(MALFORMED) if MALFORMED in raw.columns else no_text
-    as_delivered = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
-    return raw.select(
-        *(value.alias(name) for name, value in typed.items()),
-        F.when(malformed.isNotNull(), "malformed_record").when(unfit.isNotNull(), "unfit_value").alias(REASON),
-        unfit.alias(COLUMN),
-        F.coalesce(malformed, F.when(unfit.isNotNull(), as_delivered)).alias(RECORD),
+    typed, failures = {}, []
+    for field in table.schema:
+        name, arrived_as = field.name, raw.schema[field.name].dataType
+        typed[name] = exact_cast_sql(name, arrived_as, field.dataType)
+        if arrived_as != field.dataType:
+            failures.append(f"IF(`{name}` IS NOT NULL AND {typed[name]} IS NULL, '{name}', NULL)")
+    unfit = f"coalesce({', '.join([*failures, _NO_TEXT])})"
+    malformed = MALFORMED if MALFORMED in raw.columns else _NO_TEXT
+    as_delivered = f"to_json(struct({sql_names(table.columns)}), map('ignoreNullFields', 'false'))"
+    return raw.selectExpr(
+        *(f"{value} AS `{name}`" for name, value in typed.items()),
+        f"IF({malformed} IS NULL, IF({unfit} IS NULL, NULL, 'unfit_value'), 'malformed_record') AS {REASON}",
+        f"{unfit} AS {COLUMN}",
+        f"coalesce({malformed}, IF({unfit} IS NULL, NULL, {as_delivered})) AS {RECORD}",
     )

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from grainwise import files
 from grainwise.errors import PublishError
+from grainwise.functions.text import sql_text
 from grainwise.session import scratch_folder, small_frame
 
 
@@ -129,7 +130,7 @@ class Store:
     def write(self, name: str, rows: DataFrame, key: str | None = None, **options: str) -> Part:
         """Write rows as a new, still unpublished part, noting the range of the integer column `key`."""
         folder, seen = self.new_folder(name), Observation()
-        observed = rows.observe(seen, _extent(F.lit(True), key).alias("extent"))
+        observed = rows.observe(seen, _extent("extent", "true", key))
         observed.write.options(**options).parquet(f"{self.path}/{folder}")
         return Part(folder, *seen.get["extent"])
 
@@ -138,7 +139,7 @@ class Store:
     ) -> dict[str, Part]:
         """Write one part for each of the `values` of column `by`, in a single pass over the rows."""
         folder, seen = self.new_folder(name), Observation()
-        observed = rows.observe(seen, *(_extent(F.col(by) == value, key).alias(value) for value in values))
+        observed = rows.observe(seen, *(_extent(value, f"{by} = {sql_text(value)}", key) for value in values))
         observed.sortWithinPartitions(by, *order, key).write.partitionBy(by).parquet(f"{self.path}/{folder}")
         parts = {value: Part(f"{folder}/{by}={value}", *extent) for value, extent in seen.get.items()}
         for part in parts.values():
@@ -150,7 +151,7 @@ class Store:
         return f"{self.path}/releases/{number:010d}.json"
 
 
-def _extent(chosen: Column, key: str | None) -> Column:
-    """The row count, lowest key and highest key of the chosen rows."""
-    value = F.when(chosen, F.col(key)) if key else F.lit(None).cast("bigint")
-    return F.struct(F.count_if(chosen).alias("rows"), F.min(value).alias("low"), F.max(value).alias("high"))
+def _extent(name: str, condition: str, key: str | None) -> Column:
+    """The count, lowest key and highest key of the rows that meet a SQL condition."""
+    value = f"IF({condition}, `{key}`, NULL)" if key else "CAST(NULL AS BIGINT)"
+    return F.expr(f"struct(count_if({condition}), min({value}), max({value})) AS `{name}`")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,11 +11,10 @@ from pyspark.sql.types import StructType
 
 from grainwise.errors import PublishError
 from grainwise.model import Dataset, Repeats, Table, View
+from grainwise.session import small_frame
 from grainwise.sources import catalog
 from grainwise.sources.store import Release, Store
 
-_PLACEHOLDER = re.compile(r"\{(distinct_)?([a-z][a-z0-9_]*)\}")
-
 # Names and the current namespace belong to the session, so threads take turns with them.
 _catalog_lock = threading.RLock()
 
@@ -73,15 +71,6 @@ class Tables:
             for item in (*self.dataset.tables, *self.dataset.views):
                 self._define(item, defined)
 
-    def check_views(self) -> None:
-        """Raise if a declared view does not resolve against the tables. The catalog is left alone."""
-        known = {table.name: self.delivered(table.name) for table in self.dataset.tables}
-        for view in self.dataset.views:
-            used = {name: known[name] for _, name in _PLACEHOLDER.findall(view.sql) if name in known}
-            # Doubling protects the view's own braces from the formatter; the placeholders undo it.
-            template = re.sub(rf"\{{{_PLACEHOLDER.pattern}\}}", r"{\2}", view.sql.replace("{", "{{").replace("}", "}}"))
-            known[view.name] = self.spark.sql(template, **used)
-
     def sql(self, statement: str) -> DataFrame:
         """Run a statement in which bare names are the dataset's tables and views."""
         with _catalog_lock:
@@ -104,8 +93,8 @@ class Tables:
         if isinstance(item, Table):
             catalog.define_table(self.spark, name, self._schema(item), self.paths[item.name], item.grain)
         else:
-            query = _PLACEHOLDER.sub(lambda found: self._source_sql(found[2], bool(found[1]), defined), item.sql)
-            catalog.define_view(self.spark, name, query, item.comment)
+            sources = {slot: self._source_sql(source, slot != source, defined) for slot, source in item.sources.items()}
+            catalog.define_view(self.spark, name, item.sql.format(**sources), item.comment)
         return name
 
     def _source_sql(self, name: str, distinct: bool, defined: set[str]) -> str:
@@ -124,6 +113,13 @@ class Tables:
                 return f"(SELECT DISTINCT * FROM {source})"
 
 
+def check_views(spark: SparkSession, dataset: Dataset) -> None:
+    """Raise if a declared view does not resolve against the declared tables. The catalog is left alone."""
+    known = {table.name: small_frame(spark, [], table.schema) for table in dataset.tables}
+    for view in dataset.views:
+        known[view.name] = spark.sql(view.sql, **{slot: known[source] for slot, source in view.sources.items()})
+
+
 def open_extracts(spark: SparkSession, root: str, dataset: Dataset) -> Tables:
     """The raw Parquet extracts `<root>/<dataset>_<table>.parquet`, in the namespace `<dataset>_raw`."""
     paths = {table.name: [f"{root}/{dataset.full_name(table)}.parquet"] for table in dataset.tables}

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grainwise.model import Dataset, Repeats, Table
 from grainwise.operators.joins import join_on
-from grainwise.plans.screening import KEPT, REJECTED, VERDICT, empty_quarantine, is_kept, quarantine_name
+from grainwise.plans.screening import empty_quarantine, quarantine_name, write_verdicts
 from grainwise.sources.conform import conform
 from grainwise.sources.store import Release, Store, StoredTable
 from grainwise.streaming.upsert import Summary, id_bucket, upsert
@@ -93,13 +93,12 @@ def take_in(store: Store, feed: Feed, batch: DataFrame) -> None:
         fresh = join_on(fresh, seen, identity, "left_anti", nulls_match=True)
     if feed.check:
         fresh = feed.check(fresh, arrived)
-    fresh = fresh.withColumn(VERDICT, F.when(is_kept(), KEPT).otherwise(REJECTED))
-    parts = store.write_split(table.name, fresh, feed.arrival_key, VERDICT, (KEPT, REJECTED))
+    kept, refused = write_verdicts(store, table, fresh, feed.arrival_key)
 
-    tables = {table.name: journal.adding([parts[KEPT]]), quarantine_name(table): quarantine.adding([parts[REJECTED]])}
+    tables = {table.name: journal.adding([kept]), quarantine_name(table): quarantine.adding([refused])}
     tables = {name: _compacted(store, name, stored, feed.arrival_key) for name, stored in tables.items()}
     if feed.summary:
-        tables[feed.summary.name] = upsert(release, feed.summary, store.read(table.schema, [parts[KEPT]]))
+        tables[feed.summary.name] = upsert(release, feed.summary, store.read(table.schema, [kept]))
     release.update_with(tables)
 
 

@@ -14,14 +14,18 @@ from grainwise.datasets.clinic import APPOINTMENT_EVENTS
 from grainwise.datasets.ledger import ACCOUNTS, MERCHANTS, SETTLED, TRANSACTIONS
 from grainwise.datasets.retail import ORDER_ITEMS
 from grainwise.functions.money import line_amount, signed_readings, total
-from grainwise.functions.temporal import parse_date, parse_time
-from grainwise.plans.screening import as_parents, judge, refuse
+from grainwise.functions.temporal import parse_date, parse_sql, parse_time
+from grainwise.plans.screening import Fault, as_parents, judge, missing_values, refuse
 from grainwise.sources.store import Store
 from grainwise.sources.tables import open_extracts
 from grainwise.streaming.feed import Feed, catch_up
 from grainwise.streaming.upsert import BUCKETS, Summary, id_bucket
 
 
+def _unusable(column: str, holds: str) -> list[Fault]:
+    return [*missing_values([column]), Fault(f"{parse_sql(column, holds)} IS NULL", "unfit_value", column)]
+
+
 def checked_ledger_feed(spark: SparkSession, root: str) -> Feed:
     """Transactions that have their required columns, a known account and a known merchant or none."""
     ledger = open_extracts(spark, root, LEDGER)
@@ -51,7 +55,7 @@ def daily_amounts_feed() -> Feed:
         TRANSACTIONS,
         "transaction_id",
         where=F.col("status") == SETTLED,
-        check=lambda rows, _: refuse(rows, [(day.isNull(), "unfit_value", "transaction_date")]),
+        check=lambda rows, _: refuse(rows, _unusable("transaction_date", "date")),
         summary=summary,
     )
 
@@ -78,8 +82,7 @@ def customer_revenue_feed(spark: SparkSession, root: str) -> Feed:
 def appointment_state_feed() -> Feed:
     """The first and latest event of each appointment. Unusable events go to the quarantine."""
     time = parse_time("event_time")
-    faults = [(F.col(name).isNull(), "missing_value", name) for name in ("appointment_id", "event_type", "event_time")]
-    faults.append((time.isNull(), "unfit_value", "event_time"))
+    faults = [*missing_values(["appointment_id", "event_type"]), *_unusable("event_time", "time")]
     summary = Summary(
         "appointment_state",
         grain="One appointment with a usable event.",
