@@ -217,6 +217,11 @@ class Dataset:
             if follows_key and not table.field(control.argument).parent:
                 raise DeclarationError(f"control {control.name}: {control.argument} is no foreign key")
 
+    @property
+    def metrics(self) -> list[str]:
+        """The names of the figures on a load's control line."""
+        return [*map(self.full_name, self.tables), *(control.name for control in self.controls), "rejected_rows"]
+
     def table(self, name: str) -> Table:
         for table in self.tables:
             if table.name == name:

@@ -1,7 +1,7 @@
 """Rehearse, on real extracts and the cluster's own storage, what readers see when a load goes wrong.
 
 All-or-nothing publishing leans on the file system, so it is worth trying before it is relied on. The
-drills work in scratch space and never touch a warehouse that is in use.
+drills work in scratch space and touch no warehouse or namespace that is in use.
 """
 
 from __future__ import annotations
@@ -35,10 +35,6 @@ def _visible_rows(store: Store, dataset: Dataset) -> DataFrame:
     return stack(counts)
 
 
-def _drill_namespace(dataset: Dataset) -> str:
-    return f"{dataset.name}_drill"
-
-
 def restart_drill(spark: SparkSession, root: str, dataset: Dataset = RETAIL) -> DataFrame:
     """Stop a load before its last table, start it again, and report the rows visible at both stages."""
     store = Store(spark)
@@ -50,17 +46,17 @@ def restart_drill(spark: SparkSession, root: str, dataset: Dataset = RETAIL) ->
     with suppress(_Stopped):
         stage_dataset(store, root, dataset, stop_before_last)
     stopped = labelled(_visible_rows(store, dataset), stage="stopped")
-    publish_load(stage_dataset(store, root, dataset), namespace=_drill_namespace(dataset))
+    publish_load(stage_dataset(store, root, dataset), namespace=None)
     return stopped.union(labelled(_visible_rows(store, dataset), stage="restarted"))
 
 
 def strict_load_drill(spark: SparkSession, root: str, dataset: Dataset = LEDGER) -> DataFrame:
     """Publish the good rows, offer the raw extracts to a strict load, and report what stays visible."""
-    store, namespace = Store(spark), _drill_namespace(dataset)
-    publish_load(stage_dataset(store, root, dataset), namespace=namespace)
+    store = Store(spark)
+    publish_load(stage_dataset(store, root, dataset), namespace=None)
     offered = stage_dataset(store, root, dataset)
     try:
-        publish_load(offered, strict=True, namespace=namespace)
+        publish_load(offered, namespace=None, strict=True)
         refused = False
     except LoadRefused:
         refused = True

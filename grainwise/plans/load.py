@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise.datasets import DATASETS
-from grainwise.errors import ExtractError, IntegrityError
+from grainwise.errors import DeclarationError, ExtractError, IntegrityError, PublishError
 from grainwise.functions.money import MONEY
 from grainwise.model import Dataset
 from grainwise.operators.gates import Figure
@@ -54,22 +54,24 @@ def load_dataset(
     """Load one dataset, replacing its previous load, and define its tables and views in its namespace.
 
     Args:
+        warehouse: where to publish. Without one the load is a trial run in scratch space.
         strict: refuse the whole load for one bad or repeated row, instead of setting such rows aside.
         expected: figures of the control line that the sender declares; a mismatch refuses the load.
         before_table: see `stage_dataset`.
     """
     staged = stage_dataset(dataset_store(spark, warehouse, dataset.name), root, dataset, before_table)
-    return publish_load(staged, strict=strict, expected=expected)
+    return publish_load(staged, _namespace(dataset, warehouse), strict=strict, expected=expected)
+
+
+def _namespace(dataset: Dataset, warehouse: str | None) -> str:
+    """A trial run must not point the real namespace at files that vanish with the application."""
+    return dataset.name if warehouse else f"{dataset.name}_trial"
 
 
 def publish_load(
-    staged: StagedLoad,
-    *,
-    strict: bool = False,
-    expected: Mapping[str, Figure] | None = None,
-    namespace: str | None = None,
+    staged: StagedLoad, namespace: str | None, *, strict: bool = False, expected: Mapping[str, Figure] | None = None
 ) -> Release:
-    """Apply the last checks to a staged load, make it the current one and define it in `namespace`."""
+    """Apply the last checks to a staged load, make it the current one and define it in `namespace`, if any."""
     faults = _bad_rows(staged) if strict else []
     line = staged.release.notes["control_line"]
     faults += [
@@ -80,7 +82,8 @@ def publish_load(
     if faults:
         raise LoadRefused(staged, faults)
     release = staged.release.store.publish(staged.release)
-    open_release(release, namespace).register()
+    if namespace:
+        open_release(release, namespace).register()
     _log.info("%s loaded: %s", staged.dataset.name, ", ".join(f"{metric} {value}" for metric, value in line.items()))
     return release
 
@@ -106,19 +109,38 @@ def find_datasets(spark: SparkSession, root: str, only: str | None = None) -> li
 
 
 def load_datasets(
-    spark: SparkSession, root: str, warehouse: str | None = None, only: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    only: str | None = None,
+    *,
+    strict: bool = False,
+    expected: Mapping[str, Figure] | None = None,
 ) -> dict[str, Release]:
     """Load every dataset found under `root`, or `only` one. Other datasets are left untouched.
 
-    They are staged side by side and published in name order, up to the first that fails.
+    They are staged side by side and published in name order, up to the first that fails. Each
+    `expected` figure applies to the datasets that have it on their control line.
     """
-    chosen = find_datasets(spark, root, only)
+    chosen, expected = find_datasets(spark, root, only), expected or {}
+    if unknown := set(expected).difference(*(dataset.metrics for dataset in chosen)):
+        raise DeclarationError(f"no control line has {sorted(unknown)}")
+    releases = {}
     with JobPool(spark, len(chosen)) as pool:
-        staging = {
-            dataset.name: pool.submit(stage_dataset, dataset_store(spark, warehouse, dataset.name), root, dataset)
-            for dataset in chosen
-        }
-        return {name: publish_load(staged.result(), strict=strict) for name, staged in staging.items()}
+        staging = [pool.submit(stage_dataset, dataset_store(spark, warehouse, each.name), root, each) for each in chosen]
+        for dataset, staged in zip(chosen, staging, strict=True):
+            own = {metric: figure for metric, figure in expected.items() if metric in dataset.metrics}
+            namespace = _namespace(dataset, warehouse)
+            releases[dataset.name] = publish_load(staged.result(), namespace, strict=strict, expected=own)
+    return releases
+
+
+def published_load(spark: SparkSession, warehouse: str, name: str) -> Release:
+    """The current release of a dataset. Raises PublishError if it has never been loaded."""
+    release = dataset_store(spark, warehouse, name).current()
+    if not release.number:
+        raise PublishError(f"no dataset {name!r} is published in {warehouse}")
+    return release
 
 
 def control_line(release: Release, value_type: str = MONEY) -> DataFrame:
