@@ -56,8 +56,7 @@ SIGNED_AMOUNTS = View(
                 'debits', sum(amount) FILTER (WHERE amount < 0), 'Money out, as a negative number.',
                 'volume', sum(abs(amount)), 'Money moved in either direction.'
             ) AS (measure, value, reading)
-            FROM {{distinct_transactions}}
-            WHERE status = '{SETTLED}'
+            FROM {{distinct_transactions:status = '{SETTLED}'}}
         )""",
 )
 

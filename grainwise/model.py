@@ -7,11 +7,11 @@ declaration and no code.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import StrEnum
 from string import Formatter
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import types as T
 
@@ -84,6 +84,11 @@ class Field:
         if self.holds not in (None, "date", "time"):
             raise DeclarationError(f"column {self.name} can hold 'date' or 'time', not {self.holds!r}")
 
+    def struct_field(self, type_name: str) -> T.StructField:
+        """The column for a Spark schema. Parquet cannot enforce NOT NULL, so that travels as metadata."""
+        metadata = {"required": self.required} | ({"comment": self.comment} if self.comment else {})
+        return T.StructField(self.name, data_type(type_name), metadata=metadata)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -126,24 +131,13 @@ class Table:
 
     @property
     def schema(self) -> T.StructType:
-        """The stored schema. Parquet cannot enforce NOT NULL, so that travels as metadata."""
-        return T.StructType(
-            [
-                T.StructField(
-                    field.name,
-                    data_type(field.type),
-                    metadata={"comment": field.comment, "required": field.required},
-                )
-                for field in self.fields
-            ]
-        )
+        """The schema of the stored table."""
+        return T.StructType([field.struct_field(field.type) for field in self.fields])
 
     @property
     def extract_schema(self) -> T.StructType:
         """The schema of a raw Parquet extract."""
-        return T.StructType(
-            [T.StructField(field.name, data_type(field.arrives_as or field.type)) for field in self.fields]
-        )
+        return T.StructType([field.struct_field(field.arrives_as or field.type) for field in self.fields])
 
     def field(self, name: str) -> Field:
         for field in self.fields:
@@ -152,24 +146,40 @@ class Table:
         raise DeclarationError(f"table {self.name} has no column {name!r}")
 
 
+class Source(NamedTuple):
+    """What one placeholder of a view asks for."""
+
+    name: str
+    distinct: bool
+    where: str
+
+    def filtered(self, relation: str) -> str:
+        return f"(SELECT * FROM {relation} WHERE {self.where})" if self.where else relation
+
+
 @dataclass(frozen=True)
 class View:
-    """A named query that stores no rows.
+    """A named query that stores no rows. Its `sql` names tables and earlier views by placeholders:
+
+        {orders}                           the table as it is
+        {distinct_orders}                  with each row once, which is free after a load
+        {distinct_orders:status = 'paid'}  filtered before the repeats are dropped
 
-    In `sql`, `{orders}` stands for a table as it is and `{distinct_orders}` for the same table with
-    each row once. The two are the same after a load, so published views pay nothing for it. Earlier
-    views are named the same way, and a literal brace is doubled.
+    A literal brace is doubled.
     """
 
     name: str
     comment: str
     sql: str
 
-    @property
-    def sources(self) -> dict[str, str]:
-        """For each placeholder in `sql`, the table or view that it names."""
-        slots = [slot for _, slot, _, _ in Formatter().parse(self.sql) if slot]
-        return {slot: slot.removeprefix("distinct_") for slot in slots}
+    def render(self, relation: Callable[[Source], str]) -> str:
+        """The query, with the SQL that `relation` gives in place of each placeholder."""
+        query = ""
+        for text, slot, where, _ in Formatter().parse(self.sql):
+            query += text
+            if slot:
+                query += relation(Source(slot.removeprefix("distinct_"), slot.startswith("distinct_"), where))
+        return query
 
 
 @dataclass(frozen=True)
@@ -207,10 +217,7 @@ class Dataset:
                 raise DeclarationError(f"{table.name} points at {sorted(late)}, not declared before it")
             if parents.count(table.name) > 1:
                 raise DeclarationError(f"{table.name} may point at itself through one column only")
-        for view in self.views:
-            if unknown := set(view.sources.values()) - declared:
-                raise DeclarationError(f"view {view.name} reads {sorted(unknown)}, not declared before it")
-            declared.add(view.name)
+        self.standalone_views()
         for control in self.controls:
             table = self.table(control.table)
             follows_key = control.measure in (Measure.JOINED, Measure.CHILDLESS)
@@ -234,6 +241,22 @@ class Dataset:
                 return view
         raise DeclarationError(f"dataset {self.name} has no view {name!r}")
 
+    def standalone_views(self) -> list[str]:
+        """Each view's query over stand-ins for the tables, so that Spark can check it without any data."""
+        known = {}
+        for table in self.tables:
+            nulls = ", ".join(f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in table.fields)
+            known[table.name] = f"SELECT {nulls}"
+
+        def stand_in(source: Source) -> str:
+            if source.name not in known:
+                raise DeclarationError(f"a view reads {source.name!r}, which is not declared before it")
+            return source.filtered(f"({known[source.name]})")
+
+        for view in self.views:
+            known[view.name] = view.render(stand_in)
+        return [known[view.name] for view in self.views]
+
     def full_name(self, table: Table) -> str:
         """The name of a table outside its dataset, as in extracts and reports: `retail_orders`."""
         return f"{self.name}_{table.name}"

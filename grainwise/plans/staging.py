@@ -23,7 +23,6 @@ from grainwise.plans.screening import IS_KEPT, Screened, empty_quarantine, quara
 from grainwise.session import JobPool
 from grainwise.sources.extracts import locate_extract, read_extract
 from grainwise.sources.store import Release, Store, StoredTable
-from grainwise.sources.tables import check_views
 
 Figures = dict[str, Decimal | None]
 
@@ -104,13 +103,14 @@ class _Staging:
     def run(self) -> StagedLoad:
         dataset = self._dataset
         across_tables = [control for control in dataset.controls if control.measure in _PROFILE_COLUMNS]
-        with JobPool(self._spark, 2 * len(dataset.tables) + len(across_tables) + 1) as pool:
-            views = pool.submit(check_views, self._spark, dataset)
+        with JobPool(self._spark, 2 * len(dataset.tables) + len(across_tables)) as pool:
             for table in dataset.tables:
                 self._staged[table.name] = pool.submit(self._stage, table)
             checks = [pool.submit(self._reconcile_table, table) for table in dataset.tables]
             checks += [pool.submit(self._reconcile_relation, control) for control in across_tables]
-        views.result()
+            # Resolving the views now keeps a broken one from being found only after publishing.
+            for query in dataset.standalone_views():
+                self._spark.sql(query)
         screened = {name: future.result() for name, future in self._staged.items()}
         try:
             figures = {name: value for check in checks for name, value in check.result().items()}

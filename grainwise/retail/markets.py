@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from grainwise.datasets import RETAIL
 from grainwise.functions.money import total
 from grainwise.functions.temporal import PERIODS, month_number, parse_date, period_start
+from grainwise.operators.quantiles import approximate_quantiles
 from grainwise.retail.revenue import orders_with_totals
 from grainwise.sources.tables import open_dataset
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
-
 
 def orders_by_status_and_channel(spark: SparkSession, root: str) -> DataFrame:
     """The number of orders for each status and channel, both exactly as written."""
@@ -98,13 +96,8 @@ def signup_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
 def order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """The approximate median and upper quantiles of order totals per channel.
 
-    Each task sketches its own orders, so a channel is never sorted in one place. The sketch holds
-    doubles: totals of up to 15 digits come back to the cent.
+    Each task sketches its own orders, so a channel is never sorted in one place. Every quantile is a
+    total that occurs.
     """
     orders = orders_with_totals(open_dataset(spark, root, RETAIL)).where(F.col("revenue").isNotNull())
-    sketched = orders.groupBy("channel").agg(
-        F.count("*").alias("order_count"),
-        F.percentile_approx("revenue", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
-    return sketched.select("channel", "order_count", *quantiles)
+    return approximate_quantiles(orders, "channel", "revenue", QUANTILES).withColumnRenamed("count", "order_count")

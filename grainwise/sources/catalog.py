@@ -25,7 +25,10 @@ def define_table(spark: SparkSession, name: str, schema: StructType, paths: Sequ
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise PublishError(f"{name} already exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, _one_location(spark, paths), "parquet", schema, comment)
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+        f"COMMENT {sql_text(comment)} LOCATION {sql_text(_one_location(spark, paths))}"
+    )
 
 
 def _one_location(spark: SparkSession, paths: Sequence[str]) -> str:

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grainwise.errors import PublishError
-from grainwise.model import Dataset, Repeats, Table, View
-from grainwise.session import small_frame
+from grainwise.model import Dataset, Repeats, Source, Table, View
 from grainwise.sources import catalog
 from grainwise.sources.store import Release, Store
 
@@ -93,31 +92,24 @@ class Tables:
         if isinstance(item, Table):
             catalog.define_table(self.spark, name, self._schema(item), self.paths[item.name], item.grain)
         else:
-            sources = {slot: self._source_sql(source, slot != source, defined) for slot, source in item.sources.items()}
-            catalog.define_view(self.spark, name, item.sql.format(**sources), item.comment)
+            query = item.render(lambda source: self._relation(source, defined))
+            catalog.define_view(self.spark, name, query, item.comment)
         return name
 
-    def _source_sql(self, name: str, distinct: bool, defined: set[str]) -> str:
+    def _relation(self, source: Source, defined: set[str]) -> str:
         """What a view's placeholder stands for: the SQL counterpart of `delivered` or `rows`."""
-        if name not in self.paths:
-            return self._define(self.dataset.view(name), defined)
-        table = self.dataset.table(name)
-        source = self._define(table, defined)
-        match self._repeats(table) if distinct else Repeats.NEVER:
+        if source.name not in self.paths:
+            return source.filtered(self._define(self.dataset.view(source.name), defined))
+        table = self.dataset.table(source.name)
+        rows = source.filtered(self._define(table, defined))
+        match self._repeats(table) if source.distinct else Repeats.NEVER:
             case Repeats.NEVER:
-                return source
+                return rows
             case Repeats.COPIES:
-                columns = [table.key, *(f"first(`{column}`) AS `{column}`" for column in table.columns[1:])]
-                return f"(SELECT {', '.join(columns)} FROM {source} GROUP BY {table.key})"
+                columns = [f"`{table.key}`", *(f"first(`{column}`) AS `{column}`" for column in table.columns[1:])]
+                return f"(SELECT {', '.join(columns)} FROM {rows} GROUP BY `{table.key}`)"
             case _:
-                return f"(SELECT DISTINCT * FROM {source})"
-
-
-def check_views(spark: SparkSession, dataset: Dataset) -> None:
-    """Raise if a declared view does not resolve against the declared tables. The catalog is left alone."""
-    known = {table.name: small_frame(spark, [], table.schema) for table in dataset.tables}
-    for view in dataset.views:
-        known[view.name] = spark.sql(view.sql, **{slot: known[source] for slot, source in view.sources.items()})
+                return f"(SELECT DISTINCT * FROM {rows})"
 
 
 def open_extracts(spark: SparkSession, root: str, dataset: Dataset) -> Tables:

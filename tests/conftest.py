@@ -43,7 +43,7 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(tmp_path):
-    return str(tmp_path / "warehouse")
+    return str(tmp_path / "the team's warehouse")
 
 
 @pytest.fixture
