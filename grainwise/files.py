@@ -33,6 +33,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files matching a glob, if any."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
     """Path, size and modification time of every file at or below `path`."""
     system, location = _locate(spark, path)

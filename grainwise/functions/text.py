@@ -21,6 +21,11 @@ def like(text: Column, pattern: str, ignore_case: bool = False) -> Column:
     return text.like(pattern)
 
 
+def unquote(quoted: Column, quote: str) -> Column:
+    """The text between two outer quotes, with doubled inner quotes made single."""
+    return F.replace(quoted.substr(F.lit(2), F.length(quoted) - 2), F.lit(quote * 2), F.lit(quote))
+
+
 def sql_names(columns: Iterable[str]) -> str:
     """Column names as a quoted SQL list."""
     return ", ".join(f"`{name}`" for name in columns)

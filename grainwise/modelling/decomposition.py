@@ -6,14 +6,14 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from grainwise.operators.gates import require_none
 from grainwise.operators.joins import lookup
 from grainwise.operators.numbering import numbered
 from grainwise.operators.ordering import sort_order
-from grainwise.session import JobPool
+from grainwise.session import JobPool, for_each
 from grainwise.sources.store import Release, Store, StoredTable
 
 
@@ -63,7 +63,10 @@ def decompose(flat: DataFrame, entities: Sequence[Entity], store: Store) -> Rele
         for place, entity in enumerate(entities):
             written[entity.name] = pool.submit(write, entity, entities[:place])
     rejoined = rejoin(entities, {entity.name: read(entity) for entity in entities})
-    require_none(differences(flat, rejoined), "the tables do not join back to the flat table")
+    # Equal checksums settle the matter without shuffling both tables; otherwise the rows are compared.
+    before, after = for_each(flat.sparkSession, checksum, [flat, rejoined.select(*flat.columns)])
+    if before != after:
+        require_none(differences(flat, rejoined), "the tables do not join back to the flat table")
     return base.update_with({name: stored.result() for name, stored in written.items()})
 
 
@@ -90,6 +93,13 @@ def _link(entity: Entity) -> set[str]:
     return {entity.new_key} if entity.new_key else set(entity.key)
 
 
+def checksum(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their 64-bit hashes, which does not depend on their order."""
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+    return rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(38, 0)))").first()
+
+
 def differences(flat: DataFrame, rejoined: DataFrame) -> DataFrame:
     """Rows of `flat` that `rejoined` does not have exactly once, and rows that it adds. One shuffle."""
     both = flat.select("*", F.lit(0).alias("_rejoined")).union(rejoined.select(*flat.columns, F.lit(1)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grainwise.model import Table
 from grainwise.operators.numbering import numbered
 from grainwise.operators.ordering import SortKey, sort_order
-from grainwise.plans.screening import as_parents, empty_quarantine, quarantine_name, write_screened
+from grainwise.plans.screening import as_parents, empty_quarantine, quarantine_name, refused_parts, write_screened
 from grainwise.sources.conform import COLUMN, REASON
 from grainwise.sources.store import Release, Store
 
@@ -32,15 +32,16 @@ def append_checked(
         rows = parents[name] if parents and name in parents else release.read(name)
         known[name] = as_parents(rows, rows.columns[0])
     screened = write_screened(store, batch, table, known, stored=release.read(table.name))
+    refused = refused_parts(store, table, screened, lambda: batch)
 
     quarantine = release.tables.get(quarantine_name(table), empty_quarantine(table))
     release.update_with(
         {
             table.name: release.table(table.name).adding([screened.kept]),
-            quarantine_name(table): quarantine.adding(screened.refused),
+            quarantine_name(table): quarantine.adding(refused),
         }
     )
-    offered = store.read(quarantine.schema, [screened.kept, *screened.refused])
+    offered = store.read(quarantine.schema, [screened.kept, *refused])
     return offered.select(*table.columns, F.coalesce(REASON, F.lit("inserted")).alias("outcome"), COLUMN)
 
 

@@ -94,8 +94,8 @@ def _bad_rows(staged: StagedLoad) -> list[str]:
         for row in rejection_counts(staged.release).collect()
     ]
     for table in staged.dataset.tables:
-        screened = staged.screened[table.name]
-        if copies := screened.offered_rows - sum(part.rows for part in (screened.kept, *screened.refused)):
+        screened, refused = staged.screened[table.name], staged.release.table(quarantine_name(table))
+        if copies := screened.offered_rows - screened.kept.rows - refused.rows:
             faults.append(f"{staged.dataset.full_name(table)}: {copies} x repeated row")
     return sorted(faults)
 
@@ -127,7 +127,10 @@ def load_datasets(
         raise DeclarationError(f"no control line has {sorted(unknown)}")
     releases = {}
     with JobPool(spark, len(chosen)) as pool:
-        staging = [pool.submit(stage_dataset, dataset_store(spark, warehouse, each.name), root, each) for each in chosen]
+        staging = [
+            pool.submit(stage_dataset, dataset_store(spark, warehouse, dataset.name), root, dataset)
+            for dataset in chosen
+        ]
         for dataset, staged in zip(chosen, staging, strict=True):
             own = {metric: figure for metric, figure in expected.items() if metric in dataset.metrics}
             namespace = _namespace(dataset, warehouse)

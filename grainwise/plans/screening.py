@@ -15,7 +15,7 @@ Exact copies are no fault: they count once.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any, NamedTuple
@@ -109,7 +109,9 @@ def judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], probe
     return refuse(rows, faults).withColumn(DISTANCE, F.expr(distance)).drop(*links.values())
 
 
-def screen(raw: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None = None) -> DataFrame:
+def screen(
+    raw: DataFrame, table: Table, parents: Mapping[str, DataFrame], stored: DataFrame | None = None
+) -> DataFrame:
     """One typed row for each key of an extract, with a null `reject_reason` if it is kept.
 
     `parents` are as for `judge`; a table that points at itself needs no entry of its own. `stored` are
@@ -154,12 +156,10 @@ class Screened:
 
     Attributes:
         parts: one row for each key, under its verdict.
-        versions: all distinct rows of the contested keys, if there are any.
         totals: the caller's aggregates of the kept rows, taken on their way to storage, as text.
     """
 
     parts: Mapping[str, Part]
-    versions: tuple[Part, ...]
     offered_rows: int
     totals: Mapping[str, str | None]
 
@@ -167,10 +167,6 @@ class Screened:
     def kept(self) -> Part:
         return self.parts[KEPT]
 
-    @property
-    def refused(self) -> tuple[Part, ...]:
-        return (self.parts[REJECTED], *self.versions)
-
     def as_parents(self, store: Store, table: Table) -> DataFrame:
         """The verdict on every key, as `judge` needs it for the table's children."""
         verdicts = store.read(empty_quarantine(table).schema, self.parts.values())
@@ -180,7 +176,7 @@ class Screened:
     def from_dict(cls, saved: Mapping[str, Any]) -> Screened:
         """The inverse of `dataclasses.asdict`."""
         parts = {verdict: Part(**part) for verdict, part in saved["parts"].items()}
-        return cls(parts, tuple(Part(**part) for part in saved["versions"]), saved["offered_rows"], saved["totals"])
+        return cls(parts, saved["offered_rows"], saved["totals"])
 
 
 def write_screened(
@@ -207,17 +203,20 @@ def write_screened(
     order = [field.name for field in table.foreign_keys[:1]]
     parts = store.write_split(table.name, rows, table.key, VERDICT, (KEPT, REJECTED, CONTESTED), order)
     measured = dict(seen.get)
-    offered_rows = measured.pop("_copies") or 0
+    return Screened(parts, measured.pop("_copies") or 0, measured)
 
-    versions = ()
-    if parts[CONTESTED].rows:
-        contested = store.read(table.schema, [parts[CONTESTED]]).select(table.key)
-        versions = (store.write(table.name, _rows_of_contested_keys(conform(raw, table), table, contested)),)
-    return Screened(parts, versions, offered_rows, measured)
 
+def refused_parts(store: Store, table: Table, screened: Screened, extract: Callable[[], DataFrame]) -> list[Part]:
+    """The parts that make up the quarantine of a screened table.
 
-def _rows_of_contested_keys(typed: DataFrame, table: Table, contested: DataFrame) -> DataFrame:
-    """Fetch what `_one_row_per_key` folded together. Rows without a key end up here too."""
-    rows = lookup(typed, contested, table.key, "left_semi", nulls_match=True).distinct()
-    rows = refuse(rows, [Fault(f"`{table.key}` IS NOT NULL", "key_conflict", table.key)], overrule=True)
-    return refuse(rows, missing_values([table.key])).withColumn(DISTANCE, F.lit(0))
+    Screening folded the rows of each contested key into one, and likewise the rows without a key. Only
+    if there are any is the extract read again, to write out all their versions.
+    """
+    if not screened.parts[CONTESTED].rows:
+        return [screened.parts[REJECTED]]
+    key = table.key
+    contested = store.read(table.schema, [screened.parts[CONTESTED]]).select(key)
+    versions = lookup(conform(extract(), table), contested, key, "left_semi", nulls_match=True).distinct()
+    versions = refuse(versions, [Fault(f"`{key}` IS NOT NULL", "key_conflict", key)], overrule=True)
+    versions = refuse(versions, missing_values([key])).withColumn(DISTANCE, F.lit(0))
+    return [screened.parts[REJECTED], store.write(quarantine_name(table), versions)]

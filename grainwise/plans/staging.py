@@ -19,7 +19,15 @@ from grainwise import files
 from grainwise.errors import IntegrityError
 from grainwise.model import Control, Dataset, Measure, Table
 from grainwise.operators.fanout import join_profile
-from grainwise.plans.screening import IS_KEPT, Screened, empty_quarantine, quarantine_name, screen, write_screened
+from grainwise.plans.screening import (
+    IS_KEPT,
+    Screened,
+    empty_quarantine,
+    quarantine_name,
+    refused_parts,
+    screen,
+    write_screened,
+)
 from grainwise.session import JobPool
 from grainwise.sources.extracts import locate_extract, read_extract
 from grainwise.sources.store import Release, Store, StoredTable
@@ -103,9 +111,10 @@ class _Staging:
     def run(self) -> StagedLoad:
         dataset = self._dataset
         across_tables = [control for control in dataset.controls if control.measure in _PROFILE_COLUMNS]
-        with JobPool(self._spark, 2 * len(dataset.tables) + len(across_tables)) as pool:
+        with JobPool(self._spark, 3 * len(dataset.tables) + len(across_tables)) as pool:
             for table in dataset.tables:
                 self._staged[table.name] = pool.submit(self._stage, table)
+            quarantines = {quarantine_name(table): pool.submit(self._quarantine, table) for table in dataset.tables}
             checks = [pool.submit(self._reconcile_table, table) for table in dataset.tables]
             checks += [pool.submit(self._reconcile_relation, control) for control in across_tables]
             # Resolving the views now keeps a broken one from being found only after publishing.
@@ -114,10 +123,11 @@ class _Staging:
         screened = {name: future.result() for name, future in self._staged.items()}
         try:
             figures = {name: value for check in checks for name, value in check.result().items()}
+            refused = {name: future.result() for name, future in quarantines.items()}
         except Exception as error:
             self._receipts.void(str(error))
             raise
-        return StagedLoad(dataset, self._release(screened, figures), screened)
+        return StagedLoad(dataset, self._release(screened, refused, figures), screened)
 
     def _stage(self, table: Table) -> Screened:
         if self._receipts.empty:
@@ -140,6 +150,10 @@ class _Staging:
                 totals[control.name] = f"count_if({IS_KEPT} AND `{control.argument}` IS NOT NULL)"
         return write_screened(self._store, self._extract(table), table, self._parents(table), totals=totals)
 
+    def _quarantine(self, table: Table) -> StoredTable:
+        screened = self._staged[table.name].result()
+        return empty_quarantine(table).adding(refused_parts(self._store, table, screened, lambda: self._extract(table)))
+
     def _parents(self, table: Table) -> dict[str, DataFrame]:
         return {
             name: self._staged[name].result().as_parents(self._store, self._dataset.table(name))
@@ -178,15 +192,15 @@ class _Staging:
         observed = self._staged[child.name].result().totals
         return _agreed(written, observed if control.name in observed else measure(self._kept))
 
-    def _release(self, screened: Mapping[str, Screened], figures: Figures) -> Release:
-        tables = {}
-        for table in self._dataset.tables:
-            tables[table.name] = StoredTable(table.schema, table.grain, (screened[table.name].kept,))
-            tables[quarantine_name(table)] = empty_quarantine(table).adding(screened[table.name].refused)
-        rejected = sum(tables[quarantine_name(table)].rows for table in self._dataset.tables)
+    def _release(self, screened: dict[str, Screened], refused: dict[str, StoredTable], figures: Figures) -> Release:
+        tables = {
+            table.name: StoredTable(table.schema, table.grain, (screened[table.name].kept,))
+            for table in self._dataset.tables
+        }
+        rejected = sum(quarantine.rows for quarantine in refused.values())
         line = {name: None if value is None else str(value) for name, value in figures.items()}
         notes = {"dataset": asdict(self._dataset), "control_line": {**line, "rejected_rows": str(rejected)}}
-        return Release(self._store, self._base.number + 1, tables, notes)
+        return Release(self._store, self._base.number + 1, tables | refused, notes)
 
 
 def _agreed(written: Mapping[str, object], kept: Mapping[str, object]) -> Figures:

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str = "retail_orders") -> D
 
 def table_sizes(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """The number of rows of each table, repeats included."""
-    return stack(found.label(found.rows.agg(F.count("*").alias("row_count"))) for found in each_table(spark, root, only))
+    return stack(found.label(found.rows.selectExpr("count(*) AS row_count")) for found in each_table(spark, root, only))
 
 
 def highest_keys(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
@@ -86,13 +86,9 @@ def delivery_report(spark: SparkSession, root: str, only: str | None = None) ->
 
 def _measures(found: Delivered) -> DataFrame:
     table = found.table
-    if found.source.may_repeat(table.name):
-        rows = found.rows.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
-    else:
-        rows = found.rows.withColumn("_copies", F.lit(1))
-    return rows.selectExpr(
+    return found.source.counted(table.name).selectExpr(
         "count(*) AS rows",
-        "coalesce(sum(_copies - 1), 0) AS repeats",
+        "coalesce(sum(copies - 1), 0) AS repeats",
         *(f"count(*) - count(`{name}`) AS null_{name}" for name in table.optional),
         *(
             f"sum({control.argument}) AS `{control.name}`"

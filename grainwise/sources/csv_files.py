@@ -1,41 +1,57 @@
-"""Read delimited text without inferring or repairing anything."""
+"""Read delimited text without inferring or repairing anything.
+
+Spark's own reader gives a whole file to one task once values may hold line breaks, and quietly mends
+unbalanced quotes. Here `records` splits the files, and a record is either read exactly or refused.
+"""
 
 from __future__ import annotations
 
-import uuid
+import csv
+import re
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grainwise.errors import ExtractError
+from grainwise.functions.text import unquote
 from grainwise.model import Table
 from grainwise.sources.conform import MALFORMED, require_columns
+from grainwise.sources.records import Syntax, any_false_cut, read_pieces, rejoin
 
+_QUOTED = '(?:"[^"]*+")'
 
-def read_csv(
-    spark: SparkSession, path: str, table: Table, *, separator: str = ",", newline: str = "\n", multiline: bool = True
-) -> DataFrame:
-    """The records of CSV files with a header, as text columns for `conform` to type.
 
-    Columns are matched by name, and all files must have the same header. Quotes inside quotes are
-    doubled. A bare empty field is null and a quoted one is empty text; spaces are kept. A record
-    with too few or too many fields has its raw text in the `_malformed` column.
+def read_csv(spark: SparkSession, path: str, table: Table, *, separator: str = ",", newline: str = "\n") -> DataFrame:
+    """The records of UTF-8 CSV files with a header, as text columns for `conform` to type.
 
-    Pass `multiline=False` when no value holds a line break: Spark can then split a large file among
-    many tasks.
+    Columns are matched by name, and all files must have the same header. Quotes inside quotes are
+    doubled. A bare empty field is null and a quoted one is empty text; spaces are kept. A record with
+    the wrong number of fields, or with unbalanced quotes, has its raw text in the `_malformed` column.
     """
-    options = {
-        "header": True,
-        "enforceSchema": False,
-        "sep": separator,
-        "lineSep": newline,
-        "multiLine": multiline,
-        "escape": '"',
-        # Spark reads every field equal to this as null. A token that no file holds leaves only the
-        # bare empty field.
-        "nullValue": uuid.uuid4().hex,
-        "columnNameOfCorruptRecord": MALFORMED,
-    }
-    header = spark.read.options(**options).csv(path).columns
-    require_columns(header, table)
-    schema = StructType([StructField(name, StringType()) for name in (*header, MALFORMED)])
-    return spark.read.options(**options).schema(schema).csv(path)
+    comma = re.escape(separator)
+    syntax = Syntax(newline, '"', rf'\A(?=[^"]*+")(?:{_QUOTED}*+(?!")[^{comma}]*+{comma})*+{_QUOTED}*+(")?')
+    pieces = read_pieces(spark, path, syntax)
+    header = next((row.text for row in pieces.select("text").take(1)), "")
+    if header.endswith("\r") and newline == "\n":
+        return read_csv(spark, path, table, separator=separator, newline="\r\n")
+    names = next(csv.reader([header], delimiter=separator))
+    require_columns(names, table)
+
+    text = F.col("text")
+    files = pieces.groupBy("file").agg(F.bool_or(text == header).alias("headed"), any_false_cut().alias("miscut"))
+    unheaded, miscut = files.selectExpr("min(file) FILTER (WHERE NOT headed)", "bool_or(miscut)").first()
+    if unheaded:
+        raise ExtractError(f"{unheaded} does not have the header {header!r}")
+    records = (rejoin(pieces, syntax) if miscut else pieces).where(~text.isin(header, ""))
+
+    # Matching stops at the first field that is quoted wrongly, so the fields no longer make up the text.
+    field = rf'\G({_QUOTED}++|(?!")[^{comma}]*+){comma}'
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(field), 1)
+    split = records.withColumn("fields", F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, comma)))
+    malformed = (F.size("fields") != len(names)) | (F.array_join("fields", separator) != text)
+    values = [_field_text(F.get("fields", names.index(name))).alias(name) for name in table.columns]
+    return split.select(*values, F.when(malformed, text).alias(MALFORMED))
+
+
+def _field_text(field: Column) -> Column:
+    return F.when(field.startswith('"'), unquote(field, '"')).when(field != "", field)

@@ -1,11 +1,8 @@
 """Read rows that are delivered as `INSERT INTO t (columns) VALUES (...), (...);` scripts.
 
 The scripts are read as data and never executed. Numbers and NULL are bare; text is in single quotes,
-with inner quotes doubled and nothing else escaped; `--` starts a comment.
-
-A dump is often one huge file, so files are not read whole. Spark cuts them wherever a line ends in a
-semicolon, running sums then work out which cuts fell inside a quote or a comment, and only the pieces
-around those are put together again. No task holds more than a statement at a time.
+with inner quotes doubled and nothing else escaped; `--` starts a comment. Files are split by `records`,
+so no task holds more than a statement at a time.
 """
 
 from __future__ import annotations
@@ -13,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainwise.functions.text import unquote
 from grainwise.model import Table
-from grainwise.operators.numbering import running_totals
-from grainwise.session import materialize
 from grainwise.sources.conform import MALFORMED
+from grainwise.sources.records import Syntax, any_false_cut, read_pieces, rejoin
 
 # The quantifiers are possessive so that the JVM matches long statements without recursion.
 _QUOTED = r"'[^']*+'"
@@ -75,49 +72,11 @@ def read_insert_scripts(
 
 def read_statements(spark: SparkSession, path: str, newline: str = "\n") -> DataFrame:
     """One row for each `statement` of the scripts, without comments."""
-    cut = ";" + newline
-    pieces = materialize(
-        spark.read.text(path, lineSep=cut).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("piece"),
-            F.col("value").alias("text"),
-            F.regexp_extract("value", _LEFT_OPEN, 1).alias("open_from_code"),
-            F.regexp_extract(F.concat(F.lit("'"), "value"), _LEFT_OPEN, 1).alias("open_from_quote"),
-        )
-    )
-    broken = materialize(_pieces_to_rejoin(pieces.drop("text")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    rejoined = (
-        pieces.select("piece", "text")
-        .join(broken, "piece")
-        .groupBy("file", "group")
-        .agg(F.array_join(in_order["text"], cut).alias("text"))
-    )
-    whole = pieces.join(broken, "piece", "left_anti").select("text").union(rejoined.select("text"))
+    syntax = Syntax(";" + newline, "'", _LEFT_OPEN)
+    pieces = read_pieces(spark, path, syntax)
+    records = rejoin(pieces, syntax) if pieces.agg(any_false_cut()).first()[0] else pieces
     uncommented = F.regexp_replace("text", _COMMENT_OR_QUOTED, "$1")
-    return whole.select(F.explode(_all_matches(uncommented, _STATEMENT)).alias("statement"))
-
-
-def _pieces_to_rejoin(pieces: DataFrame) -> DataFrame:
-    """The pieces next to a false cut, with their `place` in the file and the `group` they belong to.
-
-    Each piece knows what it leaves open if it starts outside a quote, and if it starts inside one. If
-    the two agree about quotes, the piece resets the state; otherwise it keeps or flips it. So the state
-    after a piece is the parity of a running sum since the last reset.
-    """
-    opens, stays_open = F.col("open_from_code") == "'", F.col("open_from_quote") == "'"
-    counted = {"place": F.lit(1), "resets": (opens == stays_open).cast("int")}
-    placed = running_totals(pieces, counted, ["file"], ["block", "piece"])
-    flipped = running_totals(placed, {"flips": opens.cast("int")}, ["file", "resets"], ["place"])
-    starts = flipped.select("file", (F.col("place") + 1).alias("place"), (F.col("flips") % 2 == 1).alias("in_quote"))
-
-    left_open = F.when(F.col("in_quote"), F.col("open_from_quote")).otherwise(F.col("open_from_code"))
-    cuts = placed.join(starts, ["file", "place"], "left").withColumn("true_cut", (left_open == "").cast("int"))
-    grouped = running_totals(cuts, {"cuts": F.col("true_cut")}, ["file"], ["place"], probe=pieces).select(
-        "piece", "file", "place", "true_cut", (F.col("cuts") - F.col("true_cut")).alias("group")
-    )
-    return grouped.join(grouped.where("true_cut = 0"), ["file", "group"], "left_semi").drop("true_cut")
+    return records.select(F.explode(_all_matches(uncommented, _STATEMENT)).alias("statement"))
 
 
 def _all_matches(text: Column, pattern: str) -> Column:
@@ -125,5 +84,4 @@ def _all_matches(text: Column, pattern: str) -> Column:
 
 
 def _token_text(token: Column) -> Column:
-    unquoted = F.replace(token.substr(F.lit(2), F.length(token) - 2), F.lit("''"), F.lit("'"))
-    return F.when(token.startswith("'"), unquoted).when(F.upper(token) != "NULL", token)
+    return F.when(token.startswith("'"), unquote(token, "'")).when(F.upper(token) != "NULL", token)

@@ -1,0 +1,87 @@
+"""Split text files into records among many tasks, although the delimiter may also occur inside quotes.
+
+An extract is often one huge file, and a task that starts in the middle cannot know whether it is inside
+a quote. So Spark cuts at every delimiter, running sums work out which cuts were false, and only the
+pieces around those are put together again.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from grainwise.errors import ExtractError
+from grainwise.operators.numbering import running_totals
+from grainwise.session import materialize, materialize_measuring
+
+# A longer record is taken for a quote that was never closed, which would swallow the rest of its file.
+MAX_RECORD_BYTES = 256 * 1024**2
+
+
+@dataclass(frozen=True)
+class Syntax:
+    """How a text format delimits its records.
+
+    Attributes:
+        left_open: a pattern for a piece that starts outside quotes. Its first group is the quote if the
+            piece ends inside one, other text if something else hides the delimiter, and else empty.
+    """
+
+    delimiter: str
+    quote: str
+    left_open: str
+
+
+def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
+    """The `text` between each two delimiters, with its `file`."""
+    return spark.read.text(path, lineSep=syntax.delimiter).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("text"),
+        F.regexp_extract("value", syntax.left_open, 1).alias("open_from_outside"),
+        F.regexp_extract(F.concat(F.lit(syntax.quote), "value"), syntax.left_open, 1).alias("open_from_inside"),
+    )
+
+
+def any_false_cut() -> Column:
+    """An aggregate over pieces. Where it is not true they are the records, and need no `rejoin`."""
+    return F.bool_or(F.col("open_from_outside") != "")
+
+
+def rejoin(pieces: DataFrame, syntax: Syntax) -> DataFrame:
+    """The `text` of each whole record."""
+    pieces = materialize(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    outlines = pieces.withColumn("bytes", F.octet_length("text") + len(syntax.delimiter)).drop("text")
+    broken, longest = materialize_measuring(_around_false_cuts(outlines, syntax.quote), F.max("record_bytes"))
+    if (longest or 0) > MAX_RECORD_BYTES:
+        file = broken.where(F.col("record_bytes") == longest).first().file
+        raise ExtractError(f"{file} has a record of {longest} bytes; is a quote left open?")
+
+    texts = pieces.select("piece", "text")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    mended = texts.join(broken, "piece").groupBy("file", "record").agg(F.array_join(in_order, syntax.delimiter))
+    return texts.join(broken, "piece", "left_anti").select("text").union(mended.drop("file", "record"))
+
+
+def _around_false_cuts(pieces: DataFrame, quote: str) -> DataFrame:
+    """The pieces of records that have several, with their `place` in the file and their `record`.
+
+    Each piece knows whether it ends inside a quote if it starts outside one, and if it starts inside one.
+    Where the two agree, the piece resets the state; otherwise it keeps or flips it. So the state after a
+    piece is the parity of a running sum since the last reset.
+    """
+    opens, stays_open = F.col("open_from_outside") == quote, F.col("open_from_inside") == quote
+    counted = {"place": F.lit(1), "resets": (opens == stays_open).cast("int")}
+    placed = materialize(running_totals(pieces, counted, ["file"], ["block", "piece"]))
+    flipped = running_totals(placed, {"flips": opens.cast("int")}, ["file", "resets"], ["place"])
+    starts = flipped.where("flips % 2 = 1").selectExpr("file", "place + 1 AS place", "true AS inside")
+
+    ends = "CAST(IF(inside, open_from_inside, open_from_outside) = '' AS INT) AS ends_record"
+    cuts = placed.join(starts, ["file", "place"], "left").selectExpr("piece", "file", "place", "bytes", ends)
+    grouped = running_totals(cuts, {"ended": F.col("ends_record")}, ["file"], ["place"], probe=placed).selectExpr(
+        "piece", "file", "place", "bytes", "ended - ends_record AS record"
+    )
+    sizes = grouped.groupBy("file", "record").agg(F.count("*").alias("pieces"), F.sum("bytes").alias("record_bytes"))
+    return grouped.join(sizes.where("pieces > 1"), ["file", "record"])

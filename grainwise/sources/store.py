@@ -89,8 +89,8 @@ class Store:
 
     def current(self) -> Release:
         """The newest release."""
-        manifests = [name for name in files.names_in(self.spark, f"{self.path}/releases") if name.endswith(".json")]
-        return self.release(int(manifests[-1].removesuffix(".json"))) if manifests else Release(self)
+        newest = files.last_match(self.spark, f"{self.path}/releases/*.json")
+        return self.release(int(newest.removesuffix(".json"))) if newest else Release(self)
 
     def release(self, number: int) -> Release:
         """A release by its number. Earlier ones stay readable."""

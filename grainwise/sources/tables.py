@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grainwise.errors import PublishError
@@ -48,9 +49,16 @@ class Tables:
             case _:
                 return rows.distinct()
 
-    def may_repeat(self, name: str) -> bool:
-        """Whether a table can hold the same row twice."""
-        return self._repeats(self.dataset.table(name)) != Repeats.NEVER
+    def counted(self, name: str) -> DataFrame:
+        """Like `rows`, with the number of `copies` in which each row was delivered."""
+        table, rows, copies = self.dataset.table(name), self.delivered(name), F.count("*").alias("copies")
+        match self._repeats(table):
+            case Repeats.NEVER:
+                return rows.withColumn("copies", F.lit(1))
+            case Repeats.COPIES:
+                return rows.groupBy(table.key).agg(*map(F.expr, _of_any_copy(table)), copies)
+            case _:
+                return rows.groupBy(*table.columns).agg(copies)
 
     def view(self, view: View | str) -> DataFrame:
         """Define a view in the dataset's namespace, replacing an earlier definition, and read it.
@@ -106,12 +114,16 @@ class Tables:
             case Repeats.NEVER:
                 return rows
             case Repeats.COPIES:
-                columns = [f"`{table.key}`", *(f"first(`{column}`) AS `{column}`" for column in table.columns[1:])]
+                columns = [f"`{table.key}`", *_of_any_copy(table)]
                 return f"(SELECT {', '.join(columns)} FROM {rows} GROUP BY `{table.key}`)"
             case _:
                 return f"(SELECT DISTINCT * FROM {rows})"
 
 
+def _of_any_copy(table: Table) -> list[str]:
+    return [f"first(`{column}`) AS `{column}`" for column in table.columns[1:]]
+
+
 def open_extracts(spark: SparkSession, root: str, dataset: Dataset) -> Tables:
     """The raw Parquet extracts `<root>/<dataset>_<table>.parquet`, in the namespace `<dataset>_raw`."""
     paths = {table.name: [f"{root}/{dataset.full_name(table)}.parquet"] for table in dataset.tables}

@@ -9,6 +9,7 @@ from grainwise import ExtractError, IntegrityError, load_dataset
 from grainwise.datasets.ledger import LEDGER
 from grainwise.datasets.retail import CATEGORIES, PRODUCTS
 from grainwise.plans.typed_load import load_typed
+from grainwise.sources import records
 from grainwise.sources.csv_files import read_csv
 from grainwise.sources.insert_scripts import read_insert_scripts
 from grainwise.sources.store import Store
@@ -17,6 +18,13 @@ from tests.sample import SAMPLE
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 HEAD = "INSERT INTO categories (category_id, category_name, parent_category_id) VALUES"
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+
+small_and_large = pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+
+
+def made_up_texts(chance, fragments):
+    return ODD_TEXTS + ["".join(chance.choices(fragments, k=chance.randint(1, 8))) for _ in range(400)]
 
 
 def write(path, text):
@@ -40,19 +48,25 @@ def load_script(spark, path, **options):
     return load_typed(Store(spark), CATEGORIES, raw, strict=True).read("categories")
 
 
-def test_csv_keeps_odd_text_and_tells_null_from_empty(spark, tmp_path):
-    fields = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in ODD_TEXTS]
-    lines = [f"{field},,extra,{key}\n" for key, field in enumerate(fields)]
-    path = write(tmp_path / "a.csv", "category_name,parent_category_id,note,category_id\n" + "".join(lines) + " x ,,,99")
-    loaded = load_typed(Store(spark), CATEGORIES, read_csv(spark, path, CATEGORIES), strict=True).read("categories")
-    assert_same_rows(loaded, [*((key, text, None) for key, text in enumerate(ODD_TEXTS)), (99, " x ", None)])
-
-
-@pytest.mark.parametrize("multiline", [True, False])
-def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, multiline):
-    records = ["1,a,1,-3.105,1", '2,b,1,"3,10",1', "3,c,1,99999999.995,1", "4,d,1,1.00", "5,e,1,1.00,1,9", "6,f,1,,1"]
-    path = write(tmp_path / "a.csv", "\n".join([",".join(PRODUCTS.columns), *records]) + "\n")
-    release = load_typed(Store(spark), PRODUCTS, read_csv(spark, path, PRODUCTS, multiline=multiline))
+@small_and_large
+def test_csv_keeps_odd_text_when_files_are_cut_anywhere(spark, tmp_path, session):
+    texts = made_up_texts(random.Random(len(session)), ['"', '""', "\n", "\n\n", "\r", ",", " ", "\\", "\0", "#", "é"])
+    fields = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in texts]
+    lines = ["category_name,parent_category_id,note,category_id", ' 5" disk ,,,-1', "#1,,,-2"]
+    lines += [f"{field},,extra,{key}" for key, field in enumerate(fields)]
+    with settings(spark, session | TINY_SPLITS):
+        raw = read_csv(spark, write(tmp_path / "a.csv", "\n".join(lines)), CATEGORIES)
+        loaded = load_typed(Store(spark), CATEGORIES, raw, strict=True)
+    expected = [(key, text, None) for key, text in enumerate(["#1", ' 5" disk ', *texts], start=-2)]
+    assert_same_rows(loaded.read("categories"), expected)
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, newline):
+    lines = ["1,a,1,-3.105,1", '2,b,1,"3,10",1', "3,c,1,99999999.995,1", "4,d,1,1.00", "5,e,1,1.00,1,9", "6,f,1,,1"]
+    lines += ["", '7,"g"h,1,1.00,1', '8,i,1,1.00,"1']
+    path = write(tmp_path / "a.csv", newline.join([",".join(PRODUCTS.columns), *lines, ""]))
+    release = load_typed(Store(spark), PRODUCTS, read_csv(spark, path, PRODUCTS))
     assert dict(release.read("products").select("product_id", "unit_price").collect()) == {1: Decimal("-3.11"), 6: None}
     refused = {row.product_id: row for row in release.read("products_quarantine").collect()}
     assert {key: row.reject_reason for key, row in refused.items()} == {
@@ -60,9 +74,11 @@ def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, mult
         3: "unfit_value",
         4: "malformed_record",
         5: "malformed_record",
+        7: "malformed_record",
+        8: "malformed_record",
     }
     assert "3,10" in refused[2].reject_record
-    assert refused[4].reject_record.strip() == "4,d,1,1.00"
+    assert refused[4].reject_record == "4,d,1,1.00"
 
 
 def test_a_csv_header_must_have_every_declared_column(spark, tmp_path):
@@ -73,15 +89,22 @@ def test_a_csv_header_must_have_every_declared_column(spark, tmp_path):
 def test_csv_files_with_different_headers_fail_instead_of_swapping_columns(spark, tmp_path):
     write(tmp_path / "a.csv", "category_id,category_name,parent_category_id\n1,a,2\n")
     write(tmp_path / "b.csv", "parent_category_id,category_name,category_id\n1,a,2\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        load_typed(Store(spark), CATEGORIES, read_csv(spark, str(tmp_path), CATEGORIES))
+    with pytest.raises(ExtractError, match="does not have the header"):
+        read_csv(spark, str(tmp_path), CATEGORIES)
+
+
+def test_an_open_quote_does_not_swallow_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 100)
+    path = write(tmp_path / "a.csv", 'category_id,category_name,parent_category_id\n1,"open,\n' + "2,b,\n" * 50)
+    with pytest.raises(ExtractError, match="is a quote left open"):
+        read_csv(spark, path, CATEGORIES)
 
 
-@pytest.mark.parametrize("session", [{}, AS_IF_LARGE], ids=["small", "as if large"])
+@small_and_large
 def test_scripts_round_trip_when_files_are_cut_anywhere(spark, tmp_path, session):
     chance = random.Random(len(session))
     fragments = ["'", "''", ";\n", ";", "--", "\n", "),(", "\\", " NULL ", HEAD, "é"]
-    texts = ODD_TEXTS + ["".join(chance.choices(fragments, k=chance.randint(1, 8))) for _ in range(400)]
+    texts = made_up_texts(chance, fragments)
     rows = [(key, text, chance.choice([None, -key])) for key, text in enumerate(texts)]
     comments = ["", "", "-- plain\n", "-- it's;\n", "-- 'a' ; 'b';\n", "--\n"]
     for number in range(2):
@@ -93,7 +116,7 @@ def test_scripts_round_trip_when_files_are_cut_anywhere(spark, tmp_path, session
             for start in range(0, len(own), 3)
         ]
         write(tmp_path / "scripts" / f"{number}.sql", "".join(statements))
-    with settings(spark, {**session, "spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+    with settings(spark, session | TINY_SPLITS):
         assert_same_rows(load_script(spark, str(tmp_path / "scripts")), rows)
 
 
