@@ -4,6 +4,7 @@ from grainwise.clinic.appointments import (
     appointment_calendar,
     appointment_fanout,
     appointments_typed,
+    double_booked_slots,
     no_show_by_risk,
     practitioner_activity,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "appointment_timeline",
     "appointments_typed",
     "city_spellings",
+    "double_booked_slots",
     "event_notice",
     "events_typed",
     "events_with_appointment",

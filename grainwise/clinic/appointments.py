@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from grainwise.datasets.clinic import APPOINTMENTS, CLINIC
 from grainwise.datasets.views import typed_view
 from grainwise.functions.temporal import calendar_fields, parse_time
+from grainwise.operators.constraints import key_violations
+from grainwise.operators.gates import require_none
 from grainwise.sources.tables import open_dataset
 
 
@@ -32,6 +34,20 @@ def appointment_calendar(spark: SparkSession, root: str) -> DataFrame:
     return timed.select("appointment_id", *calendar_fields(F.col("time")))
 
 
+def double_booked_slots(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+    """Valid times at which a practitioner has several appointments that are not cancelled.
+
+    Practitioner and time should identify a live appointment; `enforce` raises where they do not.
+    """
+    slot = ["practitioner_id", "scheduled_at"]
+    live = open_dataset(spark, root, CLINIC).rows("appointments", where=~F.col("status").eqNullSafe("cancelled"))
+    placed = live.withColumn("scheduled_at", parse_time("scheduled_at")).dropna(subset=slot)
+    clashes = key_violations(placed, slot, F.min("appointment_id").alias("first_appointment_id"))
+    if enforce:
+        require_none(clashes, "slots are booked twice")
+    return clashes.withColumnRenamed("row_count", "appointment_count")
+
+
 def no_show_by_risk(spark: SparkSession, root: str) -> DataFrame:
     """Patients, appointments and no-show rate per risk level. Unassessed patients are a level of their own.
 

@@ -39,6 +39,16 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return groups.where(f"row_count > 1 OR `{key}` IS NULL")
 
 
+def disputed_columns(rows: DataFrame, key: str) -> DataFrame:
+    """For each key whose rows differ, every `column_name` they disagree on and its `value_count`."""
+    others = [name for name in rows.columns if name != key]
+    row = F.struct(*others)
+    contested = rows.groupBy(key).agg((F.min(row) != F.max(row)).alias("differs")).where("differs")
+    versions = lookup(rows, contested, key, "left_semi").select(key, *(F.col(name).cast("string") for name in others))
+    values = versions.unpivot(key, others, "column_name", "value").distinct()
+    return values.groupBy(key, "column_name").agg(F.count("*").alias("value_count")).where("value_count > 1")
+
+
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name` and `null_count` for each of the columns, from one scan."""
     counts = rows.selectExpr(*(f"count(*) - count(`{name}`) AS `{name}`" for name in columns))

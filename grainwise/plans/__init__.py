@@ -2,10 +2,11 @@
 
 from grainwise.plans.adhoc import run_sql
 from grainwise.plans.drills import restart_drill, strict_load_drill
-from grainwise.plans.load import load_all
+from grainwise.plans.load import load_all, quarantine_summary
 
 __all__ = [
     "load_all",
+    "quarantine_summary",
     "restart_drill",
     "run_sql",
     "strict_load_drill",

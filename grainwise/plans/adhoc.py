@@ -6,9 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainwise.plans.load import dataset_store, find_datasets
-from grainwise.plans.staging import stage_dataset
-from grainwise.sources.store import Store
+from grainwise.plans.load import current_or_trial_load
 from grainwise.sources.tables import open_release
 
 REVENUE_BY_COUNTRY = """
@@ -23,9 +21,6 @@ def run_sql(spark: SparkSession, root: str, dataset: str = "retail", statement:
     `root` is a warehouse, or a folder of extracts, which are then loaded into scratch space first. The
     statement runs in a namespace of that one release, so a load that ends meanwhile cannot mix into it.
     """
-    release = dataset_store(spark, root, dataset).current()
-    if not release.number:
-        store = Store(spark)
-        release = store.publish(stage_dataset(store, root, *find_datasets(spark, root, dataset)).release)
+    release = current_or_trial_load(spark, root, dataset)
     origin = hashlib.sha256(release.store.path.encode()).hexdigest()[:8]
     return open_release(release, f"{dataset}_{origin}_{release.number}").sql(statement)

@@ -19,7 +19,7 @@ from grainwise.operators.gates import Figure
 from grainwise.operators.reshape import labelled, stack
 from grainwise.plans.screening import quarantine_name
 from grainwise.plans.staging import StagedLoad, as_figure, stage_dataset
-from grainwise.session import JobPool, scratch_folder, small_frame
+from grainwise.session import JobPool, for_each, scratch_folder, small_frame
 from grainwise.sources.conform import COLUMN, REASON
 from grainwise.sources.extracts import discover_datasets
 from grainwise.sources.store import Release, Store
@@ -146,6 +146,14 @@ def published_load(spark: SparkSession, warehouse: str, name: str) -> Release:
     return release
 
 
+def current_or_trial_load(spark: SparkSession, root: str, name: str) -> Release:
+    """The current release of a dataset if `root` is a warehouse, else its extracts loaded into scratch space."""
+    release = dataset_store(spark, root, name).current()
+    if release.number:
+        return release
+    return publish_load(stage_dataset(Store(spark), root, *find_datasets(spark, root, name)), namespace=None)
+
+
 def control_line(release: Release, value_type: str = MONEY) -> DataFrame:
     """The `metric` and `value` rows that a load measured on the files that it published."""
     line = small_frame(release.store.spark, release.notes["control_line"].items(), "metric string, value string")
@@ -162,6 +170,15 @@ def rejection_counts(release: Release) -> DataFrame:
     return refused.groupBy(*refused.columns).count().toDF("table_name", "reason", "column_name", "row_count")
 
 
+def quarantine_summary(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
+    """Why rows were refused: counts by table, reason and column, to take back to whoever sent them.
+
+    On a folder of extracts this makes a trial load first.
+    """
+    names = [only] if only else [dataset.name for dataset in DATASETS]
+    return stack(map(rejection_counts, for_each(spark, lambda name: current_or_trial_load(spark, root, name), names)))
+
+
 def load_all(
     spark: SparkSession, root: str, warehouse: str | None = None, only: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from grainwise.quality.checks import (
     check_required_columns,
     check_row_counts,
     check_types,
+    key_conflicts,
 )
 from grainwise.quality.profiles import (
     code_values,
@@ -30,6 +31,7 @@ __all__ = [
     "fanout_estimates",
     "highest_keys",
     "hot_join_keys",
+    "key_conflicts",
     "missing_details",
     "optional_column_fill",
     "read_table",

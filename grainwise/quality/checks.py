@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainwise.operators.constraints import null_counts, orphans, repeated_keys, unfit_values
+from grainwise.model import Repeats
+from grainwise.operators.constraints import disputed_columns, null_counts, orphans, repeated_keys, unfit_values
 from grainwise.operators.gates import compare, require_match, require_none
 from grainwise.operators.reshape import stack
 from grainwise.quality.delivery import each_foreign_key, each_table
@@ -44,9 +45,24 @@ def check_primary_keys(spark: SparkSession, root: str, only: str | None = None,
     return violations
 
 
+def key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Where different rows share a key, the columns that they disagree on. Null counts as a value.
+
+    A load refuses all such rows, so this is the list to settle with the source. It covers the tables
+    whose source does not vouch for its keys.
+    """
+    return stack(
+        found.label(disputed_columns(found.rows, found.table.key))
+        for found in each_table(spark, root)
+        if found.table.repeats == Repeats.ANYTHING
+    ).toDF("table_name", "key_value", "column_name", "value_count")
+
+
 def check_required_columns(spark: SparkSession, root: str, only: str | None = None, enforce: bool = False) -> DataFrame:
     """The number of nulls in every required column, also where there are none. Empty text is not null."""
-    counts = stack(found.label(null_counts(found.rows, found.table.required)) for found in each_table(spark, root, only))
+    counts = stack(
+        found.label(null_counts(found.rows, found.table.required)) for found in each_table(spark, root, only)
+    )
     if enforce:
         require_none(counts.where(F.col("null_count") > 0), "required columns hold nulls")
     return counts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainwise.datasets import RETAIL
-from grainwise.functions.money import MONEY, line_amount, total
+from grainwise.functions.money import MONEY, line_amount
 from grainwise.operators.gates import Figure, compare, require_match
 from grainwise.operators.joins import without_children
 from grainwise.operators.reshape import one_row_per_measure, stack
@@ -52,8 +52,8 @@ def check_retail_totals(
         retail.rows("order_items")
         .groupBy("order_id")
         .agg(F.count("*").alias("lines"), F.sum(line_amount()).alias("amount"))
-        .join(retail.rows("orders").select("order_id", F.lit(1).alias("found")), "order_id", "left")
-        .agg(F.zeroifnull(F.sum(F.col("lines") * F.col("found"))).alias("joined_rows"), total("amount").alias("revenue"))
+        .join(retail.rows("orders").select("order_id", F.lit(True).alias("found")), "order_id", "left")
+        .selectExpr("coalesce(sum(lines) FILTER (WHERE found), 0) AS joined_rows", "sum(amount) AS revenue")
     )
     of_customers = without_children(retail.rows("customers"), orders, "customer_id").agg(
         F.count("*").alias("customers_without_orders")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainwise import files
 from grainwise.errors import ExtractError
 from grainwise.model import Dataset, Table
+from grainwise.session import materialize
 from grainwise.sources.csv_files import read_csv
 from grainwise.sources.insert_scripts import read_insert_scripts
 
@@ -33,12 +34,15 @@ def locate_extract(spark: SparkSession, root: str, dataset: Dataset, table: Tabl
 
 
 def read_extract(spark: SparkSession, path: str, dataset: Dataset, table: Table) -> DataFrame:
-    """The rows of an extract with the columns and types that it really has, for `conform` to check."""
+    """The rows of an extract with the columns and types that it really has, for `conform` to check.
+
+    A load looks at an extract more than once, so text is parsed into scratch space first.
+    """
     if path.endswith(".csv"):
-        return read_csv(spark, path, table)
+        return materialize(read_csv(spark, path, table))
     if path.endswith(".sql"):
         whole_dump = path.endswith(f"/{dataset.name}.sql")
-        return read_insert_scripts(spark, path, table, dataset.full_name(table), skip_others=whole_dump)
+        return materialize(read_insert_scripts(spark, path, table, dataset.full_name(table), skip_others=whole_dump))
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainwise.functions.text import unquote
+from grainwise.functions.text import fold_case, unquote
 from grainwise.model import Table
 from grainwise.sources.conform import MALFORMED
 from grainwise.sources.records import Syntax, any_false_cut, read_pieces, rejoin
@@ -42,11 +42,11 @@ def read_insert_scripts(
     """
     statements = read_statements(spark, path, newline)
     text = F.col("statement")
-    ours = F.lower(F.regexp_extract(text, _TARGET, 1)).isin(table.name, *names)
+    ours = fold_case(F.regexp_extract(text, _TARGET, 1)).isin(table.name, *names)
     if skip_others:
         statements = statements.where(ours)
 
-    listed = F.split(F.lower(F.regexp_replace(F.regexp_extract(text, _HEAD, 2), r'[\s"]', "")), ",")
+    listed = F.split(fold_case(F.regexp_replace(F.regexp_extract(text, _HEAD, 2), r'[\s"]', "")), ",")
     columns = F.col("columns")
     all_declared_once = F.size(F.array_intersect(columns, F.lit(table.columns))) == F.size(columns)
     none_missing = F.size(F.array_except(F.lit(table.required), columns)) == 0
@@ -84,4 +84,4 @@ def _all_matches(text: Column, pattern: str) -> Column:
 
 
 def _token_text(token: Column) -> Column:
-    return F.when(token.startswith("'"), unquote(token, "'")).when(F.upper(token) != "NULL", token)
+    return F.when(token.startswith("'"), unquote(token, "'")).when(fold_case(token) != "null", token)

@@ -116,6 +116,25 @@ class Store:
             raise PublishError(f"another writer has published release {release.number} of {self.path}") from error
         return release
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The data folders that none of the last `keep` releases lists, for an operator to expire.
+
+        Ask while no job is writing: folders that are not published yet are listed too.
+        """
+        newest = self.current().number
+        used = {
+            "/".join(part.folder.split("/")[:3])
+            for number in range(max(newest - keep, 0), newest)
+            for table in self.release(number + 1).tables.values()
+            for part in table.parts
+        }
+        folders = [
+            f"data/{table}/{name}"
+            for table in files.names_in(self.spark, f"{self.path}/data")
+            for name in files.names_in(self.spark, f"{self.path}/data/{table}")
+        ]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+
     def location(self, part: Part) -> str:
         return f"{self.path}/{part.folder}"
 

@@ -10,7 +10,7 @@ ODD_TEXTS = [
     "Zed",
     "zed",
     "Éa",
-    "Éa",
+    "E\u0301a",
     "Ａ",
     "\U0001f600",
     "O'Neil, (jr); -- 100%_\\",
@@ -60,8 +60,10 @@ ODD_TIMES = [
     None,
 ]
 
-_YEARS = [" 1984 ", "+1984", "-5", "84", "2147483647", "000000000001984", "2147483648", "1984.0", "19O4", "", "\t84", None]
-_CITIES = ["zévoran", "port-zévorän", "Zévoran", "ZéVORAN", "ZÉVORAN", "zévoran", "zévor\U0001f600n", "zévor\nn", ""]
+_YEARS = [" 1984 ", "+1984", "-5", "84", "2147483647", "000000000001984"]
+_YEARS += ["2147483648", "1984.0", "19O4", "", "\t84", None]
+_CITIES = ["zévoran", "port-zévorän", "Zévoran", "ZéVORAN", "ZÉVORAN"]
+_CITIES += ["ze\u0301voran", "zévor\U0001f600n", "zévor\nn", ""]
 
 AWKWARD = {
     "retail_categories": [

@@ -11,7 +11,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a failed task is tried once more.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving, so that any use of the session's zone shows.
             "spark.sql.session.timeZone": "Europe/Paris",

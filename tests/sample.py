@@ -72,7 +72,7 @@ SAMPLE = {
         "Customer", [(None if key in (2, 5) else f"c{key}@example.org", "FR", "2025-03-01") for key in range(1, 8)]
     ),
     "retail_products": _named("Product", _CATALOGUE),
-    "retail_orders": _keyed((buyer, f"2025-06-{day:02}", status, channel) for buyer, day, status, channel, _ in _ORDERS),
+    "retail_orders": _keyed((buyer, f"2025-06-{day:02}", *codes) for buyer, day, *codes, _ in _ORDERS),
     "retail_order_items": _keyed((order[0], *line) for order in _keyed(_ORDERS) for line in order[-1]),
     "ledger_accounts": _named("Holder", [("current", "2025-01-01")] * 3),
     "ledger_merchants": _named("Merchant", [("food",), ("travel",), ("devices",), ("cafes",)]),

@@ -60,7 +60,8 @@ def test_order_total_quantiles(spark, root):
         own, slack = totals[row.channel], 0.001 * row.order_count + 1
         for name, fraction in QUANTILES.items():
             assert row[name] in own
-            assert bisect_left(own, row[name]) + 1 - slack <= fraction * len(own) <= bisect_right(own, row[name]) + slack
+            first, last = bisect_left(own, row[name]) + 1, bisect_right(own, row[name])
+            assert first - slack <= fraction * len(own) <= last + slack
 
 
 def test_no_show_model_ranks_and_is_calibrated_on_later_appointments(spark):
@@ -81,7 +82,8 @@ def test_no_show_model_never_sees_later_outcomes(spark, tmp_path):
     blinded = {
         "clinic_patients": "FROM clinic_patients",
         "clinic_appointments": """
-            SELECT * REPLACE (if(scheduled_at >= '2025-07-01', 'no_show', status) AS status) FROM clinic_appointments""",
+            SELECT * REPLACE (if(scheduled_at >= '2025-07-01', 'no_show', status) AS status)
+            FROM clinic_appointments""",
         "clinic_appointment_events": "FROM clinic_appointment_events WHERE event_type = 'created'",
     }
     for name, statement in blinded.items():

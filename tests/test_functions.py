@@ -16,7 +16,8 @@ from tests.support import settings
 
 
 def evaluate(spark, expression, values, kind="string"):
-    return [row[0] for row in small_frame(spark, [(value,) for value in values], f"x {kind}").select(expression).collect()]
+    rows = small_frame(spark, [(value,) for value in values], f"x {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_quotients_are_rounded_once_and_away_from_zero(spark):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from grainwise import DeclarationError, ExtractError, IntegrityError, load_dataset, load_datasets, quality, retail
-from grainwise.datasets import CLINIC, LEDGER, RETAIL
+from grainwise.datasets import CLINIC, LEDGER
 from grainwise.plans.load import LoadRefused, dataset_store
 from grainwise.sources.tables import open_release
 from tests.sample import SAMPLE
@@ -57,7 +57,8 @@ def data_folders(warehouse, table):
 def write_library(folder, declaration=LIBRARY):
     (folder / "library.dataset.toml").write_text(declaration)
     (folder / "library_books.csv").write_text("title,book_id\nFirst,1\nSecond,two\n")
-    (folder / "library_loans.sql").write_text("INSERT INTO loans (loan_id, book_id, fee) VALUES (1, 1, 2.5), (2, 2, 9);")
+    loans = "INSERT INTO loans (loan_id, book_id, fee) VALUES (1, 1, 2.5), (2, 2, 9);"
+    (folder / "library_loans.sql").write_text(loans)
     return str(folder)
 
 
@@ -67,7 +68,9 @@ def loaded(spark, awkward, tmp_path_factory):
     return warehouse, load_datasets(spark, awkward, warehouse)
 
 
-@pytest.mark.parametrize("check", [quality.check_primary_keys, quality.check_required_columns, quality.check_foreign_keys])
+@pytest.mark.parametrize(
+    "check", [quality.check_primary_keys, quality.check_required_columns, quality.check_foreign_keys]
+)
 def test_published_tables_satisfy_every_constraint(spark, loaded, check):
     check(spark, loaded[0], enforce=True)
 
@@ -160,7 +163,7 @@ def test_loading_stops_at_the_first_dataset_that_fails(spark, tmp_path, warehous
     Path(root, "ledger_merchants.parquet").unlink()
     with pytest.raises(ExtractError, match="ledger_merchants"):
         load_datasets(spark, root, warehouse)
-    numbers = {dataset.name: dataset_store(spark, warehouse, dataset.name).current().number for dataset in (CLINIC, RETAIL)}
+    numbers = {name: dataset_store(spark, warehouse, name).current().number for name in ("clinic", "retail")}
     assert numbers == {"clinic": 1, "retail": 0}
 
 

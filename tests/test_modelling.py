@@ -40,7 +40,8 @@ def sheet(spark):
 @pytest.mark.parametrize("size", [0, 60])
 def test_pairwise_dependencies_equal_brute_force(spark, size):
     chance = random.Random(size)
-    rows = [(key % 20 or None, key % 4, chance.choice([None, "", "a", "A"]) if key > 50 else None) for key in range(size)]
+    texts = [None, "", "a", "A"]
+    rows = [(key % 20 or None, key % 4, chance.choice(texts) if key > 50 else None) for key in range(size)]
     expected = []
     for first, second in permutations(range(3), 2):
         seen = defaultdict(set)

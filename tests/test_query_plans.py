@@ -8,11 +8,13 @@ from grainwise import clinic, ledger, load_dataset, quality, retail
 from grainwise.datasets import RETAIL
 from tests.support import settings
 
+UNABRIDGED_AND_SHUFFLED = {"spark.sql.maxMetadataStringLength": "999", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def plan(spark, sample, capsys):
     def explain(job, root=sample):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        with settings(spark, UNABRIDGED_AND_SHUFFLED):
             job(spark, root).explain()
         return capsys.readouterr().out
 

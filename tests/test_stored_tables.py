@@ -36,9 +36,17 @@ def test_written_rows_are_invisible_until_published(spark, warehouse):
         store.current().read("numbers")
 
 
+def test_only_folders_of_superseded_releases_are_unused(spark, sample, warehouse):
+    first = clinic.load_typed_patients(spark, sample, warehouse)
+    clinic.load_typed_patients(spark, sample, warehouse)
+    [unused] = Store(spark, warehouse).unused_folders()
+    assert all(Path(unused).name in file for file in first.inputFiles())
+    assert Store(spark, warehouse).unused_folders(keep=2) == []
+
+
 def test_the_dictionary_describes_the_latest_copy(spark, sample, awkward, warehouse):
     retail.archive_retail(spark, sample, warehouse)
-    entries = {(row.table_name, row.column_name): row for row in retail.archive_retail(spark, awkward, warehouse).collect()}
+    entries = {row[:2]: row for row in retail.archive_retail(spark, awkward, warehouse).collect()}
     assert len(entries) == 23
     for table in RETAIL.tables:
         rows = AWKWARD[RETAIL.full_name(table)]

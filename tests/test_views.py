@@ -40,7 +40,8 @@ def test_views_follow_their_base_tables(spark, tmp_path):
 def test_a_new_view_builds_on_declared_ones_and_can_be_replaced(spark, sample):
     tables = open_dataset(spark, sample, RETAIL)
     for aggregate, revenue in (("max", "2752.30"), ("min", "39.90")):
-        tables.view(View("extreme", "One customer's revenue.", f"SELECT {aggregate}(revenue) AS r FROM {{customer_revenue}}"))
+        query = f"SELECT {aggregate}(revenue) AS r FROM {{customer_revenue}}"
+        tables.view(View("extreme", "One customer's revenue.", query))
         assert spark.table("retail_raw.extreme").first().r == Decimal(revenue)
 
 
@@ -57,7 +58,7 @@ def test_a_strict_typed_view_lets_null_through(spark, awkward):
 
 def test_sql_sees_the_names_of_one_published_dataset(spark, sample, warehouse):
     load_dataset(spark, sample, LEDGER, warehouse)
-    statement = "SELECT count(*) FROM transactions_typed JOIN accounts USING (account_id) WHERE day(transaction_date) = 1"
+    statement = "SELECT count_if(day(transaction_date) = 1) FROM transactions_typed JOIN accounts USING (account_id)"
     assert run_sql(spark, warehouse, "ledger", statement).first()[0] == 2
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         run_sql(spark, warehouse, "ledger", "SELECT * FROM orders")
