@@ -6,8 +6,6 @@ goes on from there when it is started again on the same extracts.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass
@@ -19,6 +17,7 @@ from grainwise import files
 from grainwise.errors import IntegrityError
 from grainwise.model import Control, Dataset, Measure, Table
 from grainwise.operators.fanout import join_profile
+from grainwise.plans.receipts import Receipts
 from grainwise.plans.screening import (
     IS_KEPT,
     Screened,
@@ -72,39 +71,14 @@ def as_figure(value: object) -> Decimal | None:
     return None if value is None else Decimal(str(value))
 
 
-class _Receipts:
-    """Records of the tables already staged for the next release of a store."""
-
-    def __init__(self, base: Release) -> None:
-        self._spark = base.store.spark
-        self._folder = f"{base.store.path}/pending/{base.number + 1}"
-        self._present = set(files.names_in(self._spark, self._folder))
-        self._attempt = sum(name.endswith(".void") for name in self._present)
-
-    @property
-    def empty(self) -> bool:
-        return not self._present
-
-    def reuse_or_make(self, inputs: object, make: Callable[[], Screened]) -> Screened:
-        """The result recorded for exactly these inputs, or else a new one, which is recorded."""
-        name = hashlib.sha256(json.dumps([self._attempt, inputs]).encode()).hexdigest() + ".json"
-        if name in self._present:
-            return Screened.from_dict(json.loads(files.read_text(self._spark, f"{self._folder}/{name}")))
-        screened = make()
-        files.create_text(self._spark, f"{self._folder}/{name}", json.dumps(asdict(screened)))
-        return screened
-
-    def void(self, reason: str) -> None:
-        """Make the next run start afresh."""
-        files.create_text(self._spark, f"{self._folder}/{self._attempt}.void", reason)
-
-
 class _Staging:
+    """One run. Every step has its own thread and waits for the tables that it needs."""
+
     def __init__(self, store: Store, root: str, dataset: Dataset, before_table: Callable[[str], None]) -> None:
         self._spark, self._store, self._dataset, self._before_table = store.spark, store, dataset, before_table
         self._paths = {table.name: locate_extract(store.spark, root, dataset, table) for table in dataset.tables}
         self._base = store.current()
-        self._receipts = _Receipts(self._base)
+        self._receipts = Receipts(self._base)
         self._extracts: dict[str, DataFrame] = {}
         self._staged: dict[str, Future[Screened]] = {}
 
@@ -130,16 +104,13 @@ class _Staging:
         return StagedLoad(dataset, self._release(screened, refused, figures), screened)
 
     def _stage(self, table: Table) -> Screened:
+        delivered = sorted(files.walk(self._spark, self._paths[table.name]))
         if self._receipts.empty:
             # There is nothing to reuse, so open the extract while the parents are still at work.
             self._extract(table)
-        inputs = [
-            asdict(self._dataset),
-            table.name,
-            sorted(files.walk(self._spark, self._paths[table.name])),
-            [self._staged[parent].result().kept.folder for parent in table.parents],
-        ]
+        parents = [self._staged[parent].result().kept.folder for parent in table.parents]
         self._before_table(table.name)
+        inputs = [asdict(self._dataset), table.name, delivered, parents]
         return self._receipts.reuse_or_make(inputs, lambda: self._write(table))
 
     def _write(self, table: Table) -> Screened:

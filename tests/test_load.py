@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -139,6 +140,13 @@ def test_a_restart_does_not_reuse_a_table_whose_extract_changed(spark, tmp_path,
     assert load_dataset(spark, root, LEDGER, warehouse).read("transactions").count() == 4
 
 
+def test_a_restart_rewrites_a_table_whose_leftovers_were_expired(spark, sample, warehouse):
+    with pytest.raises(Crash):
+        load_dataset(spark, sample, LEDGER, warehouse, before_table=crash_before_transactions)
+    shutil.rmtree(data_folders(warehouse, "accounts")[0])
+    assert load_dataset(spark, sample, LEDGER, warehouse).read("transactions").count() == 10
+
+
 def test_lost_files_fail_the_load_and_the_next_run_starts_afresh(spark, sample, warehouse):
     with pytest.raises(Crash):
         load_dataset(spark, sample, LEDGER, warehouse, before_table=crash_before_transactions)
