@@ -7,6 +7,8 @@ count once, and a sum with nothing to add is null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,13 @@ def signed_amounts(spark: SparkSession, root: str) -> DataFrame:
     return open_dataset(spark, root, LEDGER).view("signed_amounts")
 
 
-def net_by_status_scope(spark: SparkSession, root: str) -> DataFrame:
-    """The net of completed transactions beside the net of all, and the gap that the others make."""
+def net_by_status_scope(spark: SparkSession, root: str, by: Sequence[str] = ()) -> DataFrame:
+    """The net of completed transactions beside the net of all, and the gap; overall, or `by` some columns."""
     amount = F.col("amount")
     nets = (
         open_dataset(spark, root, LEDGER)
         .rows("transactions")
+        .groupBy(*by)
         .agg(total_where(amount, is_settled()).alias("settled_net"), total(amount).alias("overall_net"))
     )
     return nets.withColumn("gap", F.col("overall_net") - F.col("settled_net"))

@@ -114,8 +114,8 @@ def screen(
 ) -> DataFrame:
     """One typed row for each key of an extract, with a null `reject_reason` if it is kept.
 
-    `parents` are as for `judge`; a table that points at itself needs no entry of its own. `stored` are
-    the rows that the table already has, when appending.
+    `parents` are as for `judge`; in a table that points at itself, the extract's own rows are added to
+    them. `stored` are rows that the table already has, whose keys are taken.
     """
     typed, key = conform(raw, table), table.key
     rows = _one_row_per_key(typed, key)
@@ -128,7 +128,9 @@ def screen(
     own_link = next((field for field in table.foreign_keys if field.parent == table.name), None)
     if own_link is None:
         return judge(rows, table, parents, typed)
-    own_keys = typed.select(key) if stored is None else typed.select(key).union(stored.select(key))
+    own_keys = typed.select(key)
+    if table.name in parents:
+        own_keys = own_keys.union(parents[table.name].select("key"))
     rows = materialize(judge(rows, table, {**parents, table.name: as_parents(own_keys, key)}, typed))
     # A key that is already stored remains a valid parent, although a row that offers it again is refused.
     return _cascade_within(rows, rows if stored is None else rows.where("_stored IS NULL"), key, own_link.name)

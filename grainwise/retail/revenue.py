@@ -67,8 +67,8 @@ def order_shares(spark: SparkSession, root: str) -> DataFrame:
     return orders.select("order_id", "customer_id", "order_total", "revenue", share.alias("share"))
 
 
-def revenue_of_every_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Order count and revenue of all customers. One who never bought has 0 orders and null revenue."""
+def revenue_of_every_customer(spark: SparkSession, root: str, fill: int | None = None) -> DataFrame:
+    """Order count and revenue of all customers. The revenue of one who never bought is null, or `fill`."""
     retail = open_dataset(spark, root, RETAIL)
     bought = (
         orders_with_totals(retail)
@@ -76,7 +76,8 @@ def revenue_of_every_customer(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count("*").alias("order_count"), total("revenue").alias("revenue"))
     )
     customers = retail.rows("customers").select("customer_id", "customer_name")
-    return customers.join(bought, "customer_id", "left").fillna(0, "order_count")
+    everyone = customers.join(bought, "customer_id", "left").fillna(0, "order_count")
+    return everyone if fill is None else everyone.fillna(fill, "revenue")
 
 
 def above_average_customers(spark: SparkSession, root: str) -> DataFrame:

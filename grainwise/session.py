@@ -28,8 +28,10 @@ def build_session(app_name: str = "grainwise", settings: dict[str, str] | None =
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.ui.enabled": "false",
-        # Recording a Python call site for every column expression doubles the time to build a plan.
+        # A load runs dozens of stages. These three cut the time to plan and compile each of them.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            # The inputs are tiny, so quick compilation matters more than fast code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },

@@ -37,6 +37,7 @@ def test_parents_without_children(spark, sample):
     assert ids(retail.customers_without_orders(spark, sample)) == [7]
     assert ids(retail.products_never_ordered(spark, sample)) == [8]
     assert figures(retail.revenue_of_every_customer(spark, sample), value="revenue")[7] is None
+    assert figures(retail.revenue_of_every_customer(spark, sample, fill=0), value="revenue")[7] == "0.00"
 
 
 def test_joins_inflate_counts(spark, sample):
@@ -49,6 +50,7 @@ def test_signed_readings(spark, sample):
     readings = figures(ledger.signed_amounts(spark, sample))
     assert readings == {"net": "3651.10", "credits": "4600.00", "debits": "-948.90", "volume": "5548.90"}
     assert ledger.net_by_status_scope(spark, sample).first().overall_net == Decimal("3440.90")
+    assert figures(ledger.net_by_status_scope(spark, sample, ["account_id"])) == {1: "1906.10", 2: "1745.00", 3: "0.00"}
     assert ledger.transfer_leg_pairs(spark, sample).collect() == [("2025-06-02", 300, 8, 9)]
 
 
