@@ -12,11 +12,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise.errors import GrainwiseError
+from grainwise.modelling.synthesis import propose_normal_form
 from grainwise.plans.adhoc import run_sql
+from grainwise.plans.append import append_checked
 from grainwise.plans.archive import data_dictionary
 from grainwise.plans.load import load_datasets, published_load
 from grainwise.registry import JOBS
 from grainwise.session import build_session
+from grainwise.sources.conform import COLUMN
+from grainwise.sources.extracts import read_extract
+from grainwise.sources.tables import open_release
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -48,6 +53,11 @@ def _parser() -> argparse.ArgumentParser:
         "--expect", type=_option, action="append", default=[], metavar="METRIC=VALUE", help="a control total to match"
     )
 
+    append = commands.add_parser("append", parents=[output], help="add a checked batch to a published table")
+    for name in ("warehouse", "dataset", "table"):
+        append.add_argument(name)
+    append.add_argument("batch", help="a Parquet, .csv or .sql extract")
+
     run = commands.add_parser("run", parents=[output], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("root", help="a folder of raw extracts, or a warehouse")
@@ -61,13 +71,20 @@ def _parser() -> argparse.ArgumentParser:
     describe = commands.add_parser("describe", parents=[output], help="show the data dictionary of a dataset")
     describe.add_argument("warehouse")
     describe.add_argument("dataset")
+
+    propose = commands.add_parser("propose", parents=[output], help="propose a third normal form for a flat table")
+    propose.add_argument("flat", help="a Parquet file or folder")
     return parser
 
 
+def _options_of(job: str) -> list[str]:
+    return list(inspect.signature(JOBS[job]).parameters)[2:]
+
+
 def _list_jobs() -> None:
     for name, job in JOBS.items():
-        options = list(inspect.signature(job).parameters)[2:]
-        print(f"{name}{''.join(f' [{option}=]' for option in options)}\n    {inspect.getdoc(job).splitlines()[0]}")
+        print(name, *(f"[{option}=]" for option in _options_of(name)))
+        print("   ", inspect.getdoc(job).splitlines()[0])
 
 
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -78,8 +95,21 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> None:
         print(f"{name} loaded as release {release.number}: {figures}")
 
 
+def _append(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    release = published_load(spark, given.warehouse, given.dataset)
+    dataset = open_release(release).dataset
+    table = dataset.table(given.table)
+    outcomes = append_checked(release.store, table, read_extract(spark, given.batch, dataset, table))
+    open_release(release.store.current()).register()
+    return outcomes.groupBy("outcome", COLUMN).count()
+
+
 def _result(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     match given.command:
+        case "append":
+            return _append(spark, given)
+        case "propose":
+            return propose_normal_form(spark.read.parquet(given.flat))
         case "run":
             return JOBS[given.job](spark, given.root, **dict(given.options))
         case "sql":
@@ -90,7 +120,10 @@ def _result(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the data or the request is refused."""
-    given = _parser().parse_args(arguments)
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    if given.command == "run" and (unknown := set(dict(given.options)) - set(_options_of(given.job))):
+        parser.error(f"{given.job} has no option {', '.join(sorted(unknown))}")
     try:
         if given.command == "jobs":
             _list_jobs()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grainwise.datasets.ledger import LEDGER, SETTLED
 from grainwise.functions.money import MONEY, signed_readings, total, total_where
-from grainwise.operators.gates import with_verdict
+from grainwise.operators.gates import with_ok
 from grainwise.operators.reshape import one_row_per_measure
 from grainwise.sources.tables import open_dataset
 
@@ -59,4 +59,4 @@ def copy_distortion(spark: SparkSession, root: str) -> DataFrame:
     delivered = ledger.delivered("transactions").where(is_settled()).agg(*signed_readings())
     once = ledger.rows("transactions", where=is_settled()).agg(*signed_readings())
     actual = one_row_per_measure(delivered, MONEY, value="actual")
-    return with_verdict(actual.join(one_row_per_measure(once, MONEY, value="expected"), "metric"))
+    return with_ok(actual.join(one_row_per_measure(once, MONEY, value="expected"), "metric"))

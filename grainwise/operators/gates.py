@@ -15,7 +15,7 @@ Figure = int | str | Decimal
 _EXAMPLES = 5
 
 
-def with_verdict(report: DataFrame) -> DataFrame:
+def with_ok(report: DataFrame) -> DataFrame:
     """Add `ok`: whether `actual` equals `expected`. A missing figure fails; it is never unknown."""
     return report.withColumn("ok", F.coalesce(F.col("actual") == F.col("expected"), F.lit(False)))
 
@@ -31,7 +31,7 @@ def compare(measures: DataFrame, expected: Mapping[str, Figure]) -> DataFrame:
         if exact.normalize().as_tuple().exponent < -places:
             raise ValueError(f"{metric} is measured to {places} decimals and cannot equal {figure}")
         wanted = F.when(F.col(name) == metric, f"{exact:.{places}f}").otherwise(wanted)
-    return with_verdict(measures.select(name, F.col(value).alias("actual"), wanted.cast(value_type).alias("expected")))
+    return with_ok(measures.select(name, F.col(value).alias("actual"), wanted.cast(value_type).alias("expected")))
 
 
 def require_match(report: DataFrame, what: str = "control totals") -> None:

@@ -61,10 +61,10 @@ def strict_load_drill(spark: SparkSession, root: str, dataset: Dataset = LEDGER)
     except LoadRefused:
         refused = True
 
-    verdicts = []
+    figures = []
     for table in dataset.tables:
         screened = offered.screened[table.name]
         bad_rows = screened.offered_rows - screened.kept.rows
-        verdicts.append((dataset.full_name(table), screened.offered_rows, bad_rows, refused))
-    outcome = small_frame(spark, verdicts, "table_name string, offered_rows bigint, bad_rows bigint, refused boolean")
+        figures.append((dataset.full_name(table), screened.offered_rows, bad_rows, refused))
+    outcome = small_frame(spark, figures, "table_name string, offered_rows bigint, bad_rows bigint, refused boolean")
     return outcome.join(_visible_rows(store, dataset), "table_name")

@@ -18,19 +18,19 @@ from grainwise.sources.extracts import locate_extract, read_extract
 def preview_rejections(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     """`table_name`, `row_key`, `reason` and `distance` for each key that a load would refuse."""
     has_children = {name for table in dataset.tables for name in table.parents}
-    verdicts: dict[str, Future[DataFrame]] = {}
+    outcomes: dict[str, Future[DataFrame]] = {}
 
     def decide(table: Table) -> DataFrame:
         raw = read_extract(spark, locate_extract(spark, root, dataset, table), dataset, table)
-        rows = screen(raw, table, {name: verdicts[name].result() for name in table.parents})
-        verdict = rows.select(F.col(table.key).alias("key"), REASON, DISTANCE)
-        return materialize(verdict) if table.name in has_children else verdict
+        rows = screen(raw, table, {name: outcomes[name].result() for name in table.parents})
+        outcome = rows.select(F.col(table.key).alias("key"), REASON, DISTANCE)
+        return materialize(outcome) if table.name in has_children else outcome
 
     with JobPool(spark, len(dataset.tables)) as pool:
         for table in dataset.tables:
-            verdicts[table.name] = pool.submit(decide, table)
+            outcomes[table.name] = pool.submit(decide, table)
     refused = stack(
-        labelled(verdicts[table.name].result().where(f"NOT {IS_KEPT}"), table_name=dataset.full_name(table))
+        labelled(outcomes[table.name].result().where(f"NOT {IS_KEPT}"), table_name=dataset.full_name(table))
         for table in dataset.tables
     )
     return refused.toDF("table_name", "row_key", "reason", "distance")

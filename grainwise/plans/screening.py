@@ -33,7 +33,9 @@ from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
 from grainwise.sources.store import Part, Store, StoredTable
 
 DISTANCE = "reject_distance"
-VERDICT = "verdict"
+
+# Rows are written in lots, one folder for each.
+LOT = "load_lot"
 KEPT, REJECTED, CONTESTED = "kept", "rejected", "contested"
 
 IS_KEPT = f"{REASON} IS NULL"
@@ -64,7 +66,7 @@ def empty_quarantine(table: Table) -> StoredTable:
 
 
 def as_parents(rows: DataFrame, key: str) -> DataFrame:
-    """Parents for `judge` from a table whose rows all count as kept."""
+    """Parents for `check_rules` from a table whose rows all count as kept."""
     return rows.select(key).distinct().selectExpr(f"`{key}` AS key", f"CAST(NULL AS INT) AS {DISTANCE}")
 
 
@@ -79,14 +81,14 @@ def refuse(rows: DataFrame, faults: Sequence[Fault], overrule: bool = False) ->
     return rows.withColumns({REASON: F.expr(marked(REASON, reasons)), COLUMN: F.expr(marked(COLUMN, columns))})
 
 
-def write_verdicts(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[Part, Part]:
+def write_lots(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[Part, Part]:
     """Write marked rows in one pass, sorted by `key`, as a part of kept rows and one of refused rows."""
-    rows = rows.withColumn(VERDICT, F.expr(f"IF({IS_KEPT}, '{KEPT}', '{REJECTED}')"))
-    parts = store.write_split(table.name, rows, key, VERDICT, (KEPT, REJECTED))
+    rows = rows.withColumn(LOT, F.expr(f"IF({IS_KEPT}, '{KEPT}', '{REJECTED}')"))
+    parts = store.write_split(table.name, rows, key, LOT, (KEPT, REJECTED))
     return parts[KEPT], parts[REJECTED]
 
 
-def judge(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], probe: DataFrame) -> DataFrame:
+def check_rules(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], probe: DataFrame) -> DataFrame:
     """Check required columns and foreign keys on rows that `conform` has typed.
 
     Args:
@@ -114,7 +116,7 @@ def screen(
 ) -> DataFrame:
     """One typed row for each key of an extract, with a null `reject_reason` if it is kept.
 
-    `parents` are as for `judge`; in a table that points at itself, the extract's own rows are added to
+    `parents` are as for `check_rules`; in a table that points at itself, the extract's own rows are added to
     them. `stored` are rows that the table already has, whose keys are taken.
     """
     typed, key = conform(raw, table), table.key
@@ -127,11 +129,11 @@ def screen(
 
     own_link = next((field for field in table.foreign_keys if field.parent == table.name), None)
     if own_link is None:
-        return judge(rows, table, parents, typed)
+        return check_rules(rows, table, parents, typed)
     own_keys = typed.select(key)
     if table.name in parents:
         own_keys = own_keys.union(parents[table.name].select("key"))
-    rows = materialize(judge(rows, table, {**parents, table.name: as_parents(own_keys, key)}, typed))
+    rows = materialize(check_rules(rows, table, {**parents, table.name: as_parents(own_keys, key)}, typed))
     # A key that is already stored remains a valid parent, although a row that offers it again is refused.
     return _cascade_within(rows, rows if stored is None else rows.where("_stored IS NULL"), key, own_link.name)
 
@@ -157,7 +159,7 @@ class Screened:
     """The unpublished result of screening one table.
 
     Attributes:
-        parts: one row for each key, under its verdict.
+        parts: one row for each key, under the name of its lot.
         totals: the caller's aggregates of the kept rows, taken on their way to storage, as text.
     """
 
@@ -170,14 +172,14 @@ class Screened:
         return self.parts[KEPT]
 
     def as_parents(self, store: Store, table: Table) -> DataFrame:
-        """The verdict on every key, as `judge` needs it for the table's children."""
-        verdicts = store.read(empty_quarantine(table).schema, self.parts.values())
-        return verdicts.select(F.col(table.key).alias("key"), DISTANCE)
+        """What became of every key, as `check_rules` needs it for the table's children."""
+        keys = store.read(empty_quarantine(table).schema, self.parts.values())
+        return keys.select(F.col(table.key).alias("key"), DISTANCE)
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Screened:
         """The inverse of `dataclasses.asdict`."""
-        parts = {verdict: Part(**part) for verdict, part in saved["parts"].items()}
+        parts = {lot: Part(**part) for lot, part in saved["parts"].items()}
         return cls(parts, saved["offered_rows"], saved["totals"])
 
 
@@ -196,14 +198,15 @@ def write_screened(
     """
     seen = Observation()
     measures = [F.expr(f"CAST({total} AS STRING) AS `{name}`") for name, total in (totals or {}).items()]
-    verdict = f"CASE WHEN {IS_KEPT} THEN '{KEPT}' WHEN _contested THEN '{CONTESTED}' ELSE '{REJECTED}' END"
+    lot = f"CASE WHEN {IS_KEPT} THEN '{KEPT}' WHEN _contested THEN '{CONTESTED}' ELSE '{REJECTED}' END"
     rows = (
         screen(raw, table, parents, stored)
         .observe(seen, F.expr("sum(_copies) AS _copies"), *measures)
-        .select(*empty_quarantine(table).schema.names, F.expr(f"{verdict} AS {VERDICT}"))
+        .withColumn(LOT, F.expr(lot))
+        .to(empty_quarantine(table).schema.add(LOT, T.StringType()))
     )
     order = [field.name for field in table.foreign_keys[:1]]
-    parts = store.write_split(table.name, rows, table.key, VERDICT, (KEPT, REJECTED, CONTESTED), order)
+    parts = store.write_split(table.name, rows, table.key, LOT, (KEPT, REJECTED, CONTESTED), order)
     measured = dict(seen.get)
     return Screened(parts, measured.pop("_copies") or 0, measured)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainwise.model import Table
 from grainwise.operators.gates import require_none
-from grainwise.plans.screening import empty_quarantine, quarantine_name, write_verdicts
+from grainwise.plans.screening import empty_quarantine, quarantine_name, write_lots
 from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
 from grainwise.sources.store import Release, Store, StoredTable
 
@@ -20,7 +20,7 @@ def load_typed(store: Store, table: Table, raw: DataFrame, strict: bool = False)
     With `strict`, one unfit value or malformed record raises IntegrityError and nothing is published.
     """
     release = store.current()
-    kept, refused = write_verdicts(store, table, conform(raw, table), table.key)
+    kept, refused = write_lots(store, table, conform(raw, table), table.key)
     quarantine = empty_quarantine(table).adding([refused])
     if strict and quarantine.rows:
         excerpt = F.substring(RECORD, 1, _EXCERPT_CHARACTERS).alias(RECORD)

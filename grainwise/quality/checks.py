@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from grainwise.model import Repeats
 from grainwise.operators.constraints import disputed_columns, null_counts, orphans, repeated_keys, unfit_values
 from grainwise.operators.gates import compare, require_match, require_none
-from grainwise.operators.reshape import stack
-from grainwise.quality.delivery import each_foreign_key, each_table
+from grainwise.quality.delivery import each_foreign_key, each_table, report
 from grainwise.quality.profiles import table_sizes
 
 # The number of rows in each table of the sample delivery.
@@ -37,32 +36,31 @@ SAMPLE_ROW_COUNTS = {
 
 def check_primary_keys(spark: SparkSession, root: str, only: str | None = None, enforce: bool = False) -> DataFrame:
     """Keys that are null or repeated. `distinct_rows` is 1 for plain copies and more for a conflict."""
-    violations = stack(
-        found.label(repeated_keys(found.rows, found.table.key)) for found in each_table(spark, root, only)
-    ).toDF("table_name", "key_value", "row_count", "distinct_rows")
+    findings = [found.label(repeated_keys(found.rows, found.table.key)) for found in each_table(spark, root, only)]
+    violations = report(spark, findings, "key_value bigint, row_count bigint, distinct_rows bigint")
     if enforce:
         require_none(violations, "primary keys are repeated or missing")
     return violations
 
 
-def key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+def key_conflicts(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """Where different rows share a key, the columns that they disagree on. Null counts as a value.
 
     A load refuses all such rows, so this is the list to settle with the source. It covers the tables
     whose source does not vouch for its keys.
     """
-    return stack(
+    findings = [
         found.label(disputed_columns(found.rows, found.table.key))
-        for found in each_table(spark, root)
+        for found in each_table(spark, root, only)
         if found.table.repeats == Repeats.ANYTHING
-    ).toDF("table_name", "key_value", "column_name", "value_count")
+    ]
+    return report(spark, findings, "key_value bigint, column_name string, value_count bigint")
 
 
 def check_required_columns(spark: SparkSession, root: str, only: str | None = None, enforce: bool = False) -> DataFrame:
     """The number of nulls in every required column, also where there are none. Empty text is not null."""
-    counts = stack(
-        found.label(null_counts(found.rows, found.table.required)) for found in each_table(spark, root, only)
-    )
+    findings = [found.label(null_counts(found.rows, found.table.required)) for found in each_table(spark, root, only)]
+    counts = report(spark, findings, "column_name string, null_count bigint")
     if enforce:
         require_none(counts.where(F.col("null_count") > 0), "required columns hold nulls")
     return counts
@@ -74,7 +72,7 @@ def check_foreign_keys(spark: SparkSession, root: str, only: str | None = None,
     for child, field in each_foreign_key(spark, root, only):
         parent, links = child.parent(field), child.rows.select(child.table.key, field.name)
         findings.append(child.label(orphans(links, field.name, parent.rows, parent.table.key), field))
-    violations = _counted(stack(findings).toDF("table_name", "column_name", "row_key", "missing_id"))
+    violations = _counted(report(spark, findings, "column_name string, row_key bigint, missing_id bigint"))
     if enforce:
         require_none(violations, "foreign keys name missing parents")
     return violations
@@ -82,13 +80,13 @@ def check_foreign_keys(spark: SparkSession, root: str, only: str | None = None,
 
 def check_types(spark: SparkSession, root: str, only: str | None = None, enforce: bool = False) -> DataFrame:
     """Text that does not fit the date, time or number it stands for. Nulls pass and empty text fails."""
-    findings = stack(
+    findings = [
         found.label(unfit_values(found.rows, field).select(found.table.key, F.col(field.name).cast("string")), field)
         for found in each_table(spark, root, only)
         for field in found.table.fields
         if field.holds or field.arrives_as
-    )
-    violations = _counted(findings.toDF("table_name", "column_name", "row_key", "raw_value"))
+    ]
+    violations = _counted(report(spark, findings, "column_name string, row_key bigint, raw_value string"))
     if enforce:
         require_none(violations, "values do not fit their types")
     return violations
@@ -102,10 +100,10 @@ def check_row_counts(
     enforce: bool = False,
 ) -> DataFrame:
     """Each table's row count against the count declared for it, by default that of the sample delivery."""
-    report = compare(table_sizes(spark, root, only), expected)
+    compared = compare(table_sizes(spark, root, only), expected)
     if enforce:
-        require_match(report, "row counts")
-    return report
+        require_match(compared, "row counts")
+    return compared
 
 
 def _counted(findings: DataFrame) -> DataFrame:

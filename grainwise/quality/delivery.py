@@ -1,17 +1,18 @@
-"""Go through every table and every foreign key of the built-in datasets."""
+"""Go through every table and every foreign key of a delivery, and gather the findings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise.datasets import DATASETS
-from grainwise.errors import DeclarationError
 from grainwise.model import Field, Table
-from grainwise.operators.reshape import labelled
-from grainwise.sources.tables import Tables, open_dataset
+from grainwise.operators.reshape import labelled, stack
+from grainwise.plans.load import dataset_store, find_datasets
+from grainwise.session import small_frame
+from grainwise.sources.tables import Tables, open_dataset, open_extracts, open_release
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,15 @@ class Delivered:
 
 
 def each_table(spark: SparkSession, root: str, only: str | None = None) -> Iterator[Delivered]:
-    """The tables of all built-in datasets, or `only` of the named one."""
-    chosen = [dataset for dataset in DATASETS if only in (None, dataset.name)]
-    if not chosen:
-        raise DeclarationError(f"there is no dataset {only!r}")
-    for dataset in chosen:
-        source = open_dataset(spark, root, dataset)
-        for table in dataset.tables:
+    """The tables of all built-in datasets, or `only` of the named one, which may be a user's own."""
+    if only is None:
+        sources = [open_dataset(spark, root, dataset) for dataset in DATASETS]
+    elif (release := dataset_store(spark, root, only).current()).number:
+        sources = [open_release(release)]
+    else:
+        sources = [open_extracts(spark, root, dataset) for dataset in find_datasets(spark, root, only)]
+    for source in sources:
+        for table in source.dataset.tables:
             yield Delivered(source, table)
 
 
@@ -54,3 +57,8 @@ def each_foreign_key(spark: SparkSession, root: str, only: str | None = None) ->
     for child in each_table(spark, root, only):
         for field in child.table.foreign_keys:
             yield child, field
+
+
+def report(spark: SparkSession, findings: Iterable[DataFrame], columns: str) -> DataFrame:
+    """Labelled findings, if there are any, under the names `table_name` and then `columns`."""
+    return stack([small_frame(spark, [], f"table_name string, {columns}"), *findings])

@@ -9,8 +9,8 @@ from grainwise.errors import DeclarationError
 from grainwise.functions.money import MONEY
 from grainwise.model import Measure
 from grainwise.operators.constraints import any_null
-from grainwise.operators.reshape import one_row_per_measure, stack
-from grainwise.quality.delivery import Delivered, each_table
+from grainwise.operators.reshape import one_row_per_measure
+from grainwise.quality.delivery import Delivered, each_table, report
 
 # The tables of people whose missing details are worth following up, and the column that names each.
 PEOPLE = {"clinic_patients": "patient_name", "retail_customers": "customer_name"}
@@ -26,15 +26,14 @@ def read_table(spark: SparkSession, root: str, name: str = "retail_orders") -> D
 
 def table_sizes(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """The number of rows of each table, repeats included."""
-    return stack(found.label(found.rows.selectExpr("count(*) AS row_count")) for found in each_table(spark, root, only))
+    findings = [found.label(found.rows.agg(F.count("*"))) for found in each_table(spark, root, only)]
+    return report(spark, findings, "row_count bigint")
 
 
 def highest_keys(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """The highest key of each table, and the next one that a new row would get. Gaps are not reused."""
-    highest = stack(
-        found.label(found.rows.agg(F.max(found.table.key).alias("max_key"))) for found in each_table(spark, root, only)
-    )
-    return highest.withColumn("next_key", F.zeroifnull("max_key") + 1)
+    findings = [found.label(found.rows.agg(F.max(found.table.key))) for found in each_table(spark, root, only)]
+    return report(spark, findings, "max_key bigint").withColumn("next_key", F.zeroifnull("max_key") + 1)
 
 
 def optional_column_fill(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
@@ -43,14 +42,15 @@ def optional_column_fill(spark: SparkSession, root: str, only: str | None = None
     for found in each_table(spark, root, only):
         if optional := found.table.optional:
             counts = found.rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in optional))
-            findings.append(found.label(counts.unpivot("row_count", optional, "column_name", "filled_count")))
-    return stack(findings).select("table_name", "column_name", "row_count", "filled_count")
+            per_column = counts.unpivot("row_count", optional, "name", "filled")
+            findings.append(found.label(per_column.select("name", "row_count", "filled")))
+    return report(spark, findings, "column_name string, row_count bigint, filled_count bigint")
 
 
-def code_values(spark: SparkSession, root: str) -> DataFrame:
+def code_values(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """Which values occur in each column that has documented codes, how often, and whether each is one."""
     findings = []
-    for found in each_table(spark, root):
+    for found in each_table(spark, root, only):
         if coded := [field for field in found.table.fields if field.codes]:
             # All coded columns of a table share one scan.
             entries = [
@@ -63,25 +63,28 @@ def code_values(spark: SparkSession, root: str) -> DataFrame:
             ]
             combinations = found.rows.groupBy(*(field.name for field in coded)).count()
             findings.append(found.label(combinations.select(F.inline(F.array(*entries)), "count")))
-    counts = stack(findings).groupBy("table_name", "column_name", "code")
-    return counts.agg(F.sum("count").alias("row_count"), F.bool_and("documented").alias("documented"))
+    counts = report(spark, findings, "column_name string, code string, documented boolean, count bigint")
+    return counts.groupBy("table_name", "column_name", "code").agg(
+        F.sum("count").alias("row_count"), F.bool_and("documented").alias("documented")
+    )
 
 
-def missing_details(spark: SparkSession, root: str) -> DataFrame:
+def missing_details(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """The people to follow up: one row for each optional detail that a patient or customer lacks."""
     findings = []
-    for found in each_table(spark, root):
+    for found in each_table(spark, root, only):
         if found.name in PEOPLE:
             optional = found.table.optional
             lacking = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in optional)))
             people = found.rows.where(any_null(optional))
             findings.append(found.label(people.select(F.explode(lacking), found.table.key, PEOPLE[found.name])))
-    return stack(findings).toDF("table_name", "column_name", "row_key", "person_name")
+    return report(spark, findings, "column_name string, row_key bigint, person_name string")
 
 
 def delivery_report(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """Each table's distinct rows, repeats, nulls in optional columns and money totals. Nothing is rejected."""
-    return stack(found.label(one_row_per_measure(_measures(found), MONEY)) for found in each_table(spark, root, only))
+    findings = [found.label(one_row_per_measure(_measures(found), MONEY)) for found in each_table(spark, root, only)]
+    return report(spark, findings, f"metric string, value {MONEY}")
 
 
 def _measures(found: Delivered) -> DataFrame:

@@ -6,34 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainwise.operators.fanout import approximate_distinct, frequent_keys, join_profile
-from grainwise.operators.reshape import stack
-from grainwise.quality.delivery import each_foreign_key, each_table
+from grainwise.quality.delivery import each_foreign_key, each_table, report
 
-# The tables that grow with activity, whose joins are the ones worth watching for hot keys.
-ACTIVITY_TABLES = (
-    "retail_orders",
-    "retail_order_items",
-    "ledger_transactions",
-    "clinic_appointments",
-    "clinic_appointment_events",
-)
+# These tables do not grow with activity, so their keys are not watched for heat.
+CATALOGUE_TABLES = ("retail_categories", "retail_products")
 
 
 def relation_profiles(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """For every foreign key, exactly how many rows a join would produce, multiply and lose."""
+    figures = ["parent_rows", "child_rows", "joined_rows", "unmatched_children", "childless_parents", "max_children"]
     findings = []
     for child, field in each_foreign_key(spark, root, only):
         parent = child.parent(field)
-        findings.append(child.label(join_profile(parent.rows, parent.table.key, child.rows, field.name), field))
-    return stack(findings).drop("distinct_parents")
+        profile = join_profile(parent.rows, parent.table.key, child.rows, field.name)
+        findings.append(child.label(profile.select(*figures), field))
+    return report(spark, findings, "column_name string, " + ", ".join(f"{name} bigint" for name in figures))
 
 
 def distinct_parent_counts(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """For every foreign key, the exact number of different parents that it names, existing or not."""
-    return stack(
-        child.label(child.rows.agg(F.count_distinct(field.name).alias("distinct_parents")), field)
+    findings = [
+        child.label(child.rows.agg(F.count_distinct(field.name)), field)
         for child, field in each_foreign_key(spark, root, only)
-    )
+    ]
+    return report(spark, findings, "column_name string, distinct_parents bigint")
 
 
 def fanout_estimates(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
@@ -50,16 +46,18 @@ def fanout_estimates(spark: SparkSession, root: str, only: str | None = None) ->
             ]
             per_column = child.rows.agg(*figures).toDF(*columns).unpivot([], columns, "column_name", "figures")
             findings.append(child.label(per_column.select("column_name", "figures.*")))
-    return stack(findings).withColumn("mean_fanout", F.try_divide("child_rows", "distinct_parents"))
+    estimates = report(spark, findings, "column_name string, child_rows bigint, distinct_parents bigint")
+    return estimates.withColumn("mean_fanout", F.try_divide("child_rows", "distinct_parents"))
 
 
-def hot_join_keys(spark: SparkSession, root: str, share: float = 0.0175) -> DataFrame:
+def hot_join_keys(spark: SparkSession, root: str, share: float = 0.0175, only: str | None = None) -> DataFrame:
     """The parent keys that hold a large share of a child table's rows.
 
     With the default share, every key on 2% of the rows is reported, and none on fewer than 1.5%.
     """
-    return stack(
+    findings = [
         child.label(frequent_keys(child.rows, field.name, share), field)
-        for child, field in each_foreign_key(spark, root)
-        if child.name in ACTIVITY_TABLES
-    )
+        for child, field in each_foreign_key(spark, root, only)
+        if child.name not in CATALOGUE_TABLES
+    ]
+    return report(spark, findings, "column_name string, key_value bigint, row_estimate bigint, non_null_rows bigint")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainwise.datasets import RETAIL
+from grainwise.datasets.retail import ORDERS, RETAIL
 from grainwise.functions.money import MONEY, line_amount
 from grainwise.operators.gates import Figure, compare, require_match
 from grainwise.operators.joins import without_children
 from grainwise.operators.reshape import one_row_per_measure, stack
+from grainwise.plans.append import append_checked
 from grainwise.plans.archive import data_dictionary, write_tables
 from grainwise.plans.load import control_line, load_dataset
 from grainwise.plans.preview import preview_rejections
@@ -27,6 +28,14 @@ def rejected_retail_rows(spark: SparkSession, root: str) -> DataFrame:
     return preview_rejections(spark, root, RETAIL)
 
 
+def append_orders(store: Store, batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """Offer a batch to the stored orders. Returns each order's `outcome` and whether it is now `stored`."""
+    outcomes = append_checked(store, ORDERS, batch, {"customers": customers}).select("order_id", "outcome")
+    stored = store.current().read(ORDERS.name).select("order_id", F.lit(True).alias("stored"))
+    receipt = outcomes.replace("orphan", "unknown_customer", "outcome").join(stored, "order_id", "left")
+    return receipt.fillna(False, "stored")
+
+
 def archive_retail(spark: SparkSession, root: str, target: str | None = None, for_lookups: bool = False) -> DataFrame:
     """Store the retail tables unchecked, with their documentation, and return the data dictionary."""
     retail, store = open_dataset(spark, root, RETAIL), Store(spark, target)

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from grainwise.errors import PublishError
 from grainwise.model import Dataset, Repeats, Table
 from grainwise.operators.joins import join_on
-from grainwise.plans.screening import empty_quarantine, quarantine_name, write_verdicts
+from grainwise.plans.screening import empty_quarantine, quarantine_name, write_lots
 from grainwise.sources.conform import conform
 from grainwise.sources.store import Release, Store, StoredTable
 from grainwise.streaming.upsert import Summary, id_bucket, upsert
@@ -39,6 +40,7 @@ class Feed:
         check: sets `reject_reason` on new rows; also gets the batch before any shuffle, as a probe.
     """
 
+    name: str
     dataset: Dataset
     table: Table
     arrival_key: str
@@ -55,6 +57,9 @@ def follow(
     With `every`, such as "1 minute", the query keeps watching for files; without, it ends once it has
     caught up.
     """
+    release = store.current()
+    if release.number and release.notes.get("feed") != feed.name:
+        raise PublishError(f"{store.path} holds the tables of another job; give {feed.name} a folder of its own")
     # A file stream wants a folder or a glob; as a glob, the extract can be a single file as well.
     source = f"{root}/{{{feed.dataset.full_name(feed.table)}.parquet}}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -93,13 +98,13 @@ def take_in(store: Store, feed: Feed, batch: DataFrame) -> None:
         fresh = join_on(fresh, seen, identity, "left_anti", nulls_match=True)
     if feed.check:
         fresh = feed.check(fresh, arrived)
-    kept, refused = write_verdicts(store, table, fresh, feed.arrival_key)
+    kept, refused = write_lots(store, table, fresh, feed.arrival_key)
 
     tables = {table.name: journal.adding([kept]), quarantine_name(table): quarantine.adding([refused])}
     tables = {name: _compacted(store, name, stored, feed.arrival_key) for name, stored in tables.items()}
     if feed.summary:
         tables[feed.summary.name] = upsert(release, feed.summary, store.read(table.schema, [kept]))
-    release.update_with(tables)
+    release.update_with(tables, feed=feed.name)
 
 
 def _seen_near(store: Store, key: str, arrived: DataFrame, journal: StoredTable, quarantine: StoredTable) -> DataFrame:

@@ -15,7 +15,7 @@ from grainwise.datasets.ledger import ACCOUNTS, MERCHANTS, SETTLED, TRANSACTIONS
 from grainwise.datasets.retail import ORDER_ITEMS
 from grainwise.functions.money import line_amount, signed_readings, total
 from grainwise.functions.temporal import parse_date, parse_sql, parse_time
-from grainwise.plans.screening import Fault, as_parents, judge, missing_values, refuse
+from grainwise.plans.screening import Fault, as_parents, check_rules, missing_values, refuse
 from grainwise.sources.store import Store
 from grainwise.sources.tables import open_extracts
 from grainwise.streaming.feed import Feed, catch_up
@@ -32,9 +32,9 @@ def checked_ledger_feed(spark: SparkSession, root: str) -> Feed:
 
     def check(rows: DataFrame, probe: DataFrame) -> DataFrame:
         parents = {table.name: as_parents(ledger.delivered(table.name), table.key) for table in (ACCOUNTS, MERCHANTS)}
-        return judge(rows, TRANSACTIONS, parents, probe)
+        return check_rules(rows, TRANSACTIONS, parents, probe)
 
-    return Feed(LEDGER, TRANSACTIONS, "transaction_id", check=check)
+    return Feed("checked_ledger", LEDGER, TRANSACTIONS, "transaction_id", check=check)
 
 
 def daily_amounts_feed() -> Feed:
@@ -51,6 +51,7 @@ def daily_amounts_feed() -> Feed:
         bucket=F.year("day") % BUCKETS,
     )
     return Feed(
+        summary.name,
         LEDGER,
         TRANSACTIONS,
         "transaction_id",
@@ -76,7 +77,7 @@ def customer_revenue_feed(spark: SparkSession, root: str) -> Feed:
 
     grain = "One customer with an order line."
     summary = Summary("customer_revenue", grain, "customer_id", summarise, merge, id_bucket("customer_id"))
-    return Feed(RETAIL, ORDER_ITEMS, "order_item_id", summary=summary)
+    return Feed(summary.name, RETAIL, ORDER_ITEMS, "order_item_id", summary=summary)
 
 
 def appointment_state_feed() -> Feed:
@@ -104,7 +105,12 @@ def appointment_state_feed() -> Feed:
         bucket=id_bucket("appointment_id"),
     )
     return Feed(
-        CLINIC, APPOINTMENT_EVENTS, "appointment_id", check=lambda rows, _: refuse(rows, faults), summary=summary
+        summary.name,
+        CLINIC,
+        APPOINTMENT_EVENTS,
+        "appointment_id",
+        check=lambda rows, _: refuse(rows, faults),
+        summary=summary,
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from grainwise import clinic, quality, retail
-from grainwise.quality.relations import ACTIVITY_TABLES
+from grainwise.quality.relations import CATALOGUE_TABLES
 from grainwise.retail.markets import QUANTILES
 from tests.support import TABLES, generated_tables, query_duckdb
 
@@ -35,7 +35,8 @@ def test_fanout_estimates(spark, root):
 
 def test_hot_join_keys(spark, root):
     reported = quality.hot_join_keys(spark, root).collect()
-    for table in ACTIVITY_TABLES:
+    assert not {row.table_name for row in reported} & set(CATALOGUE_TABLES)
+    for table in set(TABLES) - set(CATALOGUE_TABLES):
         for field in TABLES[table].foreign_keys:
             counts = key_counts(root, table, field.name)
             rows = counts.total()

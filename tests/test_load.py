@@ -182,6 +182,8 @@ def test_a_new_dataset_needs_only_a_declaration_and_can_be_loaded_alone(spark, t
     assert releases["library"].notes["control_line"] == line
     assert spark.table("library.fees").collect() == [(1, 2.5)]
     assert [folder.name for folder in Path(warehouse).iterdir()] == ["library"]
+    assert quality.relation_profiles(spark, warehouse, only="library").first().joined_rows == 1
+    assert quality.check_types(spark, warehouse, only="library").collect() == []
 
 
 def test_a_broken_view_publishes_nothing(spark, tmp_path, warehouse):

@@ -1,4 +1,4 @@
-"""The load's verdicts against a row-by-row reading of its rules, on random dirty deliveries."""
+"""The load's refusals against a row-by-row reading of its rules, on random dirty deliveries."""
 
 import random
 import re

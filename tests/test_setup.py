@@ -1,6 +1,7 @@
 """Declarations, scratch space and the command line."""
 
 import json
+import re
 from dataclasses import asdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -65,12 +66,21 @@ def test_load_then_query_from_the_command_line(spark, sample, warehouse, tmp_pat
     assert "ledger loaded as release 1: ledger_accounts 3," in capsys.readouterr().out
     assert main(["sql", warehouse, "ledger", "SELECT value FROM signed_amounts"]) == 0
     assert "5548.90" in capsys.readouterr().out
+    batch = tmp_path / "merchants.csv"
+    batch.write_text("merchant_id,merchant_name,category\n4,Again,food\n")
+    assert main(["append", warehouse, "ledger", "merchants", str(batch)]) == 0
+    assert "duplicate_key" in capsys.readouterr().out
     assert main(["describe", warehouse, "ledger"]) == 0
     assert "One bank account" in capsys.readouterr().out
     assert main(["run", "account_balances", warehouse, "--out", str(tmp_path / "balances")]) == 0
     assert spark.read.parquet(str(tmp_path / "balances")).count() == 3
 
 
+def test_a_normal_form_from_the_command_line(spark, sample, capsys):
+    assert main(["propose", f"{sample}/retail_order_items.parquet"]) == 0
+    assert re.search(r"key\| +order_item_id\|", capsys.readouterr().out)
+
+
 def test_a_failed_gate_sets_the_exit_status(spark, sample, capsys):
     assert main(["run", "check_ledger_totals", sample, "net=1.10", "enforce=true"]) == 1
     assert "net is 3651.10, expected 1.10" in capsys.readouterr().err

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from grainwise import PublishError
 from grainwise.registry import plain_sql
 from grainwise.session import small_frame
 from grainwise.sources.store import Store
@@ -89,6 +90,12 @@ def test_each_refused_row_is_quarantined_once_and_journals_stay_compact(spark, t
     assert reasons == {("missing_value",): 7, ("orphan",): 2}
 
 
+def test_two_feeds_cannot_share_a_target(spark, sample, warehouse):
+    jobs.stream_checked_ledger(spark, sample, warehouse)
+    with pytest.raises(PublishError, match="another job"):
+        jobs.stream_daily_signed_amounts(spark, sample, warehouse)
+
+
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
     store, far = Store(spark, warehouse), 5 << 20
     take_in(store, jobs.appointment_state_feed(), events(spark, 1, far))
