@@ -7,20 +7,23 @@ and only steers where rows go: a result is the same whichever keys are called ho
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = "spark.grainwise.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 25_000
+# A key is hot once it holds half the rows of an average shuffle partition, and more than this setting.
+HOT_KEY_ROWS = "spark.grainwise.minHotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 1000
 
 # A key outside the heaviest 4,096 holds less than 1/4,096 of the rows, and is shuffled as usual.
 MAX_HOT_KEYS = 4096
 
-_SAMPLES_PER_PIECE = 50
-_PIECES_PER_PARTITION = 4
+# What a key that is just hot gets; heavier keys get more in proportion.
+_SAMPLED_ROWS = 50
+_PIECES = 8
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -43,21 +46,22 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each hot key, its `key_hash` and the number of pieces to split it into.
 
-    This scans the key columns, unless the whole input is small enough for one task.
+    This counts the rows and scans the key columns, unless the whole input is small enough for one task.
+    The sample has about a hundred rows for each shuffle partition, however large the input is.
     """
     if is_small(rows):
         return {}
     settings = rows.sparkSession.conf
-    piece_rows = int(settings.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    most_pieces = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    piece_samples = min(_SAMPLES_PER_PIECE, piece_rows)
+    average_partition = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = max(average_partition / 2, int(settings.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))))
+    hot_samples = min(_SAMPLED_ROWS, hot_rows)
     heaviest = (
         rows.select(key_hash(keys).alias("key"))
-        .sample(fraction=piece_samples / piece_rows, seed=0)
+        .sample(fraction=hot_samples / hot_rows, seed=0)
         .groupBy("key")
-        .agg(F.ceil(F.count("*") / piece_samples).alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .orderBy(F.desc("pieces"))
+        .count()
+        .where(F.col("count") > hot_samples)
+        .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return {key: min(pieces, most_pieces) for key, pieces in heaviest}
+    return {key: math.ceil(_PIECES * samples / hot_samples) for key, samples in heaviest}
