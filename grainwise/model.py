@@ -217,6 +217,7 @@ class Dataset:
                 raise DeclarationError(f"{table.name} points at {sorted(late)}, not declared before it")
             if parents.count(table.name) > 1:
                 raise DeclarationError(f"{table.name} may point at itself through one column only")
+        # Rendering the views checks that each reads only what is declared before it.
         self.standalone_views()
         for control in self.controls:
             table = self.table(control.table)

@@ -16,12 +16,12 @@ from grainwise.errors import ExtractError
 from grainwise.functions.text import unquote
 from grainwise.model import Table
 from grainwise.sources.conform import MALFORMED, require_columns
-from grainwise.sources.records import Syntax, any_false_cut, read_pieces, rejoin
+from grainwise.sources.records import Syntax, any_false_cut, line_ending, read_pieces, rejoin
 
 _QUOTED = '(?:"[^"]*+")'
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, *, separator: str = ",", newline: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",") -> DataFrame:
     """The records of UTF-8 CSV files with a header, as text columns for `conform` to type.
 
     Columns are matched by name, and all files must have the same header. Quotes inside quotes are
@@ -29,11 +29,10 @@ def read_csv(spark: SparkSession, path: str, table: Table, *, separator: str = "
     the wrong number of fields, or with unbalanced quotes, has its raw text in the `_malformed` column.
     """
     comma = re.escape(separator)
-    syntax = Syntax(newline, '"', rf'\A(?=[^"]*+")(?:{_QUOTED}*+(?!")[^{comma}]*+{comma})*+{_QUOTED}*+(")?')
+    left_open = rf'\A(?=[^"]*+")(?:{_QUOTED}*+(?!")[^{comma}]*+{comma})*+{_QUOTED}*+(")?'
+    syntax = Syntax(line_ending(spark, path), '"', left_open)
     pieces = read_pieces(spark, path, syntax)
     header = next((row.text for row in pieces.select("text").take(1)), "")
-    if header.endswith("\r") and newline == "\n":
-        return read_csv(spark, path, table, separator=separator, newline="\r\n")
     names = next(csv.reader([header], delimiter=separator))
     require_columns(names, table)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grainwise.functions.text import fold_case, unquote
 from grainwise.model import Table
 from grainwise.sources.conform import MALFORMED
-from grainwise.sources.records import Syntax, any_false_cut, read_pieces, rejoin
+from grainwise.sources.records import Syntax, any_false_cut, line_ending, read_pieces, rejoin
 
 # The quantifiers are possessive so that the JVM matches long statements without recursion.
 _QUOTED = r"'[^']*+'"
@@ -22,13 +22,14 @@ _COMMENT_OR_QUOTED = rf"({_QUOTED})|--[^\n]*+"
 _STATEMENT = rf"(?=\S)(?:[^';]++|{_QUOTED}?)++"
 _VALUE = rf"(?:{_QUOTED})++|(?i:NULL)|[-+.0-9][-+.0-9eE]*+"
 _TUPLE = rf"\(\s*+(?:{_VALUE})(?:\s*+,\s*+(?:{_VALUE}))*+\s*+\)"
-_TARGET = r"""\A(?i:INSERT\s++INTO)\s++(?:"?\w++"?\.)?"?(\w++)"?"""
+_SCHEMA = r'(?:"?\w++"?\.)?'
+_TARGET = rf'\A(?i:INSERT\s++INTO)\s++{_SCHEMA}"?(\w++)"?'
 _HEAD = rf"{_TARGET}\s*+\(([^()']*+)\)\s*+(?i:VALUES)"
 _INSERT = rf"{_HEAD}\s*+{_TUPLE}(?:\s*+,\s*+{_TUPLE})*+\s*+\z"
 
 
 def read_insert_scripts(
-    spark: SparkSession, path: str, table: Table, *names: str, skip_others: bool = False, newline: str = "\n"
+    spark: SparkSession, path: str, table: Table, *names: str, skip_others: bool = False
 ) -> DataFrame:
     """The tuples that scripts insert into a table, as text columns for `conform` to type.
 
@@ -40,11 +41,13 @@ def read_insert_scripts(
         skip_others: pass over statements that do not insert into this table, such as the DDL and the
             other tables of a full dump. By default they count as malformed.
     """
-    statements = read_statements(spark, path, newline)
+    statements = read_statements(spark, path)
     text = F.col("statement")
     ours = fold_case(F.regexp_extract(text, _TARGET, 1)).isin(table.name, *names)
     if skip_others:
-        statements = statements.where(ours)
+        # Rows that come in a form not read here must show up as malformed, not vanish with the DDL.
+        fills_table = rf'(?i)\b(?:INTO|COPY)\s++{_SCHEMA}"?(?:{"|".join([table.name, *names])})\b'
+        statements = statements.where(F.regexp_replace(text, _QUOTED, "").rlike(fills_table))
 
     listed = F.split(fold_case(F.regexp_replace(F.regexp_extract(text, _HEAD, 2), r'[\s"]', "")), ",")
     columns = F.col("columns")
@@ -70,9 +73,9 @@ def read_insert_scripts(
     return tuples.select(*map(value, table.columns), F.when(~complete, F.col("raw")).alias(MALFORMED))
 
 
-def read_statements(spark: SparkSession, path: str, newline: str = "\n") -> DataFrame:
+def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """One row for each `statement` of the scripts, without comments."""
-    syntax = Syntax(";" + newline, "'", _LEFT_OPEN)
+    syntax = Syntax(";" + line_ending(spark, path), "'", _LEFT_OPEN)
     pieces = read_pieces(spark, path, syntax)
     records = rejoin(pieces, syntax) if pieces.agg(any_false_cut()).first()[0] else pieces
     uncommented = F.regexp_replace("text", _COMMENT_OR_QUOTED, "$1")

@@ -34,6 +34,12 @@ class Syntax:
     left_open: str
 
 
+def line_ending(spark: SparkSession, path: str) -> str:
+    """How the files end their lines, going by the first line."""
+    first = spark.read.text(path, lineSep="\n").select(F.col("value").endswith("\r")).first()
+    return "\r\n" if first and first[0] else "\n"
+
+
 def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     """The `text` between each two delimiters, with its `file`."""
     return spark.read.text(path, lineSep=syntax.delimiter).select(

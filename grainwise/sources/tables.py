@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grainwise.errors import PublishError
+from grainwise import files
+from grainwise.errors import ExtractError, PublishError
 from grainwise.model import Dataset, Repeats, Source, Table, View
 from grainwise.sources import catalog
 from grainwise.sources.store import Release, Store
@@ -98,6 +99,9 @@ class Tables:
             return name
         defined.add(name)
         if isinstance(item, Table):
+            # A catalog table over a missing path would read as empty instead of failing.
+            if missing := [path for path in self.paths[item.name] if not files.exists(self.spark, path)]:
+                raise ExtractError(f"the files of {item.name} are missing: {missing}")
             catalog.define_table(self.spark, name, self._schema(item), self.paths[item.name], item.grain)
         else:
             query = item.render(lambda source: self._relation(source, defined))

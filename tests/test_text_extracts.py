@@ -43,8 +43,8 @@ def as_tuple(row):
     return f"({', '.join(map(literal, row))})"
 
 
-def load_script(spark, path, **options):
-    raw = read_insert_scripts(spark, path, CATEGORIES, **options)
+def load_script(spark, path):
+    raw = read_insert_scripts(spark, path, CATEGORIES)
     return load_typed(Store(spark), CATEGORIES, raw, strict=True).read("categories")
 
 
@@ -131,7 +131,7 @@ def test_each_statement_has_its_own_column_list(spark, tmp_path):
         "insert into public.\"categories\"(\"category_name\",category_id)values('a',1),('b','2');\r\n"
         "INSERT INTO Categories (PARENT_CATEGORY_ID, category_id, category_name) VALUES (null, 3, 'c'), (+1, 4, 'd')"
     )
-    loaded = load_script(spark, write(tmp_path / "a.sql", script), newline="\r\n")
+    loaded = load_script(spark, write(tmp_path / "a.sql", script))
     assert_same_rows(loaded, [(1, "a", None), (2, "b", None), (3, "c", None), (4, "d", 1)])
 
 
@@ -158,6 +158,13 @@ def test_nothing_unreadable_passes_silently(spark, tmp_path):
         load_script(spark, str(tmp_path))
 
 
+def test_rows_in_an_unknown_form_do_not_vanish_from_a_dump(spark, tmp_path):
+    dump = f"SELECT 'INTO categories';\n/* note */ {HEAD} (1, 'a', NULL);\nCOPY public.categories FROM stdin;\n"
+    raw = read_insert_scripts(spark, write(tmp_path / "a.sql", dump), CATEGORIES, skip_others=True)
+    with pytest.raises(IntegrityError, match="^2 records do not fit"):
+        load_typed(Store(spark), CATEGORIES, raw, strict=True)
+
+
 def test_a_whole_dump_loads_as_a_dataset(spark, tmp_path):
     dump = "DROP TABLE IF EXISTS accounts CASCADE;\nCOMMENT ON TABLE accounts IS 'it''s; fine';\n"
     for table in LEDGER.tables:

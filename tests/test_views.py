@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from grainwise import PublishError, View, clinic, ledger, load_dataset, open_dataset, retail
+from grainwise import ExtractError, PublishError, View, clinic, ledger, load_dataset, open_dataset, retail
 from grainwise.datasets import LEDGER, RETAIL
 from grainwise.plans import run_sql
 from grainwise.sources.tables import open_release
@@ -65,6 +65,11 @@ def test_sql_sees_the_names_of_one_published_dataset(spark, sample, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_view_over_a_wrong_folder_fails_instead_of_being_empty(spark, tmp_path):
+    with pytest.raises(ExtractError, match="missing"):
+        retail.customer_revenue(spark, str(tmp_path))
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, sample):
     spark.sql("CREATE DATABASE taken")
     spark.range(3).write.saveAsTable("taken.accounts")
