@@ -20,6 +20,7 @@ def run_sql(spark: SparkSession, root: str, dataset: str = "retail", statement:
 
     `root` is a warehouse, or a folder of extracts, which are then loaded into scratch space first. The
     statement runs in a namespace of that one release, so a load that ends meanwhile cannot mix into it.
+    As always in Spark, a temporary view of the session hides a table of the same name.
     """
     release = current_or_trial_load(spark, root, dataset)
     origin = hashlib.sha256(release.store.path.encode()).hexdigest()[:8]
