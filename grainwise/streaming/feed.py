@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grainwise.errors import PublishError
+from grainwise import files
+from grainwise.errors import ExtractError, PublishError
 from grainwise.model import Dataset, Repeats, Table
 from grainwise.operators.joins import join_on
 from grainwise.plans.screening import empty_quarantine, quarantine_name, write_lots
@@ -60,8 +61,11 @@ def follow(
     release = store.current()
     if release.number and release.notes.get("feed") != feed.name:
         raise PublishError(f"{store.path} holds the tables of another job; give {feed.name} a folder of its own")
+    extract = f"{feed.dataset.full_name(feed.table)}.parquet"
+    if not files.exists(store.spark, f"{root}/{extract}"):
+        raise ExtractError(f"there is no {extract} under {root}")
     # A file stream wants a folder or a glob; as a glob, the extract can be a single file as well.
-    source = f"{root}/{{{feed.dataset.full_name(feed.table)}.parquet}}"
+    source = f"{root}/{{{extract}}}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         store.spark.readStream.schema(feed.table.extract_schema)

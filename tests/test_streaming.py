@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from grainwise import PublishError
+from grainwise import ExtractError, PublishError
 from grainwise.registry import plain_sql
 from grainwise.session import small_frame
 from grainwise.sources.store import Store
@@ -90,6 +90,11 @@ def test_each_refused_row_is_quarantined_once_and_journals_stay_compact(spark, t
     assert reasons == {("missing_value",): 7, ("orphan",): 2}
 
 
+def test_a_wrong_folder_fails_instead_of_streaming_nothing(spark, tmp_path):
+    with pytest.raises(ExtractError, match="ledger_transactions"):
+        jobs.stream_daily_signed_amounts(spark, str(tmp_path))
+
+
 def test_two_feeds_cannot_share_a_target(spark, sample, warehouse):
     jobs.stream_checked_ledger(spark, sample, warehouse)
     with pytest.raises(PublishError, match="another job"):
