@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainwise.model import Table
+from grainwise.operators.key_ranges import key_ranges
 from grainwise.operators.numbering import numbered
 from grainwise.operators.ordering import SortKey, sort_order
 from grainwise.plans.screening import as_parents, empty_quarantine, quarantine_name, refused_parts, write_screened
+from grainwise.session import for_each
 from grainwise.sources.conform import COLUMN, REASON, conform
 from grainwise.sources.store import Release, Store
 
@@ -29,11 +31,12 @@ def append_checked(
     the `reject_column` at fault.
     """
     release = store.current()
-    spans = _spans(conform(batch, table), [table.key, *(field.name for field in table.foreign_keys)])
+    typed, keys = conform(batch, table), [table.key, *(field.name for field in table.foreign_keys)]
+    ranges = dict(zip(keys, for_each(store.spark, lambda column: key_ranges(typed, column), keys), strict=True))
 
     def near(rows: DataFrame, columns: list[str]) -> DataFrame:
-        """The rows whose key the batch could name. Literal bounds let the scan skip the rest."""
-        return rows.where(reduce(or_, (F.col(rows.columns[0]).between(*spans[name]) for name in columns)))
+        """The rows whose key one of these columns of the batch could name."""
+        return rows.where(reduce(or_, (ranges[name].contain(rows.columns[0]) for name in columns)))
 
     known = {}
     for name in {field.parent for field in table.foreign_keys}:
@@ -54,11 +57,6 @@ def append_checked(
     return offered.select(*table.columns, F.coalesce(REASON, F.lit("inserted")).alias("outcome"), COLUMN)
 
 
-def _spans(rows: DataFrame, columns: Sequence[str]) -> Row:
-    """The lowest and highest value of each column."""
-    return rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in columns)).first()
-
-
 def append_with_keys(store: Store, table: Table, new_rows: DataFrame, order: Sequence[SortKey]) -> Release:
     """Append rows that have no key yet, numbered in `order` and without gaps after the highest key.
 

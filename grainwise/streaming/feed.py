@@ -12,17 +12,17 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grainwise import files
 from grainwise.errors import ExtractError, PublishError
 from grainwise.model import Dataset, Repeats, Table
 from grainwise.operators.joins import join_on
+from grainwise.operators.key_ranges import key_ranges
 from grainwise.plans.screening import empty_quarantine, quarantine_name, write_lots
 from grainwise.sources.conform import conform
 from grainwise.sources.store import Release, Store, StoredTable
-from grainwise.streaming.upsert import Summary, id_bucket, upsert
+from grainwise.streaming.upsert import Summary, upsert
 
 FILES_PER_BATCH = 1000
 
@@ -113,17 +113,10 @@ def take_in(store: Store, feed: Feed, batch: DataFrame) -> None:
 
 def _seen_near(store: Store, key: str, arrived: DataFrame, journal: StoredTable, quarantine: StoredTable) -> DataFrame:
     """The earlier rows, kept or refused, that rows of this batch could be copies of."""
-    value = F.col(key)
-    low, high, any_null, buckets = arrived.agg(
-        F.min(value), F.max(value), F.bool_or(value.isNull()), F.collect_set(id_bucket(key))
-    ).first()
-    parts = [
-        part
-        for part in (*journal.parts, *quarantine.parts)
-        if any_null or (None not in (low, part.low) and part.low <= high and low <= part.high)
-    ]
-    nearby = value.between(low, high) & id_bucket(key).isin(buckets)
-    return store.read(journal.schema, parts).where(nearby | value.isNull())
+    ranges = key_ranges(arrived, key)
+    earlier = (*journal.parts, *quarantine.parts)
+    parts = [part for part in earlier if ranges.has_null or ranges.overlap(part.low, part.high)]
+    return store.read(journal.schema, parts).where(ranges.contain(key, nulls_match=True))
 
 
 def _compacted(store: Store, name: str, stored: StoredTable, key: str) -> StoredTable:

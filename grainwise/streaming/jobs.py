@@ -15,11 +15,12 @@ from grainwise.datasets.ledger import ACCOUNTS, MERCHANTS, SETTLED, TRANSACTIONS
 from grainwise.datasets.retail import ORDER_ITEMS
 from grainwise.functions.money import line_amount, signed_readings, total
 from grainwise.functions.temporal import parse_date, parse_sql, parse_time
+from grainwise.operators.key_ranges import BUCKETS, id_bucket, key_ranges
 from grainwise.plans.screening import Fault, as_parents, check_rules, missing_values, refuse
 from grainwise.sources.store import Store
 from grainwise.sources.tables import open_extracts
 from grainwise.streaming.feed import Feed, catch_up
-from grainwise.streaming.upsert import BUCKETS, Summary, id_bucket
+from grainwise.streaming.upsert import Summary
 
 
 def _unusable(column: str, holds: str) -> list[Fault]:
@@ -67,9 +68,7 @@ def customer_revenue_feed(spark: SparkSession, root: str) -> Feed:
     merge = [F.sum("line_count").alias("line_count"), total("revenue").alias("revenue")]
 
     def summarise(lines: DataFrame) -> DataFrame:
-        # Literal bounds reach the Parquet scan, which then skips the orders that no new line is near.
-        low, high = lines.agg(F.min("order_id"), F.max("order_id")).first()
-        orders = retail.rows("orders", where=F.col("order_id").between(low, high))
+        orders = retail.rows("orders", where=key_ranges(lines, "order_id").contain("order_id"))
         per_order = lines.groupBy("order_id").agg(
             F.count("*").alias("line_count"), total(line_amount()).alias("revenue")
         )

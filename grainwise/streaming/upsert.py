@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 
 from grainwise.sources.store import Part, Release, StoredTable
 
-BUCKETS = 1024
-
-_IDS_PER_BUCKET_BITS = 20
-
-
-def id_bucket(column: str) -> Column:
-    """One of BUCKETS buckets for an id. Neighbouring ids share one, so recent ids touch few."""
-    return F.pmod(F.shiftright(F.coalesce(column, F.lit(0)), _IDS_PER_BUCKET_BITS), F.lit(BUCKETS))
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -28,7 +19,7 @@ class Summary:
         summarise: turns new rows into one row for each `key`.
         merge: aggregates that fold such rows into one. They must not depend on order or grouping,
             which is what makes the table independent of arrival order and batch boundaries.
-        bucket: a number below BUCKETS, computed from the key.
+        bucket: computed from the key, with a small fixed number of values.
     """
 
     name: str

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from grainwise.operators import ordering
 from grainwise.operators.hierarchy import ancestry, inherit_distance
 from grainwise.operators.joins import join_on, lookup, with_parent
+from grainwise.operators.key_ranges import MAX_RANGES, key_ranges
 from grainwise.operators.numbering import numbered, running_totals
 from grainwise.operators.ordering import Descending, page, sort_order
 from grainwise.operators.pairs import shared_baskets
 from grainwise.operators.skew import HOT_KEY_ROWS, hot_keys
-from grainwise.session import small_frame
+from grainwise.session import materialize, small_frame
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 ROWS = 6000
@@ -118,6 +119,25 @@ def test_a_self_join_can_drop_the_roots(spark):
     assert with_parent(nodes, "id", "up", {"name": "above"}, keep_roots=False).collect() == [(2, 1, "leaf", "root")]
 
 
+def test_a_stray_key_gets_a_range_of_its_own_that_reaches_the_scan(spark, capsys):
+    recent = 7 * 10**9
+    ranges = key_ranges(spark.range(recent, recent + 3_000_000).union(spark.range(5, 6)), "id")
+    assert ranges.spans == ((5, 5), (recent, recent + 2_999_999))
+    assert ranges.overlap(0, 5) and not ranges.overlap(6, recent - 1)
+    materialize(spark.range(1)).where(ranges.contain("id")).explain("formatted")
+    assert f"GreaterThanOrEqual(id,{recent})" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("count", "spread"), [(0, 1), (40, 2**29), (3000, 2**63)])
+def test_key_ranges_are_few_and_cover_every_key(spark, count, spread):
+    chance = random.Random(count)
+    keys = [None, *(chance.randrange(-spread, spread) for _ in range(count)), *[-spread, spread - 1][:count]]
+    rows = small_frame(spark, [(key,) for key in keys], "id bigint")
+    ranges = key_ranges(rows, "id")
+    assert len(ranges.spans) <= MAX_RANGES
+    assert_same_rows(rows.where(ranges.contain("id", nulls_match=True)), rows)
+
+
 def random_forest(seed):
     """Random parents with roots, missing parents and loops, beside one chain that is 70 deep."""
     chance = random.Random(seed)
