@@ -11,15 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
 MAX_RANGES = 16
 
-_IDS_PER_BUCKET_BITS = 20
-
-
-def id_bucket(column: str) -> Column:
-    """One of BUCKETS buckets for an id. Neighbouring ids share one, so recent ids touch few."""
-    return F.pmod(F.shiftright(F.coalesce(column, F.lit(0)), _IDS_PER_BUCKET_BITS), F.lit(BUCKETS))
+# Keys are first summed up in this many buckets, each of which takes runs of 2**20 neighbouring keys.
+_BUCKETS = 1024
+_RUN_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -42,7 +38,8 @@ class KeyRanges:
 
 def key_ranges(rows: DataFrame, column: str) -> KeyRanges:
     """At most MAX_RANGES ranges around the values of an integer column, split at the widest gaps."""
-    extents = rows.groupBy(id_bucket(column)).agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).collect()
+    bucket = F.pmod(F.shiftright(column, _RUN_BITS), F.lit(_BUCKETS))
+    extents = rows.groupBy(bucket).agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).collect()
     has_null = any(null for *_, null in extents)
     spans = sorted((low, high) for _, low, high, _ in extents if low is not None)
     if not spans:

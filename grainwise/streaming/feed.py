@@ -49,6 +49,10 @@ class Feed:
     check: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     summary: Summary | None = None
 
+    def read(self, release: Release) -> DataFrame:
+        """What the feed maintains: its summary if it has one, else the rows that it has kept."""
+        return self.summary.read(release) if self.summary else release.read(self.table.name)
+
 
 def follow(
     store: Store, root: str, feed: Feed, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
@@ -107,7 +111,7 @@ def take_in(store: Store, feed: Feed, batch: DataFrame) -> None:
     tables = {table.name: journal.adding([kept]), quarantine_name(table): quarantine.adding([refused])}
     tables = {name: _compacted(store, name, stored, feed.arrival_key) for name, stored in tables.items()}
     if feed.summary:
-        tables[feed.summary.name] = upsert(release, feed.summary, store.read(table.schema, [kept]))
+        tables[feed.summary.name] = upsert(release, feed.summary, store.read(table.schema, [kept]), kept.rows)
     release.update_with(tables, feed=feed.name)
 
 

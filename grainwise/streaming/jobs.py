@@ -15,7 +15,7 @@ from grainwise.datasets.ledger import ACCOUNTS, MERCHANTS, SETTLED, TRANSACTIONS
 from grainwise.datasets.retail import ORDER_ITEMS
 from grainwise.functions.money import line_amount, signed_readings, total
 from grainwise.functions.temporal import parse_date, parse_sql, parse_time
-from grainwise.operators.key_ranges import BUCKETS, id_bucket, key_ranges
+from grainwise.operators.key_ranges import key_ranges
 from grainwise.plans.screening import Fault, as_parents, check_rules, missing_values, refuse
 from grainwise.sources.store import Store
 from grainwise.sources.tables import open_extracts
@@ -49,7 +49,6 @@ def daily_amounts_feed() -> Feed:
             F.count("*").alias("transaction_count"), *signed_readings()
         ),
         merge=[F.sum(name).alias(name) for name in ("transaction_count", "credits", "debits", "net", "volume")],
-        bucket=F.year("day") % BUCKETS,
     )
     return Feed(
         summary.name,
@@ -74,8 +73,7 @@ def customer_revenue_feed(spark: SparkSession, root: str) -> Feed:
         )
         return per_order.join(orders, "order_id").groupBy("customer_id").agg(*merge)
 
-    grain = "One customer with an order line."
-    summary = Summary("customer_revenue", grain, "customer_id", summarise, merge, id_bucket("customer_id"))
+    summary = Summary("customer_revenue", "One customer with an order line.", "customer_id", summarise, merge)
     return Feed(summary.name, RETAIL, ORDER_ITEMS, "order_item_id", summary=summary)
 
 
@@ -101,7 +99,6 @@ def appointment_state_feed() -> Feed:
             F.min("first_time").alias("first_time"),
             F.max("latest").alias("latest"),
         ],
-        bucket=id_bucket("appointment_id"),
     )
     return Feed(
         summary.name,
@@ -113,19 +110,23 @@ def appointment_state_feed() -> Feed:
     )
 
 
+def _caught_up(spark: SparkSession, root: str, target: str | None, feed: Feed) -> DataFrame:
+    return feed.read(catch_up(Store(spark, target), root, feed))
+
+
 def stream_checked_ledger(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep a checked table of transactions up to date, storing each exactly once."""
-    return catch_up(Store(spark, target), root, checked_ledger_feed(spark, root)).read("transactions")
+    return _caught_up(spark, root, target, checked_ledger_feed(spark, root))
 
 
 def stream_daily_signed_amounts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep each day's credits, debits, net and volume current, late transactions included."""
-    return catch_up(Store(spark, target), root, daily_amounts_feed()).read("daily_signed_amounts")
+    return _caught_up(spark, root, target, daily_amounts_feed())
 
 
 def stream_customer_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep each customer's line count and billed revenue current as order lines arrive."""
-    return catch_up(Store(spark, target), root, customer_revenue_feed(spark, root)).read("customer_revenue")
+    return _caught_up(spark, root, target, customer_revenue_feed(spark, root))
 
 
 def stream_appointment_state(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -133,7 +134,7 @@ def stream_appointment_state(spark: SparkSession, root: str, target: str | None
 
     Within a minute the greatest event id wins, null being lowest, and then the greatest event type.
     """
-    state = catch_up(Store(spark, target), root, appointment_state_feed()).read("appointment_state")
+    state = _caught_up(spark, root, target, appointment_state_feed())
     return state.select(
         "appointment_id",
         "event_count",

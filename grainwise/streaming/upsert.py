@@ -1,14 +1,21 @@
-"""Keep a stored table of one row per key current, rewriting only the buckets that change."""
+"""Keep a stored table of one row per key current, at a cost that follows the batch and not the table.
+
+A table that is cheap to rewrite is merged with each batch. A larger one keeps its recent changes in a
+few parts of falling size, and a part is rewritten only once the changes after it have grown to half its
+size. Each row is then rewritten a logarithmic number of times, and readers fold the parts by key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from grainwise.sources.store import Part, Release, StoredTable
+from grainwise.sources.store import Release, StoredTable
+
+# A part of up to this many rows is merged with every batch.
+CHEAP_TO_REWRITE_ROWS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -19,7 +26,6 @@ class Summary:
         summarise: turns new rows into one row for each `key`.
         merge: aggregates that fold such rows into one. They must not depend on order or grouping,
             which is what makes the table independent of arrival order and batch boundaries.
-        bucket: computed from the key, with a small fixed number of values.
     """
 
     name: str
@@ -27,30 +33,26 @@ class Summary:
     key: str
     summarise: Callable[[DataFrame], DataFrame]
     merge: Sequence[Column]
-    bucket: Column
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*self.merge)
+
+    def read(self, release: Release) -> DataFrame:
+        """The table as of a release, one row for each key."""
+        rows = release.read(self.name)
+        return self.fold(rows) if len(release.table(self.name).parts) > 1 else rows
 
 
-def upsert(release: Release, summary: Summary, new_rows: DataFrame) -> StoredTable:
-    """The summary table with `new_rows` folded in, written but not published. Each part is one bucket."""
+def upsert(release: Release, summary: Summary, new_rows: DataFrame, row_count: int) -> StoredTable:
+    """The summary table with the `row_count` new rows folded in, written but not published."""
     changes = summary.summarise(new_rows)
     stored = release.tables.get(summary.name, StoredTable(changes.schema, summary.grain))
-    if not stored.parts:
-        return stored.adding(_write_buckets(release, summary, changes))
-    changes.persist()
-    try:
-        touched = set(changes.agg(F.collect_set(summary.bucket)).first()[0])
-        before = release.store.read(stored.schema, [part for part in stored.parts if part.low in touched])
-        after = before.unionByName(changes).groupBy(summary.key).agg(*summary.merge)
-        untouched = tuple(part for part in stored.parts if part.low not in touched)
-        return StoredTable(stored.schema, stored.comment, untouched).adding(_write_buckets(release, summary, after))
-    finally:
-        changes.unpersist()
-
-
-def _write_buckets(release: Release, summary: Summary, rows: DataFrame) -> list[Part]:
-    store = release.store
-    folder = store.new_folder(summary.name)
-    path = f"{store.path}/{folder}"
-    rows.withColumn("bucket", summary.bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
-    sizes = store.spark.read.schema("bucket int").parquet(path).groupBy("bucket").count().collect()
-    return [Part(f"{folder}/bucket={bucket}", count, bucket, bucket) for bucket, count in sorted(sizes)]
+    if not row_count:
+        return stored
+    untouched, rewritten = list(stored.parts), []
+    while untouched and untouched[-1].rows <= max(CHEAP_TO_REWRITE_ROWS, 2 * row_count):
+        rewritten.append(untouched.pop())
+        row_count += rewritten[-1].rows
+    if rewritten:
+        changes = summary.fold(release.store.read(stored.schema, rewritten).unionByName(changes))
+    return replace(stored, parts=tuple(untouched)).adding([release.store.write(summary.name, changes)])

@@ -10,7 +10,7 @@ from grainwise import ExtractError, PublishError
 from grainwise.registry import plain_sql
 from grainwise.session import small_frame
 from grainwise.sources.store import Store
-from grainwise.streaming import feed, jobs
+from grainwise.streaming import feed, jobs, upsert
 from grainwise.streaming.feed import catch_up, follow, take_in
 from tests.awkward import AWKWARD
 from tests.support import assert_matches_sql, bag, write_rows
@@ -40,8 +40,8 @@ class Delivery:
         return (self._folder / ".draft").rename(path)
 
 
-def events(spark, *appointment_ids):
-    rows = [(None, key, "created", "2025-01-01 10:00", None) for key in appointment_ids]
+def events(spark, minute, appointment_ids):
+    rows = [(None, key, "created", f"2025-01-01 10:{minute:02}", None) for key in appointment_ids]
     return small_frame(spark, rows, jobs.APPOINTMENT_EVENTS.extract_schema)
 
 
@@ -101,14 +101,16 @@ def test_two_feeds_cannot_share_a_target(spark, sample, warehouse):
         jobs.stream_daily_signed_amounts(spark, sample, warehouse)
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    store, far = Store(spark, warehouse), 5 << 20
-    take_in(store, jobs.appointment_state_feed(), events(spark, 1, far))
-    near_before, far_before = store.current().table("appointment_state").parts
-    take_in(store, jobs.appointment_state_feed(), events(spark, 2))
-    parts = store.current().table("appointment_state").parts
-    assert far_before in parts and near_before not in parts
-    assert sorted(row[0] for row in store.current().read("appointment_state").collect()) == [1, 2, far]
+def test_a_large_summary_is_rewritten_only_once_enough_changes_have_gathered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "CHEAP_TO_REWRITE_ROWS", 0)
+    store, state = Store(spark, warehouse), jobs.appointment_state_feed()
+    sizes = []
+    for minute, appointment_ids in enumerate([range(10), [0], [0, 10], [1, 11], [2, 3]]):
+        take_in(store, state, events(spark, minute, appointment_ids))
+        sizes.append([part.rows for part in store.current().table("appointment_state").parts])
+        first = state.read(store.current()).where("appointment_id = 0").collect()
+        assert [row.event_count for row in first] == [min(minute + 1, 3)]
+    assert sizes == [[10], [10, 1], [10, 2], [10, 4], [12]]
 
 
 def test_a_running_feed_picks_up_new_files(spark, tmp_path, warehouse):
@@ -122,5 +124,5 @@ def test_a_running_feed_picks_up_new_files(spark, tmp_path, warehouse):
             query.processAllAvailable()
     finally:
         query.stop()
-    stored = store.current().read("daily_signed_amounts")
+    stored = jobs.daily_amounts_feed().read(store.current())
     assert_matches_sql(stored, delivery.root, plain_sql(jobs.stream_daily_signed_amounts))
