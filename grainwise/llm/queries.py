@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainwise.llm.chat import TEMPLATE, expand_examples, trainable_text
+from grainwise.llm.decontamination import find_contamination
+from grainwise.llm.line_dedup import dedup_lines
+from grainwise.llm.near_duplicates import near_duplicate_groups
+from grainwise.llm.neighbours import nearest_neighbours
 from grainwise.llm.packing import cut_into_pieces, pack_best_fit
+from grainwise.llm.quality import QualityModel, fit_quality_model, quality_score
+from grainwise.llm.site_templates import extract_main_text
 from grainwise.llm.token_counts import count_tokens
 from grainwise.llm.token_files import read_token_files, write_token_files
 from grainwise.session import scratch_folder
@@ -13,13 +20,21 @@ from grainwise.session import scratch_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
+MIN_QUALITY = 0.5
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _with_checksum_for_ids(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    return extract_main_text(read_table(spark, root, "pages"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with only those lines that occur in no earlier place, exactly or nearly."""
+    return dedup_lines(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
 def token_counts(spark: SparkSession, root: str, tokenizer: str = PIECE_TOKENIZER, limit: int = 4096) -> DataFrame:
@@ -28,6 +43,37 @@ def token_counts(spark: SparkSession, root: str, tokenizer: str = PIECE_TOKENIZE
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Expand conversations into examples, and digest what can be read back from those, per conversation.
+
+    `turns_sha256` covers role, line feed, text and line feed of each turn, and `loss_sha256` all trainable
+    text. A digest cannot be taken in pieces, so this audit, unlike the expansion, holds a conversation's
+    text in one row. `formatted_chars` is the length of all its examples together.
+    """
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", name)))[name], "")
+
+    listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = (
+        expand_examples(turns)
+        .withColumn("turns", F.when(F.col("closes_part"), TEMPLATE.parse(F.col("text"))))
+        .withColumns({"listing": F.array_join(listing, ""), "loss": trainable_text()})
+    )
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.array_size("turns")).alias("n_turns"),
+        F.sha2(joined("listing"), 256).alias("turns_sha256"),
+        F.coalesce(F.sum(F.length("loss")), F.lit(0)).alias("loss_chars"),
+        F.sha2(joined("loss"), 256).alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("loss").alias("n_examples"),
+    )
+
+
+def _with_checksum_for_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def stored_token_ids(
     spark: SparkSession, root: str, folder: str | None = None, tokenizer: str = BYTE_TOKENIZER, end_id: int = 0
 ) -> DataFrame:
@@ -37,6 +83,12 @@ def stored_token_ids(
     return _with_checksum_for_ids(read_token_files(spark, folder))
 
 
+def embedding_neighbours(spark: SparkSession, root: str, every: int = 20, count: int = 20) -> DataFrame:
+    """The `count` nearest embeddings, by inner product, of each one whose id is divisible by `every`."""
+    embeddings = read_table(spark, root, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % every == 0), embeddings, count)
+
+
 def packing_plan(docs: DataFrame, tokenizer: str = BYTE_TOKENIZER, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """The sequence and offset of every piece of `docs`, with a checksum in place of its ids."""
     return pack_best_fit(_with_checksum_for_ids(cut_into_pieces(docs, tokenizer, end_id, capacity)), capacity)
@@ -45,3 +97,32 @@ def packing_plan(docs: DataFrame, tokenizer: str = BYTE_TOKENIZER, end_id: int =
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 1,024 tokens."""
     return packing_plan(read_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash over four-word shingles, and its group at four differing bits or fewer."""
+    return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark."""
+    return find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def is_held_out() -> Column:
+    """Whether a row is among the third whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def trained_quality_model(spark: SparkSession, root: str) -> QualityModel:
+    """The model of the labels that are not held out. Its one piece of metadata is a document's declared size."""
+    labels = read_table(spark, root, "labels").where(~is_held_out())
+    return fit_quality_model(read_table(spark, root, "documents"), labels, metadata=["n_chars"])
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score and predicted label, and whether its own label was held out."""
+    docs = read_table(spark, root, "documents")
+    score = quality_score(docs, trained_quality_model(spark, root))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))

@@ -1,0 +1,24 @@
+"""Keep large rows out of a shuffle when few of them have a partner in the join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The sieve has at most this many 64-bit words, however many keys go into it.
+MAX_WORDS = 1 << 20
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose column `on` may occur in `keys`, and those where it certainly does not.
+
+    The keys are folded into a broadcast Bloom filter of bounded size. It lets about one stranger in
+    fifty pass at five million keys, and more beyond that, which the exact join afterwards puts right.
+    """
+    hashed = f"xxhash64(`{on}`)"
+    word = F.expr(f"shiftrightunsigned({hashed}, 12) % {MAX_WORDS}").alias("_word")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftrightunsigned({hashed}, 6) & 63))")
+    sieve = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return tested.where(passes).select(*rows.columns), tested.where(~passes).select(*rows.columns)
