@@ -11,7 +11,7 @@ work per word depends on the number of steps, not on how many different lengths
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from grainwise.llm.components import row_identity
 from grainwise.llm.sieve import sift
-from grainwise.llm.tasks import Columns, bounds_of, map_texts, places_in_runs, texts_of
+from grainwise.llm.tasks import Columns, bounds_of, map_texts, places_in_runs, portions, texts_of
 from grainwise.llm.words import Words, plain_words
 from grainwise.operators.joins import lookup
 from grainwise.session import materialize, small_frame
@@ -33,6 +33,8 @@ LONGEST_WINDOW = 255
 
 _BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 13
+_COMPARED_AT_ONCE = 1 << 18
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MATCHES = "document struct<id: bigint, version: int>, item_id bigint, similarity double"
 
 
@@ -89,31 +91,60 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(1 << 16, dtype=np.uint16)
         ball = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            keys = (block[:, None] ^ ball).ravel()
-            sizes = np.bincount(keys, minlength=len(values))
-            members = (np.argsort(keys, kind="stable") // len(ball)).astype(np.int32)
-            self._tables.append((sizes > 0, bounds_of(sizes).astype(np.int32), members))
+        keys = (self._keys(fingerprints)[:, None] ^ ball).ravel()
+        sizes = np.bincount(keys, minlength=_BLOCKS << 16)
+        self._is_used, self._bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
+        self._members = (np.argsort(keys) // (_BLOCKS * len(ball))).astype(np.int32)
+
+    @staticmethod
+    def _keys(fingerprints: np.ndarray) -> np.ndarray:
+        """The value of each block of each fingerprint, with the block's number above it."""
+        keys = fingerprints.view(np.uint16).astype(np.intp)
+        for block in range(1, _BLOCKS):
+            keys[block::_BLOCKS] += block << 16
+        return keys
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each block, the numbers of queries and of the stored fingerprints that it finds for them."""
-        blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T
-        for block, (is_used, bounds, members) in zip(blocks, self._tables, strict=True):
-            asking = np.flatnonzero(is_used.take(block))
-            keys = block[asking].astype(np.intp)
-            runs, places = places_in_runs(bounds[keys + 1] - bounds[keys])
-            asking, stored = asking[runs], members[bounds[keys][runs] + places]
-            near = np.bitwise_count(queries[asking] ^ self._fingerprints[stored]) <= self._radius
-            yield asking[near], stored[near]
-
-
-def _shingle_weights(words: Words, start: int, stop: int, length: int) -> Counter:
-    hashes, sizes = words.hashes[start:stop].tolist(), words.sizes[start:stop].tolist()
-    weights: Counter = Counter()
-    for first in range(len(hashes) - length + 1):
-        weights[tuple(hashes[first : first + length])] += sum(sizes[first : first + length])
-    return weights
+        """Numbers of queries and of the stored fingerprints near them. A pair comes once for each block that finds it."""
+        keys = self._keys(queries)
+        asking = np.flatnonzero(self._is_used.take(keys))
+        keys = keys[asking]
+        firsts = self._bounds.take(keys)
+        sizes = self._bounds.take(keys + 1) - firsts
+        for part in portions(sizes, _COMPARED_AT_ONCE):
+            runs, places = places_in_runs(sizes[part])
+            numbers, stored = (asking[part] // _BLOCKS).take(runs), self._members.take(firsts[part].take(runs) + places)
+            near = np.flatnonzero(np.bitwise_count(queries.take(numbers) ^ self._fingerprints.take(stored)) <= self._radius)
+            if len(near):
+                yield numbers[near], stored[near]
+
+
+class _Shingles:
+    """The hash and the weight of the shingle that starts at each word."""
+
+    def __init__(self, words: Words, length: int) -> None:
+        count, self._length = max(len(words.hashes) - length + 1, 0), length
+        self._hashes, self._weights = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+        for place in range(length):
+            self._hashes *= _MIXER
+            self._hashes += words.hashes[place : place + count]
+            self._weights += words.sizes[place : place + count]
+
+    def of_spans(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every shingle in these spans of words: the span's number, a hash of that and the shingle, its weight."""
+        spans, places = places_in_runs(np.maximum(stops - starts - self._length + 1, 0))
+        places += starts[spans]
+        return spans, self._hashes[places] * _MIXER + spans.astype(np.uint64), self._weights[places]
+
+
+def _similarities(one: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> np.ndarray:
+    """The weighted Jaccard similarity of equally numbered spans, each side as `_Shingles.of_spans` gives it."""
+    spans, keys, weights = map(np.concatenate, zip(one, other, strict=True))
+    _, firsts, codes = np.unique(keys, return_index=True, return_inverse=True)
+    both = np.bincount(codes, weights)
+    ours = np.bincount(codes[: len(one[0])], one[2], len(both))
+    shared = np.bincount(spans[firsts], np.minimum(ours, both - ours))
+    return shared / (np.bincount(spans, weights) - shared)
 
 
 class ItemIndex:
@@ -122,6 +153,7 @@ class ItemIndex:
     def __init__(self, texts: Sequence[str], matching: Matching) -> None:
         self._matching = matching
         self._words = words = plain_words(pa.array(texts, pa.string()))
+        self._shingles = _Shingles(words, matching.shingle_words)
         windows = defaultdict(list)
         for item, (start, stop) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
             if stop - start >= matching.shingle_words:
@@ -133,34 +165,34 @@ class ItemIndex:
             prints, items, offsets = map(np.concatenate, zip(*parts, strict=True))
             self._by_size[size] = HammingIndex(prints, matching.radius), items, offsets
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Text, item, and the word at which the item would begin, wherever two windows are near."""
+    def _candidates(self, words: Words) -> Iterator[np.ndarray]:
+        """Rows of text, item, and the word at which the item would begin, wherever two windows are near."""
         for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
             votes = _running_votes(words.hashes[first : first + _WINDOWS_AT_ONCE + LONGEST_WINDOW])
-            found = set()
+            found = []
             for size, (index, items, offsets) in self._by_size.items():
                 for windows, stored in index.search(_window_fingerprints(votes[: _WINDOWS_AT_ONCE + size], size)):
-                    if len(windows):
-                        starts = first + windows
-                        texts = np.searchsorted(words.bounds, starts, side="right") - 1
-                        aligned = np.column_stack([texts, items[stored], starts - offsets[stored]])
-                        found.update(map(tuple, aligned[starts + size <= words.bounds[texts + 1]].tolist()))
-            yield from found
+                    starts = first + windows
+                    texts = np.searchsorted(words.bounds, starts, side="right") - 1
+                    aligned = np.column_stack([texts, items[stored], starts - offsets[stored]])
+                    found.append(aligned[starts + size <= words.bounds[texts + 1]])
+            if found:
+                aligned = np.unique(np.concatenate(found), axis=0)
+                yield from (aligned[part] for part in portions(self._words.counts[aligned[:, 1]], _COMPARED_AT_ONCE))
 
     def matches(self, texts: pa.Array) -> dict[tuple[int, int], float]:
         """For each text and each item that it holds, both by number, the similarity of the best passage."""
-        words, length = plain_words(texts), self._matching.shingle_words
+        words = plain_words(texts)
+        shingles = _Shingles(words, self._matching.shingle_words)
         best: dict[tuple[int, int], float] = {}
-        for text, item, start in self._candidates(words):
-            if best.get((text, item)) == 1:
-                continue
-            first, last = self._words.bounds[item : item + 2]
-            passage = max(start, words.bounds[text]), min(start + last - first, words.bounds[text + 1])
-            wanted, present = _shingle_weights(self._words, first, last, length), _shingle_weights(words, *passage, length)
-            shared = (wanted & present).total()
-            similarity = shared / (wanted.total() + present.total() - shared)
-            if similarity >= best.get((text, item), self._matching.min_similarity):
-                best[text, item] = similarity
+        for aligned in self._candidates(words):
+            rows, items, starts = aligned.T
+            firsts, lasts = self._words.bounds[items], self._words.bounds[items + 1]
+            passages = np.maximum(starts, words.bounds[rows]), np.minimum(starts + lasts - firsts, words.bounds[rows + 1])
+            similarities = _similarities(self._shingles.of_spans(firsts, lasts), shingles.of_spans(*passages))
+            for hit in np.flatnonzero(similarities >= self._matching.min_similarity):
+                pair = int(rows[hit]), int(items[hit])
+                best[pair] = max(float(similarities[hit]), best.get(pair, 0))
         return best
 
 

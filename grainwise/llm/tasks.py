@@ -76,16 +76,19 @@ def texts_of(docs: DataFrame, *more) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive stretches of all elements, each with sizes that add up to at most `limit`, or with one element."""
+    bounds, first = bounds_of(sizes), 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1)
+        yield slice(first, last)
+        first = last
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices that hold about `SLICE_BYTES` of `column`, or one longer text."""
+    """Cut batches between rows into slices that hold up to `SLICE_BYTES` of `column`, or one longer text."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        first = 0
-        while first < len(batch):
-            taken = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, taken + SLICE_BYTES, side="right")))
-            yield batch.slice(first, last - first)
-            first = last
+        yield from (batch[part] for part in portions(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES))
 
 
 def map_texts(texts: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
