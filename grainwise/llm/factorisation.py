@@ -42,7 +42,7 @@ class FactorisationMachine:
         # The sum over all pairs is half the square of the sum less the sum of the squares: linear time.
         terms = self.factors.take(rows.features, axis=1) * rows.values
         sums = rows.row_sums(terms)
-        pairwise = (sums**2 - rows.row_sums(terms**2)).sum(axis=0) / 2
+        pairwise = sum(sums**2 - rows.row_sums(terms**2)) / 2
         return rows.row_sums(self.weights[rows.features] * rows.values) + pairwise, terms, sums
 
     def log_odds(self, rows: SparseRows) -> np.ndarray:
