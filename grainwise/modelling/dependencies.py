@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, permutations
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,12 @@ from grainwise.session import small_frame
 # Candidates are tried on this share of the rows first. One broken there is broken in the whole table;
 # the few that survive are then tested on every row.
 _SCREENING_SHARE = 0.05
+_SETS_PER_SCAN = 32
+
+# Columns almost determine another if their values average fewer than this many values of it.
+_NEARLY_ONE = 1.5
+# If fewer counterexamples than this are expected by chance, finding none is no evidence.
+_FEW_CLASHES = 10
 
 
 @dataclass(frozen=True)
@@ -53,13 +59,9 @@ def measure_dependencies(rows: DataFrame, candidates: Sequence[Dependency]) -> D
         .agg(F.count("*").alias("_values"), *(F.count_if(hashed).alias(name) for name, hashed in hashes.items()))
         .unpivot(["_set", "_values"], list(hashes), "dependent", "broken_count")
     )
-
-    def grouping_id(determinant: tuple[str, ...]) -> int:
-        return sum(1 << place for place, name in enumerate(reversed(grouped)) if name not in determinant)
-
     asked = small_frame(
         rows.sparkSession,
-        [(grouping_id(each.determinant), list(each.determinant), each.dependent) for each in candidates],
+        [(_grouping_id(grouped, each.determinant), list(each.determinant), each.dependent) for each in candidates],
         "_set bigint, determinant array<string>, dependent string",
     )
     return asked.join(measured, ["_set", "dependent"], "left").select(
@@ -78,45 +80,110 @@ def pairwise_dependencies(rows: DataFrame) -> DataFrame:
     )
 
 
-def discover_dependencies(rows: DataFrame, max_columns: int = 2) -> dict[Dependency, int]:
-    """Minimal dependencies on up to `max_columns` columns, with each determinant's number of values.
+@dataclass(frozen=True)
+class Discovery:
+    """The minimal dependencies of a table.
 
-    `rows` is read twice for each size of determinant, so it should be a stored table.
+    Attributes:
+        value_counts: each dependency that holds, with the number of values of its determinant.
+        likely_accidents: those of them that chance would explain. See `_likely_accidents`.
+        is_complete: false if the caller's limit ended the search while candidates were left.
+    """
+
+    value_counts: dict[Dependency, int]
+    likely_accidents: set[Dependency]
+    is_complete: bool
+
+    @property
+    def trusted(self) -> list[Dependency]:
+        return [rule for rule in self.value_counts if rule not in self.likely_accidents]
+
+
+def discover_dependencies(rows: DataFrame, max_columns: int | None = None) -> Discovery:
+    """Search determinants of growing size until no candidate is left, or up to `max_columns` if given.
+
+    Only what is already implied goes untested: a determinant with a column that the others determine, and a
+    dependent that follows from a part of the determinant. `rows` is read a few times for each size, so it
+    should be a stored table.
     """
     found: dict[Dependency, int] = {}
-    for size in range(1, max_columns + 1):
+    accidents: set[Dependency] = set()
+    columns, determinants = rows.columns, [(name,) for name in rows.columns]
+    while determinants:
+        trusted = [rule for rule in found if rule not in accidents]
         candidates = [
             Dependency(determinant, dependent)
-            for determinant in combinations(rows.columns, size)
-            if _worth_testing(determinant, found, rows.columns)
-            for dependent in rows.columns
-            if dependent not in closure(determinant, found)
+            for determinant in determinants
+            for dependent in _open_dependents(determinant, columns, trusted, accidents)
         ]
+        if candidates and max_columns is not None and len(determinants[0]) > max_columns:
+            return Discovery(found, accidents, is_complete=False)
         plausible = _holding(rows.sample(fraction=_SCREENING_SHARE, seed=0), candidates)
-        found |= _holding(rows, list(plausible))
-    return found
+        holding = _holding(rows, list(plausible))
+        found, accidents = found | holding, accidents | _likely_accidents(rows, holding)
+        wider = ((*names, name) for names in determinants for name in columns[columns.index(names[-1]) + 1 :])
+        determinants = [names for names in wider if _are_independent(names, found)]
+    return Discovery(found, accidents, is_complete=True)
+
 
+def _are_independent(names: Collection[str], dependencies: Collection[Dependency]) -> bool:
+    return not any(name in closure(set(names) - {name}, dependencies) for name in names)
 
-def _worth_testing(determinant: tuple[str, ...], found: Collection[Dependency], columns: Sequence[str]) -> bool:
-    """Whether these columns are independent, and would still share a table once `found` is split off.
 
-    A product's name is nearly unique, so name and billed price may happen to identify the product. But
-    the name moves to the product table and the price does not, and the accident says nothing about the
-    design. Of two columns that determine each other, the later one counts as the attribute.
+def _open_dependents(
+    determinant: tuple[str, ...], columns: Sequence[str], trusted: Sequence[Dependency], accidents: Iterable[Dependency]
+) -> list[str]:
+    known = closure(determinant, trusted)
+    known |= {rule.dependent for rule in accidents if set(rule.determinant) < set(determinant)}
+    return [name for name in columns if name not in known]
+
+
+def _likely_accidents(rows: DataFrame, holding: Mapping[Dependency, int]) -> set[Dependency]:
+    """The dependencies in which one column merely breaks the few ties that the others leave.
+
+    A product's name is nearly unique, so name and billed price may happen to identify the product. That
+    is likely chance if the name alone almost does, and if a price unrelated to the product would also
+    have told nearly all namesakes apart.
     """
-    if any(name in closure(set(determinant) - {name}, found) for name in determinant):
-        return False
-    for rule in found:
-        mutual = closure([rule.dependent], found).issuperset(rule.determinant)
-        is_attribute = not mutual or columns.index(rule.dependent) > columns.index(rule.determinant[0])
-        if is_attribute and rule.dependent in determinant and set(determinant) - closure(rule.determinant, found):
-            return False
-    return True
+    splits = [
+        (rule, frozenset(rule.determinant) - {name}, frozenset([name]))
+        for rule in holding
+        for name in rule.determinant
+        if len(rule.determinant) > 1
+    ]
+    needed = {names for rule, rest, one in splits for names in (rest, rest | {rule.dependent}, one)}
+    counts = _value_counts(rows, needed)
+
+    def is_chance(rule: Dependency, rest: frozenset[str], one: frozenset[str]) -> bool:
+        dependents_per_value = counts[rest | {rule.dependent}] / counts[rest]
+        pairs_told_apart = holding[rule] ** 2 / (2 * counts[rest]) * (1 - 1 / dependents_per_value)
+        return dependents_per_value < _NEARLY_ONE and pairs_told_apart / counts[one] < _FEW_CLASHES
+
+    return {rule for rule, rest, one in splits if is_chance(rule, rest, one)}
+
+
+def _value_counts(rows: DataFrame, column_sets: Collection[frozenset[str]]) -> dict[frozenset[str], int]:
+    counts = {}
+    for sets in _batches(sorted(column_sets, key=sorted)):
+        grouped = [name for name in rows.columns if any(name in names for names in sets)]
+        values = rows.groupingSets([sorted(names) for names in sets], *grouped).agg(F.grouping_id().alias("_set"))
+        by_id = dict(values.groupBy("_set").count().collect())
+        counts |= {names: by_id[_grouping_id(grouped, names)] for names in sets}
+    return counts
 
 
 def _holding(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
-    if not candidates:
-        return {}
-    unbroken = measure_dependencies(rows, candidates).where(F.col("broken_count") == 0).collect()
-    counts = {Dependency(tuple(row.determinant), row.dependent): row.value_count for row in unbroken}
+    counts = {}
+    for determinants in _batches(list(dict.fromkeys(candidate.determinant for candidate in candidates))):
+        measured = measure_dependencies(rows, [each for each in candidates if each.determinant in determinants])
+        unbroken = measured.where(F.col("broken_count") == 0).collect()
+        counts |= {Dependency(tuple(row.determinant), row.dependent): row.value_count for row in unbroken}
     return {candidate: counts[candidate] for candidate in candidates if candidate in counts}
+
+
+def _batches(sets: Sequence) -> list[Sequence]:
+    return [sets[first : first + _SETS_PER_SCAN] for first in range(0, len(sets), _SETS_PER_SCAN)]
+
+
+def _grouping_id(grouped: Sequence[str], names: Collection[str]) -> int:
+    return sum(1 << place for place, name in enumerate(reversed(grouped)) if name not in names)

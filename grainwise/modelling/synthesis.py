@@ -57,22 +57,29 @@ def synthesize(columns: Sequence[str], dependencies: Iterable[Dependency]) -> li
     return sorted(entities, key=lambda entity: len(closure(entity.key, cover)))
 
 
-def propose_normal_form(flat: DataFrame, max_columns: int = 2) -> DataFrame:
+def propose_normal_form(flat: DataFrame, max_columns: int | None = None) -> DataFrame:
     """The keys, dependencies and proposed tables of an undocumented flat table.
 
     Each row has a `finding` ('key', 'dependency' or 'table'), its `key_columns`, the `other_columns`
-    that they determine, and the number of `distinct_keys` where that was measured.
+    that they determine, and the number of `distinct_keys` where that was measured. Every minimal
+    dependency is listed, but keys and tables are not built on those marked as a `likely_accident`. The
+    search can take time exponential in the number of columns. If `max_columns` cuts it short, one more
+    row says 'search_incomplete'.
     """
     found = discover_dependencies(flat, max_columns)
-    counts = {rule.determinant: count for rule, count in found.items()}
+    counts = {rule.determinant: count for rule, count in found.value_counts.items()}
     findings = [
-        ("key", key, [name for name in flat.columns if name not in key])
-        for key in candidate_keys(flat.columns, list(found))
+        ("key", key, [name for name in flat.columns if name not in key], False)
+        for key in candidate_keys(flat.columns, found.trusted)
     ]
-    findings += [("dependency", rule.determinant, [rule.dependent]) for rule in found]
-    findings += [("table", entity.key, entity.attributes) for entity in synthesize(flat.columns, found)]
+    findings += [
+        ("dependency", rule.determinant, [rule.dependent], rule in found.likely_accidents)
+        for rule in found.value_counts
+    ]
+    findings += [("table", entity.key, entity.attributes, False) for entity in synthesize(flat.columns, found.trusted)]
+    findings += [] if found.is_complete else [("search_incomplete", (), (), False)]
     return small_frame(
         flat.sparkSession,
-        [(kind, ", ".join(key), ", ".join(others), counts.get(key)) for kind, key, others in findings],
-        "finding string, key_columns string, other_columns string, distinct_keys bigint",
+        [(kind, ", ".join(key), ", ".join(others), counts.get(key), chance) for kind, key, others, chance in findings],
+        "finding string, key_columns string, other_columns string, distinct_keys bigint, likely_accident boolean",
     )

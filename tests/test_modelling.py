@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 from decimal import Decimal
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 
@@ -54,7 +54,7 @@ def test_pairwise_dependencies_equal_brute_force(spark, size):
 
 def test_one_row_in_thousands_refutes_a_dependency(spark):
     rows = spark.range(5000).selectExpr("id % 50 AS a", "id % 5 AS b", "IF(id = 4321, -1, id % 2) AS c")
-    assert list(discover_dependencies(rows, max_columns=1)) == rules("a>b")
+    assert discover_dependencies(rows, max_columns=1).trusted == rules("a>b")
 
 
 def test_the_proposal_for_an_order_sheet(sheet):
@@ -63,15 +63,39 @@ def test_the_proposal_for_an_order_sheet(sheet):
         "order_id, product_id",
         "order_id, product_name",
     ]
-    assert [row[1:] for row in findings if row.finding == "table"] == [
+    assert [row[1:4] for row in findings if row.finding == "table"] == [
         ("order_id", "customer_name, order_date", 150),
         ("product_id", "product_name, category_name", 12),
         ("order_id, product_id", "quantity, unit_price", 600),
     ]
 
 
+def test_a_key_of_three_columns_is_found_and_a_cut_search_says_so(spark):
+    chance = random.Random(0)
+    rows = [(*key, chance.randrange(3)) for key in product(range(5), repeat=3)]
+    flat = small_frame(spark, rows, "a int, b int, c int, v int")
+    assert [row[:3] for row in propose_normal_form(flat).collect()] == [
+        (finding, "a, b, c", "v") for finding in ("key", "dependency", "table")
+    ]
+    assert "search_incomplete" in [row.finding for row in propose_normal_form(flat, max_columns=2).collect()]
+
+
+def test_a_rule_on_an_attribute_of_another_table_is_kept(spark):
+    rows = [(item, item % 3, region, (item % 3) * region % 4 // 2) for item, region in product(range(12), range(5))]
+    findings = propose_normal_form(small_frame(spark, rows, "product int, category int, region int, tax int"))
+    tables = {row.key_columns: row.other_columns for row in findings.collect() if row.finding == "table"}
+    assert tables == {"product": "category", "category, region": "tax", "product, region": ""}
+
+
+def test_a_dependency_that_chance_explains_is_listed_but_not_built_on(spark):
+    prices = [(key, max(key, 1), (7 * key + step) % 40) for key in range(60) for step in range(3)]
+    findings = propose_normal_form(small_frame(spark, prices, "id int, name int, price int")).collect()
+    assert [row[:3] for row in findings if row.likely_accident] == [("dependency", "name, price", "id")]
+    assert {row.key_columns for row in findings if row.finding == "table"} == {"id", "id, price"}
+
+
 def test_proposed_tables_join_back(spark, sheet):
-    release = decompose(sheet, synthesize(sheet.columns, discover_dependencies(sheet)), Store(spark))
+    release = decompose(sheet, synthesize(sheet.columns, discover_dependencies(sheet).trusted), Store(spark))
     assert sorted(table.rows for table in release.tables.values()) == [12, 150, 600]
 
 
