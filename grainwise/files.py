@@ -3,46 +3,47 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as Hadoop wants it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, as a catalog needs it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> set[str]:
+    """Those of the relative paths `names` that exist in a folder."""
+    system, location = locate(spark, folder)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return {name for name in names if system.exists(path(location, name))}
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob, if any."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
     """Path, size and modification time of every file at or below `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     for status in system.listStatus(location):
         child = status.getPath().toString()
         if status.isDirectory():
@@ -52,7 +53,7 @@ def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
 
@@ -61,13 +62,13 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under `parent` that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/grainwise-{uuid.uuid4().hex}"
     make_folder(spark, folder)
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.deleteOnExit(location)
     return folder
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -81,8 +82,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. Raises FileExistsError if it is there."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(content))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -34,3 +35,8 @@ def sql_names(columns: Iterable[str]) -> str:
 def sql_text(text: str) -> str:
     """`text` as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def short_hash(text: str) -> str:
+    """A few hexadecimal digits that stand for a text in a name."""
+    return hashlib.sha256(text.encode()).hexdigest()[:12]

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from grainwise import files
 from grainwise.errors import PublishError
-from grainwise.functions.text import sql_text
+from grainwise.functions.text import short_hash, sql_text
 from grainwise.session import scratch_folder, small_frame
 
 
@@ -56,12 +56,16 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Release:
-    """One published state of a store. Number 0 is the empty state before anything is published."""
+    """One state of a store. Number 0 is the empty state before anything is published.
+
+    The `tag` tells it from every other release, also from a failed attempt at the same number.
+    """
 
     store: Store
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    tag: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
     def table(self, name: str) -> StoredTable:
         if name not in self.tables:
@@ -75,9 +79,13 @@ class Release:
         """Publish the release that follows this one, with these tables and no others."""
         return self.store.publish(Release(self.store, self.number + 1, tables, notes))
 
+    def following(self, tables: Mapping[str, StoredTable], **notes: Any) -> Release:
+        """The release that would follow this one, keeping the tables and notes not named."""
+        return Release(self.store, self.number + 1, {**self.tables, **tables}, {**self.notes, **notes})
+
     def update_with(self, tables: Mapping[str, StoredTable], **notes: Any) -> Release:
-        """Publish the release that follows this one, keeping the tables and notes not named."""
-        return self.replace_with({**self.tables, **tables}, **{**self.notes, **notes})
+        """Publish the `following` release."""
+        return self.store.publish(self.following(tables, **notes))
 
 
 class Store:
@@ -86,11 +94,18 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.path = files.absolute(spark, path or scratch_folder(spark))
+        self._newest_seen = 0
 
     def current(self) -> Release:
-        """The newest release."""
-        newest = files.last_match(self.spark, f"{self.path}/releases/*.json")
-        return self.release(int(newest.removesuffix(".json"))) if newest else Release(self)
+        """The newest release. Numbers have no gaps, so a few probes find it and the history is never listed."""
+        newest, step = self._newest_seen, 1
+        while step:
+            if files.exists(self.spark, self._manifest_path(newest + step)):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        self._newest_seen = newest
+        return self.release(newest) if newest else Release(self)
 
     def release(self, number: int) -> Release:
         """A release by its number. Earlier ones stay readable."""
@@ -101,7 +116,7 @@ class Store:
             )
             for name, entry in manifest["tables"].items()
         }
-        return Release(self, number, tables, manifest["notes"])
+        return Release(self, number, tables, manifest["notes"], manifest.get("tag") or short_hash(self.path))
 
     def publish(self, release: Release) -> Release:
         """Make a release visible. Fails if another writer has taken its number."""
@@ -109,7 +124,7 @@ class Store:
             name: {"schema": table.schema.jsonValue(), "comment": table.comment, "parts": [*map(asdict, table.parts)]}
             for name, table in release.tables.items()
         }
-        manifest = json.dumps({"tables": tables, "notes": release.notes}, indent=1)
+        manifest = json.dumps({"tag": release.tag, "tables": tables, "notes": release.notes}, indent=1)
         try:
             files.create_text(self.spark, self._manifest_path(release.number), manifest)
         except FileExistsError as error:
@@ -121,18 +136,23 @@ class Store:
 
         Ask while no job is writing: folders that are not published yet are listed too.
         """
+        if keep < 1:
+            raise PublishError("the current release must stay readable")
         newest = self.current().number
         used = {
-            "/".join(part.folder.split("/")[:3])
+            part.folder
             for number in range(max(newest - keep, 0), newest)
             for table in self.release(number + 1).tables.values()
             for part in table.parts
         }
-        folders = [
-            f"data/{table}/{name}"
-            for table in files.names_in(self.spark, f"{self.path}/data")
-            for name in files.names_in(self.spark, f"{self.path}/data/{table}")
-        ]
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def below(folder: str) -> list[str]:
+            names = files.names_in(self.spark, f"{self.path}/{folder}")
+            return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
+        writes = [folder for table in below("data") for folder in below(table)]
+        folders = [folder for write in writes for folder in (below(write) if write in partly_used else [write])]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
     def location(self, part: Part) -> str:
@@ -147,7 +167,7 @@ class Store:
         return f"data/{name}/{uuid.uuid4().hex}"
 
     def write(self, name: str, rows: DataFrame, key: str | None = None, **options: str) -> Part:
-        """Write rows as a new, still unpublished part, noting the range of the integer column `key`."""
+        """Write rows as a new, unpublished part, noting the range of `key`, an integer column or SQL expression."""
         folder, seen = self.new_folder(name), Observation()
         observed = rows.observe(seen, _extent("extent", "true", key))
         observed.write.options(**options).parquet(f"{self.path}/{folder}")
@@ -166,11 +186,21 @@ class Store:
                 files.make_folder(self.spark, self.location(part))
         return parts
 
+    def write_ranges(self, name: str, rows: DataFrame, key: str, number: Column) -> list[Part]:
+        """Write one part for each `number` that occurs among the rows. `key` is as for `write`."""
+        folder = self.new_folder(name)
+        ranges = rows.withColumn("key_range", number).repartition("key_range")
+        ranges = ranges.sortWithinPartitions("key_range", F.expr(key))
+        ranges.write.partitionBy("key_range").parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(ranges.schema).parquet(f"{self.path}/{folder}")
+        extents = written.groupBy("key_range").agg(_extent("extent", "true", key)).collect()
+        return [Part(f"{folder}/key_range={number}", *extent) for number, extent in extents]
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/releases/{number:010d}.json"
 
 
 def _extent(name: str, condition: str, key: str | None) -> Column:
     """The count, lowest key and highest key of the rows that meet a SQL condition."""
-    value = f"IF({condition}, `{key}`, NULL)" if key else "CAST(NULL AS BIGINT)"
+    value = f"IF({condition}, {f'`{key}`' if key.isidentifier() else key}, NULL)" if key else "CAST(NULL AS BIGINT)"
     return F.expr(f"struct(count_if({condition}), min({value}), max({value})) AS `{name}`")

@@ -51,7 +51,7 @@ class Feed:
 
     def read(self, release: Release) -> DataFrame:
         """What the feed maintains: its summary if it has one, else the rows that it has kept."""
-        return self.summary.read(release) if self.summary else release.read(self.table.name)
+        return release.read((self.summary or self.table).name)
 
 
 def follow(

@@ -1,8 +1,7 @@
 """Keep a stored table of one row per key current, at a cost that follows the batch and not the table.
 
-A table that is cheap to rewrite is merged with each batch. A larger one keeps its recent changes in a
-few parts of falling size, and a part is rewritten only once the changes after it have grown to half its
-size. Each row is then rewritten a logarithmic number of times, and readers fold the parts by key.
+The table's parts hold disjoint ranges of keys. A batch rewrites the ranges that it touches and leaves the
+others alone, and a range that would grow too large is split on the way.
 """
 
 from __future__ import annotations
@@ -11,11 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from grainwise.sources.store import Release, StoredTable
+from grainwise.session import materialize
+from grainwise.sources.store import Part, Release, StoredTable
 
-# A part of up to this many rows is merged with every batch.
-CHEAP_TO_REWRITE_ROWS = 10_000_000
+RANGE_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,7 @@ class Summary:
     """An aggregate that can be brought up to date from new rows alone.
 
     Attributes:
+        key: an integer or date column.
         summarise: turns new rows into one row for each `key`.
         merge: aggregates that fold such rows into one. They must not depend on order or grouping,
             which is what makes the table independent of arrival order and batch boundaries.
@@ -34,25 +36,49 @@ class Summary:
     summarise: Callable[[DataFrame], DataFrame]
     merge: Sequence[Column]
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.key).agg(*self.merge)
 
-    def read(self, release: Release) -> DataFrame:
-        """The table as of a release, one row for each key."""
-        rows = release.read(self.name)
-        return self.fold(rows) if len(release.table(self.name).parts) > 1 else rows
+def _range_number(key: str, cuts: Sequence[int]) -> Column:
+    """How many of the sorted `cuts` a key has reached, by binary search. A null key is in the first range."""
+    steps = ", ".join(str(1 << bit) for bit in range(len(cuts).bit_length(), -1, -1))
+    cut = f"get(CAST(array({', '.join(map(str, cuts))}) AS ARRAY<BIGINT>), reached + step - 1)"
+    return F.expr(f"aggregate(array({steps}), 0, (reached, step) -> IF({cut} <= {key}, reached + step, reached))")
+
+
+def _even_cuts(rows: DataFrame, key: str) -> list[int]:
+    """Keys that cut the rows into half-full ranges."""
+    ranges = 1 + 2 * rows.count() // RANGE_ROWS
+    if not (shares := [place / ranges for place in range(1, ranges)]):
+        return []
+    return rows.select(F.percentile_approx(F.expr(key), shares, 100 * ranges)).first()[0] or []
 
 
 def upsert(release: Release, summary: Summary, new_rows: DataFrame, row_count: int) -> StoredTable:
     """The summary table with the `row_count` new rows folded in, written but not published."""
-    changes = summary.summarise(new_rows)
+    store, changes = release.store, summary.summarise(new_rows)
     stored = release.tables.get(summary.name, StoredTable(changes.schema, summary.grain))
     if not row_count:
         return stored
-    untouched, rewritten = list(stored.parts), []
-    while untouched and untouched[-1].rows <= max(CHEAP_TO_REWRITE_ROWS, 2 * row_count):
-        rewritten.append(untouched.pop())
-        row_count += rewritten[-1].rows
-    if rewritten:
-        changes = summary.fold(release.store.read(stored.schema, rewritten).unionByName(changes))
-    return replace(stored, parts=tuple(untouched)).adding([release.store.write(summary.name, changes)])
+    key = f"unix_date(`{summary.key}`)" if changes.schema[summary.key].dataType == DateType() else f"`{summary.key}`"
+    cuts = [part.low for part in stored.parts[1:]]
+
+    # For each touched range, the most rows that it can have afterwards.
+    sizes = {0: stored.rows + row_count}
+    if cuts:
+        changes = materialize(changes)
+        touches = changes.groupBy(_range_number(key, cuts).alias("number")).count().collect()
+        sizes = {number: stored.parts[number].rows + count for number, count in touches}
+    untouched = [part for number, part in enumerate(stored.parts) if number not in sizes]
+    if touched := [part for number, part in enumerate(stored.parts) if number in sizes]:
+        changes = store.read(stored.schema, touched).unionByName(changes).groupBy(summary.key).agg(*summary.merge)
+
+    if full := [number for number, size in sizes.items() if size > RANGE_ROWS]:
+        cuts = sorted({*cuts, *_even_cuts(changes.where(_range_number(key, cuts).isin(full)), key)})
+    if cuts:
+        written = store.write_ranges(summary.name, changes, key, _range_number(key, cuts))
+    else:
+        written = [store.write(summary.name, changes, key)]
+    return replace(stored, parts=()).adding(sorted([*untouched, *written], key=_lowest_key))
+
+
+def _lowest_key(part: Part) -> float:
+    return float("-inf") if part.low is None else part.low

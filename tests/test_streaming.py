@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -101,16 +102,30 @@ def test_two_feeds_cannot_share_a_target(spark, sample, warehouse):
         jobs.stream_daily_signed_amounts(spark, sample, warehouse)
 
 
-def test_a_large_summary_is_rewritten_only_once_enough_changes_have_gathered(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(upsert, "CHEAP_TO_REWRITE_ROWS", 0)
-    store, state = Store(spark, warehouse), jobs.appointment_state_feed()
-    sizes = []
-    for minute, appointment_ids in enumerate([range(10), [0], [0, 10], [1, 11], [2, 3]]):
+def test_a_summary_keeps_one_stored_row_per_key_and_untouched_ranges_stay(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "RANGE_ROWS", 10)
+    store, state, counts, folders = Store(spark, warehouse), jobs.appointment_state_feed(), Counter(), []
+    for minute, appointment_ids in enumerate([range(0, 60, 2), [4], [-5, 58, 99], range(20, 40)]):
         take_in(store, state, events(spark, minute, appointment_ids))
-        sizes.append([part.rows for part in store.current().table("appointment_state").parts])
-        first = state.read(store.current()).where("appointment_id = 0").collect()
-        assert [row.event_count for row in first] == [min(minute + 1, 3)]
-    assert sizes == [[10], [10, 1], [10, 2], [10, 4], [12]]
+        counts.update(appointment_ids)
+        release = store.current()
+        stored = release.read("appointment_state").select("appointment_id", "event_count")
+        assert sorted(stored.collect()) == sorted(counts.items())
+        parts = release.table("appointment_state").parts
+        assert max(part.rows for part in parts) <= 10
+        folders.append({part.folder for part in parts})
+    assert len(folders[0]) > 4
+    assert [len(before - after) for before, after in zip(folders, folders[1:3], strict=False)] == [1, 2]
+
+
+@pytest.mark.parametrize(("job", "table"), STREAMS[1:3])
+def test_ranges_take_dates_and_a_null_key(spark, tmp_path, warehouse, monkeypatch, job, table):
+    monkeypatch.setattr(upsert, "RANGE_ROWS", 2)
+    delivery = Delivery(tmp_path / "in", table)
+    for number in range(3):
+        delivery.send(number)
+        stored = job(spark, delivery.root, warehouse)
+    assert_matches_sql(stored, delivery.root, plain_sql(job))
 
 
 def test_a_running_feed_picks_up_new_files(spark, tmp_path, warehouse):
