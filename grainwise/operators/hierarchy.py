@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainwise.operators.joins import lookup
-from grainwise.session import materialize_measuring
+from grainwise.session import discard, materialize_measuring
 
 ROOTED, BROKEN, LOOP = "rooted", "broken", "loop"
 
@@ -46,7 +46,9 @@ def ancestry(nodes: DataFrame, key: str, parent_key: str) -> DataFrame:
         advanced = _with_next(known.where(is_open), known).select(
             "node", "up.next", chain.alias("chain"), state.alias("state")
         )
-        known, still_open = materialize_measuring(known.where(~is_open).union(advanced), F.count_if(is_open))
+        following, still_open = materialize_measuring(known.where(~is_open).union(advanced), F.count_if(is_open))
+        discard(known)
+        known = following
         if not still_open:
             return known.select(F.col("node").alias(key), "state", "chain")
 
@@ -61,8 +63,9 @@ def inherit_distance(nodes: DataFrame, key: str, parent_key: str, distance: str)
     while True:
         nearest = f"least(distance, up.distance + {reach}) AS distance"
         advanced = _with_next(known, known).selectExpr("node", "up.next", nearest)
-        known, furthest = materialize_measuring(advanced, F.max("distance"))
-        reach *= 2
+        following, furthest = materialize_measuring(advanced, F.max("distance"))
+        discard(known)
+        known, reach = following, 2 * reach
         # A mark that had further to travel would by now have got `reach - 1` steps from its source.
         if furthest is None or furthest < reach - 1:
             return known.select("node", "distance").toDF(key, distance)

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "grainwise", settings: dict[str, str] | None = None) -> SparkSession:
@@ -68,7 +70,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized[stored] = folder
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the scratch space of a result of `materialize` that nothing will read again.
+
+    Only a folder that `materialize` made in this application can be removed. Any other DataFrame is left alone.
+    """
+    if folder := _materialized.pop(stored, None):
+        system, location = files.locate(stored.sparkSession, folder)
+        system.delete(location, True)
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
