@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainwise.operators.skew import hot_keys, is_small, key_hash
+from grainwise.operators.skew import KeyProbe, is_small, key_hash
 from grainwise.session import small_frame
 
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
@@ -19,7 +19,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeyProbe | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join many children to their parents without sending a hot key to a single task.
@@ -30,14 +30,16 @@ def lookup(
 
     Args:
         probe: rows with the same spread of keys as `children`, to sample in their place. Pass the
-            table scan when `children` come out of a shuffle, which sampling would run twice.
+            table scan when `children` come out of a shuffle, which sampling would run twice, and a
+            `KeyProbe` to share one sample among several joins.
         nulls_match: whether null is a key like any other.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"how must be one of {_LOOKUP_KINDS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    probe = children if probe is None else probe
-    hot = {} if is_small(probe) or is_small(parents) else hot_keys(probe, keys)
+    if not isinstance(probe, KeyProbe):
+        probe = KeyProbe(children if probe is None else probe, keys)
+    hot = {} if is_small(probe.rows) or is_small(parents) else probe.hot_keys(keys)
     if hot:
         children, parents = _salted(children, parents, keys, hot)
         return join_on(children, parents, [*keys, "_salt"], how, nulls_match).drop("_salt")
@@ -47,7 +49,7 @@ def lookup(
 def _salted(
     children: DataFrame, parents: DataFrame, keys: list[str], hot: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    # At most MAX_HOT_KEYS rows.
+    # At most about two rows for each shuffle partition.
     splits = F.broadcast(small_frame(children.sparkSession, hot.items(), "_key bigint, _pieces int"))
     # Equal numbers of different widths hash differently, so both sides hash the children's type.
     hashed = key_hash([F.col(key).try_cast(children.schema[key].dataType) for key in keys])

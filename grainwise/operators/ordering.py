@@ -65,7 +65,15 @@ def page(rows: DataFrame, keys: Sequence[SortKey], limit: int, offset: int = 0)
 def top_per_group(rows: DataFrame, by: str, keys: Sequence[SortKey], places: int) -> DataFrame:
     """The first `places` rows of each group, with their `position`.
 
-    Spark applies a limit of up to 1,000 places before the shuffle, so a hot group costs nothing extra.
+    Spark applies a limit of up to 1,000 places before the shuffle, so a hot group costs nothing extra. For
+    more places, each input partition first picks its own best rows of the group.
     """
-    position = F.row_number().over(Window.partitionBy(by).orderBy(*sort_order(rows, keys)))
-    return rows.withColumn("position", position).where(F.col("position") <= places)
+    order = sort_order(rows, keys)
+
+    def best(among: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return among.withColumn("position", position).where(F.col("position") <= places)
+
+    if places > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows.withColumn("_origin", F.spark_partition_id()), by, "_origin").drop("_origin")
+    return best(rows, by)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,6 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = "spark.grainwise.minHotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1000
 
-# A key outside the heaviest 4,096 holds less than 1/4,096 of the rows, and is shuffled as usual.
-MAX_HOT_KEYS = 4096
-
 # What a key that is just hot gets; heavier keys get more in proportion.
 _SAMPLED_ROWS = 50
 _PIECES = 8
@@ -43,25 +41,46 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each hot key, its `key_hash` and the number of pieces to split it into.
+class KeyProbe:
+    """Finds the hot values of several keys of one table from a single sample, taken when first needed.
 
     This counts the rows and scans the key columns, unless the whole input is small enough for one task.
-    The sample has about a hundred rows for each shuffle partition, however large the input is.
+    The sample has about a hundred rows for each shuffle partition, however large the input is, so a key
+    has at most about two hot values for each partition.
     """
-    if is_small(rows):
-        return {}
-    settings = rows.sparkSession.conf
-    average_partition = rows.count() / int(settings.get("spark.sql.shuffle.partitions"))
-    hot_rows = max(average_partition / 2, int(settings.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))))
-    hot_samples = min(_SAMPLED_ROWS, hot_rows)
-    heaviest = (
-        rows.select(key_hash(keys).alias("key"))
-        .sample(fraction=hot_samples / hot_rows, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > hot_samples)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return {key: math.ceil(_PIECES * samples / hot_samples) for key, samples in heaviest}
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]) -> None:
+        self.rows = rows
+        self._keys = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
+
+    def hot_keys(self, key: Sequence[str]) -> dict[int, int]:
+        """For each hot value of one of the keys, its `key_hash` and the number of pieces to split it into."""
+        return self._hot[self._keys.index(tuple(key))]
+
+    @cached_property
+    def _hot(self) -> list[dict[int, int]]:
+        hot: list[dict[int, int]] = [{} for _ in self._keys]
+        if is_small(self.rows):
+            return hot
+        settings, count = self.rows.sparkSession.conf, self.rows.count()
+        average_partition = count / int(settings.get("spark.sql.shuffle.partitions"))
+        hot_rows = max(average_partition / 2, int(settings.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))))
+        if count <= hot_rows:
+            return hot
+        hot_samples = min(_SAMPLED_ROWS, hot_rows)
+        heavy = (
+            self.rows.select(F.array(*map(key_hash, self._keys)).alias("keys"))
+            .sample(fraction=hot_samples / hot_rows, seed=0)
+            .select(F.posexplode("keys"))
+            .groupBy("pos", "col")
+            .count()
+            .where(F.col("count") > hot_samples)
+        )
+        for number, value, samples in heavy.collect():
+            hot[number][value] = math.ceil(_PIECES * samples / hot_samples)
+        return hot
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """`KeyProbe.hot_keys` for a table of which only one key is of interest."""
+    return KeyProbe(rows, key).hot_keys(key)

@@ -11,6 +11,7 @@ from grainwise.functions.money import MONEY, line_amount, total
 from grainwise.operators.constraints import any_null, key_violations
 from grainwise.operators.gates import require_none
 from grainwise.operators.joins import lookup
+from grainwise.operators.skew import KeyProbe
 from grainwise.plans.screening import empty_quarantine, missing_values, quarantine_name, refuse
 from grainwise.session import JobPool
 from grainwise.sources.conform import conform
@@ -46,8 +47,9 @@ def across_bridge(lines: DataFrame, retail: Tables) -> DataFrame:
         retail.rows("categories").select("category_id", "category_name"),
         "category_id",
     )
+    probe = KeyProbe(retail.delivered("order_items"), "product_id", "order_id")
     for parents, key in ((products, "product_id"), (orders, "order_id")):
-        lines = lookup(lines, parents, key, probe=retail.delivered("order_items"))
+        lines = lookup(lines, parents, key, probe=probe)
     return lines
 
 
