@@ -2,7 +2,7 @@
 
 from grainwise.errors import DeclarationError, ExtractError, GrainwiseError, IntegrityError, PublishError
 from grainwise.model import Control, Dataset, Field, Measure, Repeats, Table, View
-from grainwise.plans.load import load_dataset, load_datasets
+from grainwise.plans.load import load_dataset, load_datasets, use_dataset
 from grainwise.session import build_session
 from grainwise.sources.tables import open_dataset
 
@@ -23,4 +23,5 @@ __all__ = [
     "load_dataset",
     "load_datasets",
     "open_dataset",
+    "use_dataset",
 ]

@@ -21,6 +21,7 @@ from grainwise.registry import JOBS
 from grainwise.session import build_session
 from grainwise.sources.conform import COLUMN
 from grainwise.sources.extracts import read_extract
+from grainwise.sources.store import Store
 from grainwise.sources.tables import open_release
 
 
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("warehouse", help="the folder to publish into")
     load.add_argument("--only", metavar="DATASET", help="load this dataset and leave the others alone")
     load.add_argument("--strict", action="store_true", help="refuse a dataset for one bad or repeated row")
+    load.add_argument("--for-lookups", action="store_true", help="lay tables out for look-ups by foreign key")
     load.add_argument(
         "--expect", type=_option, action="append", default=[], metavar="METRIC=VALUE", help="a control total to match"
     )
@@ -56,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     append = commands.add_parser("append", parents=[output], help="add a checked batch to a published table")
     for name in ("warehouse", "dataset", "table"):
         append.add_argument(name)
-    append.add_argument("batch", help="a Parquet, .csv or .sql extract")
+    append.add_argument("batch", help="a Parquet, .csv or .sql extract; rows with an empty key get the next ones")
 
     run = commands.add_parser("run", parents=[output], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="job")
@@ -72,8 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     describe.add_argument("warehouse")
     describe.add_argument("dataset")
 
+    unused = commands.add_parser("unused", help="list the data folders that recent releases no longer need")
+    unused.add_argument("store", help="a dataset's folder in a warehouse, or the target of a stream")
+    unused.add_argument("--keep", type=int, default=1, metavar="RELEASES", help="how many releases must stay readable")
+
     propose = commands.add_parser("propose", parents=[output], help="propose a third normal form for a flat table")
     propose.add_argument("flat", help="a Parquet file or folder")
+    propose.add_argument("--max-columns", type=int, help="stop the search at determinants of this many columns")
     return parser
 
 
@@ -88,8 +95,8 @@ def _list_jobs() -> None:
 
 
 def _load(spark: SparkSession, given: argparse.Namespace) -> None:
-    expected = dict(given.expect)
-    releases = load_datasets(spark, given.root, given.warehouse, given.only, strict=given.strict, expected=expected)
+    options = {"strict": given.strict, "expected": dict(given.expect), "for_lookups": given.for_lookups}
+    releases = load_datasets(spark, given.root, given.warehouse, given.only, **options)
     for name, release in releases.items():
         figures = ", ".join(f"{metric} {value}" for metric, value in release.notes["control_line"].items())
         print(f"{name} loaded as release {release.number}: {figures}")
@@ -100,7 +107,6 @@ def _append(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     dataset = open_release(release).dataset
     table = dataset.table(given.table)
     outcomes = append_checked(release.store, table, read_extract(spark, given.batch, dataset, table))
-    open_release(release.store.current()).register()
     return outcomes.groupBy("outcome", COLUMN).count()
 
 
@@ -109,7 +115,7 @@ def _result(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         case "append":
             return _append(spark, given)
         case "propose":
-            return propose_normal_form(spark.read.parquet(given.flat))
+            return propose_normal_form(spark.read.parquet(given.flat), given.max_columns)
         case "run":
             return JOBS[given.job](spark, given.root, **dict(given.options))
         case "sql":
@@ -129,6 +135,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _list_jobs()
         elif given.command == "load":
             _load(build_session(), given)
+        elif given.command == "unused":
+            print(*Store(build_session(), given.store).unused_folders(given.keep), sep="\n")
         elif given.out:
             _result(build_session(), given).write.parquet(given.out)
         else:

@@ -17,7 +17,7 @@ from grainwise.clinic.events import (
     schedule_as_events,
     status_event_mismatches,
 )
-from grainwise.clinic.loading import load_clinic, load_typed_patients, number_new_events
+from grainwise.clinic.loading import insert_new_events, load_clinic, load_typed_patients, number_new_events
 from grainwise.clinic.no_show import no_show_probabilities
 from grainwise.clinic.patients import (
     city_spellings,
@@ -37,6 +37,7 @@ __all__ = [
     "event_notice",
     "events_typed",
     "events_with_appointment",
+    "insert_new_events",
     "load_clinic",
     "load_typed_patients",
     "no_show_by_risk",

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainwise.datasets.clinic import APPOINTMENT_EVENTS, CLINIC, PATIENTS
-from grainwise.plans.append import append_with_keys
+from grainwise.datasets.clinic import APPOINTMENT_EVENTS, APPOINTMENTS, CLINIC, PATIENTS
+from grainwise.plans.append import append_checked, append_with_keys
 from grainwise.plans.archive import write_tables
 from grainwise.plans.load import control_line, load_dataset
 from grainwise.plans.typed_load import load_typed
-from grainwise.sources.extracts import locate_extract, read_extract
+from grainwise.sources.extracts import Delivery
 from grainwise.sources.store import Store
-from grainwise.sources.tables import open_dataset
+from grainwise.sources.tables import open_dataset, open_release
 
 NEW_EVENT_ORDER = ("event_time", "appointment_id", "event_type", "actor")
 
@@ -24,7 +24,7 @@ def load_clinic(spark: SparkSession, root: str, warehouse: str | None = None) ->
 
 def load_typed_patients(spark: SparkSession, root: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Store the patients with `birth_year` as an integer. Unfit rows are set aside, or with `strict` fail."""
-    raw = read_extract(spark, locate_extract(spark, root, CLINIC, PATIENTS), CLINIC, PATIENTS)
+    raw = Delivery(spark, root, CLINIC).rows(PATIENTS)
     return load_typed(Store(spark, target), PATIENTS, raw, strict).read(PATIENTS.name)
 
 
@@ -35,3 +35,21 @@ def number_new_events(spark: SparkSession, root: str, target: str | None = None)
     before = write_tables(store, {table: clinic.rows(table.name, where=key.isNotNull())})
     after = append_with_keys(store, table, clinic.rows(table.name, where=key.isNull()), NEW_EVENT_ORDER)
     return after.read(table.name).withColumn("is_new", key > (before.table(table.name).max_key or 0))
+
+
+def insert_new_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the appointments and the numbered events, then check, number and insert the events without an id.
+
+    Returns each offered event with its `outcome` and, if inserted, its new id. `stored_rows` and `next_key` are
+    measured on the published table afterwards.
+    """
+    clinic, store, events = open_dataset(spark, root, CLINIC), Store(spark, target), APPOINTMENT_EVENTS
+    key = F.col(events.key)
+    tables = {APPOINTMENTS: clinic.rows(APPOINTMENTS.name), events: clinic.rows(events.name, where=key.isNotNull())}
+    write_tables(store, tables, dataset=CLINIC.only(APPOINTMENTS.name, events.name))
+    outcomes = append_checked(store, events, clinic.delivered(events.name).where(key.isNull()), order=NEW_EVENT_ORDER)
+
+    published = spark.table(f"{open_release(store.current()).namespace}.{events.name}")
+    figures = published.agg(F.count("*").alias("stored_rows"), (F.zeroifnull(F.max(key)) + 1).alias("next_key")).first()
+    measured = (F.lit(value).cast("bigint").alias(name) for name, value in figures.asDict().items())
+    return outcomes.select(*events.columns, "outcome", *measured)

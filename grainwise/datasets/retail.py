@@ -94,6 +94,6 @@ RETAIL = Dataset(
         Control("joined_rows", Measure.JOINED, "order_items", "order_id"),
         Control("revenue", Measure.SUM, "order_items", "quantity * unit_price"),
         Control("customers_without_orders", Measure.CHILDLESS, "orders", "customer_id"),
-        Control("products_never_ordered", Measure.CHILDLESS, "order_items", "product_id", reconciled=False),
+        Control("products_never_ordered", Measure.CHILDLESS, "order_items", "product_id"),
     ),
 )

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from grainwise.datasets import LEDGER
 from grainwise.functions.money import MONEY, signed_readings
 from grainwise.ledger.readings import is_settled
-from grainwise.operators.gates import Figure, compare, require_match
+from grainwise.operators.gates import Figure, compare, declared_or, require_match
 from grainwise.operators.reshape import one_row_per_measure
 from grainwise.plans.load import control_line, load_dataset
 from grainwise.sources.tables import open_dataset
 
+# The control totals of the sample delivery.
+SAMPLE_TOTALS = {"credits": "4600.00", "debits": "-948.90", "net": "3651.10"}
+
 
 def load_ledger(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load and publish the ledger tables and views, setting bad rows aside; return the control line."""
@@ -21,16 +24,16 @@ def load_ledger(spark: SparkSession, root: str, warehouse: str | None = None) ->
 def check_ledger_totals(
     spark: SparkSession,
     root: str,
-    credits: Figure = "4600.00",
-    debits: Figure = "-948.90",
-    net: Figure = "3651.10",
+    credits: Figure | None = None,
+    debits: Figure | None = None,
+    net: Figure | None = None,
     enforce: bool = False,
 ) -> DataFrame:
     """Compare completed credits, debits and net with control totals; `enforce` raises on a mismatch.
 
-    The defaults are the totals of the sample delivery.
+    Only the totals that are given are compared. Without any, those of the sample delivery are.
     """
-    expected = {"credits": credits, "debits": debits, "net": net}
+    expected = declared_or(SAMPLE_TOTALS, credits=credits, debits=debits, net=net)
     settled = open_dataset(spark, root, LEDGER).rows("transactions", where=is_settled())
     report = compare(one_row_per_measure(settled.agg(*signed_readings()).select(*expected), MONEY), expected)
     if enforce:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 from string import Formatter
 from typing import Any, NamedTuple
@@ -139,6 +139,10 @@ class Table:
         """The schema of a raw Parquet extract."""
         return T.StructType([field.struct_field(field.arrives_as or field.type) for field in self.fields])
 
+    def as_delivered(self) -> Table:
+        """The table with the types of its raw extracts."""
+        return replace(self, fields=tuple(replace(field, type=field.arrives_as or field.type) for field in self.fields))
+
     def field(self, name: str) -> Field:
         for field in self.fields:
             if field.name == name:
@@ -184,16 +188,12 @@ class View:
 
 @dataclass(frozen=True)
 class Control:
-    """A figure on a load's control line.
-
-    With `reconciled`, the load measures it both before and after writing and stops on a difference.
-    """
+    """A figure on a load's control line. A load stops if it differs between the kept rows and the written files."""
 
     name: str
     measure: Measure
     table: str
     argument: str
-    reconciled: bool = True
 
 
 @dataclass(frozen=True)
@@ -242,6 +242,15 @@ class Dataset:
                 return view
         raise DeclarationError(f"dataset {self.name} has no view {name!r}")
 
+    def only(self, *names: str) -> Dataset:
+        """The named tables and all views, which must read no others, without controls or links to other tables."""
+
+        def cut_loose(table: Table) -> Table:
+            fields = (field if field.parent in names else replace(field, parent=None) for field in table.fields)
+            return replace(table, fields=tuple(fields))
+
+        return Dataset(self.name, tuple(cut_loose(table) for table in self.tables if table.name in names), self.views)
+
     def standalone_views(self) -> list[str]:
         """Each view's query over stand-ins for the tables, so that Spark can check it without any data."""
         known = {}
@@ -274,7 +283,7 @@ class Dataset:
             return Table(**{**item, "fields": tuple(map(field, item["fields"])), "repeats": repeats})
 
         def control(item: Mapping[str, Any]) -> Control:
-            return Control(**{**item, "measure": Measure(item["measure"])})
+            return Control(item["name"], Measure(item["measure"]), item["table"], item["argument"])
 
         try:
             return cls(

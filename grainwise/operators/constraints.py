@@ -6,16 +6,20 @@ Parquet enforces no keys, required columns or foreign keys. An empty result mean
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainwise.functions.casts import exact_cast_sql
 from grainwise.functions.temporal import parse_sql
+from grainwise.functions.text import sql_names, sql_text
 from grainwise.model import Field, data_type
 from grainwise.operators.joins import lookup
-from grainwise.operators.reshape import one_row_per_measure
+from grainwise.operators.reshape import one_row_per_measure, stack
+from grainwise.operators.sieve import sift
+from grainwise.operators.skew import is_small
+from grainwise.session import materialize_measuring
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -32,19 +36,56 @@ def key_violations(rows: DataFrame, key: Sequence[str], *details: Column) -> Dat
     return groups.where((F.col("row_count") > 1) | any_null(key))
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Like `key_violations`, and tell copies (`distinct_rows` is 1) from conflicting versions."""
+def row_hash_sql(columns: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of these columns. Spark's hash passes over nulls, so their places are hashed too."""
+    return "xxhash64(" + ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns) + ")"
+
+
+def rows_differ(columns: Sequence[str]) -> Column:
+    """An aggregate of fixed size: whether a group's rows differ. It misses a difference with a chance of 2**-64."""
+    return F.expr(f"min({row_hash_sql(columns)}) != max({row_hash_sql(columns)})")
+
+
+def repeated_keys(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The keys that are null or repeated in named tables, each of which has its key first.
+
+    One shuffle serves all tables and carries only keys and hashes. Whole rows are read again just for the
+    keys whose rows differ.
+
+    Returns:
+        `table_name`, `key_value` and `row_count` of the keys whose rows are all copies of one, and for each
+        table with keys whose rows differ, those rows.
+    """
+    hashed = stack(
+        rows.selectExpr(
+            f"{sql_text(name)} AS table_name",
+            f"CAST(`{rows.columns[0]}` AS BIGINT) AS key_value",
+            f"{row_hash_sql(rows.columns)} AS hash",
+        )
+        for name, rows in tables.items()
+    )
+    differs = (F.min("hash") != F.max("hash")).alias("differs")
+    violations = key_violations(hashed, ["table_name", "key_value"], differs)
+    found, contested = materialize_measuring(violations, F.expr("collect_set(IF(differs, table_name, NULL))"))
+
+    def versions(name: str) -> DataFrame:
+        key = tables[name].columns[0]
+        keys = found.where(F.col("differs") & (F.col("table_name") == name)).select(F.col("key_value").alias(key))
+        return lookup(tables[name], keys, key, "left_semi", nulls_match=True)
+
+    return found.where("NOT differs").drop("differs"), {name: versions(name) for name in sorted(contested)}
+
+
+def count_versions(rows: DataFrame, key: str) -> DataFrame:
+    """For each key its `row_count` and its number of `distinct_rows`."""
     versions = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    groups = versions.groupBy(key).agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
-    return groups.where(f"row_count > 1 OR `{key}` IS NULL")
+    return versions.groupBy(key).agg(F.expr("sum(_copies) AS row_count"), F.expr("count(*) AS distinct_rows"))
 
 
 def disputed_columns(rows: DataFrame, key: str) -> DataFrame:
-    """For each key whose rows differ, every `column_name` they disagree on and its `value_count`."""
+    """For each key but null whose rows differ, every `column_name` they disagree on and its `value_count`."""
     others = [name for name in rows.columns if name != key]
-    row = F.struct(*others)
-    contested = rows.groupBy(key).agg((F.min(row) != F.max(row)).alias("differs")).where("differs")
-    versions = lookup(rows, contested, key, "left_semi").select(key, *(F.col(name).cast("string") for name in others))
+    versions = rows.where(F.col(key).isNotNull()).select(key, *(F.col(name).cast("string") for name in others))
     values = versions.unpivot(key, others, "column_name", "value").distinct()
     return values.groupBy(key, "column_name").agg(F.count("*").alias("value_count")).where("value_count > 1")
 
@@ -56,10 +97,23 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def orphans(children: DataFrame, foreign_key: str, parents: DataFrame, key: str) -> DataFrame:
-    """Rows whose foreign key names no parent. A null foreign key passes."""
-    known = parents.select(F.col(key).alias(foreign_key)).distinct()
-    linked = children.where(F.col(foreign_key).isNotNull())
-    return lookup(linked, known, foreign_key, "left_anti").select(*children.columns)
+    """The distinct rows whose foreign key names no parent, with their `row_count`. A null foreign key passes.
+
+    Unless the parents can be broadcast, only the distinct foreign keys meet them, and a sieve then keeps
+    the other children out of the shuffle. A missing key that many rows name is spread over 64 salts.
+    """
+    known, columns = parents.select(F.col(key).alias(foreign_key)), children.columns
+    linked, row_count = children.where(F.col(foreign_key).isNotNull()), F.count("*").alias("row_count")
+    if is_small(known):
+        return linked.join(known, foreign_key, "left_anti").groupBy(*columns).agg(row_count)
+
+    salt = f"pmod(hash({sql_names(columns)}), 64)"
+    named = linked.groupBy(foreign_key).agg(F.expr(f"bit_or(shiftleft(1L, {salt})) AS _salts"))
+    missing = named.join(known.distinct(), foreign_key, "left_anti")
+    used_salts = "explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1)) AS _salt"
+    salted = missing.selectExpr(f"`{foreign_key}`", used_salts)
+    suspects = sift(linked, salted, foreign_key)[0].groupBy(*columns).agg(row_count)
+    return suspects.withColumn("_salt", F.expr(salt)).join(salted, [foreign_key, "_salt"]).select(*suspects.columns)
 
 
 def unfit_values(rows: DataFrame, field: Field) -> DataFrame:

@@ -45,3 +45,8 @@ def require_none(violations: DataFrame, what: str = "violations") -> None:
     """Raise IntegrityError, with a few examples, if there is any violation."""
     if examples := violations.take(_EXAMPLES):
         raise IntegrityError(f"{what}, such as: " + "; ".join(str(row.asDict()) for row in examples))
+
+
+def declared_or(fallback: Mapping[str, Figure], **figures: Figure | None) -> Mapping[str, Figure]:
+    """The figures that the caller has given, and no others; `fallback` only if there are none at all."""
+    return {metric: figure for metric, figure in figures.items() if figure is not None} or fallback

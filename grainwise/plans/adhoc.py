@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise.plans.load import current_or_trial_load
@@ -22,6 +20,4 @@ def run_sql(spark: SparkSession, root: str, dataset: str = "retail", statement:
     statement runs in a namespace of that one release, so a load that ends meanwhile cannot mix into it.
     As always in Spark, a temporary view of the session hides a table of the same name.
     """
-    release = current_or_trial_load(spark, root, dataset)
-    origin = hashlib.sha256(release.store.path.encode()).hexdigest()[:8]
-    return open_release(release, f"{dataset}_{origin}_{release.number}").sql(statement)
+    return open_release(current_or_trial_load(spark, root, dataset)).sql(statement)

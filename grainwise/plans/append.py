@@ -9,28 +9,47 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainwise.errors import PublishError
 from grainwise.model import Table
 from grainwise.operators.key_ranges import key_ranges
 from grainwise.operators.numbering import numbered
 from grainwise.operators.ordering import SortKey, sort_order
-from grainwise.plans.screening import as_parents, empty_quarantine, quarantine_name, refused_parts, write_screened
-from grainwise.session import for_each
+from grainwise.plans.lookups import copy_names, write_clustered
+from grainwise.plans.screening import (
+    IS_KEPT,
+    as_parents,
+    check_rules,
+    empty_quarantine,
+    quarantine_name,
+    refused_parts,
+    write_screened,
+)
+from grainwise.session import for_each, materialize
 from grainwise.sources.conform import COLUMN, REASON, conform
-from grainwise.sources.store import Release, Store
+from grainwise.sources.store import Part, Release, Store, StoredTable
+from grainwise.sources.tables import publish
 
 
 def append_checked(
-    store: Store, table: Table, batch: DataFrame, parents: Mapping[str, DataFrame] | None = None
+    store: Store,
+    table: Table,
+    batch: DataFrame,
+    parents: Mapping[str, DataFrame] | None = None,
+    order: Sequence[SortKey] | None = None,
 ) -> DataFrame:
     """Insert the rows of a batch that keep the table's key, required columns and foreign keys intact.
 
-    The others go to the table's quarantine, so offering a batch twice inserts nothing new. Parent
-    tables are read from the same store unless `parents` gives their rows, key first.
+    A row may bring its key, which must not be stored yet. Accepted rows without one are numbered in `order`
+    (default: by their columns), without gaps, after the highest key stored or accepted. Refused rows go to
+    the table's quarantine, once however often they are offered. Parent tables are read from the same store
+    unless `parents` gives their rows, key first.
 
     Returns each distinct offered row with its `outcome`, 'inserted' or a reason from `screening`, and
     the `reject_column` at fault.
     """
-    release = store.current()
+    release, key = store.current(), F.col(table.key)
+    if table.key not in batch.columns:
+        batch = batch.withColumn(table.key, F.lit(None).cast("bigint"))
     typed, keys = conform(batch, table), [table.key, *(field.name for field in table.foreign_keys)]
     ranges = dict(zip(keys, for_each(store.spark, lambda column: key_ranges(typed, column), keys), strict=True))
 
@@ -38,33 +57,64 @@ def append_checked(
         """The rows whose key one of these columns of the batch could name."""
         return rows.where(reduce(or_, (ranges[name].contain(rows.columns[0]) for name in columns)))
 
-    known = {}
-    for name in {field.parent for field in table.foreign_keys}:
-        rows = parents[name] if parents and name in parents else release.read(name)
-        links = [field.name for field in table.foreign_keys if field.parent == name]
-        known[name] = as_parents(near(rows, links), rows.columns[0])
-    screened = write_screened(store, batch, table, known, stored=near(release.read(table.name), [table.key]))
-    refused = refused_parts(store, table, screened, lambda: batch)
-
-    quarantine = release.tables.get(quarantine_name(table), empty_quarantine(table))
-    release.update_with(
-        {
-            table.name: release.table(table.name).adding([screened.kept]),
-            quarantine_name(table): quarantine.adding(refused),
-        }
-    )
-    offered = store.read(quarantine.schema, [screened.kept, *refused])
+    def known_parents(state: Release) -> dict[str, DataFrame]:
+        known = {}
+        for name in {field.parent for field in table.foreign_keys}:
+            rows = parents[name] if parents and name in parents else state.read(name)
+            links = [field.name for field in table.foreign_keys if field.parent == name]
+            known[name] = as_parents(near(rows, links), rows.columns[0])
+        return known
+
+    stored, kept, refused = release.table(table.name), [], []
+    if ranges[table.key].spans:
+        with_key, taken = batch.where(key.isNotNull()), near(release.read(table.name), [table.key])
+        screened = write_screened(store, with_key, table, known_parents(release), stored=taken)
+        kept, refused = [screened.kept], refused_parts(store, table, screened, lambda: with_key)
+        batch = batch.where(key.isNull())
+    if ranges[table.key].has_null:
+        so_far, typed = stored.adding(kept), conform(batch, table)
+        known = known_parents(release.following({table.name: so_far}))
+        checked = materialize(check_rules(typed.distinct(), table, known, typed, required=table.required[1:]))
+        kept.append(_write_numbered(store, table, checked.where(IS_KEPT), order or table.columns[1:], so_far))
+        refused.append(store.write(quarantine_name(table), checked.where(f"NOT {IS_KEPT}")))
+
+    publish(release.following(_with_rows(release, table, kept) | _with_refusals(release, table, refused)))
+    offered = store.read(empty_quarantine(table).schema, [*kept, *refused])
     return offered.select(*table.columns, F.coalesce(REASON, F.lit("inserted")).alias("outcome"), COLUMN)
 
 
 def append_with_keys(store: Store, table: Table, new_rows: DataFrame, order: Sequence[SortKey]) -> Release:
-    """Append rows that have no key yet, numbered in `order` and without gaps after the highest key.
+    """Append rows that have no key yet to an unchecked table, numbered in `order` after the highest key.
 
-    The highest key comes from the release, so the stored rows are not read. Rows are not checked.
+    Rows are not checked, so a checked load refuses this and takes `append_checked` instead.
     """
     release = store.current()
-    stored = release.table(table.name)
-    values = new_rows.select(*table.columns[1:])
+    if "control_line" in release.notes:
+        raise PublishError(f"{store.path} holds a checked load; use append_checked")
+    part = _write_numbered(store, table, new_rows, order, release.table(table.name))
+    return publish(release.following(_with_rows(release, table, [part])))
+
+
+def _write_numbered(store: Store, table: Table, rows: DataFrame, order: Sequence[SortKey], stored: StoredTable) -> Part:
+    """The highest key comes from the manifest, so the stored rows are not read."""
+    values = rows.select(*table.columns[1:])
     keyed = numbered(values, sort_order(values, order), table.key, start=(stored.max_key or 0) + 1)
-    part = store.write(table.name, keyed.to(table.schema), table.key)
-    return release.update_with({table.name: stored.adding([part])})
+    return store.write(table.name, keyed.to(table.schema), table.key)
+
+
+def _with_rows(release: Release, table: Table, parts: list[Part]) -> dict[str, StoredTable]:
+    """The table with new parts, and likewise any copies of it that serve look-ups."""
+    changed = {table.name: release.table(table.name).adding(parts)}
+    for column, name in copy_names(table).items():
+        if name in release.tables:
+            changed[name] = release.table(name).adding([write_clustered(release.store, table, parts, column)])
+    return changed
+
+
+def _with_refusals(release: Release, table: Table, parts: list[Part]) -> dict[str, StoredTable]:
+    """The quarantine with those refused rows that it does not hold yet."""
+    store, name = release.store, quarantine_name(table)
+    quarantine = release.tables.get(name, empty_quarantine(table))
+    if quarantine.rows and any(part.rows for part in parts):
+        parts = [store.write(name, store.read(quarantine.schema, parts).subtract(release.read(name)))]
+    return {name: quarantine.adding(parts)}

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from grainwise.model import Table
+from grainwise.model import Dataset, Table
 from grainwise.operators.reshape import labelled, stack
+from grainwise.plans.lookups import clustered
 from grainwise.session import for_each, small_frame
 from grainwise.sources.conform import require_columns
 from grainwise.sources.store import Release, Store, StoredTable
+from grainwise.sources.tables import publish
 
 
-def write_tables(store: Store, tables: Mapping[Table, DataFrame], for_lookups: bool = False) -> Release:
+def write_tables(
+    store: Store, tables: Mapping[Table, DataFrame], for_lookups: bool = False, dataset: Dataset | None = None
+) -> Release:
     """Publish tables unchecked, replacing earlier copies, with their grain and column comments.
 
     `for_lookups` takes the place of indexes on the foreign keys, at the price of a shuffle: files are
-    clustered by the first one, and the others get Parquet bloom filters.
+    clustered by the first one, and the others get Parquet bloom filters. If the tables make up a `dataset`,
+    they and its views are also defined in the release's namespace.
     """
 
     def write(table: Table) -> StoredTable:
@@ -26,14 +31,14 @@ def write_tables(store: Store, tables: Mapping[Table, DataFrame], for_lookups: b
         rows, options = tables[table].to(table.schema), {}
         if for_lookups and table.foreign_keys:
             first, *others = (field.name for field in table.foreign_keys)
-            # The input partition lets a long run of copies span several files.
-            rows = rows.withColumn("_origin", F.spark_partition_id()).orderBy(first, "_origin").drop("_origin")
+            rows = clustered(rows, first)
             options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in others}
         return StoredTable(table.schema, table.grain, (store.write(table.name, rows, table.key, **options),))
 
     release = store.current()
     written = for_each(store.spark, write, list(tables))
-    return release.update_with({table.name: stored for table, stored in zip(tables, written, strict=True)})
+    named = {table.name: stored for table, stored in zip(tables, written, strict=True)}
+    return publish(release.following(named, **({"dataset": asdict(dataset)} if dataset else {})))
 
 
 def data_dictionary(release: Release) -> DataFrame:

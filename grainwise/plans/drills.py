@@ -46,17 +46,17 @@ def restart_drill(spark: SparkSession, root: str, dataset: Dataset = RETAIL) ->
     with suppress(_Stopped):
         stage_dataset(store, root, dataset, stop_before_last)
     stopped = labelled(_visible_rows(store, dataset), stage="stopped")
-    publish_load(stage_dataset(store, root, dataset), namespace=None)
+    publish_load(stage_dataset(store, root, dataset))
     return stopped.union(labelled(_visible_rows(store, dataset), stage="restarted"))
 
 
 def strict_load_drill(spark: SparkSession, root: str, dataset: Dataset = LEDGER) -> DataFrame:
     """Publish the good rows, offer the raw extracts to a strict load, and report what stays visible."""
     store = Store(spark)
-    publish_load(stage_dataset(store, root, dataset), namespace=None)
+    publish_load(stage_dataset(store, root, dataset))
     offered = stage_dataset(store, root, dataset)
     try:
-        publish_load(offered, namespace=None, strict=True)
+        publish_load(offered, strict=True)
         refused = False
     except LoadRefused:
         refused = True

@@ -18,12 +18,12 @@ from grainwise.model import Dataset
 from grainwise.operators.gates import Figure
 from grainwise.operators.reshape import labelled, stack
 from grainwise.plans.screening import quarantine_name
-from grainwise.plans.staging import StagedLoad, as_figure, stage_dataset
+from grainwise.plans.staging import StagedLoad, as_figure, stage_delivery
 from grainwise.session import JobPool, for_each, scratch_folder, small_frame
 from grainwise.sources.conform import COLUMN, REASON
-from grainwise.sources.extracts import discover_datasets
+from grainwise.sources.extracts import Delivery, discover_datasets
 from grainwise.sources.store import Release, Store
-from grainwise.sources.tables import open_release
+from grainwise.sources.tables import open_release, publish
 
 _log = logging.getLogger(__name__)
 
@@ -50,28 +50,23 @@ def load_dataset(
     strict: bool = False,
     expected: Mapping[str, Figure] | None = None,
     before_table: Callable[[str], None] | None = None,
+    for_lookups: bool = False,
 ) -> Release:
-    """Load one dataset, replacing its previous load, and define its tables and views in its namespace.
+    """Load one dataset, replacing its previous load, and define its tables and views in the release's namespace.
 
     Args:
         warehouse: where to publish. Without one the load is a trial run in scratch space.
         strict: refuse the whole load for one bad or repeated row, instead of setting such rows aside.
         expected: figures of the control line that the sender declares; a mismatch refuses the load.
-        before_table: see `stage_dataset`.
+        before_table, for_lookups: see `stage_delivery`.
     """
-    staged = stage_dataset(dataset_store(spark, warehouse, dataset.name), root, dataset, before_table)
-    return publish_load(staged, _namespace(dataset, warehouse), strict=strict, expected=expected)
+    store = dataset_store(spark, warehouse, dataset.name)
+    staged = stage_delivery(store, Delivery(spark, root, dataset), before_table, for_lookups)
+    return publish_load(staged, strict=strict, expected=expected)
 
 
-def _namespace(dataset: Dataset, warehouse: str | None) -> str:
-    """A trial run must not point the real namespace at files that vanish with the application."""
-    return dataset.name if warehouse else f"{dataset.name}_trial"
-
-
-def publish_load(
-    staged: StagedLoad, namespace: str | None, *, strict: bool = False, expected: Mapping[str, Figure] | None = None
-) -> Release:
-    """Apply the last checks to a staged load, make it the current one and define it in `namespace`, if any."""
+def publish_load(staged: StagedLoad, *, strict: bool = False, expected: Mapping[str, Figure] | None = None) -> Release:
+    """Apply the last checks to a staged load, define its tables and views, and make it the current one."""
     faults = _bad_rows(staged) if strict else []
     line = staged.release.notes["control_line"]
     faults += [
@@ -81,9 +76,7 @@ def publish_load(
     ]
     if faults:
         raise LoadRefused(staged, faults)
-    release = staged.release.store.publish(staged.release)
-    if namespace:
-        open_release(release, namespace).register()
+    release = publish(staged.release)
     _log.info("%s loaded: %s", staged.dataset.name, ", ".join(f"{metric} {value}" for metric, value in line.items()))
     return release
 
@@ -116,6 +109,7 @@ def load_datasets(
     *,
     strict: bool = False,
     expected: Mapping[str, Figure] | None = None,
+    for_lookups: bool = False,
 ) -> dict[str, Release]:
     """Load every dataset found under `root`, or `only` one. Other datasets are left untouched.
 
@@ -125,16 +119,17 @@ def load_datasets(
     chosen, expected = find_datasets(spark, root, only), expected or {}
     if unknown := set(expected).difference(*(dataset.metrics for dataset in chosen)):
         raise DeclarationError(f"no control line has {sorted(unknown)}")
+
+    def stage(dataset: Dataset) -> StagedLoad:
+        store = dataset_store(spark, warehouse, dataset.name)
+        return stage_delivery(store, Delivery(spark, root, dataset), for_lookups=for_lookups)
+
     releases = {}
     with JobPool(spark, len(chosen)) as pool:
-        staging = [
-            pool.submit(stage_dataset, dataset_store(spark, warehouse, dataset.name), root, dataset)
-            for dataset in chosen
-        ]
+        staging = [pool.submit(stage, dataset) for dataset in chosen]
         for dataset, staged in zip(chosen, staging, strict=True):
             own = {metric: figure for metric, figure in expected.items() if metric in dataset.metrics}
-            namespace = _namespace(dataset, warehouse)
-            releases[dataset.name] = publish_load(staged.result(), namespace, strict=strict, expected=own)
+            releases[dataset.name] = publish_load(staged.result(), strict=strict, expected=own)
     return releases
 
 
@@ -146,12 +141,29 @@ def published_load(spark: SparkSession, warehouse: str, name: str) -> Release:
     return release
 
 
-def current_or_trial_load(spark: SparkSession, root: str, name: str) -> Release:
+def use_dataset(spark: SparkSession, warehouse: str, name: str) -> str:
+    """Let bare names in this session's SQL stand for the current release of a dataset, and return its namespace.
+
+    The session stays on that release, whatever is published later, until this is called again.
+    """
+    tables = open_release(published_load(spark, warehouse, name))
+    tables.register()
+    spark.catalog.setCurrentDatabase(tables.namespace)
+    return tables.namespace
+
+
+def declared_dataset(spark: SparkSession, root: str, name: str) -> Dataset:
+    """The declaration of a dataset that is published in a warehouse, or delivered in a folder of extracts."""
+    release = dataset_store(spark, root, name).current()
+    return open_release(release).dataset if release.number else find_datasets(spark, root, name)[0]
+
+
+def current_or_trial_load(spark: SparkSession, root: str, name: str, for_lookups: bool = False) -> Release:
     """The current release of a dataset if `root` is a warehouse, else its extracts loaded into scratch space."""
     release = dataset_store(spark, root, name).current()
     if release.number:
         return release
-    return publish_load(stage_dataset(Store(spark), root, *find_datasets(spark, root, name)), namespace=None)
+    return load_dataset(spark, root, declared_dataset(spark, root, name), for_lookups=for_lookups)
 
 
 def control_line(release: Release, value_type: str = MONEY) -> DataFrame:
@@ -180,11 +192,16 @@ def quarantine_summary(spark: SparkSession, root: str, only: str | None = None)
 
 
 def load_all(
-    spark: SparkSession, root: str, warehouse: str | None = None, only: str | None = None, strict: bool = False
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    only: str | None = None,
+    strict: bool = False,
+    for_lookups: bool = False,
 ) -> DataFrame:
     """Load the datasets under a root and return each published table's size, rejections and highest key."""
     summary = []
-    for name, release in load_datasets(spark, root, warehouse, only, strict=strict).items():
+    for name, release in load_datasets(spark, root, warehouse, only, strict=strict, for_lookups=for_lookups).items():
         dataset = Dataset.from_dict(release.notes["dataset"])
         for table in dataset.tables:
             stored, refused = release.tables[table.name], release.tables[quarantine_name(table)]

@@ -12,17 +12,17 @@ from grainwise.operators.reshape import labelled, stack
 from grainwise.plans.screening import DISTANCE, IS_KEPT, screen
 from grainwise.session import JobPool, materialize
 from grainwise.sources.conform import REASON
-from grainwise.sources.extracts import locate_extract, read_extract
+from grainwise.sources.extracts import Delivery
 
 
 def preview_rejections(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     """`table_name`, `row_key`, `reason` and `distance` for each key that a load would refuse."""
+    delivery = Delivery(spark, root, dataset)
     has_children = {name for table in dataset.tables for name in table.parents}
     outcomes: dict[str, Future[DataFrame]] = {}
 
     def decide(table: Table) -> DataFrame:
-        raw = read_extract(spark, locate_extract(spark, root, dataset, table), dataset, table)
-        rows = screen(raw, table, {name: outcomes[name].result() for name in table.parents})
+        rows = screen(delivery.rows(table), table, {name: outcomes[name].result() for name in table.parents})
         outcome = rows.select(F.col(table.key).alias("key"), REASON, DISTANCE)
         return materialize(outcome) if table.name in has_children else outcome
 

@@ -26,8 +26,10 @@ from pyspark.sql import types as T
 
 from grainwise.functions.text import sql_names
 from grainwise.model import Table
+from grainwise.operators.constraints import rows_differ
 from grainwise.operators.hierarchy import inherit_distance
 from grainwise.operators.joins import lookup
+from grainwise.operators.skew import KeyProbe
 from grainwise.session import materialize
 from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
 from grainwise.sources.store import Part, Store, StoredTable
@@ -72,6 +74,8 @@ def as_parents(rows: DataFrame, key: str) -> DataFrame:
 
 def refuse(rows: DataFrame, faults: Sequence[Fault], overrule: bool = False) -> DataFrame:
     """Mark each row with the first fault that applies. An earlier reason stays, unless `overrule`."""
+    if not faults:
+        return rows
 
     def marked(name: str, values: list[str]) -> str:
         cases = " ".join(f"WHEN {fault.condition} THEN '{value}'" for fault, value in zip(faults, values, strict=True))
@@ -88,22 +92,30 @@ def write_lots(store: Store, table: Table, rows: DataFrame, key: str) -> tuple[P
     return parts[KEPT], parts[REJECTED]
 
 
-def check_rules(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], probe: DataFrame) -> DataFrame:
+def check_rules(
+    rows: DataFrame,
+    table: Table,
+    parents: Mapping[str, DataFrame],
+    probe: DataFrame,
+    required: Sequence[str] | None = None,
+) -> DataFrame:
     """Check required columns and foreign keys on rows that `conform` has typed.
 
     Args:
         parents: for each parent table, one row for each `key` with its `reject_distance`, which is
             null if that parent is kept.
         probe: the rows before any shuffle, from which hot foreign keys are sampled.
+        required: the columns that must not be null, if not the table's required ones.
     """
     # Null if the parent does not exist, 0 if it is kept, else the distance that it hands down.
     links = {field.name: f"_via_{field.name}" for field in table.foreign_keys}
+    sample = KeyProbe(probe, *links)
     for field in table.foreign_keys:
         handed_down = f"coalesce({DISTANCE} + 1, 0) AS {links[field.name]}"
         known = parents[field.parent].selectExpr(f"key AS `{field.name}`", handed_down)
-        rows = lookup(rows, known, field.name, "left", probe=probe)
+        rows = lookup(rows, known, field.name, "left", probe=sample)
 
-    faults = missing_values(table.required)
+    faults = missing_values(table.required if required is None else required)
     faults += [Fault(f"`{name}` IS NOT NULL AND {link} IS NULL", "orphan", name) for name, link in links.items()]
     faults += [Fault(f"{link} > 0", "parent_rejected", name) for name, link in links.items()]
     nearest = reduce(lambda best, link: f"least({best}, nullif({link}, 0))", links.values(), "NULL")
@@ -139,12 +151,14 @@ def screen(
 
 
 def _one_row_per_key(typed: DataFrame, key: str) -> DataFrame:
-    """Drop copies and find conflicts in one shuffle: a key is contested if its least and greatest rows differ."""
-    row = f"struct({sql_names(name for name in typed.columns if name != key)})"
+    """Drop copies and find conflicts in one shuffle, which carries each key's row once."""
+    others = [name for name in typed.columns if name != key]
     per_key = typed.groupBy(key).agg(
-        F.expr(f"min({row}) AS _least"), F.expr(f"max({row}) AS _greatest"), F.expr("count(*) AS _copies")
+        F.expr(f"min(struct({sql_names(others)})) AS _row"),
+        F.expr("count(*) AS _copies"),
+        rows_differ(others).alias("_contested"),
     )
-    return per_key.selectExpr(f"`{key}`", "_least.*", "_copies", "_least != _greatest AS _contested")
+    return per_key.selectExpr(f"`{key}`", "_row.*", "_copies", "_contested")
 
 
 def _cascade_within(rows: DataFrame, new_rows: DataFrame, key: str, parent_key: str) -> DataFrame:

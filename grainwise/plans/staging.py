@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -16,23 +16,26 @@ from pyspark.sql import DataFrame
 from grainwise import files
 from grainwise.errors import IntegrityError
 from grainwise.model import Control, Dataset, Measure, Table
+from grainwise.operators.constraints import row_hash_sql
 from grainwise.operators.fanout import join_profile
+from grainwise.plans.lookups import copy_names, write_clustered
 from grainwise.plans.receipts import Receipts
 from grainwise.plans.screening import (
     IS_KEPT,
+    KEPT,
     Screened,
     empty_quarantine,
     quarantine_name,
     refused_parts,
-    screen,
     write_screened,
 )
 from grainwise.session import JobPool
-from grainwise.sources.extracts import locate_extract, read_extract
+from grainwise.sources.extracts import Delivery
 from grainwise.sources.store import Release, Store, StoredTable
 
 Figures = dict[str, Decimal | None]
 
+_KEY_CHECKSUM = "checksum of keys"
 _PROFILE_COLUMNS = {Measure.JOINED: "joined_rows", Measure.CHILDLESS: "childless_parents"}
 
 
@@ -45,20 +48,34 @@ class StagedLoad:
     screened: Mapping[str, Screened]
 
 
-def stage_dataset(
-    store: Store, root: str, dataset: Dataset, before_table: Callable[[str], None] | None = None
+def stage_delivery(
+    store: Store, delivery: Delivery, before_table: Callable[[str], None] | None = None, for_lookups: bool = False
 ) -> StagedLoad:
-    """Stage the extracts under `root`. A table starts as soon as its parents are done.
+    """Stage the extracts of a delivery. A table starts as soon as its parents are done.
 
-    `before_table` is called with each table's name at that moment, to report progress or to stop the
-    load by raising.
+    Args:
+        before_table: is called with each table's name at that moment, to report progress or to stop the
+            load by raising.
+        for_lookups: store the tables in the layout of `lookups`.
     """
-    return _Staging(store, root, dataset, before_table or (lambda name: None)).run()
+    return _Staging(store, delivery, before_table or (lambda name: None), for_lookups).run()
+
+
+def stage_dataset(
+    store: Store, root: str, dataset: Dataset, before_table: Callable[[str], None] | None = None
+) -> StagedLoad:
+    """`stage_delivery` for the extracts of a dataset in the folder `root`."""
+    return stage_delivery(store, Delivery(store.spark, root, dataset), before_table)
 
 
 def _row_aggregates(dataset: Dataset, table: Table, among: str) -> dict[str, str]:
-    """SQL aggregates for the controls that need only one table, over its rows that meet `among`."""
-    aggregates = {}
+    """SQL aggregates over the rows of a table that meet `among`: the controls that need no other table.
+
+    A control across tables depends on nothing but keys and foreign keys, so their checksum stands in for
+    it. Where that is the same before and after writing, so is the control, and no table is screened twice.
+    """
+    links = row_hash_sql([table.key, *(field.name for field in table.foreign_keys)])
+    aggregates = {_KEY_CHECKSUM: f"bit_xor(IF({among}, {links}, NULL))"}
     for control in dataset.controls:
         if control.table == table.name and control.measure == Measure.SUM:
             aggregates[control.name] = f"sum(IF({among}, {control.argument}, NULL))"
@@ -74,21 +91,24 @@ def as_figure(value: object) -> Decimal | None:
 class _Staging:
     """One run. Every step has its own thread and waits for the tables that it needs."""
 
-    def __init__(self, store: Store, root: str, dataset: Dataset, before_table: Callable[[str], None]) -> None:
-        self._spark, self._store, self._dataset, self._before_table = store.spark, store, dataset, before_table
-        self._paths = {table.name: locate_extract(store.spark, root, dataset, table) for table in dataset.tables}
+    def __init__(
+        self, store: Store, delivery: Delivery, before_table: Callable[[str], None], for_lookups: bool
+    ) -> None:
+        self._spark, self._store, self._dataset = store.spark, store, delivery.dataset
+        self._before_table, self._for_lookups, self._extract = before_table, for_lookups, delivery.rows
+        self._paths = {table.name: delivery.path(table) for table in self._dataset.tables}
         self._base = store.current()
         self._receipts = Receipts(self._base)
-        self._extracts: dict[str, DataFrame] = {}
         self._staged: dict[str, Future[Screened]] = {}
 
     def run(self) -> StagedLoad:
         dataset = self._dataset
         across_tables = [control for control in dataset.controls if control.measure in _PROFILE_COLUMNS]
-        with JobPool(self._spark, 3 * len(dataset.tables) + len(across_tables)) as pool:
+        with JobPool(self._spark, 4 * len(dataset.tables) + len(across_tables)) as pool:
             for table in dataset.tables:
                 self._staged[table.name] = pool.submit(self._stage, table)
             quarantines = {quarantine_name(table): pool.submit(self._quarantine, table) for table in dataset.tables}
+            copies = [pool.submit(self._copies, table) for table in dataset.tables if self._for_lookups]
             checks = [pool.submit(self._reconcile_table, table) for table in dataset.tables]
             checks += [pool.submit(self._reconcile_relation, control) for control in across_tables]
             # Resolving the views now keeps a broken one from being found only after publishing.
@@ -101,7 +121,9 @@ class _Staging:
         except Exception as error:
             self._receipts.void(str(error))
             raise
-        return StagedLoad(dataset, self._release(screened, refused, figures), screened)
+        release = self._release(screened, refused, figures)
+        for_lookups = {name: copy for future in copies for name, copy in future.result().items()}
+        return StagedLoad(dataset, replace(release, tables={**release.tables, **for_lookups}), screened)
 
     def _stage(self, table: Table) -> Screened:
         delivered = sorted(files.walk(self._spark, self._paths[table.name]))
@@ -110,7 +132,7 @@ class _Staging:
             self._extract(table)
         parents = [self._staged[parent].result().kept.folder for parent in table.parents]
         self._before_table(table.name)
-        inputs = [asdict(self._dataset), table.name, delivered, parents]
+        inputs = [asdict(self._dataset), table.name, delivered, parents, self._for_lookups]
         return self._receipts.reuse_or_make(inputs, lambda: self._write(table))
 
     def _write(self, table: Table) -> Screened:
@@ -119,7 +141,18 @@ class _Staging:
             if control.table == table.name and control.measure == Measure.JOINED:
                 # Each kept row with this foreign key has matched exactly one kept parent.
                 totals[control.name] = f"count_if({IS_KEPT} AND `{control.argument}` IS NOT NULL)"
-        return write_screened(self._store, self._extract(table), table, self._parents(table), totals=totals)
+        screened = write_screened(self._store, self._extract(table), table, self._parents(table), totals=totals)
+        if not (self._for_lookups and table.foreign_keys):
+            return screened
+        kept = write_clustered(self._store, table, [screened.kept], table.foreign_keys[0].name)
+        return replace(screened, parts={**screened.parts, KEPT: replace(screened.kept, folder=kept.folder)})
+
+    def _copies(self, table: Table) -> dict[str, StoredTable]:
+        kept = [self._staged[table.name].result().kept]
+        return {
+            name: StoredTable(table.schema, table.grain, (write_clustered(self._store, table, kept, column),))
+            for column, name in copy_names(table).items()
+        }
 
     def _quarantine(self, table: Table) -> StoredTable:
         screened = self._staged[table.name].result()
@@ -131,15 +164,6 @@ class _Staging:
             for name in table.parents
         }
 
-    def _extract(self, table: Table) -> DataFrame:
-        if table.name not in self._extracts:
-            self._extracts[table.name] = read_extract(self._spark, self._paths[table.name], self._dataset, table)
-        return self._extracts[table.name]
-
-    def _kept(self, table: Table) -> DataFrame:
-        """The kept rows, worked out from the extract again instead of being read back."""
-        return screen(self._extract(table), table, self._parents(table)).where(IS_KEPT)
-
     def _written(self, table: Table) -> DataFrame:
         return self._store.read(table.schema, [self._staged[table.name].result().kept])
 
@@ -147,21 +171,15 @@ class _Staging:
         name, screened = self._dataset.full_name(table), self._staged[table.name].result()
         aggregates = {name: "count(*)", **_row_aggregates(self._dataset, table, "true")}
         written = self._written(table).selectExpr(*(f"{sql} AS `{metric}`" for metric, sql in aggregates.items()))
-        return _agreed(written.first().asDict(), {name: screened.kept.rows, **screened.totals})
+        figures = _agreed(written.first().asDict(), {name: screened.kept.rows, **screened.totals})
+        return {metric: figure for metric, figure in figures.items() if metric != _KEY_CHECKSUM}
 
     def _reconcile_relation(self, control: Control) -> Figures:
         child = self._dataset.table(control.table)
         parent = self._dataset.table(child.field(control.argument).parent)
-
-        def measure(rows: Callable[[Table], DataFrame]) -> dict[str, int]:
-            profile = join_profile(rows(parent), parent.key, rows(child), control.argument)
-            return {control.name: profile.select(_PROFILE_COLUMNS[control.measure]).first()[0]}
-
-        written = measure(self._written)
-        if not control.reconciled:
-            return {control.name: as_figure(written[control.name])}
-        observed = self._staged[child.name].result().totals
-        return _agreed(written, observed if control.name in observed else measure(self._kept))
+        profile = join_profile(self._written(parent), parent.key, self._written(child), control.argument)
+        written = {control.name: profile.select(_PROFILE_COLUMNS[control.measure]).first()[0]}
+        return _agreed(written, {**written, **self._staged[child.name].result().totals})
 
     def _release(self, screened: dict[str, Screened], refused: dict[str, StoredTable], figures: Figures) -> Release:
         tables = {

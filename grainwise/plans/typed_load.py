@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from grainwise.model import Table
 from grainwise.operators.gates import require_none
 from grainwise.plans.screening import empty_quarantine, quarantine_name, write_lots
-from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
+from grainwise.sources.conform import COLUMN, EXCERPT_CHARACTERS, REASON, RECORD, conform
 from grainwise.sources.store import Release, Store, StoredTable
 
-_EXCERPT_CHARACTERS = 300
-
 
 def load_typed(store: Store, table: Table, raw: DataFrame, strict: bool = False) -> Release:
     """Publish the rows that fit the table's types, repeats included, and quarantine the others.
@@ -23,7 +21,7 @@ def load_typed(store: Store, table: Table, raw: DataFrame, strict: bool = False)
     kept, refused = write_lots(store, table, conform(raw, table), table.key)
     quarantine = empty_quarantine(table).adding([refused])
     if strict and quarantine.rows:
-        excerpt = F.substring(RECORD, 1, _EXCERPT_CHARACTERS).alias(RECORD)
+        excerpt = F.substring(RECORD, 1, EXCERPT_CHARACTERS).alias(RECORD)
         examples = store.read(quarantine.schema, quarantine.parts).select(REASON, COLUMN, excerpt)
         require_none(examples, f"{quarantine.rows} records do not fit {table.name}")
     stored = StoredTable(table.schema, table.grain, (kept,))

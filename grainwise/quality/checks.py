@@ -6,16 +6,26 @@ delivered, repeats included. `only` narrows a check to one dataset.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainwise.model import Repeats
-from grainwise.operators.constraints import disputed_columns, null_counts, orphans, repeated_keys, unfit_values
+from grainwise.functions.temporal import parse_sql
+from grainwise.model import Table
+from grainwise.operators.constraints import (
+    count_versions,
+    disputed_columns,
+    null_counts,
+    orphans,
+    repeated_keys,
+    unfit_values,
+)
 from grainwise.operators.gates import compare, require_match, require_none
+from grainwise.operators.reshape import labelled, stack
 from grainwise.quality.delivery import each_foreign_key, each_table, report
 from grainwise.quality.profiles import table_sizes
+from grainwise.sources.tables import Tables
 
 # The number of rows in each table of the sample delivery.
 SAMPLE_ROW_COUNTS = {
@@ -36,7 +46,9 @@ SAMPLE_ROW_COUNTS = {
 
 def check_primary_keys(spark: SparkSession, root: str, only: str | None = None, enforce: bool = False) -> DataFrame:
     """Keys that are null or repeated. `distinct_rows` is 1 for plain copies and more for a conflict."""
-    findings = [found.label(repeated_keys(found.rows, found.table.key)) for found in each_table(spark, root, only)]
+    copies, contested = repeated_keys({found.name: found.rows for found in each_table(spark, root, only)})
+    findings = [copies.withColumn("distinct_rows", F.lit(1))]
+    findings += [labelled(count_versions(rows, rows.columns[0]), table_name=name) for name, rows in contested.items()]
     violations = report(spark, findings, "key_value bigint, row_count bigint, distinct_rows bigint")
     if enforce:
         require_none(violations, "primary keys are repeated or missing")
@@ -46,14 +58,10 @@ def check_primary_keys(spark: SparkSession, root: str, only: str | None = None,
 def key_conflicts(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
     """Where different rows share a key, the columns that they disagree on. Null counts as a value.
 
-    A load refuses all such rows, so this is the list to settle with the source. It covers the tables
-    whose source does not vouch for its keys.
+    A load refuses all such rows, so this is the list to settle with the source.
     """
-    findings = [
-        found.label(disputed_columns(found.rows, found.table.key))
-        for found in each_table(spark, root, only)
-        if found.table.repeats == Repeats.ANYTHING
-    ]
+    _, contested = repeated_keys({found.name: found.rows for found in each_table(spark, root, only)})
+    findings = [labelled(disputed_columns(rows, rows.columns[0]), table_name=name) for name, rows in contested.items()]
     return report(spark, findings, "key_value bigint, column_name string, value_count bigint")
 
 
@@ -72,7 +80,7 @@ def check_foreign_keys(spark: SparkSession, root: str, only: str | None = None,
     for child, field in each_foreign_key(spark, root, only):
         parent, links = child.parent(field), child.rows.select(child.table.key, field.name)
         findings.append(child.label(orphans(links, field.name, parent.rows, parent.table.key), field))
-    violations = _counted(report(spark, findings, "column_name string, row_key bigint, missing_id bigint"))
+    violations = report(spark, findings, "column_name string, row_key bigint, missing_id bigint, row_count bigint")
     if enforce:
         require_none(violations, "foreign keys name missing parents")
     return violations
@@ -106,5 +114,34 @@ def check_row_counts(
     return compared
 
 
+def broken_rules(tables: Tables) -> DataFrame:
+    """All checks of one dataset in one report: `table_name`, `row_key`, `column_name`, `rule` and `row_count`.
+
+    The rules are 'repeated_key', 'missing_value', 'orphan', and 'invalid_date' or 'invalid_time'.
+    """
+    return stack(
+        labelled(findings, table_name=table.name)
+        for table in tables.dataset.tables
+        for findings in _broken_in_table(tables, table)
+    ).toDF("table_name", "row_key", "column_name", "rule", "row_count")
+
+
+def _broken_in_table(tables: Tables, table: Table) -> Iterator[DataFrame]:
+    rows, key = tables.delivered(table.name), table.key
+    counts = {(key, "repeated_key"): f"IF(count(`{key}`) > 1, count(*), 0)"}
+    counts |= {(name, "missing_value"): f"count_if(`{name}` IS NULL)" for name in table.required}
+    for field in table.fields:
+        if field.holds:
+            is_invalid = f"`{field.name}` IS NOT NULL AND {parse_sql(field.name, field.holds)} IS NULL"
+            counts[field.name, f"invalid_{field.holds}"] = f"count_if({is_invalid})"
+    listed = ", ".join(f"'{column}', '{rule}', {count}" for (column, rule), count in counts.items())
+    yield rows.groupBy(key).agg(F.expr(f"stack({len(counts)}, {listed}) AS (name, rule, n)")).where("n > 0")
+
+    for field in table.foreign_keys:
+        parent = tables.dataset.table(field.parent)
+        found = orphans(rows.select(key, field.name), field.name, tables.delivered(parent.name), parent.key)
+        yield found.select(key, F.lit(field.name).alias("name"), F.lit("orphan").alias("rule"), "row_count")
+
+
 def _counted(findings: DataFrame) -> DataFrame:
     return findings.groupBy(*findings.columns).agg(F.count("*").alias("row_count"))

@@ -2,6 +2,7 @@
 
 from grainwise.retail.categories import categories_with_parent, category_paths, category_rollup_revenue
 from grainwise.retail.customers import customer_directory, customers_typed, customers_without_orders
+from grainwise.retail.extracts import extract_orders, look_up_children
 from grainwise.retail.loading import archive_retail, check_retail_totals, load_retail, rejected_retail_rows
 from grainwise.retail.markets import (
     order_total_quantiles,
@@ -48,8 +49,10 @@ __all__ = [
     "customer_revenue",
     "customers_typed",
     "customers_without_orders",
+    "extract_orders",
     "line_amounts",
     "load_retail",
+    "look_up_children",
     "merge_order_lines",
     "order_fanout",
     "order_shares",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainwise.datasets.retail import ORDERS, RETAIL
 from grainwise.functions.money import MONEY, line_amount
-from grainwise.operators.gates import Figure, compare, require_match
+from grainwise.operators.gates import Figure, compare, declared_or, require_match
 from grainwise.operators.joins import without_children
 from grainwise.operators.reshape import one_row_per_measure, stack
 from grainwise.plans.append import append_checked
@@ -17,6 +17,9 @@ from grainwise.plans.preview import preview_rejections
 from grainwise.sources.store import Store
 from grainwise.sources.tables import open_dataset
 
+# The control totals of the sample delivery.
+SAMPLE_TOTALS = {"joined_rows": 15, "revenue": "6326.40", "customers_without_orders": 1}
+
 
 def load_retail(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load and publish the retail tables and views, setting bad rows aside; return the control line."""
@@ -46,15 +49,18 @@ def archive_retail(spark: SparkSession, root: str, target: str | None = None, fo
 def check_retail_totals(
     spark: SparkSession,
     root: str,
-    joined_rows: Figure = 15,
-    revenue: Figure = "6326.40",
-    customers_without_orders: Figure = 1,
+    joined_rows: Figure | None = None,
+    revenue: Figure | None = None,
+    customers_without_orders: Figure | None = None,
     enforce: bool = False,
 ) -> DataFrame:
     """Compare a delivery with its control totals; `enforce` raises on a mismatch.
 
-    The defaults are the totals of the sample delivery.
+    Only the totals that are given are compared. Without any, those of the sample delivery are.
     """
+    expected = declared_or(
+        SAMPLE_TOTALS, joined_rows=joined_rows, revenue=revenue, customers_without_orders=customers_without_orders
+    )
     retail = open_dataset(spark, root, RETAIL)
     orders = retail.delivered("orders")
     of_lines = (
@@ -67,10 +73,8 @@ def check_retail_totals(
     of_customers = without_children(retail.rows("customers"), orders, "customer_id").agg(
         F.count("*").alias("customers_without_orders")
     )
-    report = compare(
-        stack(one_row_per_measure(measures, MONEY) for measures in (of_lines, of_customers)),
-        {"joined_rows": joined_rows, "revenue": revenue, "customers_without_orders": customers_without_orders},
-    )
+    measured = stack(one_row_per_measure(measures, MONEY) for measures in (of_lines, of_customers))
+    report = compare(measured.where(F.col("metric").isin(*expected)), expected)
     if enforce:
         require_match(report, "retail totals")
     return report

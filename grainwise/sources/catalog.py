@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from grainwise import files
-from grainwise.errors import PublishError
 from grainwise.functions.text import sql_text
 
 
@@ -19,16 +18,16 @@ def define_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def define_table(spark: SparkSession, name: str, schema: StructType, paths: Sequence[str], comment: str) -> None:
-    """Define or redefine an external table over Parquet files. No file is touched."""
-    if spark.catalog.tableExists(name):
-        # Dropping a managed table would delete its files.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise PublishError(f"{name} already exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-        f"COMMENT {sql_text(comment)} LOCATION {sql_text(_one_location(spark, paths))}"
-    )
+    """Expose Parquet files under a name that has never stood for other files. No file is touched.
+
+    The name is a view, so that an INSERT cannot slip rows past the checks and the manifest.
+    """
+    namespace, _, table = name.rpartition(".")
+    stored = f"{namespace}._files_of_{table}"
+    location = sql_text(_one_location(spark, paths))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({schema.toDDL()}) USING parquet LOCATION {location}")
+    spark.sql(f"REFRESH TABLE {stored}")
+    define_view(spark, name, f"SELECT * FROM {stored}", comment, replace=False)
 
 
 def _one_location(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -39,8 +38,9 @@ def _one_location(spark: SparkSession, paths: Sequence[str]) -> str:
     return shared + "{" + ",".join(path.removeprefix(shared) for path in paths) + "}"
 
 
-def define_view(spark: SparkSession, name: str, query: str, comment: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(comment)} AS {query}")
+def define_view(spark: SparkSession, name: str, query: str, comment: str, replace: bool) -> None:
+    create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+    spark.sql(f"{create} {name} COMMENT {sql_text(comment)} AS {query}")
 
 
 @contextmanager

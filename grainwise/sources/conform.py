@@ -17,6 +17,8 @@ MALFORMED = "_malformed"
 # Why a row is refused, the column at fault, and the row as delivered if it could not be typed.
 REASON, COLUMN, RECORD = "reject_reason", "reject_column", "reject_record"
 
+EXCERPT_CHARACTERS = 300
+
 _NO_TEXT = "CAST(NULL AS STRING)"
 
 
@@ -48,3 +50,16 @@ def conform(raw: DataFrame, table: Table) -> DataFrame:
         f"{unfit} AS {COLUMN}",
         f"coalesce({malformed}, IF({unfit} IS NULL, NULL, {as_delivered})) AS {RECORD}",
     )
+
+
+def unfit_records(raw: DataFrame, table: Table) -> DataFrame:
+    """The reason, the column and an excerpt of each record that `conform` cannot type."""
+    unfit = conform(raw, table).where(f"{REASON} IS NOT NULL")
+    return unfit.selectExpr(REASON, COLUMN, f"left({RECORD}, {EXCERPT_CHARACTERS}) AS {RECORD}")
+
+
+def require_fit(unfit: DataFrame, what: str) -> None:
+    """Raise ExtractError, with an example, if there are any `unfit_records`."""
+    count, example = unfit.selectExpr("count(*)", "min(struct(*))").first()
+    if count:
+        raise ExtractError(f"{count} records of {what} cannot be read, such as: {example.asDict()}")

@@ -1,56 +1,57 @@
-"""Read delimited text without inferring or repairing anything.
-
-Spark's own reader gives a whole file to one task once values may hold line breaks, and quietly mends
-unbalanced quotes. Here `records` splits the files, and a record is either read exactly or refused.
-"""
+"""Read delimited text with Spark's reader, as text columns and without inferring anything."""
 
 from __future__ import annotations
 
-import csv
-import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from grainwise.errors import ExtractError
-from grainwise.functions.text import unquote
 from grainwise.model import Table
 from grainwise.sources.conform import MALFORMED, require_columns
-from grainwise.sources.records import Syntax, any_false_cut, line_ending, read_pieces, rejoin
-
-_QUOTED = '(?:"[^"]*+")'
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",", line_breaks: bool = True) -> DataFrame:
     """The records of UTF-8 CSV files with a header, as text columns for `conform` to type.
 
-    Columns are matched by name, and all files must have the same header. Quotes inside quotes are
-    doubled. A bare empty field is null and a quoted one is empty text; spaces are kept. A record with
-    the wrong number of fields, or with unbalanced quotes, has its raw text in the `_malformed` column.
-    """
-    comma = re.escape(separator)
-    left_open = rf'\A(?=[^"]*+")(?:{_QUOTED}*+(?!")[^{comma}]*+{comma})*+{_QUOTED}*+(")?'
-    syntax = Syntax(line_ending(spark, path), '"', left_open)
-    pieces = read_pieces(spark, path, syntax)
-    header = next((row.text for row in pieces.select("text").take(1)), "")
-    names = next(csv.reader([header], delimiter=separator))
-    require_columns(names, table)
+    Columns are matched by name. Only a file's first record is its header, and each record may end in LF or
+    CRLF, so a carriage return at the very end of a record's last field is not data. Quotes inside quotes are
+    doubled. A bare empty field is null and a quoted one is empty text; spaces are kept. A record with the
+    wrong number of fields has its raw text in the `_malformed` column.
 
-    text = F.col("text")
-    files = pieces.groupBy("file").agg(F.bool_or(text == header).alias("headed"), any_false_cut().alias("miscut"))
-    unheaded, miscut = files.selectExpr("min(file) FILTER (WHERE NOT headed)", "bool_or(miscut)").first()
-    if unheaded:
-        raise ExtractError(f"{unheaded} does not have the header {header!r}")
-    records = (rejoin(pieces, syntax) if miscut else pieces).where(~text.isin(header, ""))
+    Reading fails on a file whose header differs from the others, and on a stray quote inside a quoted
+    field, after which the ends of records cannot be trusted.
 
-    # Matching stops at the first field that is quoted wrongly, so the fields no longer make up the text.
-    field = rf'\G({_QUOTED}++|(?!")[^{comma}]*+){comma}'
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(separator)), F.lit(field), 1)
-    split = records.withColumn("fields", F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, comma)))
-    malformed = (F.size("fields") != len(names)) | (F.array_join("fields", separator) != text)
-    values = [_field_text(F.get("fields", names.index(name))).alias(name) for name in table.columns]
-    return split.select(*values, F.when(malformed, text).alias(MALFORMED))
+    Args:
+        line_breaks: whether quoted text may hold line breaks. If so, each file is read by one task;
+            without them, a huge file is split among many.
+    """
+    options = {
+        "sep": separator,
+        "header": True,
+        "enforceSchema": False,
+        "escape": '"',
+        # Left unset this is NUL, which the reader then drops from quoted text.
+        "charToEscapeQuoteEscaping": '"',
+        "unescapedQuoteHandling": "RAISE_ERROR",
+        # By default, quoted empty text is taken for null as well. No field can equal this marker.
+        "nullValue": uuid.uuid4().hex,
+    }
+    if line_breaks:
+        # Left to itself, the reader would take the ending of a file's first line for that of all its records.
+        options |= {"multiLine": True, "lineSep": "\n"}
+    header = spark.read.options(**options).csv(path).columns
+    names = [*header[:-1], *(name.removesuffix("\r") for name in header[-1:])]
+    require_columns(names, table)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, MALFORMED)])
+    records = spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord=MALFORMED).csv(path, schema)
+    records = records.toDF(*names, MALFORMED).withColumn(MALFORMED, F.btrim(MALFORMED, F.lit("\r\n")))
 
+    def text(name: str) -> Column:
+        if not line_breaks or name != names[-1]:
+            return records[name]
+        return F.when(records[name] != "\r", F.regexp_replace(name, r"\r\z", "")).alias(name)
 
-def _field_text(field: Column) -> Column:
-    return F.when(field.startswith('"'), unquote(field, '"')).when(field != "", field)
+    is_blank_line = records[0].eqNullSafe("\r") & records[MALFORMED].eqNullSafe("")
+    return records.where(~is_blank_line).select(*map(text, table.columns), MALFORMED)

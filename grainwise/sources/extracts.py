@@ -1,49 +1,113 @@
 """Find the extracts of a delivery and read each in its own format.
 
 A table arrives as `<dataset>_<table>.parquet`, `.csv` or `.sql`, each a file or a folder of files. A
-whole dataset may instead arrive as one dump, `<dataset>.sql`.
+whole dataset may instead arrive as one dump, `<dataset>.sql` or `<dataset>/<dataset>.sql`.
 """
 
 from __future__ import annotations
 
+import threading
 import tomllib
+import uuid
 from collections.abc import Iterable
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise import files
 from grainwise.errors import ExtractError
 from grainwise.model import Dataset, Table
-from grainwise.session import materialize
+from grainwise.session import materialize, scratch_folder
+from grainwise.sources.conform import conform, require_fit, unfit_records
 from grainwise.sources.csv_files import read_csv
-from grainwise.sources.insert_scripts import read_insert_scripts
+from grainwise.sources.insert_scripts import read_dump, read_insert_scripts
+from grainwise.sources.script_blocks import blocks_of_files, blocks_of_lines
 
 DECLARATION_SUFFIX = ".dataset.toml"
 
 
-def _possible_names(dataset: Dataset, table: Table) -> list[str]:
-    return [*(f"{dataset.full_name(table)}.{kind}" for kind in ("parquet", "csv", "sql")), f"{dataset.name}.sql"]
-
-
-def locate_extract(spark: SparkSession, root: str, dataset: Dataset, table: Table) -> str:
-    """The path of a table's extract. Raises ExtractError unless there is exactly one."""
-    found = [name for name in _possible_names(dataset, table) if files.exists(spark, f"{root}/{name}")]
-    if len(found) != 1:
-        raise ExtractError(f"expected one extract of {dataset.full_name(table)} under {root}, found {found}")
-    return f"{root}/{found[0]}"
-
-
 def read_extract(spark: SparkSession, path: str, dataset: Dataset, table: Table) -> DataFrame:
-    """The rows of an extract with the columns and types that it really has, for `conform` to check.
+    """The rows of one table's extract with the columns and types that it really has, for `conform` to check.
 
     A load looks at an extract more than once, so text is parsed into scratch space first.
     """
-    if path.endswith(".csv"):
-        return materialize(read_csv(spark, path, table))
     if path.endswith(".sql"):
-        whole_dump = path.endswith(f"/{dataset.name}.sql")
-        return materialize(read_insert_scripts(spark, path, table, dataset.full_name(table), skip_others=whole_dump))
-    return spark.read.parquet(path)
+        return materialize(read_insert_scripts(spark, path, table, dataset.full_name(table)))
+    if not path.endswith(".csv"):
+        return spark.read.parquet(path)
+    try:
+        return materialize(read_csv(spark, path, table))
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(sign in str(error) for sign in ("TextParsingException", "CSV header does not conform")):
+            raise
+        raise ExtractError(f"{path} has a stray quote, or files whose headers differ") from error
+
+
+class Delivery:
+    """The extracts of one dataset in the folder `root`. Each is parsed at most once, and so is a dump.
+
+    Args:
+        prefix: what stands before the names of the extracts, where a folder holds several deliveries.
+        dump_lines: the name of a Parquet table that holds the dump, as `line_no` and `line`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, dataset: Dataset, prefix: str = "", dump_lines: str | None = None
+    ) -> None:
+        self.spark, self.root, self.dataset = spark, root, dataset
+        self._name = name = prefix + dataset.name
+        self._dump_lines = dump_lines
+        self._dumps = [f"{dump_lines}.parquet"] if dump_lines else [f"{name}.sql", f"{name}/{name}.sql"]
+        self._rows: dict[str, DataFrame] = {}
+        self._parsing_dump = threading.Lock()
+
+    def _own_names(self, table: Table) -> list[str]:
+        return [] if self._dump_lines else [f"{self._name}_{table.name}.{kind}" for kind in ("parquet", "csv", "sql")]
+
+    @cached_property
+    def present(self) -> set[str]:
+        """The names of the extracts that have been delivered."""
+        names = [*self._dumps, *(name for table in self.dataset.tables for name in self._own_names(table))]
+        return files.existing(self.spark, self.root, names)
+
+    @cached_property
+    def identity(self) -> str:
+        """Equal for two deliveries only if `as_parquet` gives the same paths and schemas for both."""
+        is_parsed = self._dump_lines or any(not name.endswith(".parquet") for name in self.present)
+        return uuid.uuid4().hex if is_parsed else f"{files.absolute(self.spark, self.root)}/{self._name} {self.dataset}"
+
+    def path(self, table: Table) -> str:
+        """Where a table's rows are. Raises ExtractError unless there is exactly one such place."""
+        found = sorted(self.present.intersection(self._own_names(table) + self._dumps))
+        if len(found) != 1:
+            problem = f"comes in several forms, {found}," if found else "is missing"
+            raise ExtractError(f"the extract of {self._name}_{table.name} {problem} under {self.root}")
+        return f"{self.root}/{found[0]}"
+
+    def rows(self, table: Table) -> DataFrame:
+        """A table's rows, as `read_extract` gives them."""
+        path = self.path(table)
+        if path.removeprefix(f"{self.root}/") in self._dumps:
+            with self._parsing_dump:
+                self._rows = self._rows or read_dump(self._dump_blocks(path), self.dataset)
+        elif table.name not in self._rows:
+            self._rows[table.name] = read_extract(self.spark, path, self.dataset, table)
+        return self._rows[table.name]
+
+    def _dump_blocks(self, path: str) -> DataFrame:
+        return blocks_of_lines(self.spark.read.parquet(path)) if self._dump_lines else blocks_of_files(self.spark, path)
+
+    def as_parquet(self, table: Table) -> str:
+        """The path of a table's rows as a Parquet extract. Raises ExtractError for text that does not fit."""
+        path = self.path(table)
+        if path.endswith(".parquet") and not self._dump_lines:
+            return path
+        raw, as_delivered, folder = self.rows(table), table.as_delivered(), scratch_folder(self.spark)
+        require_fit(unfit_records(raw, as_delivered), path)
+        conform(raw, as_delivered).select(*table.columns).write.parquet(folder)
+        return folder
 
 
 def discover_datasets(spark: SparkSession, root: str, known: Iterable[Dataset] = ()) -> list[Dataset]:
@@ -51,14 +115,9 @@ def discover_datasets(spark: SparkSession, root: str, known: Iterable[Dataset] =
 
     Beside the `known` ones, a delivery can declare its own in `<name>.dataset.toml` files.
     """
-    present = set(files.names_in(spark, root))
     declared = {dataset.name: dataset for dataset in known}
-    for name in sorted(present):
+    for name in files.names_in(spark, root):
         if name.endswith(DECLARATION_SUFFIX):
             dataset = Dataset.from_dict(tomllib.loads(files.read_text(spark, f"{root}/{name}")))
             declared[dataset.name] = dataset
-    return [
-        dataset
-        for _, dataset in sorted(declared.items())
-        if any(present.intersection(_possible_names(dataset, table)) for table in dataset.tables)
-    ]
+    return [dataset for _, dataset in sorted(declared.items()) if Delivery(spark, root, dataset).present]

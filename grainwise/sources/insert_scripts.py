@@ -1,90 +1,141 @@
 """Read rows that are delivered as `INSERT INTO t (columns) VALUES (...), (...);` scripts.
 
 The scripts are read as data and never executed. Numbers and NULL are bare; text is in single quotes,
-with inner quotes doubled and nothing else escaped; `--` starts a comment. Files are split by `records`,
-so no task holds more than a statement at a time.
+with inner quotes doubled and nothing else escaped. A statement is read block by block, each block
+knowing only how the statement began, so one INSERT may hold a whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grainwise.functions.text import fold_case, unquote
-from grainwise.model import Table
-from grainwise.sources.conform import MALFORMED
-from grainwise.sources.records import Syntax, any_false_cut, line_ending, read_pieces, rejoin
-
-# The quantifiers are possessive so that the JVM matches long statements without recursion.
-_QUOTED = r"'[^']*+'"
-_LEFT_OPEN = rf"\A(?:[^'-]++|{_QUOTED}|--[^\n]*+\n|-(?!-))*+('|--)?"
-_COMMENT_OR_QUOTED = rf"({_QUOTED})|--[^\n]*+"
-_STATEMENT = rf"(?=\S)(?:[^';]++|{_QUOTED}?)++"
-_VALUE = rf"(?:{_QUOTED})++|(?i:NULL)|[-+.0-9][-+.0-9eE]*+"
-_TUPLE = rf"\(\s*+(?:{_VALUE})(?:\s*+,\s*+(?:{_VALUE}))*+\s*+\)"
-_SCHEMA = r'(?:"?\w++"?\.)?'
-_TARGET = rf'\A(?i:INSERT\s++INTO)\s++{_SCHEMA}"?(\w++)"?'
-_HEAD = rf"{_TARGET}\s*+\(([^()']*+)\)\s*+(?i:VALUES)"
-_INSERT = rf"{_HEAD}\s*+{_TUPLE}(?:\s*+,\s*+{_TUPLE})*+\s*+\z"
-
-
-def read_insert_scripts(
-    spark: SparkSession, path: str, table: Table, *names: str, skip_others: bool = False
-) -> DataFrame:
-    """The tuples that scripts insert into a table, as text columns for `conform` to type.
-
-    Values are matched to columns by each statement's own column list, which may leave out optional
-    columns. Whatever cannot be read has its raw text in the `_malformed` column.
-
-    Args:
-        names: further names under which the scripts may address the table.
-        skip_others: pass over statements that do not insert into this table, such as the DDL and the
-            other tables of a full dump. By default they count as malformed.
+from grainwise.model import Dataset, Table
+from grainwise.operators.reshape import stack
+from grainwise.session import materialize
+from grainwise.sources.conform import MALFORMED, require_fit, unfit_records
+from grainwise.sources.script_blocks import QUOTED, blocks_of_files
+
+_STATEMENT = rf"\G((?:[^';]++|{QUOTED})*+);"
+_TO_NEXT_BRACKET = rf"(?=\S)(?:[^')]++|{QUOTED})*+\)?"
+_VALUE = rf"(?:{QUOTED})++|(?i:NULL)|[-+]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+"
+_TUPLE = rf"\s*+\(\s*+(?:{_VALUE})(?:\s*+,\s*+(?:{_VALUE}))*+\s*+\)\z"
+_HEAD = r'\A(?i:INSERT\s++INTO)\s++(?:"?\w++"?\.)?"?(\w++)"?\s*+\(([^()\']*+)\)\z'
+# Statements that may carry rows. If they cannot be read, they must not vanish along with the definitions.
+_MAY_HOLD_ROWS = r"\A(?i:INSERT\b|COPY\b|/\*)"
+
+
+def _statement_parts(blocks: DataFrame) -> DataFrame:
+    """For each statement and each block that it reaches into, its `head` and the `body` that lies there.
+
+    The head runs up to the first closing bracket, `is_first` says that nothing stands between it and the body,
+    and `goes_on` that the statement reaches into the next block.
     """
-    statements = read_statements(spark, path)
-    text = F.col("statement")
-    ours = fold_case(F.regexp_extract(text, _TARGET, 1)).isin(table.name, *names)
-    if skip_others:
-        # Rows that come in a form not read here must show up as malformed, not vanish with the DDL.
-        fills_table = rf'(?i)\b(?:INTO|COPY)\s++{_SCHEMA}"?(?:{"|".join([table.name, *names])})\b'
-        statements = statements.where(F.regexp_replace(text, _QUOTED, "").rlike(fills_table))
-
-    listed = F.split(fold_case(F.regexp_replace(F.regexp_extract(text, _HEAD, 2), r'[\s"]', "")), ",")
-    columns = F.col("columns")
-    all_declared_once = F.size(F.array_intersect(columns, F.lit(table.columns))) == F.size(columns)
-    none_missing = F.size(F.array_except(F.lit(table.required), columns)) == 0
-    readable = ours & text.rlike(_INSERT) & all_declared_once & none_missing
-    tuples = (
-        statements.withColumn("columns", listed)
-        .withColumn("readable", readable)
+    parts = F.regexp_extract_all(F.concat("text", F.lit(";")), F.lit(_STATEMENT), 1)
+    last_part = F.regexp_replace(F.element_at("parts", -1), r"\A\s++", "")
+    last_head = F.regexp_extract(last_part, _TO_NEXT_BRACKET, 0)
+    last = F.struct(last_head.alias("head"), (last_head == last_part).alias("is_bare"), F.size("parts").alias("parts"))
+    place = ["file", "split", "block"]
+    blocks = materialize(blocks.select(*place, parts.alias("parts")).withColumn("last", last))
+
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+    begun = F.when((F.col("last.parts") > 1) | (F.row_number().over(in_file) == 1), F.col("last"))
+    carried = blocks.select(*place, begun.alias("begun")).select(
+        *place,
+        F.last("begun.head", True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("carried_head"),
+        F.lag("begun.is_bare").over(in_file).eqNullSafe(True).alias("after_head"),
+        F.lead("block").over(in_file).isNotNull().alias("has_next"),
+    )
+    continues = (F.col("number") == 0) & F.col("carried_head").isNotNull()
+    own_head = F.regexp_extract("part", _TO_NEXT_BRACKET, 0)
+    own_body = F.regexp_replace("part", rf"\A\s*+{_TO_NEXT_BRACKET}", "")
+    return (
+        blocks.join(carried, place)
+        .select("carried_head", "after_head", "has_next", "last", F.posexplode("parts").alias("number", "part"))
         .select(
-            "columns",
-            "readable",
-            F.explode(F.when(F.col("readable"), _all_matches(text, _TUPLE)).otherwise(F.array(text))).alias("raw"),
+            F.when(continues, F.col("carried_head")).otherwise(own_head).alias("head"),
+            F.when(continues, F.col("part")).otherwise(own_body).alias("body"),
+            (~continues | F.col("after_head")).alias("is_first"),
+            (F.col("has_next") & (F.col("number") == F.col("last.parts") - 1)).alias("goes_on"),
         )
-        .withColumn("values", _all_matches(F.col("raw"), _VALUE))
+        .where(F.col("head") != "")
     )
-    complete = F.col("readable") & (F.size("values") == F.size(columns))
 
-    def value(name: str) -> Column:
-        token = F.get("values", (F.array_position(columns, name) - 1).cast("int"))
-        return F.when(complete, _token_text(token)).alias(name)
 
-    return tuples.select(*map(value, table.columns), F.when(~complete, F.col("raw")).alias(MALFORMED))
+def _read_tuples(blocks: DataFrame, tables: Mapping[str, Table], skip_others: bool) -> DataFrame:
+    """One row for each tuple: its `table` and its `tokens` in declared order, or its raw text as `_malformed`."""
+    statements = _statement_parts(blocks)
+    if skip_others:
+        statements = statements.where(F.col("head").rlike(_MAY_HOLD_ROWS))
+
+    def declaration(table: Table) -> Column:
+        return F.struct(F.lit(table.name).alias("name"), F.lit(table.columns).alias("columns"))
+
+    declarations = F.create_map(*chain(*((F.lit(name), declaration(table)) for name, table in tables.items())))
+    items = F.regexp_extract_all("body", F.lit(_TO_NEXT_BRACKET), 0)
+    lacks_tuples = F.col("is_first") & ~F.col("goes_on") & ~F.col("body").rlike(r"\S")
+    described = statements.select(
+        "head",
+        "is_first",
+        F.when(lacks_tuples, F.lit([""])).otherwise(items).alias("items"),
+        F.try_element_at(declarations, fold_case(F.regexp_extract("head", _HEAD, 1))).alias("table"),
+        F.split(fold_case(F.regexp_replace(F.regexp_extract("head", _HEAD, 2), r'[\s"]', "")), ",").alias("listed"),
+    )
+    places = F.transform("table.columns", lambda name: (F.array_position("listed", name) - 1).cast("int"))
+    all_declared_once = F.size(F.array_intersect("listed", "table.columns")) == F.size("listed")
+    tuples = described.withColumns({"places": places, "width": F.when(all_declared_once, F.size("listed"))}).select(
+        "head", "is_first", "table.name", "places", "width", F.posexplode("items").alias("number", "item")
+    )
+
+    item, follows_head = F.col("item"), F.col("is_first") & (F.col("number") == 0)
+    well_formed = F.when(follows_head, item.rlike(rf"\A(?i:VALUES){_TUPLE}")).otherwise(item.rlike(rf"\A,{_TUPLE}"))
+    readable = well_formed & F.col("width").eqNullSafe(F.size("values"))
+    return tuples.withColumn("values", F.regexp_extract_all(item, F.lit(_VALUE), 0)).select(
+        F.col("name").alias("table"),
+        F.array(*(F.get("values", F.get("places", place)) for place in range(_widest(tables)))).alias("tokens"),
+        F.when(~readable, F.concat_ws(" ", "head", item)).alias(MALFORMED),
+    )
 
 
-def read_statements(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each `statement` of the scripts, without comments."""
-    syntax = Syntax(";" + line_ending(spark, path), "'", _LEFT_OPEN)
-    pieces = read_pieces(spark, path, syntax)
-    records = rejoin(pieces, syntax) if pieces.agg(any_false_cut()).first()[0] else pieces
-    uncommented = F.regexp_replace("text", _COMMENT_OR_QUOTED, "$1")
-    return records.select(F.explode(_all_matches(uncommented, _STATEMENT)).alias("statement"))
+def _widest(tables: Mapping[str, Table]) -> int:
+    return max(len(table.columns) for table in tables.values())
 
 
-def _all_matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _as_columns(tuples: DataFrame, table: Table) -> DataFrame:
+    def text(token: Column) -> Column:
+        value = F.when(token.startswith("'"), unquote(token, "'")).when(F.upper(token) != "NULL", token)
+        return F.when(F.col(MALFORMED).isNull(), value)
 
+    values = (text(F.get("tokens", place)).alias(name) for place, name in enumerate(table.columns))
+    return tuples.select(*values, MALFORMED)
 
-def _token_text(token: Column) -> Column:
-    return F.when(token.startswith("'"), unquote(token, "'")).when(fold_case(token) != "null", token)
+
+def read_insert_scripts(spark: SparkSession, path: str, table: Table, *names: str) -> DataFrame:
+    """The tuples that scripts insert into one table, as text columns for `conform` to type.
+
+    Values are matched to columns by each statement's own column list, and omitted columns are null. Any
+    other statement, and any tuple that cannot be read, has its raw text in the `_malformed` column. A quote
+    that is never closed raises ExtractError.
+
+    Args:
+        names: further names under which the scripts may address the table.
+    """
+    tuples = _read_tuples(blocks_of_files(spark, path), dict.fromkeys((table.name, *names), table), skip_others=False)
+    return _as_columns(tuples, table)
+
+
+def read_dump(blocks: DataFrame, dataset: Dataset) -> dict[str, DataFrame]:
+    """The text columns of every table of a dataset, from the blocks of one script, which is parsed once.
+
+    Definitions, comments and `$$` bodies are skipped. A database writes its dumps itself, so any fault means
+    damage: a malformed tuple, an unfit value or an insert into an undeclared table raises ExtractError.
+    """
+    names = {name: table for table in dataset.tables for name in (table.name, dataset.full_name(table))}
+    tuples = materialize(_read_tuples(blocks, names, skip_others=True).fillna(dataset.tables[0].name, "table"))
+    rows = {table.name: _as_columns(tuples.where(F.col("table") == table.name), table) for table in dataset.tables}
+    require_fit(stack(unfit_records(rows[table.name], table) for table in dataset.tables), dataset.name)
+    return rows

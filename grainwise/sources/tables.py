@@ -1,9 +1,15 @@
-"""Read the tables and views of a dataset, from raw extracts or from a published load alike."""
+"""Read the tables and views of a dataset, from raw extracts or from a published load alike.
+
+Every release, and every folder of extracts, has a namespace of its own in the SQL catalog, and a name in it
+never comes to stand for other files. A reader who has resolved the namespace therefore sees one whole
+release, whatever is loaded, appended or reported on meanwhile.
+"""
 
 from __future__ import annotations
 
+import functools
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grainwise import files
-from grainwise.errors import ExtractError, PublishError
+from grainwise.errors import DeclarationError, ExtractError, PublishError
+from grainwise.functions.text import short_hash
 from grainwise.model import Dataset, Repeats, Source, Table, View
 from grainwise.sources import catalog
+from grainwise.sources.extracts import Delivery
 from grainwise.sources.store import Release, Store
 
 # Names and the current namespace belong to the session, so threads take turns with them.
@@ -27,12 +35,13 @@ class Tables:
     spark: SparkSession
     dataset: Dataset
     namespace: str
-    paths: Mapping[str, Sequence[str]]
+    paths: Callable[[Table], Sequence[str]]
     loaded: bool
 
     def delivered(self, name: str) -> DataFrame:
         """All rows of a table, repeats included."""
-        return self.spark.read.schema(self._schema(self.dataset.table(name))).parquet(*self.paths[name])
+        table = self.dataset.table(name)
+        return self.spark.read.schema(self._schema(table)).parquet(*self.paths(table))
 
     def rows(self, name: str, where: Column | None = None) -> DataFrame:
         """The rows of a table with identical ones counted once. `where` filters before the shuffle.
@@ -66,7 +75,10 @@ class Tables:
 
         Give the name of a declared view, or a new `View`, which may build on the declared ones.
         """
-        view = self.dataset.view(view) if isinstance(view, str) else view
+        if isinstance(view, str):
+            view = self.dataset.view(view)
+        elif any(view.name == item.name and view != item for item in (*self.dataset.tables, *self.dataset.views)):
+            raise DeclarationError(f"dataset {self.dataset.name} already declares {view.name!r}")
         with _catalog_lock:
             catalog.define_namespace(self.spark, self.namespace)
             return self.spark.table(self._define(view, set()))
@@ -100,17 +112,19 @@ class Tables:
         defined.add(name)
         if isinstance(item, Table):
             # A catalog table over a missing path would read as empty instead of failing.
-            if missing := [path for path in self.paths[item.name] if not files.exists(self.spark, path)]:
+            if missing := [path for path in self.paths(item) if not files.exists(self.spark, path)]:
                 raise ExtractError(f"the files of {item.name} are missing: {missing}")
-            catalog.define_table(self.spark, name, self._schema(item), self.paths[item.name], item.grain)
+            catalog.define_table(self.spark, name, self._schema(item), self.paths(item), item.grain)
         else:
             query = item.render(lambda source: self._relation(source, defined))
-            catalog.define_view(self.spark, name, query, item.comment)
+            # Replacing a view drops it for a moment, and the declared views of a release cannot change.
+            is_fixed = self.loaded and item in self.dataset.views
+            catalog.define_view(self.spark, name, query, item.comment, replace=not is_fixed)
         return name
 
     def _relation(self, source: Source, defined: set[str]) -> str:
         """What a view's placeholder stands for: the SQL counterpart of `delivered` or `rows`."""
-        if source.name not in self.paths:
+        if any(view.name == source.name for view in self.dataset.views):
             return source.filtered(self._define(self.dataset.view(source.name), defined))
         table = self.dataset.table(source.name)
         rows = source.filtered(self._define(table, defined))
@@ -128,19 +142,35 @@ def _of_any_copy(table: Table) -> list[str]:
     return [f"first(`{column}`) AS `{column}`" for column in table.columns[1:]]
 
 
+def open_delivery(delivery: Delivery) -> Tables:
+    """Raw extracts in any format. Text is parsed when a table is first used, and must fit its types."""
+    dataset = delivery.dataset
+    paths = functools.cache(lambda table: [delivery.as_parquet(table)])
+    return Tables(delivery.spark, dataset, f"{dataset.name}_raw_{short_hash(delivery.identity)}", paths, loaded=False)
+
+
 def open_extracts(spark: SparkSession, root: str, dataset: Dataset) -> Tables:
-    """The raw Parquet extracts `<root>/<dataset>_<table>.parquet`, in the namespace `<dataset>_raw`."""
-    paths = {table.name: [f"{root}/{dataset.full_name(table)}.parquet"] for table in dataset.tables}
-    return Tables(spark, dataset, f"{dataset.name}_raw", paths, loaded=False)
+    """The raw extracts of a dataset in the folder `root`."""
+    return open_delivery(Delivery(spark, root, dataset))
 
 
-def open_release(release: Release, namespace: str | None = None) -> Tables:
-    """A published load, by default in the namespace `<dataset>`. Later loads do not affect it."""
+def open_release(release: Release) -> Tables:
+    """A published load. Later loads do not affect it."""
     if "dataset" not in release.notes:
         raise PublishError(f"no dataset is published in {release.store.path}")
     dataset, store = Dataset.from_dict(release.notes["dataset"]), release.store
-    paths = {table.name: [*map(store.location, release.tables[table.name].parts)] for table in dataset.tables}
-    return Tables(store.spark, dataset, namespace or dataset.name, paths, loaded=True)
+
+    def paths(table: Table) -> list[str]:
+        return [store.location(part) for part in release.table(table.name).parts]
+
+    return Tables(store.spark, dataset, f"{dataset.name}_{release.number}_{release.tag}", paths, loaded=True)
+
+
+def publish(release: Release) -> Release:
+    """Make a release the current one. If it holds a dataset, its namespace is complete before anyone can find it."""
+    if "dataset" in release.notes:
+        open_release(release).register()
+    return release.store.publish(release)
 
 
 def open_dataset(spark: SparkSession, root: str, dataset: Dataset) -> Tables:

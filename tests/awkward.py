@@ -186,3 +186,23 @@ AWKWARD = {
         (WIDE, 21, None, "2025-01-01 10:00", None),
     ],
 }
+
+# The ledger delivered again: keys gone, new, corrected, contested and settled.
+AWKWARD |= {
+    "later_ledger_accounts": [
+        (1, "Copied ", "current", "2020-01-02"),
+        (2, "Version", "current", "2020-01-01"),
+        (3, "Dormant", "savings", "2020-02-30"),
+        (3, "dormant", "savings", "2020-02-30"),
+        (4, "Still no type", None, "2020-01-01"),
+    ],
+    "later_ledger_merchants": [(1, "Shop", "food"), (2, "Named now", "Food")],
+    "later_ledger_transactions": [
+        *AWKWARD["ledger_transactions"][6:],
+        (1, 2, 1, "-7.25", "debit", ODD_DATES[0], "completed"),
+        (2, 1, None, "-6.26", "debit", ODD_DATES[1], "completed"),
+        (3, 1, 1, "-5.25", "debit", ODD_DATES[2], "failed"),
+        (7, 1, 1, "0.00", "debit", ODD_DATES[6], "completed"),
+        *[(60, 1, None, "4.00", "credit", "2026-01-01", "completed")] * 2,
+    ],
+}

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -19,6 +20,7 @@ from grainwise.datasets import DATASETS
 from grainwise.operators.skew import HOT_KEY_ROWS
 
 TABLES = {dataset.full_name(table): table for dataset in DATASETS for table in dataset.tables}
+LATER_TABLES = {f"later_{name}": table for name, table in TABLES.items() if name.startswith("ledger_")}
 
 # Makes tiny inputs take the paths that large ones do: shuffled joins, split keys and many partitions.
 AS_IF_LARGE = {
@@ -35,7 +37,7 @@ def generated_tables(scale: str) -> str:
 
 def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     """Write tuples as one Parquet file with the extract schema of a table. Money may be given as text."""
-    schema = to_arrow_schema(TABLES[name].extract_schema)
+    schema = to_arrow_schema((TABLES | LATER_TABLES)[name].extract_schema)
     records = [
         {
             field.name: Decimal(value) if pa.types.is_decimal(field.type) and value is not None else value
@@ -48,9 +50,9 @@ def write_rows(path: Path, name: str, rows: Iterable[Sequence]) -> None:
 
 
 def write_extracts(folder: Path, **rows: Iterable[Sequence]) -> str:
-    """Write a delivery of all twelve tables; those not named are empty."""
-    assert set(rows) <= set(TABLES)
-    for name in TABLES:
+    """Write a delivery of all twelve tables, and a later one of the ledger; tables not named are empty."""
+    assert set(rows) <= set(TABLES | LATER_TABLES)
+    for name in TABLES | LATER_TABLES:
         write_rows(folder / f"{name}.parquet", name, rows.get(name, ()))
     return str(folder)
 
@@ -76,7 +78,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def query_duckdb(root: str, statement: str) -> pa.Table:
     """Run SQL over the Parquet extracts under `root`, each a file or a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in TABLES | LATER_TABLES:
             path = Path(root) / f"{name}.parquet"
             source = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
@@ -108,3 +110,15 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -1,13 +1,28 @@
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from grainwise import DeclarationError, ExtractError, IntegrityError, load_dataset, load_datasets, quality, retail
+from grainwise import (
+    DeclarationError,
+    ExtractError,
+    IntegrityError,
+    ledger,
+    load_dataset,
+    load_datasets,
+    open_dataset,
+    quality,
+    retail,
+    use_dataset,
+)
 from grainwise.datasets import CLINIC, LEDGER
+from grainwise.datasets.ledger import TRANSACTIONS
+from grainwise.plans.append import append_checked
 from grainwise.plans.load import LoadRefused, dataset_store
+from grainwise.session import small_frame
 from grainwise.sources.tables import open_release
 from tests.sample import SAMPLE
 from tests.support import assert_same_rows, bag, write_extracts
@@ -98,17 +113,71 @@ def test_an_unfit_value_is_quarantined_with_its_raw_text(loaded):
     assert dict(loaded[1]["clinic"].read("patients").dtypes)["birth_year"] == "int"
 
 
+def published(spark, warehouse, name):
+    """A table or view as a SQL reader finds it who arrives now."""
+    return spark.table(f"{open_dataset(spark, warehouse, LEDGER).namespace}.{name}")
+
+
+def net(spark, warehouse):
+    return str(published(spark, warehouse, "signed_amounts").where("measure = 'net'").first().value)
+
+
 def test_a_reload_undoes_later_changes_and_spares_open_readers(spark, sample, warehouse):
     first = load_dataset(spark, sample, LEDGER, warehouse)
     original = first.read("transactions").collect()
-    spark.sql("INSERT INTO ledger.transactions VALUES (11, 1, NULL, 5.00, 'credit', '2025-07-01', 'completed')")
-    assert str(spark.sql("SELECT value FROM ledger.signed_amounts WHERE measure = 'net'").first()[0]) == "3656.10"
+    added = [(None, 1, None, Decimal(5), "credit", "2025-07-01", "completed")]
+    append_checked(first.store, TRANSACTIONS, small_frame(spark, added, TRANSACTIONS.schema))
+    changed = published(spark, warehouse, "transactions")
+    assert net(spark, warehouse) == "3656.10"
 
     second = load_dataset(spark, sample, LEDGER, warehouse)
-    assert_same_rows(spark.table("ledger.transactions"), original)
-    assert str(spark.sql("SELECT value FROM ledger.signed_amounts WHERE measure = 'net'").first()[0]) == "3651.10"
+    assert_same_rows(published(spark, warehouse, "transactions"), original)
+    assert net(spark, warehouse) == "3651.10"
     assert second.table("transactions").max_key == 10
-    assert open_release(first).delivered("transactions").count() == 11
+    assert (open_release(first).sql("FROM transactions SELECT *").count(), changed.count()) == (10, 11)
+
+
+def test_a_plain_insert_cannot_change_a_release(spark, loaded):
+    row = "(900, 1, NULL, 5.00, 'credit', '2025-07-01', 'completed')"
+    with pytest.raises(AnalysisException, match="view"):
+        open_release(loaded[1]["ledger"]).sql(f"INSERT INTO transactions VALUES {row}")
+
+
+def test_readers_find_a_whole_release_after_each_catalog_statement(spark, sample, tmp_path, warehouse, monkeypatch):
+    load_dataset(spark, sample, LEDGER, warehouse)
+    smaller = write_extracts(tmp_path / "in", **SAMPLE | {"ledger_accounts": SAMPLE["ledger_accounts"][:1]})
+    run, seen, crashes = spark.sql, [], [Crash]
+
+    def sizes():
+        return tuple(published(spark, warehouse, name).count() for name in ("accounts", "transactions_typed"))
+
+    def run_then_read(statement):
+        result = run(statement)
+        if statement.startswith(("CREATE", "DROP", "ALTER")):
+            seen.append(sizes())
+            if ".merchants" in statement and crashes:
+                raise crashes.pop()
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", run_then_read)
+        with pytest.raises(Crash):
+            load_dataset(spark, smaller, LEDGER, warehouse)
+        load_dataset(spark, smaller, LEDGER, warehouse)
+    assert set(seen) == {(3, 10)} and len(seen) > 10
+    assert sizes() == (1, 4)
+
+
+def test_a_session_stays_on_its_release_whatever_else_runs(spark, sample, awkward, loaded, warehouse):
+    load_dataset(spark, sample, LEDGER, warehouse)
+    try:
+        use_dataset(spark, warehouse, "ledger")
+        ledger.signed_amounts(spark, loaded[0])
+        ledger.signed_amounts(spark, awkward)
+        ledger.load_ledger(spark, awkward)
+        assert spark.sql("SELECT * FROM transactions_typed JOIN accounts USING (account_id)").count() == 10
+    finally:
+        spark.catalog.setCurrentDatabase("default")
 
 
 def test_a_refused_load_leaves_the_previous_one_whole(spark, sample, awkward, warehouse):
@@ -118,7 +187,7 @@ def test_a_refused_load_leaves_the_previous_one_whole(spark, sample, awkward, wa
     with pytest.raises(LoadRefused, match="net is 3651.10, expected 3651.11"):
         load_dataset(spark, sample, LEDGER, warehouse, expected={"net": "3651.11"})
     assert dataset_store(spark, warehouse, "ledger").current().number == 1
-    assert spark.table("ledger.transactions_typed").count() == 10
+    assert published(spark, warehouse, "transactions_typed").count() == 10
 
 
 def test_a_restart_goes_on_from_the_tables_already_written(spark, sample, warehouse):
@@ -180,7 +249,7 @@ def test_a_new_dataset_needs_only_a_declaration_and_can_be_loaded_alone(spark, t
     releases = load_datasets(spark, write_library(tmp_path / "in"), warehouse, only="library")
     line = {"library_books": "1", "library_loans": "1", "fees": "2.50", "rejected_rows": "2"}
     assert releases["library"].notes["control_line"] == line
-    assert spark.table("library.fees").collect() == [(1, 2.5)]
+    assert spark.table(f"{open_release(releases['library']).namespace}.fees").collect() == [(1, 2.5)]
     assert [folder.name for folder in Path(warehouse).iterdir()] == ["library"]
     assert quality.relation_profiles(spark, warehouse, only="library").first().joined_rows == 1
     assert quality.check_types(spark, warehouse, only="library").collect() == []

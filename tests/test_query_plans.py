@@ -1,12 +1,14 @@
 """Properties of physical plans that decide how jobs behave on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from grainwise import clinic, ledger, load_dataset, quality, retail
 from grainwise.datasets import RETAIL
-from tests.support import settings
+from grainwise.plans import screening
+from tests.support import jobs_run_by, settings
 
 UNABRIDGED_AND_SHUFFLED = {"spark.sql.maxMetadataStringLength": "999", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -67,3 +69,24 @@ def test_fanout_is_measured_without_joining(plan, job):
 def test_top_rows_are_chosen_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit.*Partial", plan(retail.top_products_per_category))
     assert "TakeOrderedAndProject" in plan(retail.revenue_ranking_page)
+
+
+def test_keys_are_checked_without_shuffling_whole_rows(plan):
+    assert "Exchange" not in plan(quality.check_primary_keys)
+
+
+def test_orphans_are_found_without_jobs_before_the_query(spark, awkward, as_if_large):
+    assert jobs_run_by(spark, lambda: quality.check_foreign_keys(spark, awkward)) == 0
+
+
+def test_each_table_is_sampled_once_for_all_its_joins(spark, awkward, as_if_large):
+    tables_with_foreign_keys, jobs_per_sample = 3, 4
+    jobs = jobs_run_by(spark, lambda: retail.wide_order_lines(spark, awkward))
+    assert jobs <= tables_with_foreign_keys * jobs_per_sample
+
+
+def test_a_load_screens_each_table_once(spark, sample, monkeypatch):
+    screened, screen = [], screening.screen
+    monkeypatch.setattr(screening, "screen", lambda *given: screened.append(given[1]) or screen(*given))
+    load_dataset(spark, sample, RETAIL)
+    assert Counter(screened) == Counter(RETAIL.tables)

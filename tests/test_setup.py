@@ -11,7 +11,8 @@ import pytest
 from grainwise import Control, Dataset, DeclarationError, Field, Measure, Table, View
 from grainwise.cli import main
 from grainwise.datasets import DATASETS
-from grainwise.session import CHECKPOINT_DIR, for_each, materialize, scratch_folder
+from grainwise.plans.load import published_load
+from grainwise.session import CHECKPOINT_DIR, discard, for_each, materialize, scratch_folder
 
 KEY = Field("id", "bigint")
 PLAIN = Table("plain", "One row.", (KEY,))
@@ -46,6 +47,15 @@ def test_scratch_files_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_only_materialized_results_can_be_discarded(spark):
+    stored = materialize(spark.range(5))
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    discard(spark.read.parquet(str(folder)))
+    assert stored.count() == 5
+    discard(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
@@ -67,9 +77,15 @@ def test_load_then_query_from_the_command_line(spark, sample, warehouse, tmp_pat
     assert main(["sql", warehouse, "ledger", "SELECT value FROM signed_amounts"]) == 0
     assert "5548.90" in capsys.readouterr().out
     batch = tmp_path / "merchants.csv"
-    batch.write_text("merchant_id,merchant_name,category\n4,Again,food\n")
+    batch.write_text("merchant_id,merchant_name,category\n4,Again,food\n,New,food\n")
     assert main(["append", warehouse, "ledger", "merchants", str(batch)]) == 0
-    assert "duplicate_key" in capsys.readouterr().out
+    assert sorted(re.findall("duplicate_key|inserted", capsys.readouterr().out)) == ["duplicate_key", "inserted"]
+    assert main(["sql", warehouse, "ledger", "SELECT merchant_name FROM merchants WHERE merchant_id = 5"]) == 0
+    assert "New" in capsys.readouterr().out
+    assert main(["unused", f"{warehouse}/ledger"]) == 0
+    unused, release = tuple(capsys.readouterr().out.splitlines()), published_load(spark, warehouse, "ledger")
+    in_use = [release.store.location(part) for table in release.tables.values() for part in table.parts]
+    assert unused and not any(folder.startswith(unused) for folder in in_use)
     assert main(["describe", warehouse, "ledger"]) == 0
     assert "One bank account" in capsys.readouterr().out
     assert main(["run", "account_balances", warehouse, "--out", str(tmp_path / "balances")]) == 0

@@ -1,20 +1,24 @@
 """Publishing, archiving and appending."""
 
+from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from grainwise import IntegrityError, PublishError, clinic, load_dataset, open_dataset, retail
+from grainwise import IntegrityError, PublishError, clinic, files, load_dataset, open_dataset, retail
 from grainwise.datasets.ledger import LEDGER, MERCHANTS, TRANSACTIONS
-from grainwise.datasets.retail import CATEGORIES, RETAIL
+from grainwise.datasets.retail import CATEGORIES, ORDER_ITEMS, RETAIL
 from grainwise.plans.append import append_checked, append_with_keys
 from grainwise.plans.archive import write_tables
+from grainwise.plans.lookups import rows_of_parents
 from grainwise.session import small_frame
 from grainwise.sources.store import Store
 from grainwise.sources.tables import open_extracts
 from tests.awkward import AWKWARD
-from tests.support import bag, generated_tables, write_extracts
+from tests.support import assert_same_rows, bag, generated_tables, write_extracts
 
 
 def file_states(folder):
@@ -36,14 +40,24 @@ def test_written_rows_are_invisible_until_published(spark, warehouse):
         store.current().read("numbers")
 
 
-def test_only_folders_of_superseded_releases_are_unused(spark, sample, warehouse):
-    first = clinic.load_typed_patients(spark, sample, warehouse)
-    clinic.load_typed_patients(spark, sample, warehouse)
+def test_only_folders_of_superseded_releases_are_unused(spark, awkward, warehouse):
+    first = clinic.load_typed_patients(spark, awkward, warehouse)
+    clinic.load_typed_patients(spark, awkward, warehouse)
     [unused] = Store(spark, warehouse).unused_folders()
     assert all(Path(unused).name in file for file in first.inputFiles())
     assert Store(spark, warehouse).unused_folders(keep=2) == []
 
 
+def test_the_current_release_is_found_with_a_few_probes(spark, warehouse, monkeypatch):
+    store = Store(spark, warehouse)
+    for number in range(1, 101):
+        assert store.current().update_with({}).number == number
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *given: probes.append(given) or exists(*given))
+    assert store.current().number == 100 and len(probes) == 3
+    assert Store(spark, warehouse).current().number == 100 and len(probes) < 35
+
+
 def test_the_dictionary_describes_the_latest_copy(spark, sample, awkward, warehouse):
     retail.archive_retail(spark, sample, warehouse)
     entries = {row[:2]: row for row in retail.archive_retail(spark, awkward, warehouse).collect()}
@@ -58,9 +72,9 @@ def test_the_dictionary_describes_the_latest_copy(spark, sample, awkward, wareho
 
 def test_the_lookup_layout_clusters_files_by_foreign_key(spark, warehouse, as_if_large):
     retail.archive_retail(spark, generated_tables("sf0.001"), warehouse, for_lookups=True)
-    files = sorted(file_states(f"{warehouse}/data/order_items"))
-    orders = [key for file in files for key in pq.read_table(file)["order_id"].drop_null().to_pylist()]
-    assert len(files) > 1 and orders == sorted(orders)
+    written = sorted(file_states(f"{warehouse}/data/order_items"))
+    orders = [key for file in written for key in pq.read_table(file)["order_id"].drop_null().to_pylist()]
+    assert len(written) > 1 and orders == sorted(orders)
 
 
 def test_typed_and_quarantined_rows_together_are_the_input(spark, awkward, warehouse):
@@ -91,7 +105,7 @@ def test_a_checked_append_inserts_good_rows_once(spark, sample, warehouse, tmp_p
     assert outcomes() == {10: "duplicate_key", 11: "inserted", 12: "orphan", 13: "missing_value"}
     assert outcomes()[11] == "duplicate_key"
     assert before.items() <= file_states(warehouse).items()
-    assert store.current().read("transactions_quarantine").count() == 7
+    assert store.current().read("transactions_quarantine").count() == 4
     assert open_dataset(spark, warehouse, LEDGER).view("transactions_typed").count() == 11
 
 
@@ -118,3 +132,50 @@ def test_keys_go_on_from_the_last_one_assigned(spark, warehouse, stored, first):
         release = append_with_keys(store, MERCHANTS, new_rows, ["merchant_name"])
     added = [(key, name, "x") for key, name in enumerate(["a", "b", None, "c"], start=first)]
     assert bag(release.read("merchants")) == bag(stored + added)
+
+
+def test_one_insert_checks_rows_and_numbers_those_without_a_key(spark, sample, warehouse):
+    first = load_dataset(spark, sample, LEDGER, warehouse, for_lookups=True)
+
+    def insert(*rows):
+        full = [(key, account, 4, Decimal(amount), "credit", "", "completed") for key, account, amount in rows]
+        outcomes = append_checked(first.store, TRANSACTIONS, small_frame(spark, full, TRANSACTIONS.schema))
+        return {int(row.amount): (row.transaction_id, row.outcome) for row in outcomes.collect()}
+
+    without_key = [(None, 1, 1), (None, 1, 1), (None, 999, 2), (None, None, 3), (None, 2, 6)]
+    assert insert(*without_key, (20, 1, 4), (10, 1, 5)) == {
+        1: (21, "inserted"),
+        2: (None, "orphan"),
+        3: (None, "missing_value"),
+        4: (20, "inserted"),
+        5: (10, "duplicate_key"),
+        6: (22, "inserted"),
+    }
+    assert insert((None, 3, 7), (22, 1, 8)) == {7: (23, "inserted"), 8: (22, "duplicate_key")}
+    at_merchant = rows_of_parents(first.store.current(), TRANSACTIONS, "merchant_id", [4])
+    assert sorted(row.transaction_id for row in at_merchant.collect()) == [3, 20, 21, 22, 23]
+    assert first.store.release(1).read("transactions").count() == 10
+    with pytest.raises(PublishError, match="checked load"):
+        append_with_keys(first.store, TRANSACTIONS, at_merchant, ["amount"])
+
+
+def test_a_load_for_lookups_keeps_each_parents_rows_together(spark, warehouse, as_if_large):
+    release = load_dataset(spark, generated_tables("sf0.001"), RETAIL, warehouse, for_lookups=True)
+    line = release.read("order_items").first()
+    for column in ("order_id", "product_id"):
+        found = rows_of_parents(release, ORDER_ITEMS, column, [line[column]])
+        assert_same_rows(found, release.read("order_items").where(f"{column} = {line[column]}"))
+        per_file = spark.read.parquet(*map(unquote, found.inputFiles())).groupBy("_metadata.file_name")
+        spans = sorted(row[1:] for row in per_file.agg(F.min(column), F.max(column)).collect())
+        assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:], strict=False))
+    asked = retail.look_up_children(spark, warehouse, {"order_id": [line.order_id]})
+    assert ("retail_order_items", "order_id", line.order_item_id, line.order_id) in asked.collect()
+    assert release.store.current().number == 1
+
+
+def test_an_extract_holds_what_its_orders_refer_to_and_extracting_again_changes_nothing(spark, awkward, tmp_path):
+    listed = retail.extract_orders(spark, awkward, "2025-12-2", str(tmp_path)).collect()
+    for name, keys in (("orders", {20, 21, 22}), ("categories", {*range(1, 12), *range(20, 26), *range(30, 34)})):
+        assert {row.row_key for row in listed if row.table_name == f"retail_{name}"} == keys
+    assert {row[:2] for row in listed if row.orphan} == {("retail_orders", 22), ("retail_categories", 20)}
+    assert_same_rows(retail.extract_orders(spark, str(tmp_path), "2025-12-2"), listed)

@@ -4,18 +4,18 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from grainwise import ExtractError, IntegrityError, load_dataset
-from grainwise.datasets.ledger import LEDGER
-from grainwise.datasets.retail import CATEGORIES, PRODUCTS
+from grainwise import ExtractError, IntegrityError
+from grainwise.datasets.retail import CATEGORIES, PRODUCTS, RETAIL
 from grainwise.plans.typed_load import load_typed
-from grainwise.sources import records
+from grainwise.sources import script_blocks
 from grainwise.sources.csv_files import read_csv
+from grainwise.sources.extracts import read_extract
 from grainwise.sources.insert_scripts import read_insert_scripts
 from grainwise.sources.store import Store
 from tests.awkward import ODD_TEXTS
-from tests.sample import SAMPLE
-from tests.support import AS_IF_LARGE, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, jobs_run_by, settings
 
 HEAD = "INSERT INTO categories (category_id, category_name, parent_category_id) VALUES"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
@@ -49,7 +49,7 @@ def load_script(spark, path):
 
 
 @small_and_large
-def test_csv_keeps_odd_text_when_files_are_cut_anywhere(spark, tmp_path, session):
+def test_csv_keeps_odd_text(spark, tmp_path, session):
     texts = made_up_texts(random.Random(len(session)), ['"', '""', "\n", "\n\n", "\r", ",", " ", "\\", "\0", "#", "é"])
     fields = ["" if text is None else '"' + text.replace('"', '""') + '"' for text in texts]
     lines = ["category_name,parent_category_id,note,category_id", ' 5" disk ,,,-1', "#1,,,-2"]
@@ -64,7 +64,7 @@ def test_csv_keeps_odd_text_when_files_are_cut_anywhere(spark, tmp_path, session
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, newline):
     lines = ["1,a,1,-3.105,1", '2,b,1,"3,10",1', "3,c,1,99999999.995,1", "4,d,1,1.00", "5,e,1,1.00,1,9", "6,f,1,,1"]
-    lines += ["", '7,"g"h,1,1.00,1', '8,i,1,1.00,"1']
+    lines += ["", '8,"never closed,1,1.00,1']
     path = write(tmp_path / "a.csv", newline.join([",".join(PRODUCTS.columns), *lines, ""]))
     release = load_typed(Store(spark), PRODUCTS, read_csv(spark, path, PRODUCTS))
     assert dict(release.read("products").select("product_id", "unit_price").collect()) == {1: Decimal("-3.11"), 6: None}
@@ -74,7 +74,6 @@ def test_unfit_csv_records_are_quarantined_with_their_text(spark, tmp_path, newl
         3: "unfit_value",
         4: "malformed_record",
         5: "malformed_record",
-        7: "malformed_record",
         8: "malformed_record",
     }
     assert "3,10" in refused[2].reject_record
@@ -87,26 +86,47 @@ def test_a_csv_header_must_have_every_declared_column(spark, tmp_path):
 
 
 def test_csv_files_with_different_headers_fail_instead_of_swapping_columns(spark, tmp_path):
-    write(tmp_path / "a.csv", "category_id,category_name,parent_category_id\n1,a,2\n")
-    write(tmp_path / "b.csv", "parent_category_id,category_name,category_id\n1,a,2\n")
-    with pytest.raises(ExtractError, match="does not have the header"):
-        read_csv(spark, str(tmp_path), CATEGORIES)
+    write(tmp_path / "all.csv" / "a.csv", "category_id,category_name,parent_category_id\n1,a,2\n")
+    write(tmp_path / "all.csv" / "b.csv", "parent_category_id,category_name,category_id\n1,a,2\n")
+    with pytest.raises(ExtractError, match="headers differ"):
+        read_extract(spark, str(tmp_path / "all.csv"), RETAIL, CATEGORIES)
 
 
-def test_an_open_quote_does_not_swallow_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 100)
-    path = write(tmp_path / "a.csv", 'category_id,category_name,parent_category_id\n1,"open,\n' + "2,b,\n" * 50)
-    with pytest.raises(ExtractError, match="is a quote left open"):
-        read_csv(spark, path, CATEGORIES)
+@pytest.mark.parametrize("records", ['1,"g"h,\n', '1,"open,\n' + "2,b,\n" * 50 + '3,"c",\n'])
+def test_a_stray_quote_fails_instead_of_swallowing_records(spark, tmp_path, records):
+    path = write(tmp_path / "a.csv", "category_id,category_name,parent_category_id\n" + records)
+    with pytest.raises(ExtractError, match="stray quote"):
+        read_extract(spark, path, RETAIL, CATEGORIES)
 
 
-@small_and_large
-def test_scripts_round_trip_when_files_are_cut_anywhere(spark, tmp_path, session):
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize("first_ending", ["\n", "\r\n"])
+def test_csv_records_end_either_way_and_only_the_first_is_the_header(spark, tmp_path, first_ending, line_breaks):
+    header = "category_id,parent_category_id,category_name"
+    text = f'{header}{first_ending}1,,a\r\n2,,b\n3,,"c"\r\n4,,\r\n5,,""\r\n{header}\n6,, d \r\n'
+    raw = read_csv(spark, write(tmp_path / "a.csv", text), CATEGORIES, line_breaks=line_breaks)
+    release = load_typed(Store(spark), CATEGORIES, raw)
+    names = ["a", "b", "c", None, "", " d "]
+    assert_same_rows(release.read("categories"), [(key, name, None) for key, name in enumerate(names, start=1)])
+    assert [row.reject_reason for row in release.read("categories_quarantine").collect()] == ["unfit_value"]
+
+
+def test_a_quoted_line_break_adds_no_jobs(spark, tmp_path):
+    def jobs(name):
+        path = write(tmp_path / f"{len(name)}.csv", f"{','.join(CATEGORIES.columns)}\n1,{name},\n")
+        return jobs_run_by(spark, lambda: read_csv(spark, path, CATEGORIES).collect())
+
+    assert jobs('"two\nlines"') == jobs("one") <= 3
+
+
+@pytest.mark.parametrize(("session", "pieces"), [({}, 1), (AS_IF_LARGE, 7)], ids=["small", "as if large"])
+def test_scripts_round_trip_when_files_are_cut_anywhere(spark, tmp_path, monkeypatch, session, pieces):
+    monkeypatch.setattr(script_blocks, "BLOCK_PIECES", pieces)
     chance = random.Random(len(session))
-    fragments = ["'", "''", ";\n", ";", "--", "\n", "),(", "\\", " NULL ", HEAD, "é"]
+    fragments = ["'", "''", ";\n", ";", "--", "$$", "((", "\n", "),(", "\\", " NULL ", HEAD, "é"]
     texts = made_up_texts(chance, fragments)
     rows = [(key, text, chance.choice([None, -key])) for key, text in enumerate(texts)]
-    comments = ["", "", "-- plain\n", "-- it's;\n", "-- 'a' ; 'b';\n", "--\n"]
+    comments = ["", "", "-- plain\n", "-- it's;\n", "-- 'a' ; 'b';\n", "--\n", "-- (1, 'x), ($$\n"]
     for number in range(2):
         own = rows[number::2]
         statements = [
@@ -142,11 +162,18 @@ def test_nothing_unreadable_passes_silently(spark, tmp_path):
         f"{HEAD} (1, bare, NULL);",
         f"{HEAD} (1, 'no' 'comma', NULL);",
         f"{HEAD} (1, 'a', NULL) (2, 'b', NULL);",
-        f"{HEAD} (1, 'unclosed, NULL);\n",
+        f"{HEAD} (1, 1.2.3e, NULL);",
+        f"{HEAD} (1, ..., NULL);",
+        f"{HEAD} (1, +, NULL);",
+        f"{HEAD} (1, 2025-02-10, NULL);",
+        f"{HEAD} (1, $$a$$, NULL);",
+        f"{HEAD} (1, 'a', NULL),;",
+        f"{HEAD};",
+        "INSERT INTO categories (category_id, category_name);",
+        "INSERT INTO categories VALUES (1, 'a', NULL);",
         f"{HEAD} (1, 'cut off', NU",
         f"{HEAD} (1.5, 'fraction', NULL);",
         f"{HEAD} (99999999999999999999, 'too wide', NULL);",
-        "INSERT INTO categories (category_id) VALUES (1);",
         "INSERT INTO categories (category_id, category_name, colour) VALUES (1, 'a', 'red');",
         "INSERT INTO categories (category_id, category_name, category_id) VALUES (1, 'a', 1);",
         "INSERT INTO other (category_id, category_name) VALUES (1, 'a');",
@@ -158,17 +185,13 @@ def test_nothing_unreadable_passes_silently(spark, tmp_path):
         load_script(spark, str(tmp_path))
 
 
-def test_rows_in_an_unknown_form_do_not_vanish_from_a_dump(spark, tmp_path):
-    dump = f"SELECT 'INTO categories';\n/* note */ {HEAD} (1, 'a', NULL);\nCOPY public.categories FROM stdin;\n"
-    raw = read_insert_scripts(spark, write(tmp_path / "a.sql", dump), CATEGORIES, skip_others=True)
-    with pytest.raises(IntegrityError, match="^2 records do not fit"):
-        load_typed(Store(spark), CATEGORIES, raw, strict=True)
+def test_a_quote_that_is_never_closed_fails_the_script(spark, tmp_path):
+    with pytest.raises(ExtractError, match="ends inside"):
+        load_script(spark, write(tmp_path / "a.sql", f"{HEAD} (1, 'unclosed, NULL);\n"))
 
 
-def test_a_whole_dump_loads_as_a_dataset(spark, tmp_path):
-    dump = "DROP TABLE IF EXISTS accounts CASCADE;\nCOMMENT ON TABLE accounts IS 'it''s; fine';\n"
-    for table in LEDGER.tables:
-        values = ",  -- another row\n".join(map(as_tuple, SAMPLE[LEDGER.full_name(table)]))
-        dump += f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n{values};\n"
-    write(tmp_path / "ledger.sql", dump + "DO $$\nBEGIN\n    RAISE NOTICE 'done';\nEND $$;\n")
-    load_dataset(spark, str(tmp_path), LEDGER, strict=True, expected={"ledger_transactions": 10, "net": "3651.10"})
+def test_one_statement_on_one_line_is_read_by_several_tasks(spark, tmp_path, as_if_large):
+    path = write(tmp_path / "a.sql", f"{HEAD} {','.join(as_tuple((key, 'name', 0)) for key in range(200_000))};")
+    raw = read_insert_scripts(spark, path, CATEGORIES).where("_malformed IS NULL")
+    per_task = [row["count"] for row in raw.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200_000 and max(per_task) < 100_000

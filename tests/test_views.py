@@ -3,10 +3,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from grainwise import ExtractError, PublishError, View, clinic, ledger, load_dataset, open_dataset, retail
-from grainwise.datasets import LEDGER, RETAIL
+from grainwise import DeclarationError, ExtractError, View, clinic, ledger, load_dataset, open_dataset, retail
+from grainwise.datasets import CLINIC, LEDGER, RETAIL
 from grainwise.plans import run_sql
-from grainwise.sources.tables import open_release
 from tests.sample import SAMPLE
 from tests.support import write_rows
 
@@ -14,16 +13,19 @@ from tests.support import write_rows
 def test_views_are_named_commented_and_kept_apart_by_dataset(spark, sample):
     retail.order_fanout(spark, sample)
     clinic.appointment_fanout(spark, sample)
-    for namespace, joined_rows in (("retail_raw", 15), ("clinic_raw", 14)):
+    for dataset, joined_rows in ((RETAIL, 15), (CLINIC, 14)):
+        namespace = open_dataset(spark, sample, dataset).namespace
         view = spark.catalog.getTable(f"{namespace}.fanout")
         assert view.tableType == "VIEW" and "inflates" in view.description
         assert spark.sql(f"SELECT max(value) FROM {namespace}.fanout").first()[0] == joined_rows
 
 
 def test_tables_carry_their_grain_and_column_comments(spark, sample):
-    open_dataset(spark, sample, RETAIL).register()
-    assert spark.catalog.getTable("retail_raw.products").description == RETAIL.table("products").grain
-    comments = {column.name: column.description for column in spark.catalog.listColumns("retail_raw.products")}
+    tables = open_dataset(spark, sample, RETAIL)
+    tables.register()
+    products = f"{tables.namespace}.products"
+    assert spark.catalog.getTable(products).description == RETAIL.table("products").grain
+    comments = {column.name: column.description for column in spark.catalog.listColumns(products)}
     assert "Today's catalogue price" in comments["unit_price"]
 
 
@@ -33,8 +35,11 @@ def test_views_follow_their_base_tables(spark, tmp_path):
     write_rows(lines / "1.parquet", "retail_order_items", [(1, 1, 1, 1, "1.00")])
     assert retail.customer_revenue(spark, str(tmp_path)).collect() == [(1, 1)]
     write_rows(lines / "2.parquet", "retail_order_items", [(1, 1, 1, 1, "1.00"), (2, 2, 1, 2, "2.00")])
-    spark.catalog.refreshTable("retail_raw.order_items")
-    assert spark.table("retail_raw.customer_revenue").collect() == [(1, 5)]
+    namespace = open_dataset(spark, str(tmp_path), RETAIL).namespace
+    spark.catalog.refreshTable(f"{namespace}.order_items")
+    assert spark.table(f"{namespace}.customer_revenue").collect() == [(1, 5)]
+    write_rows(lines / "3.parquet", "retail_order_items", [(3, 2, 1, 1, "2.00")])
+    assert retail.customer_revenue(spark, str(tmp_path)).collect() == [(1, 7)]
 
 
 def test_a_new_view_builds_on_declared_ones_and_can_be_replaced(spark, sample):
@@ -42,7 +47,7 @@ def test_a_new_view_builds_on_declared_ones_and_can_be_replaced(spark, sample):
     for aggregate, revenue in (("max", "2752.30"), ("min", "39.90")):
         query = f"SELECT {aggregate}(revenue) AS r FROM {{customer_revenue}}"
         tables.view(View("extreme", "One customer's revenue.", query))
-        assert spark.table("retail_raw.extreme").first().r == Decimal(revenue)
+        assert spark.table(f"{tables.namespace}.extreme").first().r == Decimal(revenue)
 
 
 @pytest.mark.parametrize("typed", [retail.orders_typed, ledger.transactions_typed, clinic.appointments_typed])
@@ -70,9 +75,13 @@ def test_a_view_over_a_wrong_folder_fails_instead_of_being_empty(spark, tmp_path
         retail.customer_revenue(spark, str(tmp_path))
 
 
-def test_a_managed_table_of_the_same_name_is_never_dropped(spark, sample):
-    spark.sql("CREATE DATABASE taken")
-    spark.range(3).write.saveAsTable("taken.accounts")
-    with pytest.raises(PublishError, match="taken.accounts"):
-        open_release(load_dataset(spark, sample, LEDGER), "taken").register()
-    assert spark.table("taken.accounts").count() == 3
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, sample, warehouse):
+    spark.sql("CREATE DATABASE ledger")
+    spark.range(7).write.saveAsTable("ledger.accounts")
+    load_dataset(spark, sample, LEDGER, warehouse)
+    assert spark.table("ledger.accounts").count() == 7
+
+
+def test_a_new_view_cannot_take_a_declared_name(spark, sample):
+    with pytest.raises(DeclarationError, match="already declares 'orders'"):
+        open_dataset(spark, sample, RETAIL).view(View("orders", "Not the orders.", "SELECT * FROM {customers}"))
