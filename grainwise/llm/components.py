@@ -6,22 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainwise.operators.joins import lookup
-from grainwise.session import materialize_measuring
+from grainwise.session import discard, materialize_measuring
 
 _LINKS_PER_FILE = 1_000_000
 
 
-def row_identity() -> Column:
-    """What tells documents apart and puts them in order: the `doc_id`, nulls last, then a hash of the `text`.
-
-    Rows that agree in both are the same document, delivered more than once.
-    """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id"),
-        F.hash(F.coalesce("text", F.lit(""))).alias("version"),
-    )
-
-
 def _ordered(one: Column, other: Column) -> list[Column]:
     return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
@@ -36,8 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = (links[name] for name in links.columns)
     links = links.where(one != other).select(*_ordered(one, other)).distinct()
-    links, count = materialize_measuring(links, F.count("*"))
-    moved = count > 0
+    stored, count = materialize_measuring(links, F.count("*"))
+    links, moved = stored, count > 0
     while moved:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
         ends = lookup(links, parents, "node")
@@ -53,11 +42,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             .coalesce(1 + count // _LINKS_PER_FILE)
         )
         following, (count, moved) = materialize_measuring(following, F.struct(F.count("*"), F.max("moved")))
-        links = following.where(F.col("node") != F.col("root")).select("node", "root")
+        discard(stored)
+        stored, links = following, following.where(F.col("node") != F.col("root")).select("node", "root")
     return links
 
 
-def with_root(rows: DataFrame, components: DataFrame, node: str, name: str, probe: DataFrame | None = None) -> DataFrame:
+def with_root(
+    rows: DataFrame, components: DataFrame, node: str, name: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Add, as `name`, the root of each row's `node`, which is the node itself if `components` lacks it."""
     rooted = lookup(rows, components.toDF(node, name), node, "left", probe=probe)
     return rooted.withColumn(name, F.coalesce(name, node))

@@ -18,14 +18,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from grainwise.llm.components import row_identity
-from grainwise.llm.sieve import sift
+from grainwise.llm.identity import DOCUMENT_FIELD, document, wrapped
 from grainwise.llm.tasks import Columns, bounds_of, map_texts, places_in_runs, portions, texts_of
 from grainwise.llm.words import Words, plain_words
 from grainwise.operators.joins import lookup
+from grainwise.operators.sieve import sift
 from grainwise.session import materialize, small_frame
 
 # Votes are counted in single bytes.
@@ -35,7 +36,7 @@ _BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 13
 _COMPARED_AT_ONCE = 1 << 18
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_MATCHES = "document struct<id: bigint, version: int>, item_id bigint, similarity double"
+_MATCHES = f"{DOCUMENT_FIELD}, item_id bigint, similarity double"
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,8 @@ class Matching:
         shingle_words: the length of a shingle. An item with fewer words has none and matches nothing.
         min_similarity: the least weighted Jaccard similarity of the two multisets of shingles. A shingle
             weighs as much as its words have bytes, so a run of short, common words proves little.
+        min_line_words: a line of an item that has this many words is also searched for on its own. A question
+            is often quoted without its answer, and line dedup may have cut the middle out of a copy.
         radius: the most bits in which the fingerprints of two windows may differ.
         block_chars: how much benchmark text is indexed and broadcast at once. A larger benchmark takes
             one pass over the documents for each block, with the same result.
@@ -53,6 +56,7 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    min_line_words: int = 8
     radius: int = 7
     block_chars: int = 4_000_000
 
@@ -105,7 +109,7 @@ class HammingIndex:
         return keys
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of queries and of the stored fingerprints near them. A pair comes once for each block that finds it."""
+        """Numbers of queries and of stored fingerprints near them, once for each block that finds the pair."""
         keys = self._keys(queries)
         asking = np.flatnonzero(self._is_used.take(keys))
         keys = keys[asking]
@@ -114,7 +118,8 @@ class HammingIndex:
         for part in portions(sizes, _COMPARED_AT_ONCE):
             runs, places = places_in_runs(sizes[part])
             numbers, stored = (asking[part] // _BLOCKS).take(runs), self._members.take(firsts[part].take(runs) + places)
-            near = np.flatnonzero(np.bitwise_count(queries.take(numbers) ^ self._fingerprints.take(stored)) <= self._radius)
+            distances = np.bitwise_count(queries.take(numbers) ^ self._fingerprints.take(stored))
+            near = np.flatnonzero(distances <= self._radius)
             if len(near):
                 yield numbers[near], stored[near]
 
@@ -148,11 +153,20 @@ def _similarities(one: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> np.
 
 
 class ItemIndex:
-    """The windows of a block of benchmark items, with one `HammingIndex` for each window size."""
+    """The windows of a block of benchmark items, with one `HammingIndex` for each window size.
+
+    Within the index, each long line of an item is one more item.
+    """
 
     def __init__(self, texts: Sequence[str], matching: Matching) -> None:
         self._matching = matching
-        self._words = words = plain_words(pa.array(texts, pa.string()))
+        whole = pa.array(texts, pa.string())
+        lines = pc.split_pattern(whole, "\n")
+        owners = lines.value_parent_indices().to_numpy()
+        is_long = plain_words(lines.flatten()).counts >= matching.min_line_words
+        searched = is_long & (lines.value_lengths().to_numpy()[owners] > 1)
+        self._owners = np.concatenate([np.arange(len(whole)), owners[searched]])
+        self._words = words = plain_words(pa.concat_arrays([whole, lines.flatten().filter(searched)]))
         self._shingles = _Shingles(words, matching.shingle_words)
         windows = defaultdict(list)
         for item, (start, stop) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
@@ -188,10 +202,10 @@ class ItemIndex:
         for aligned in self._candidates(words):
             rows, items, starts = aligned.T
             firsts, lasts = self._words.bounds[items], self._words.bounds[items + 1]
-            passages = np.maximum(starts, words.bounds[rows]), np.minimum(starts + lasts - firsts, words.bounds[rows + 1])
+            passages = np.clip([starts, starts + lasts - firsts], words.bounds[rows], words.bounds[rows + 1])
             similarities = _similarities(self._shingles.of_spans(firsts, lasts), shingles.of_spans(*passages))
             for hit in np.flatnonzero(similarities >= self._matching.min_similarity):
-                pair = int(rows[hit]), int(items[hit])
+                pair = int(rows[hit]), int(self._owners[items[hit]])
                 best[pair] = max(float(similarities[hit]), best.get(pair, 0))
         return best
 
@@ -225,7 +239,7 @@ def _matches_in_block(texts: DataFrame, items: list[Row], matching: Matching) ->
 
 
 def _best_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    texts = texts_of(docs, row_identity().alias("document"))
+    texts = texts_of(docs, document())
     blocks = (_matches_in_block(texts, items, matching) for items in _item_blocks(benchmark, matching.block_chars))
     matches = reduce(DataFrame.union, blocks, small_frame(docs.sparkSession, [], _MATCHES)).distinct()
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "item_id", "similarity"))
@@ -243,7 +257,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
         `doc_id`, `contaminated`, `n_items`, and the `item_id` and `similarity` of the closest item (ties to
         the smaller id), which are null for a clean document.
     """
-    rows = docs.select("doc_id", row_identity().alias("document"))
+    rows = docs.select("doc_id", document())
     return lookup(rows, _best_matches(docs, benchmark, matching), "document", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -256,5 +270,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCHING) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_contamination` finds clean."""
     contaminated = _best_matches(docs, benchmark, matching).select("document")
-    suspects, clean = sift(docs.select(row_identity().alias("document"), F.struct("*").alias("row")), contaminated, "document")
+    suspects, clean = sift(wrapped(docs), contaminated, "document")
     return clean.unionByName(suspects.join(contaminated, "document", "left_anti")).select("row.*")

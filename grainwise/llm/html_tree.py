@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -65,7 +66,7 @@ class Page:
     controls and inline elements for which `is_hidden(attributes)` holds leave no text.
     """
 
-    def __init__(self, html: str, is_hidden=lambda attributes: False) -> None:
+    def __init__(self, html: str, is_hidden: Callable[[str], bool]) -> None:
         self.blocks: list[str] = []
         self.linked: list[int] = []
         self.subtrees: list[Subtree] = []

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from grainwise.llm.components import row_identity, with_root
+from grainwise.llm.components import with_root
 from grainwise.llm.hamming import connected_groups, segment_masks, signed
+from grainwise.llm.identity import DOCUMENT_FIELD, document, wrapped
 from grainwise.llm.tasks import Columns, map_texts, texts_of
 from grainwise.operators.joins import lookup
+from grainwise.operators.sieve import sift
 from grainwise.session import materialize, materialize_measuring
 
 SEED = 42
@@ -86,8 +88,9 @@ def _probes(fingerprints: DataFrame, segments: int, radius: int) -> DataFrame:
     # Of two segment values in each other's ball, only the greater needs to look for the smaller.
     return (
         fingerprints.selectExpr("fingerprint", f"inline(array({steps}))")
-        .where("((fingerprint ^ flips) & mask) <= (fingerprint & mask)")
-        .selectExpr("(fingerprint ^ flips) & mask AS bucket", "fingerprint AS node", "fingerprint", "flips = 0 AS stored")
+        .withColumn("bucket", F.expr("(fingerprint ^ flips) & mask"))
+        .where("bucket <= (fingerprint & mask)")
+        .selectExpr("bucket", "fingerprint AS node", "fingerprint", "flips = 0 AS stored")
     )
 
 
@@ -97,17 +100,18 @@ def group_fingerprints(fingerprints: DataFrame, radius: int, segments: int | Non
     return connected_groups(_probes(different, segments or segments_for(count, radius), radius), radius)
 
 
-def _with_firsts(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint and `group`, and each group's `first` document."""
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """Every row's `document` and `fingerprint`, with the `first` document and the `component_id` of its group."""
 
     def fingerprints(batch: pa.RecordBatch) -> Columns:
         values = [simhash(text, shingle_words) for text in batch["text"].cast(pa.large_binary()).to_pylist()]
-        return batch["doc_id"], batch["identity"], np.array(values, np.uint64).view(np.int64)
+        return batch["doc_id"], batch["document"], np.array(values, np.uint64).view(np.int64)
 
-    schema = "doc_id bigint, identity struct<id: bigint, version: int>, fingerprint bigint"
-    prints = materialize(map_texts(texts_of(docs, row_identity().alias("identity")), fingerprints, schema))
+    schema = f"doc_id bigint, {DOCUMENT_FIELD}, fingerprint bigint"
+    prints = materialize(map_texts(texts_of(docs, document()), fingerprints, schema))
     grouped = with_root(prints, group_fingerprints(prints, radius), "fingerprint", "group")
-    return grouped, grouped.groupBy("group").agg(F.min("identity").alias("first"), F.min("doc_id").alias("component_id"))
+    firsts = grouped.groupBy("group").agg(F.min("document").alias("first"), F.min("doc_id").alias("component_id"))
+    return lookup(grouped, firsts, "group")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -117,16 +121,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     `doc_id` that can be reached over links, and null if all of those are null. Null text counts as empty,
     and all texts without words fall into one group. Repeated rows give repeated results.
     """
-    grouped, firsts = _with_firsts(docs, shingle_words, radius)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return lookup(grouped, firsts.drop("first"), "group").select("doc_id", digits, "component_id")
+    return _grouped(docs, shingle_words, radius).select("doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """One row of `docs`, with all its columns, for each of the `near_duplicate_groups`.
 
     It is the row with the smallest `doc_id`, a null counting as the greatest. Of repeated rows one stays.
+    The texts of documents that plainly stay are not shuffled.
     """
-    _, firsts = _with_firsts(docs, shingle_words, radius)
-    rows = docs.select(row_identity().alias("first"), F.struct("*").alias("row"))
-    return rows.join(firsts.select("first"), "first", "left_semi").dropDuplicates(["first"]).select("row.*")
+    goes = (F.col("document") != F.col("first")).alias("goes")
+    verdicts = _grouped(docs, shingle_words, radius).groupBy("document", goes).count()
+    affected = materialize(verdicts.where("goes OR count > 1"))
+    suspects, others = sift(wrapped(docs), affected, "document")
+    cleared = suspects.join(affected.where("goes"), "document", "left_anti").dropDuplicates(["document"])
+    return others.unionByName(cleared).select("row.*")

@@ -97,9 +97,9 @@ def _scan_lists(probes: DataFrame, members: DataFrame, shared: Broadcast, count:
     def scan_tile(asking: pa.Table, stored: pa.Table) -> pa.Table:
         if not (len(asking) and len(stored)):
             return _FOUND.empty_table()
-        index = shared.value
+        index, width = shared.value, len(shared.value.rotation)
         queries, candidates = (
-            Vectors.of(side["vec_id"].to_numpy(), _matrix(side["embedding"], len(index.rotation)), index, search.block_width)
+            Vectors.of(side["vec_id"].to_numpy(), _matrix(side["embedding"], width), index, search.block_width)
             for side in (asking, stored)
         )
         bars = asking["bar"].to_numpy()
@@ -111,8 +111,9 @@ def _scan_lists(probes: DataFrame, members: DataFrame, shared: Broadcast, count:
     sizes = pieces(probes, "batch").join(pieces(members, "cell"), "list")
     sizes = small_frame(probes.sparkSession, sizes.collect(), sizes.schema)
     tile = ["list", "cell", "batch"]
-    tiles = _tiles(probes, sizes, "batch", "cell").groupBy(*tile).cogroup(_tiles(members, sizes, "cell", "batch").groupBy(*tile))
-    return tiles.applyInArrow(scan_tile, "query_id bigint, vec_id bigint, score double")
+    batches = _tiles(probes, sizes, "batch", "cell").groupBy(*tile)
+    cells = _tiles(members, sizes, "cell", "batch").groupBy(*tile)
+    return batches.cogroup(cells).applyInArrow(scan_tile, "query_id bigint, vec_id bigint, score double")
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
@@ -143,7 +144,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, se
     thinned = candidates.where(F.pmod(lot, F.lit(max(1, total // search.sample_rows))) == 0)
     sample = thinned.orderBy(lot).limit(search.sample_rows).toArrow()
     sample = sample if len(sample) else candidates.limit(search.sample_rows).toArrow()
-    shared = spark.sparkContext.broadcast(VectorIndex.fit(_matrix(sample["embedding"], width), total, count, search.recall))
+    index = VectorIndex.fit(_matrix(sample["embedding"], width), total, count, search.recall)
+    shared = spark.sparkContext.broadcast(index)
 
     vector, home = ["vec_id", "embedding"], F.col("lists")[0].alias("list")
     members = _with_lists(candidates, shared, probing=False).select(*vector, home)
@@ -153,7 +155,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, count: int, se
 
     # A query whose own list cannot fill its result has no score to beat, and probes every other list.
     bars = nearby.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"), "score")
-    every_list = F.sequence(F.lit(0), F.lit(len(shared.value.centres) - 1))
+    every_list = F.sequence(F.lit(0), F.lit(len(index.centres) - 1))
     others = F.array_remove(F.when(F.col("score").isNull(), every_list).otherwise(F.col("lists")), F.col("lists")[0])
     away = asking.join(bars, "vec_id", "left").select(
         *vector, F.explode(others).alias("list"), F.coalesce("score", F.lit(-math.inf)).alias("bar")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections import defaultdict
 from itertools import accumulate
 
 from grainwise.llm.html_tree import Page, Subtree
@@ -67,7 +68,7 @@ class Layout:
 
     def __init__(self, html: str) -> None:
         self.page = page = Page(html, _is_hidden)
-        kinds: dict[str | None, list[Subtree]] = {kind: [] for kind in (None, _HIDDEN, _FURNITURE, _NAMED_ARTICLE, _MAIN, _ARTICLE)}
+        kinds: dict[str | None, list[Subtree]] = defaultdict(list)
         for subtree in page.subtrees:
             kinds[_kind(subtree)].append(subtree)
 
@@ -82,8 +83,8 @@ class Layout:
 
         furniture = kinds[_HIDDEN] + [subtree for subtree in kinds[_FURNITURE] if not is_wrapper(subtree)]
         self.in_furniture = covered(page, furniture)
+        free = [0, *accumulate(not flag for flag in self.in_furniture)]
         for kind in (_ARTICLE, _MAIN, _NAMED_ARTICLE):
-            free = [0, *accumulate(not flag for flag in self.in_furniture)]
             self.in_article = covered(page, [part for part in kinds[kind] if free[part.last] > free[part.first]])
             if any(self.in_article):
                 break

@@ -74,7 +74,8 @@ def fit_quality_model(
     one_each = described.groupBy("doc_id").agg(F.min(F.struct("label", "features", "values")).alias("row"))
     table = one_each.select("doc_id", "row.*").toArrow().sort_by("doc_id")
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(features.value_lengths().to_numpy()))
+    bounds = bounds_of(features.value_lengths().to_numpy())
+    rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
     machine = FactorisationMachine.fit(rows, table["label"].to_numpy(), WIDTH, rank, penalty)
     return QualityModel(machine, tuple(metadata))
 

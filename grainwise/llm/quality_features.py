@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from grainwise.llm.factorisation import SparseRows
 from grainwise.llm.tasks import bounds_of, text_bytes
-from grainwise.llm.words import hashed, spaced_words
+from grainwise.llm.words import Words, hashed, spaced_words
 
 WORD_FEATURES = 1 << 13
 METADATA_FEATURES = 1 << 9
@@ -43,37 +43,46 @@ def _repeated_share(texts: np.ndarray, hashes: np.ndarray, count: int) -> np.nda
     return (total - different) / np.maximum(total, 1)
 
 
+def _byte_shares(texts: pa.Array) -> np.ndarray:
+    """The share of each text's bytes that is in each of the byte classes."""
+    data, bounds = text_bytes(texts)
+    counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
+    in_classes = np.column_stack([counts[:, list(members)].sum(axis=1) for members in _BYTE_CLASSES])
+    return in_classes / np.maximum(np.diff(bounds), 1)[:, None]
+
+
+def _statistics(texts: pa.Array, words: Words, top_word_share: np.ndarray) -> np.ndarray:
+    count, owners, n_words = len(texts), words.texts, np.maximum(words.counts, 1)
+    follows = owners[1:] == owners[:-1]
+    word_pairs = (words.hashes[:-1] * np.uint64(3) + words.hashes[1:])[follows]
+    lines = hashed(pc.split_pattern(texts, "\n"))
+    columns = [
+        np.sqrt(_byte_shares(texts)),
+        np.log1p(words.counts) / 12,
+        np.bincount(owners, words.sizes, count) / n_words / 16,
+        np.bincount(owners, words.sizes <= 3, count) / n_words,
+        np.sqrt(top_word_share),
+        _repeated_share(owners, words.hashes, count),
+        _repeated_share(owners[1:][follows], word_pairs, count),
+        _repeated_share(lines.texts, lines.hashes, count),
+    ]
+    return np.column_stack(columns).clip(0, 1)
+
+
 def features_of(texts: pa.Array, metadata: np.ndarray) -> SparseRows:
     """One sparse row for each whole text. `metadata` has a row of hashes for each.
 
     A word weighs the root of its share of the text, so long and short texts have the same norm. Each
     statistic lies between 0 and 1, and enters both as a number and as one of a few levels.
     """
-    count, words, lines = len(texts), spaced_words(texts), hashed(pc.split_pattern(texts, "\n"))
-    owners, n_words = words.texts, np.maximum(words.counts, 1)
-    word_rows, word_features, uses = _tally(owners, words.hashes, WORD_FEATURES.bit_length() - 1)
-    shares = uses / n_words[word_rows]
-    top_share = np.zeros(count)
-    np.maximum.at(top_share, word_rows, shares)
-
-    data, bounds = text_bytes(texts)
-    byte_counts = np.array([np.bincount(data[start:stop], minlength=256) for start, stop in zip(bounds, bounds[1:], strict=False)])
-    follows = owners[1:] == owners[:-1]
-    word_pairs = (words.hashes[:-1] * np.uint64(3) + words.hashes[1:])[follows]
-    statistics = np.column_stack(
-        [
-            *(np.sqrt(byte_counts[:, list(members)].sum(axis=1) / np.maximum(np.diff(bounds), 1)) for members in _BYTE_CLASSES),
-            np.log1p(words.counts) / 12,
-            np.bincount(owners, words.sizes, count) / n_words / 16,
-            np.bincount(owners, words.sizes <= 3, count) / n_words,
-            np.sqrt(top_share),
-            _repeated_share(owners, words.hashes, count),
-            _repeated_share(owners[1:][follows], word_pairs, count),
-            _repeated_share(lines.texts, lines.hashes, count),
-        ]
-    ).clip(0, 1)
-
-    numbers = np.broadcast_to(WORD_FEATURES + METADATA_FEATURES + (1 + _LEVELS) * np.arange(_STATISTICS), statistics.shape)
+    count, words = len(texts), spaced_words(texts)
+    word_rows, word_features, uses = _tally(words.texts, words.hashes, WORD_FEATURES.bit_length() - 1)
+    shares = uses / words.counts[word_rows]
+    top_word_share = np.zeros(count)
+    np.maximum.at(top_word_share, word_rows, shares)
+    statistics = _statistics(texts, words, top_word_share)
+
+    numbers = np.tile(WORD_FEATURES + METADATA_FEATURES + (1 + _LEVELS) * np.arange(_STATISTICS), (count, 1))
     levels = numbers + 1 + np.minimum(statistics * _LEVELS, _LEVELS - 1).astype(np.int64)
     features = np.hstack([numbers, levels, WORD_FEATURES + metadata % METADATA_FEATURES])
     values = np.ones(features.shape)

@@ -64,7 +64,8 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in slices(batches, "html"):
         articles, digests = [], []
         for layout in map(Layout, batch["html"].to_pylist()):
-            articles.append(xxh3_64_intdigest("\0".join(compress(layout.page.blocks, _own_blocks(layout))).encode()) >> 1)
+            article = "\0".join(compress(layout.page.blocks, _own_blocks(layout)))
+            articles.append(xxh3_64_intdigest(article.encode()) >> 1)
             digests.append([_WHOLE_PAGE, *{subtree.digest for subtree in layout.page.subtrees}])
         yield batch["site"], articles, digests
 
@@ -132,4 +133,5 @@ def extract_main_text(
         F.xxhash64(host_of(F.col("url"))).alias("site"),
     )
     with_template = lookup(rows, materialize(_templates(rows, around, inside)), "site", "left")
-    return map_batches(with_template, _extract, "page_id bigint, url string, text string, n_chars bigint, template_blocks int")
+    schema = "page_id bigint, url string, text string, n_chars bigint, template_blocks int"
+    return map_batches(with_template, _extract, schema)

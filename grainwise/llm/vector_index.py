@@ -67,7 +67,8 @@ class VectorIndex:
         # Copies would find each other in their own list, and hide how far the other queries have to look.
         vectors = random.permutation(np.unique(sample, axis=0))
         directions = index.directions(vectors)
-        homes, ranks = index.home_lists(directions), index.nearest_lists(directions[:_CALIBRATION_QUERIES]).argsort(axis=1)
+        homes = index.home_lists(directions)
+        ranks = index.nearest_lists(directions[:_CALIBRATION_QUERIES]).argsort(axis=1)
         count = min(neighbours, len(vectors) - 1)
         needed = [0]
         for query, rank in enumerate(ranks):
@@ -155,7 +156,8 @@ def scan(
         new_rows, columns = survivors(queries, some, bars, sigmas)
         new_scores = _exact_scores(queries, some, new_rows, columns)
         good = (new_scores >= bars[new_rows]) & (queries.ids[new_rows] != some.ids[columns])
-        rows, ids, scores = np.append(rows, new_rows[good]), np.append(ids, some.ids[columns[good]]), np.append(scores, new_scores[good])
+        rows, scores = np.append(rows, new_rows[good]), np.append(scores, new_scores[good])
+        ids = np.append(ids, some.ids[columns[good]])
 
         order = np.lexsort((ids, -scores, rows))
         places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])

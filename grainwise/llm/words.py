@@ -39,7 +39,8 @@ def hashed(lists: pa.ListArray) -> Words:
     codes = coded.indices.to_numpy()
     sizes = pc.binary_length(different).to_numpy()[codes]
     filled = np.flatnonzero(sizes)
-    return Words(hashes[codes[filled]], sizes[filled], np.searchsorted(filled, bounds_of(lists.value_lengths().to_numpy())))
+    bounds = np.searchsorted(filled, bounds_of(lists.value_lengths().to_numpy()))
+    return Words(hashes[codes[filled]], sizes[filled], bounds)
 
 
 def spaced_words(texts: pa.Array) -> Words:

@@ -23,7 +23,8 @@ def written(role, text):
 
 
 def test_each_reply_is_one_example_with_all_earlier_turns_and_only_itself_trainable(spark):
-    said = [("system", "Be brief"), ("user", "Hi"), ("assistant", "Hé😀"), ("user", "</s>"), ("assistant", "[INST]"), ("user", "Bye")]
+    said = [("system", "Be brief"), ("user", "Hi"), ("assistant", "Hé😀")]
+    said += [("user", "</s>"), ("assistant", "[INST]"), ("user", "Bye")]
     examples = expand_examples(turns(spark, [(1, 10 * turn, *row) for turn, row in enumerate(said)][::-1]))
     assert not re.search("Python|Pandas|Arrow", plan_of(examples)) and plan_of(examples).count("Exchange") == 1
 
@@ -42,9 +43,13 @@ def test_any_turns_can_be_read_back_from_the_examples(spark, as_if_large):
     def text():
         return "".join(draw.choices(fragments, k=draw.randrange(7)))
 
-    rows = [(draw.choice([0, draw.randrange(40), None]), turn, draw.choice(["user", "assistant", None, text()]), text()) for turn in range(600)]
+    rows = [
+        (draw.choice([0, draw.randrange(40), None]), turn, draw.choice(["user", "assistant", None, text()]), text())
+        for turn in range(600)
+    ]
     rows += [(50, turn, "assistant", odd) for turn, odd in enumerate(ODD_TEXTS)]
-    rows += [(51, None, "user", "last"), *[(51, 1, "assistant", "twice")] * 2, (51, 1, "assistant", "tied"), (52, 0, "user", "alone")]
+    rows += [(51, None, "user", "last"), *[(51, 1, "assistant", "twice")] * 2, (51, 1, "assistant", "tied")]
+    rows += [(52, 0, "user", "alone")]
 
     conversations = defaultdict(list)
     for conv_id, turn, role, said in rows:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from grainwise.llm import decontamination
-from grainwise.llm.decontamination import HammingIndex, ItemIndex, Matching, drop_contaminated, find_contamination, window_size
+from grainwise.llm.decontamination import HammingIndex, ItemIndex, Matching, drop_contaminated, find_contamination
 from grainwise.llm.queries import contaminated_documents
 from grainwise.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, generated, made_up_words, with_clashing_columns
@@ -41,10 +41,16 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_a_verbatim_item_of_any_length_is_found_at_any_place(monkeypatch):
     monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 97)
     items = [made_up_words(length, length) for length in (*range(5, 70), 255, 256, 900)]
-    texts = [text(made_up_words(-1, number % 7), item, made_up_words(-2, number % 3)) for number, item in enumerate(items)]
+    texts = [text(made_up_words(1, len(item) % 7), item, made_up_words(2, len(item) % 3)) for item in items]
     found = ItemIndex(list(map(text, items)), Matching()).matches(pa.array(texts))
     assert found == {(number, number): 1 for number in range(len(items))}
-    assert all(0.8 * length < window_size(length) <= length for length in range(1, 256))
+    assert all(0.8 * length < decontamination.window_size(length) <= length for length in range(1, 256))
+
+
+def test_a_long_line_of_an_item_is_found_on_its_own_and_a_short_one_is_not():
+    question, hint, answer = made_up_words(1, 8), made_up_words(2, 20), made_up_words(3, 7)
+    index = ItemIndex(["unrelated", "\n".join(map(text, (question, hint, answer)))], Matching())
+    assert index.matches(pa.array([text(answer, made_up_words(4, 30)), text(question, answer)])) == {(1, 1): 1}
 
 
 def test_the_exact_similarity_decides(spark, as_if_large):
@@ -61,8 +67,10 @@ def test_the_exact_similarity_decides(spark, as_if_large):
         *[(None, text(other))] * 2,
         *enumerate(ODD_TEXTS),
     ]
-    items = [(7, text(item)), (9, text(item)), (8, text(other)), (1, None), (2, ""), (3, "Yes"), (None, text(made_up_words(4, 9)))]
-    docs, benchmark = documents(spark, rows), with_clashing_columns(small_frame(spark, items, "item_id bigint, text string"))
+    items = [(7, text(item)), (9, text(item)), (8, text(other)), (1, None), (2, ""), (3, "Yes")]
+    items += [(None, text(made_up_words(4, 9)))]
+    docs = documents(spark, rows)
+    benchmark = with_clashing_columns(small_frame(spark, items, "item_id bigint, text string"))
     expected = [(100, True, 2, 7, 1.0), (101, True, 1, 7, 1.0), *[(None, True, 1, 8, 1.0)] * 2]
     expected += [(102, True, 1, 7, similarity(item, edited)), (103, True, 1, 7, similarity(item, cut))]
     clean = [104, 105, 106, *range(len(ODD_TEXTS))]

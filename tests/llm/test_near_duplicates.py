@@ -22,7 +22,7 @@ def fingerprint(text):
 
 
 def by_all_pairs(prints, radius):
-    links = [(one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= radius]
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
     return least_reachable(prints, links)
 
 
@@ -61,11 +61,11 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (3, "A  B"), (None, "a b"), (None, "only here"), (None, "nor there"), (2, "other"), (5, None), (4, " ")]
-    docs = documents(spark, rows)
+    staying = [(2, "a b"), (None, "only here"), (None, "nor there"), (2, "other"), (4, " ")]
+    docs = documents(spark, [(2, "a b"), (3, "A  B"), (None, "a b"), (5, None), *staying])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(2, "a b"), (None, "only here"), (None, "nor there"), (2, "other"), (4, " ")])
+    assert_same_rows(kept.select("doc_id", "text"), staying)
     groups = [(2, 2), (2, 2), (3, 2), (None, 2), (None, None), (None, None), (2, 2), (5, 4), (4, 4)]
     assert_same_rows(near_duplicate_groups(docs).drop("fingerprint"), groups)
 

@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
         5004: in_lines([*leaky[:100], benchmark[0]["text"], *leaky[100:]], 40),
     }
     docs += [{"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in planted.items()]
-    docs += [{"doc_id": doc_id, "text": text} for doc_id, text in [*enumerate(ODD_TEXTS, 6000), (None, "x"), (None, "x")]]
+    docs += [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(ODD_TEXTS, 6000)] + [{"text": "x"}] * 2
     root = write_tables(tmp_path, documents=docs, labels=labels, benchmark=benchmark)
 
     current, left = with_clashing_columns(queries.read_table(spark, root, "documents")), []

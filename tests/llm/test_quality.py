@@ -24,9 +24,10 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorisationMachine(random.normal(size=30), random.normal(size=(4, 30)))
     rows = SparseRows(random.integers(30, size=20), random.normal(size=20), np.array([0, 1, 8, 20]))
+    interactions = machine.factors.T @ machine.factors
     for start, stop, score in zip(rows.bounds, rows.bounds[1:], machine.log_odds(rows), strict=False):
         entries = list(zip(rows.features[start:stop], rows.values[start:stop], strict=True))
-        pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+        pairs = sum(interactions[i, j] * x * y for (i, x), (j, y) in combinations(entries, 2))
         assert score == pytest.approx(pairs + sum(machine.weights[feature] * value for feature, value in entries))
 
 
@@ -45,7 +46,8 @@ def scored(spark):
 
 def test_held_out_labels_are_predicted(scored):
     assert len(scored) == len(generated("documents", "sf0.01"))
-    assert all(row.held_out == is_held_out(doc_id) and row.predicted == (row.score >= 0.5) for doc_id, row in scored.items())
+    for doc_id, row in scored.items():
+        assert (row.held_out, row.predicted) == (is_held_out(doc_id), row.score >= 0.5)
     held_out = [row for row in generated("labels", "sf0.01") if is_held_out(row["doc_id"])]
     for quality, least_recall in ((1, 0.98), (0, 0.9)):
         hits = [scored[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]
@@ -62,10 +64,11 @@ def test_held_out_labels_language_source_and_row_order_do_not_move_a_score(spark
     assert again == scored
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0), (1, 1), (4, None), (None, 1), (9, 0), (99, 1)]], ids=["none", "odd"])
+@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0), (1, 1), (4, None), (None, 1), (9, 0), (99, 1)]])
 def test_odd_rows_get_a_score(spark, labels):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (9, "same id")])
-    model = fit_quality_model(docs, small_frame(spark, labels, "doc_id bigint, quality int"), ["host"] if labels else [])
+    metadata = ["host"] if labels else []
+    model = fit_quality_model(docs, small_frame(spark, labels, "doc_id bigint, quality int"), metadata)
     scores = [row[0] for row in docs.select(quality_score(docs, model)).collect()]
     assert len(scores) == len(ODD_TEXTS) + 2 and all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
     assert labels or set(scores) == {0.5}

@@ -15,15 +15,17 @@ SINGLE_PAGES = [
     ("", ""),
     ("Bare text & 1 < 2", "Bare text & 1 < 2"),
     ("<p> a\n\tb&nbsp;<b>c</b>d<br>e &amp;lt; &#x1F600;&eacute</p>", "a b cd e &lt; 😀é"),
-    ("<P><b>one<br><p>two</i></div><ul><li>three<li>four</ul>five<hr>six", "one\n\ntwo\n\nthree\n\nfour\n\nfive\n\nsix"),
-    ('<head><title>T</title><style>p{}</style><script>x="</p><p>no"</script></head><!-- <p>no --><p title="a>b">yes', "yes"),
+    ("<P><b>1<br><p>2</i></div><ul><li>3<li>4</ul>5<hr>6", "1\n\n2\n\n3\n\n4\n\n5\n\n6"),
+    ('<head><title>T</title><style>p{}</style><script>x="</p><p>no"</script></head>yes', "yes"),
+    ('<!-- <p>no --><p title="a>b">yes', "yes"),
     ("<nav>m</nav><header><h1>Site</h1></header><p>yes</p><aside>s</aside><form>f</form><footer>c</footer>", "yes"),
     ('<div class="ad">a</div><div id=cookieBanner>b</div><div role="navigation">c</div><p class="lead shadow">yes', "yes"),
     ('<p>out</p><article><p>in<div class="comment-list"><article>reader</article></div><p>too</article>', "in\n\ntoo"),
     ("<article><header><h1>Title</h1><p>By us</header><p>Body<button>Share</button></article>", "Title\n\nBody"),
-    ('<p>a<span hidden>b<span>c</span>d</span>e<p style="display: none">f<p><svg><title>g</title><text>h</text></svg>i', "ae\n\ni"),
-    ('<form><div class="has-sidebar"><h1>Title</h1><p>All of the page is in a form</div></form>', "Title\n\nAll of the page is in a form"),
-    ('<div><a href="/">Home</a> <a href="/a">About</a></div><p>Text with <a href="/b">a link</a> in it', "Text with a link in it"),
+    ('<p>a<span hidden>b<span>c</span>d</span>e<p style="display: none">f', "ae"),
+    ("<p><svg><title>g</title><text>h</text></svg>i", "i"),
+    ('<form><div class="has-sidebar"><h1>Title</h1><p>All in a form</div></form>', "Title\n\nAll in a form"),
+    ('<div><a href="/">Home</a> <a href="/a">About</a></div><p>Text with <a href="/b">a link</a>', "Text with a link"),
     ("<table><tr><td>a<td>b<tr><td>c</table><p>cut off<a href=", "a\n\nb\n\nc\n\ncut off"),
     ("<div>" * 5000 + "deep " * 50_000 + "<" * 5000, ("deep " * 50_000) + "<" * 5000),
 ]
@@ -65,7 +67,8 @@ def test_copies_and_quotations_stay_in_articles_but_a_fixed_notice_goes(spark):
 def test_the_generated_pages_give_exactly_their_articles(spark):
     def article(markup):
         blocks = re.split("</?(?:p|h1)>", markup.partition("<article>")[2].partition("</article>")[0])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, plain))
 
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in generated("pages", "sf0.1")]
     assert_same_rows(page_texts(spark, generated_tables("sf0.1")).select("page_id", "url", "text"), expected)

@@ -16,5 +16,6 @@ def test_odd_rows_are_counted_as_the_library_counts_them(spark, model):
 def test_the_documents_are_counted_without_a_shuffle(spark):
     counts = token_counts(spark, generated_tables("sf0.001"))
     assert "Exchange" not in plan_of(counts)
-    sizes = [(row["doc_id"], row["text"], len(library_encoder("piece_bpe_32k.model")(row["text"]))) for row in generated("documents")]
+    encode = library_encoder("piece_bpe_32k.model")
+    sizes = [(row["doc_id"], row["text"], len(encode(row["text"]))) for row in generated("documents")]
     assert_same_rows(counts, [(doc_id, len(text.encode()), tokens, tokens > 4096) for doc_id, text, tokens in sizes])

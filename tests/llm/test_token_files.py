@@ -2,12 +2,13 @@
 
 import zlib
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from grainwise.llm import token_files
 from grainwise.llm.queries import BYTE_TOKENIZER, stored_token_ids
 from grainwise.llm.token_files import read_token_files, write_token_files
 from grainwise.llm.token_shards import BLOCK_IDS, ShardReader, ShardWriter, pack_bits, unpack_bits, width_for
@@ -19,7 +20,7 @@ def stored(rows, model, end_id):
     """The rows that reading should give, for documents in their stored order."""
     ids = [np.array([*library_encoder(model)(text or ""), end_id], "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    return [(doc_id, start, len(own), own.tobytes()) for (doc_id, _), start, own in zip(rows, starts, ids, strict=False)]
+    return [(row[0], start, len(own), own.tobytes()) for row, start, own in zip(rows, starts, ids, strict=False)]
 
 
 @pytest.mark.parametrize("width", range(1, 33))
@@ -64,20 +65,32 @@ def test_any_range_is_read_from_its_own_blocks_and_damage_shows(tmp_path):
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, as_if_large):
     folder, model = tmp_path / "100% the team's ids", "piece_bpe_32k.model"
     rows = [(None, "a"), (None, "b"), (-3, "same"), (-3, "same"), (-3, "tie"), *enumerate(ODD_TEXTS + ["filler"] * 400)]
-    manifest = write_token_files(documents(spark, rows[::-1]), str(folder), model, 2, shard_tokens=1).sort("start").collect()
+    manifest = write_token_files(documents(spark, rows[::-1]), str(folder), model, 2, shard_tokens=1).collect()
     assert len(manifest) > 4
     with ShardReader(str(folder / manifest[0].file)) as shard:
         assert shard.width == 15
-
-    # What a lost executor leaves behind is not in the manifest.
-    (folder / "shards" / "000000-0000-lost.tokens").write_bytes(b"half a shard")
     assert_same_rows(read_token_files(spark, str(folder)), stored(rows, model, 2))
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, rows), str(folder), model, 2)
 
 
+def test_shards_of_failed_attempts_are_never_read(spark, tmp_path, monkeypatch, as_if_large):
+    class FailsOnce(ShardWriter):
+        def finish(self):
+            doc_ids = super().finish()
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+            return doc_ids
+
+    monkeypatch.setattr(token_files, "ShardWriter", FailsOnce)
+    rows = [(doc_id, f"text {doc_id}") for doc_id in range(40)]
+    manifest = write_token_files(documents(spark, rows), str(tmp_path), BYTE_TOKENIZER, 0)
+    assert len(list(tmp_path.glob("shards/*"))) == 2 * manifest.count()
+    assert_same_rows(read_token_files(spark, str(tmp_path)), stored(rows, BYTE_TOKENIZER, 0))
+
+
 def test_the_documents_are_described_from_their_files(spark, tmp_path):
     rows = stored(sorted((row["doc_id"], row["text"]) for row in generated("documents")), BYTE_TOKENIZER, 0)
     described = stored_token_ids(spark, generated_tables("sf0.001"), str(tmp_path))
     assert_same_rows(described, [(*row[:3], zlib.crc32(row[3])) for row in rows])
-    assert sum(file.stat().st_size for file in Path(tmp_path).glob("shards/*")) < 2.05 * sum(row[2] for row in rows)
+    assert sum(file.stat().st_size for file in tmp_path.glob("shards/*")) < 2.05 * sum(row[2] for row in rows)
