@@ -18,7 +18,7 @@ from grainwise.llm.line_dedup import drop_repeated_lines
 from grainwise.llm.near_duplicates import drop_near_duplicates
 from grainwise.llm.quality import quality_score
 from grainwise.llm.queries import MIN_QUALITY, packing_plan, read_table, trained_quality_model
-from grainwise.session import build_session, materialize
+from grainwise.session import build_session, discard, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read again by the next stage."""
+    """Apply all stages to `documents`. Each result is written as Parquet and read again by the next stage.
+
+    The files lie in shared scratch space, and those of a stage are freed as soon as the next has finished.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = materialize(stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = result
     return docs
 
 
