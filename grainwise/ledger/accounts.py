@@ -36,9 +36,10 @@ def account_running_balance(spark: SparkSession, root: str) -> DataFrame:
     without an account, an amount or a valid date have no place on a statement.
     """
     ledger = open_dataset(spark, root, LEDGER)
+    has_place = is_settled() & ~any_null(["account_id", "amount"])
     lines = (
-        ledger.rows("transactions", where=is_settled() & ~any_null(["account_id", "amount"]))
-        .select("transaction_id", "account_id", parse_date("transaction_date").alias("transaction_date"), "amount")
+        ledger.rows("transactions", where=has_place, columns=["account_id", "transaction_date", "amount"])
+        .withColumn("transaction_date", parse_date("transaction_date"))
         .dropna(subset="transaction_date")
     )
     statement = running_totals(

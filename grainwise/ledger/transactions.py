@@ -23,7 +23,7 @@ def transactions_typed(spark: SparkSession, root: str, strict: bool = False) ->
 
 def settled_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The transactions that have moved money, each once."""
-    return open_dataset(spark, root, LEDGER).rows("transactions", where=is_settled())
+    return open_dataset(spark, root, LEDGER).rows("transactions", where=is_settled(), columns=TRANSACTIONS.columns[1:])
 
 
 def credits_and_debits(spark: SparkSession, root: str) -> DataFrame:

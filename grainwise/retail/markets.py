@@ -27,7 +27,7 @@ def revenue_by_period(spark: SparkSession, root: str) -> DataFrame:
     Orders without a valid date form a period with a null start, so every unit has the same totals.
     """
     days = (
-        orders_with_totals(open_dataset(spark, root, RETAIL))
+        orders_with_totals(open_dataset(spark, root, RETAIL), "order_date")
         .groupBy("order_date")
         .agg(F.count("*").alias("order_count"), total("revenue").alias("revenue"))
         .withColumn("date", parse_date("order_date"))
@@ -47,7 +47,7 @@ def revenue_by_market(spark: SparkSession, root: str) -> DataFrame:
     """
     retail = open_dataset(spark, root, RETAIL)
     per_customer = (
-        orders_with_totals(retail)
+        orders_with_totals(retail, "customer_id", "channel", "status")
         .groupBy("customer_id", "channel", "status")
         .agg(F.count("*").alias("orders"), F.sum("line_count").alias("lines"), total("revenue").alias("revenue"))
     )
@@ -76,7 +76,7 @@ def signup_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
         .dropna()
     )
     monthly = (
-        orders_with_totals(retail)
+        orders_with_totals(retail, "customer_id", "order_date")
         .groupBy("customer_id", period_start(parse_date("order_date"), "month").alias("order_month"))
         .agg(F.count("*").alias("orders"), total("revenue").alias("revenue"))
         .dropna(subset="order_month")
@@ -99,5 +99,5 @@ def order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     Each task sketches its own orders, so a channel is never sorted in one place. Every quantile is a
     total that occurs.
     """
-    orders = orders_with_totals(open_dataset(spark, root, RETAIL)).where(F.col("revenue").isNotNull())
+    orders = orders_with_totals(open_dataset(spark, root, RETAIL), "channel").where(F.col("revenue").isNotNull())
     return approximate_quantiles(orders, "channel", "revenue", QUANTILES).withColumnRenamed("count", "order_count")

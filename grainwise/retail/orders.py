@@ -37,7 +37,7 @@ def across_bridge(lines: DataFrame, retail: Tables) -> DataFrame:
     Each side of the bridge is completed first, so the lines go through two joins instead of four.
     """
     orders = lookup(
-        retail.rows("orders").drop("channel"),
+        retail.rows("orders", columns=["customer_id", "order_date", "status"]),
         retail.rows("customers").select("customer_id", "customer_name"),
         "customer_id",
         probe=retail.delivered("orders"),

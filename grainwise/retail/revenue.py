@@ -19,8 +19,8 @@ from grainwise.session import materialize_measuring
 from grainwise.sources.tables import Tables, open_dataset
 
 
-def orders_with_totals(retail: Tables) -> DataFrame:
-    """Every order with its `line_count` and `revenue`, both null if it has no line.
+def orders_with_totals(retail: Tables, *columns: str) -> DataFrame:
+    """The id and the named `columns` of every order, with its `line_count` and `revenue`, both null if it has no line.
 
     Lines are summed before the join, so counting the result counts orders.
     """
@@ -29,7 +29,7 @@ def orders_with_totals(retail: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("line_count"), total(line_amount()).alias("revenue"))
     )
-    return retail.rows("orders").join(totals, "order_id", "left")
+    return retail.rows("orders", columns=columns).join(totals, "order_id", "left")
 
 
 def line_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +71,7 @@ def revenue_of_every_customer(spark: SparkSession, root: str, fill: int | None =
     """Order count and revenue of all customers. The revenue of one who never bought is null, or `fill`."""
     retail = open_dataset(spark, root, RETAIL)
     bought = (
-        orders_with_totals(retail)
+        orders_with_totals(retail, "customer_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), total("revenue").alias("revenue"))
     )

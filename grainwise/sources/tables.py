@@ -43,21 +43,22 @@ class Tables:
         table = self.dataset.table(name)
         return self.spark.read.schema(self._schema(table)).parquet(*self.paths(table))
 
-    def rows(self, name: str, where: Column | None = None) -> DataFrame:
+    def rows(self, name: str, where: Column | None = None, columns: Sequence[str] = ()) -> DataFrame:
         """The rows of a table with identical ones counted once. `where` filters before the shuffle.
 
-        Where equal keys mean copies, the key alone is compared, and only the columns that the query
-        goes on to use are read and shuffled.
+        Where equal keys mean copies, only the columns that the query goes on to use are read and shuffled.
+        If text is among them, Spark has to sort for that, unless `columns` names all that is wanted beside the key.
         """
         table = self.dataset.table(name)
         rows = self.delivered(name) if where is None else self.delivered(name).where(where)
+        wanted = [table.key, *columns] if columns else table.columns
         match self._repeats(table):
             case Repeats.NEVER:
-                return rows
+                return rows.select(*wanted)
             case Repeats.COPIES:
-                return rows.dropDuplicates([table.key])
+                return rows.select(*wanted).distinct() if columns else rows.dropDuplicates([table.key])
             case _:
-                return rows.distinct()
+                return rows.distinct().select(*wanted)
 
     def counted(self, name: str) -> DataFrame:
         """Like `rows`, with the number of `copies` in which each row was delivered."""
