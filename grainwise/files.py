@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -41,15 +41,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
-    """Path, size and modification time of every file at or below `path`."""
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes with the name, size or modification time of any data file at or below `path`."""
     system, location = locate(spark, path)
-    for status in system.listStatus(location):
-        child = status.getPath().toString()
-        if status.isDirectory():
-            yield from walk(spark, child)
-        else:
-            yield child, status.getLen(), status.getModificationTime()
+    status = system.getFileStatus(location)
+    if not status.isDirectory():
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+    # Spark lists a large folder in parallel, and reads no content for these columns.
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -126,7 +126,7 @@ class _Staging:
         return StagedLoad(dataset, replace(release, tables={**release.tables, **for_lookups}), screened)
 
     def _stage(self, table: Table) -> Screened:
-        delivered = sorted(files.walk(self._spark, self._paths[table.name]))
+        delivered = files.signature(self._spark, self._paths[table.name])
         if self._receipts.empty:
             # There is nothing to reuse, so open the extract while the parents are still at work.
             self._extract(table)

@@ -1,6 +1,7 @@
 """Declarations, scratch space and the command line."""
 
 import json
+import os
 import re
 from dataclasses import asdict
 from pathlib import Path
@@ -8,7 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from grainwise import Control, Dataset, DeclarationError, Field, Measure, Table, View
+from grainwise import Control, Dataset, DeclarationError, Field, Measure, Table, View, files
 from grainwise.cli import main
 from grainwise.datasets import DATASETS
 from grainwise.plans.load import published_load
@@ -56,6 +57,17 @@ def test_only_materialized_results_can_be_discarded(spark):
     assert not folder.exists()
 
 
+def test_a_signature_changes_with_any_file_below_but_not_with_reading(spark, tmp_path):
+    file = tmp_path / "day=1; 100%" / "part"
+    file.parent.mkdir()
+    file.write_text("a")
+    signatures = []
+    for accessed, modified in ((1, 1), (2, 1), (2, 2)):
+        os.utime(file, (accessed, modified))
+        signatures.append(files.signature(spark, str(tmp_path)))
+    assert signatures[0] == signatures[1] != signatures[2]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
