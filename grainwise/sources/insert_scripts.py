@@ -76,19 +76,17 @@ def _read_tuples(blocks: DataFrame, tables: Mapping[str, Table], skip_others: bo
         return F.struct(F.lit(table.name).alias("name"), F.lit(table.columns).alias("columns"))
 
     declarations = F.create_map(*chain(*((F.lit(name), declaration(table)) for name, table in tables.items())))
-    items = F.regexp_extract_all("body", F.lit(_TO_NEXT_BRACKET), 0)
     lacks_tuples = F.col("is_first") & ~F.col("goes_on") & ~F.col("body").rlike(r"\S")
+    items = F.when(lacks_tuples, F.lit([""])).otherwise(F.regexp_extract_all("body", F.lit(_TO_NEXT_BRACKET), 0))
     described = statements.select(
-        "head",
-        "is_first",
-        F.when(lacks_tuples, F.lit([""])).otherwise(items).alias("items"),
+        "*",
         F.try_element_at(declarations, fold_case(F.regexp_extract("head", _HEAD, 1))).alias("table"),
         F.split(fold_case(F.regexp_replace(F.regexp_extract("head", _HEAD, 2), r'[\s"]', "")), ",").alias("listed"),
     )
     places = F.transform("table.columns", lambda name: (F.array_position("listed", name) - 1).cast("int"))
     all_declared_once = F.size(F.array_intersect("listed", "table.columns")) == F.size("listed")
     tuples = described.withColumns({"places": places, "width": F.when(all_declared_once, F.size("listed"))}).select(
-        "head", "is_first", "table.name", "places", "width", F.posexplode("items").alias("number", "item")
+        "head", "is_first", "table.name", "places", "width", F.posexplode(items).alias("number", "item")
     )
 
     item, follows_head = F.col("item"), F.col("is_first") & (F.col("number") == 0)

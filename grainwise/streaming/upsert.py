@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from grainwise.session import materialize
+from grainwise.session import discard, materialize
 from grainwise.sources.store import Part, Release, StoredTable
 
 RANGE_ROWS = 4_000_000
@@ -68,15 +68,17 @@ def upsert(release: Release, summary: Summary, new_rows: DataFrame, row_count: i
         touches = changes.groupBy(_range_number(key, cuts).alias("number")).count().collect()
         sizes = {number: stored.parts[number].rows + count for number, count in touches}
     untouched = [part for number, part in enumerate(stored.parts) if number not in sizes]
+    merged = changes
     if touched := [part for number, part in enumerate(stored.parts) if number in sizes]:
-        changes = store.read(stored.schema, touched).unionByName(changes).groupBy(summary.key).agg(*summary.merge)
+        merged = store.read(stored.schema, touched).unionByName(changes).groupBy(summary.key).agg(*summary.merge)
 
     if full := [number for number, size in sizes.items() if size > RANGE_ROWS]:
-        cuts = sorted({*cuts, *_even_cuts(changes.where(_range_number(key, cuts).isin(full)), key)})
+        cuts = sorted({*cuts, *_even_cuts(merged.where(_range_number(key, cuts).isin(full)), key)})
     if cuts:
-        written = store.write_ranges(summary.name, changes, key, _range_number(key, cuts))
+        written = store.write_ranges(summary.name, merged, key, _range_number(key, cuts))
     else:
-        written = [store.write(summary.name, changes, key)]
+        written = [store.write(summary.name, merged, key)]
+    discard(changes)
     return replace(stored, parts=()).adding(sorted([*untouched, *written], key=_lowest_key))
 
 
