@@ -132,8 +132,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     The texts of documents that plainly stay are not shuffled.
     """
     goes = (F.col("document") != F.col("first")).alias("goes")
-    verdicts = _grouped(docs, shingle_words, radius).groupBy("document", goes).count()
-    affected = materialize(verdicts.where("goes OR count > 1"))
+    decisions = _grouped(docs, shingle_words, radius).groupBy("document", goes).count()
+    affected = materialize(decisions.where("goes OR count > 1"))
     suspects, others = sift(wrapped(docs), affected, "document")
     cleared = suspects.join(affected.where("goes"), "document", "left_anti").dropDuplicates(["document"])
     return others.unionByName(cleared).select("row.*")

@@ -19,7 +19,8 @@ SINGLE_PAGES = [
     ('<head><title>T</title><style>p{}</style><script>x="</p><p>no"</script></head>yes', "yes"),
     ('<!-- <p>no --><p title="a>b">yes', "yes"),
     ("<nav>m</nav><header><h1>Site</h1></header><p>yes</p><aside>s</aside><form>f</form><footer>c</footer>", "yes"),
-    ('<div class="ad">a</div><div id=cookieBanner>b</div><div role="navigation">c</div><p class="lead shadow">yes', "yes"),
+    ('<div class="ad">a</div><div id=cookieBanner>b</div><p class="lead shadow">yes', "yes"),
+    ('<div role="navigation">a</div><div role="main">yes</div>b', "yes"),
     ('<p>out</p><article><p>in<div class="comment-list"><article>reader</article></div><p>too</article>', "in\n\ntoo"),
     ("<article><header><h1>Title</h1><p>By us</header><p>Body<button>Share</button></article>", "Title\n\nBody"),
     ('<p>a<span hidden>b<span>c</span>d</span>e<p style="display: none">f', "ae"),
