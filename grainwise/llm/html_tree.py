@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -41,7 +42,7 @@ class Subtree(NamedTuple):
     """An element that holds the blocks from `first` up to `last`.
 
     Its `digest` covers the names and texts of all that is in it, but no attributes: sites vary those from
-    page to page, to mark the current menu entry for example.
+    page to page, to mark the current menu entry for example. Siblings have the same number as their `parent`.
     """
 
     tag: str
@@ -49,6 +50,7 @@ class Subtree(NamedTuple):
     digest: int
     first: int
     last: int
+    parent: int
 
 
 @dataclass(slots=True)
@@ -56,6 +58,7 @@ class _Open:
     tag: str
     attributes: str
     first: int
+    number: int
     content: list[str] = field(default_factory=list)
 
 
@@ -71,7 +74,8 @@ class Page:
         self.linked: list[int] = []
         self.subtrees: list[Subtree] = []
         self._is_hidden = is_hidden
-        self._open = [_Open("", "", 0)]
+        self._open = [_Open("", "", 0, 0)]
+        self._numbers = count(1)
         self._open_counts: dict[str, int] = {}
         self._text: list[str] = []
         self._link_chars, self._in_link = 0, False
@@ -121,7 +125,7 @@ class Page:
         self._end_block()
         while self._open[-1].tag == "p" or tag in _ENDED_BY_START_OF.get(self._open[-1].tag, ()):
             self._close()
-        self._open.append(_Open(tag, attributes, len(self.blocks)))
+        self._open.append(_Open(tag, attributes, len(self.blocks), next(self._numbers)))
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 
     def _end_element(self, tag: str) -> None:
@@ -148,6 +152,7 @@ class Page:
         self._muted_depth, self._in_link = 0, False
         if element.content:
             digest = xxh3_64_intdigest("\0".join([element.tag, *element.content]).encode()) >> 1
-            self.subtrees.append(Subtree(element.tag, element.attributes, digest, element.first, len(self.blocks)))
-            self._open[-1].content.append(f"<{digest}>")
+            parent, blocks = self._open[-1], (element.first, len(self.blocks))
+            self.subtrees.append(Subtree(element.tag, element.attributes, digest, *blocks, parent.number))
+            parent.content.append(f"<{digest}>")
         return element.tag

@@ -10,15 +10,17 @@ trees, and only hashes go into the counts.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from grainwise.llm.html_tree import Subtree
 from grainwise.llm.page_layout import Layout, covered
 from grainwise.llm.tasks import Columns, map_batches, slices
 from grainwise.operators.joins import lookup
@@ -27,6 +29,9 @@ from grainwise.session import materialize
 # Stands among the digests of every page, so that a host's pages are counted along with its subtrees.
 _WHOLE_PAGE = -1
 
+# The elements that running text is made of.
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 li p pre".split())
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -39,7 +44,8 @@ class Recurrence:
         return (pages >= self.pages) & (pages >= self.share * host_pages)
 
 
-AROUND_ARTICLES = Recurrence(pages=3, share=0.4)
+# The share is low because a site has several layouts, and rotates its adverts and teasers.
+AROUND_ARTICLES = Recurrence(pages=3, share=0.005)
 # Articles quote each other, so deleting from one takes more evidence.
 INSIDE_ARTICLES = Recurrence(pages=8, share=0.7)
 
@@ -91,19 +97,44 @@ def _templates(pages: DataFrame, around: Recurrence, inside: Recurrence) -> Data
     return shares.groupBy("site").agg(recurring(around).alias("around"), recurring(inside).alias("inside"))
 
 
+def _template_subtrees(layout: Layout, around: Container[int], inside: Container[int]) -> list[Subtree]:
+    """The subtrees of a page that recur by the rule for their place.
+
+    Where the markup names no article, prose next to prose that is the page's own counts as being in it. A page
+    with nothing of its own is a copy, and its article is its longest run of prose.
+    """
+    page, in_article = layout.page, layout.in_article
+    if not any(in_article):
+        prose = [part for part in page.subtrees if part.tag in _PROSE_TAGS]
+        parents = {part.parent for part in prose if part.digest not in around}
+        if all(covered(page, [part for part in page.subtrees if part.digest in around])):
+            sizes: Counter[int] = Counter()
+            for part in prose:
+                sizes[part.parent] += len(page.blocks[part.first]) - page.linked[part.first]
+            parents = {parent for parent, _ in sizes.most_common(1)}
+        in_article = covered(page, [part for part in prose if part.parent in parents])
+    before = [0, *accumulate(in_article)]
+    return [
+        part for part in page.subtrees if part.digest in (inside if before[part.last] > before[part.first] else around)
+    ]
+
+
 def _main_text(html: str, around: Container[int], inside: Container[int]) -> tuple[str, int]:
     layout = Layout(html)
-    page = layout.page
-    recurring = [part for part in page.subtrees if part.digest in (inside if layout.in_article[part.first] else around)]
-    in_template = covered(page, recurring)
+    in_template = covered(layout.page, _template_subtrees(layout, around, inside))
     kept = [own and not template for own, template in zip(_own_blocks(layout), in_template, strict=True)]
-    return "\n\n".join(compress(page.blocks, kept)), sum(in_template)
+    return "\n\n".join(compress(layout.page.blocks, kept)), sum(in_template)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in slices(batches, "html"):
-        rows = zip(*(batch[name].to_pylist() for name in ("html", "around", "inside")), strict=True)
-        results = [_main_text(html, set(around or ()), set(inside or ())) for html, around, inside in rows]
+        sites = batch["site"].to_pylist()
+        templates = {
+            site: [set(batch[rule][row].as_py() or ()) for rule in ("around", "inside")]
+            for site, row in {site: row for row, site in enumerate(sites)}.items()
+        }
+        pages = zip(batch["html"].to_pylist(), sites, strict=True)
+        results = [_main_text(html, *templates[site]) for html, site in pages]
         texts, deleted = map(list, zip(*results, strict=True))
         yield batch["page_id"], batch["url"], texts, list(map(len, texts)), deleted
 
@@ -119,8 +150,8 @@ def extract_main_text(
     and each get their result.
 
     Args:
-        around: when a subtree is part of the template, unless the markup places it in the article.
-        inside: the same for a subtree that the markup does place in the article.
+        around: when a subtree outside the article is part of the template.
+        inside: the same for a subtree in the article.
 
     Returns:
         `page_id`, `url`, `text`, `n_chars` (code points), and `template_blocks`, the number of blocks

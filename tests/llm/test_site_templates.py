@@ -65,11 +65,21 @@ def test_copies_and_quotations_stay_in_articles_but_a_fixed_notice_goes(spark):
     assert_same_rows(texts(spark, rows).select("page_id", "text"), enumerate(map("\n\n".join, bodies)))
 
 
-def test_the_generated_pages_give_exactly_their_articles(spark):
-    def article(markup):
-        blocks = re.split("</?(?:p|h1)>", markup.partition("<article>")[2].partition("</article>")[0])
-        plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, plain))
+def article(markup):
+    blocks = re.split("</?(?:p|h1)>", markup.partition("<article>")[2].partition("</article>")[0])
+    plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, plain))
+
 
+def test_the_generated_pages_give_exactly_their_articles(spark):
     expected = [(row["page_id"], row["url"], article(row["html"])) for row in generated("pages", "sf0.1")]
     assert_same_rows(page_texts(spark, generated_tables("sf0.1")).select("page_id", "url", "text"), expected)
+
+
+def test_on_one_large_host_the_counts_alone_find_the_same_articles(spark):
+    def without_labels(markup):
+        return re.sub("<(/?)(?:nav|article|footer)>", r"<\1div>", re.sub(r' class="ad"|&copy; \S+', "", markup))
+
+    pages = generated("pages", "sf0.1")
+    found = texts(spark, [(row["page_id"], "https://a.example", without_labels(row["html"])) for row in pages])
+    assert_same_rows(found.select("page_id", "text"), [(row["page_id"], article(row["html"])) for row in pages])
