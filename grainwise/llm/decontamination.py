@@ -249,9 +249,9 @@ def _best_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCHING) -> DataFrame:
     """For every row of `docs`, whether its `text` holds an item of `benchmark` (`item_id`, `text`).
 
-    Case, punctuation and spacing are ignored. Null and empty texts, on either side, match nothing. Items
-    with the same text count once, under their least id. Repeated rows and rows with a null `doc_id` are
-    judged like any other.
+    A long line of an item is enough; see `Matching`. Case, punctuation and spacing are ignored. Null and empty
+    texts, on either side, match nothing. Items with the same text count once, under their least id. Repeated
+    rows and rows with a null `doc_id` are judged like any other.
 
     Returns:
         `doc_id`, `contaminated`, `n_items`, and the `item_id` and `similarity` of the closest item (ties to

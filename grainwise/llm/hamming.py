@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grainwise.llm.components import connected_components, with_root
 from grainwise.operators.joins import lookup
-from grainwise.session import materialize, materialize_measuring
+from grainwise.session import discard, materialize, materialize_measuring
 
 
 def signed(bits: int) -> int:
@@ -61,6 +61,8 @@ def connected_groups(
     labelled = materialize(labelled.select("bucket", "stored", "node", "fingerprint", "group", outside))
     bridges = verify(_pairs_across_groups(labelled, radius)).select("group", "other_group").distinct()
     bridges, count = materialize_measuring(bridges, F.count("*"))
+    for finished in (hits, labelled):
+        discard(finished)
     return connected_components(groups.union(bridges)) if count else groups
 
 
