@@ -17,7 +17,9 @@ def define_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
 
 
-def define_table(spark: SparkSession, name: str, schema: StructType, paths: Sequence[str], comment: str) -> None:
+def define_table(
+    spark: SparkSession, name: str, schema: StructType, paths: Sequence[str], comment: str, may_grow: bool
+) -> None:
     """Expose Parquet files under a name that has never stood for other files. No file is touched.
 
     The name is a view, so that an INSERT cannot slip rows past the checks and the manifest.
@@ -26,7 +28,8 @@ def define_table(spark: SparkSession, name: str, schema: StructType, paths: Sequ
     stored = f"{namespace}._files_of_{table}"
     location = sql_text(_one_location(spark, paths))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({schema.toDDL()}) USING parquet LOCATION {location}")
-    spark.sql(f"REFRESH TABLE {stored}")
+    if may_grow:
+        spark.sql(f"REFRESH TABLE {stored}")
     define_view(spark, name, f"SELECT * FROM {stored}", comment, replace=False)
 
 

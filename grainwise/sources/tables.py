@@ -115,7 +115,7 @@ class Tables:
             # A catalog table over a missing path would read as empty instead of failing.
             if missing := [path for path in self.paths(item) if not files.exists(self.spark, path)]:
                 raise ExtractError(f"the files of {item.name} are missing: {missing}")
-            catalog.define_table(self.spark, name, self._schema(item), self.paths(item), item.grain)
+            catalog.define_table(self.spark, name, self._schema(item), self.paths(item), item.grain, not self.loaded)
         else:
             query = item.render(lambda source: self._relation(source, defined))
             # Replacing a view drops it for a moment, and the declared views of a release cannot change.
