@@ -6,12 +6,13 @@ library then merges each different pre-token once, and a bounded cache remembers
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import os
+import re
 import string
 from abc import ABC, abstractmethod
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from grainwise.llm.tasks import bounds_of, cut_bytes, text_bytes
+from grainwise.llm.tasks import cut_bytes, text_bytes
 
 CACHE_BYTES = 32 << 20
 
@@ -67,8 +68,8 @@ class Tokenizer(ABC):
         """The text that each token stands for."""
 
     @abstractmethod
-    def _merge(self, pre_tokens: list[str]) -> tuple[list[int], np.ndarray]:
-        """The library's ids for all these pre-tokens, end to end, and how many each has."""
+    def _merge(self, pre_tokens: list[str]) -> list[list[int]]:
+        """The library's ids for each of these pre-tokens."""
 
     @abstractmethod
     def _cuts(self, data: np.ndarray, is_first: np.ndarray) -> np.ndarray:
@@ -90,11 +91,9 @@ class Tokenizer(ABC):
 
     def merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token, from the library."""
-        parts = [self._ids[:0]]
-        for first in range(0, len(pre_tokens), _MERGED_AT_ONCE):
-            ids, sizes = self._merge(pre_tokens[first : first + _MERGED_AT_ONCE].to_pylist())
-            parts.append(pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), pa.array(ids, pa.uint32())))
-        return pa.concat_arrays(parts)
+        parts = (pre_tokens[first : first + _MERGED_AT_ONCE] for first in range(0, len(pre_tokens), _MERGED_AT_ONCE))
+        merged = (pa.array(self._merge(part.to_pylist()), self._ids.type) for part in parts)
+        return pa.concat_arrays([self._ids[:0], *merged])
 
     def merge_cached(self, distinct: pa.Array) -> pa.ListArray:
         """Like `merge`, for pre-tokens that all differ, but the library sees only those not met before."""
@@ -134,6 +133,12 @@ def _pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
+def _byte_letters() -> str:
+    """The character that byte-level models use for each byte: itself if visible, else the next one after 255."""
+    spare = iter(range(256, 512))
+    return "".join(chr(byte if byte != 32 and chr(byte).isprintable() else next(spare)) for byte in range(256))
+
+
 class JsonTokenizer(Tokenizer):
     """A model of the tokenizers library.
 
@@ -143,6 +148,9 @@ class JsonTokenizer(Tokenizer):
 
     # The first bytes of all white space characters outside ASCII.
     _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+    # Latin, Greek and Cyrillic letters, which are letters in every version of Unicode.
+    _PLAIN_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u03a3-\u03ce\u0400-\u0481]+")
+    _BYTE_LETTERS = _byte_letters()
 
     def __init__(self, content: bytes) -> None:
         super().__init__()
@@ -159,7 +167,7 @@ class JsonTokenizer(Tokenizer):
             == ("ByteLevel", True, False)
             and model["normalizer"] is None
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-            and not any(set(token["content"]) & set(spaces + stops) for token in added)
+            and not any(token["content"].isalpha() or set(token["content"]) & set(spaces + stops) for token in added)
         )
         added_leads = b"".join(token["content"].encode()[:1] for token in added)
         solid = ~_byte_set(bytes(range(33)) + self._WIDE_SPACE_LEADS + added_leads)
@@ -169,9 +177,15 @@ class JsonTokenizer(Tokenizer):
     def vocabulary(self) -> list[str]:
         return [self._library.decode([token], skip_special_tokens=False) for token in range(self.vocabulary_size)]
 
-    def _merge(self, pre_tokens: list[str]) -> tuple[list[int], np.ndarray]:
-        encoding = self._library.encode(pre_tokens, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pre_tokens))
+    def _merge(self, pre_tokens: list[str]) -> list[list[int]]:
+        # A plain word needs no further splitting, and the model alone is several times faster than the pipeline.
+        tokenize, encode = self._library.model.tokenize, self._library.encode
+        return [
+            [token.id for token in tokenize(codecs.charmap_decode(text.encode(), "strict", self._BYTE_LETTERS)[0])]
+            if self._may_cut and self._PLAIN_WORD.fullmatch(text)
+            else encode(text, add_special_tokens=False).ids
+            for text in pre_tokens
+        ]
 
     def _cuts(self, data: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         # The pattern splits the last character off a run of white space that other text follows. A blank
@@ -220,11 +234,10 @@ class PieceTokenizer(Tokenizer):
             return texts
         return pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_replace_slice(texts, 0, 0, " "))
 
-    def _merge(self, pre_tokens: list[str]) -> tuple[list[int], np.ndarray]:
+    def _merge(self, pre_tokens: list[str]) -> list[list[int]]:
         skipped = len(self._library.encode(self._shield))
         shielded = self._library.encode([self._shield + pre_token for pre_token in pre_tokens], num_threads=1)
-        encoded = [ids[skipped:] for ids in shielded]
-        return list(chain.from_iterable(encoded)), np.fromiter(map(len, encoded), np.int64, len(encoded))
+        return [ids[skipped:] for ids in shielded]
 
     def _cuts(self, data: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         return np.concatenate([[True], self._separable[_pairs(data)]])
