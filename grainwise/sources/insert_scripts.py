@@ -105,7 +105,7 @@ def _widest(tables: Mapping[str, Table]) -> int:
 
 def _as_columns(tuples: DataFrame, table: Table) -> DataFrame:
     def text(token: Column) -> Column:
-        value = F.when(token.startswith("'"), unquote(token, "'")).when(F.upper(token) != "NULL", token)
+        value = F.when(token.startswith("'"), unquote(token, "'")).when(fold_case(token) != "null", token)
         return F.when(F.col(MALFORMED).isNull(), value)
 
     values = (text(F.get("tokens", place)).alias(name) for place, name in enumerate(table.columns))
