@@ -4,29 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grainwise.errors import ExtractError
 from grainwise.model import Table
+from grainwise.session import materialize
 from grainwise.sources.conform import MALFORMED, require_columns
 
+# Quotes inside quotes are doubled, so only an odd run of them closes a field.
+_ENDS_IN_CLOSING_QUOTE = r'(?<!")(?:"")*+"\s*\z'
 
-def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",", line_breaks: bool = True) -> DataFrame:
-    """The records of UTF-8 CSV files with a header, as text columns for `conform` to type.
-
-    Columns are matched by name. Only a file's first record is its header, and each record may end in LF or
-    CRLF, so a carriage return at the very end of a record's last field is not data. Quotes inside quotes are
-    doubled. A bare empty field is null and a quoted one is empty text; spaces are kept. A record with the
-    wrong number of fields has its raw text in the `_malformed` column.
-
-    Reading fails on a file whose header differs from the others, and on a stray quote inside a quoted
-    field, after which the ends of records cannot be trusted.
 
-    Args:
-        line_breaks: whether quoted text may hold line breaks. If so, each file is read by one task;
-            without them, a huge file is split among many.
-    """
+def _records(spark: SparkSession, path: str, separator: str, line_breaks: bool) -> DataFrame:
+    """A text column for each field of the header, followed by `_malformed`."""
     options = {
         "sep": separator,
         "header": True,
@@ -42,10 +36,22 @@ def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",",
         # Left to itself, the reader would take the ending of a file's first line for that of all its records.
         options |= {"multiLine": True, "lineSep": "\n"}
     header = spark.read.options(**options).csv(path).columns
-    names = [*header[:-1], *(name.removesuffix("\r") for name in header[-1:])]
-    require_columns(names, table)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, MALFORMED)])
-    records = spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord=MALFORMED).csv(path, schema)
+    return spark.read.options(**options, columnPruning=False, columnNameOfCorruptRecord=MALFORMED).csv(path, schema)
+
+
+def _field(records: DataFrame, place: int) -> Column:
+    """A field by its place in the header, whose names may hold any character."""
+    return records["`" + records.columns[:-1][place].replace("`", "``") + "`"]
+
+
+def _names(records: DataFrame) -> list[str]:
+    header = records.columns[:-1]
+    return [*header[:-1], *(name.removesuffix("\r") for name in header[-1:])]
+
+
+def _declared_columns(records: DataFrame, table: Table, line_breaks: bool) -> DataFrame:
+    names = _names(records)
     records = records.toDF(*names, MALFORMED).withColumn(MALFORMED, F.btrim(MALFORMED, F.lit("\r\n")))
 
     def text(name: str) -> Column:
@@ -53,5 +59,53 @@ def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",",
             return records[name]
         return F.when(records[name] != "\r", F.regexp_replace(name, r"\r\z", "")).alias(name)
 
-    is_blank_line = records[0].eqNullSafe("\r") & records[MALFORMED].eqNullSafe("")
+    is_blank_line = _field(records, 0).eqNullSafe("\r") & records[MALFORMED].eqNullSafe("")
     return records.where(~is_blank_line).select(*map(text, table.columns), MALFORMED)
+
+
+def read_csv(spark: SparkSession, path: str, table: Table, separator: str = ",", line_breaks: bool = True) -> DataFrame:
+    """The records of UTF-8 CSV files with a header, as text columns for `conform` to type.
+
+    Columns are matched by name. Only a file's first record is its header, and each record may end in LF or
+    CRLF, so a carriage return at the very end of a record's last field is not data. Quotes inside quotes are
+    doubled. A bare empty field is null and a quoted one is empty text; spaces are kept. A record with the
+    wrong number of fields has its raw text in the `_malformed` column.
+
+    A load looks at its input more than once, so the files are parsed into scratch space.
+
+    Args:
+        line_breaks: whether quoted text may hold line breaks. If so, each file is read by one task;
+            without them, a huge file is split among many.
+
+    Raises:
+        ExtractError: if a file's header differs from the others, or if the ends of its records cannot be
+            trusted, because of a stray quote inside a quoted field or a last field that is never closed.
+    """
+    try:
+        records, seen = _records(spark, path, separator, line_breaks), Observation()
+        require_columns(_names(records), table)
+        runs_on = _field(records, -1).contains("\n") & records[MALFORMED].isNull()
+        observed = records.observe(seen, F.count_if(runs_on).alias("run_on"))
+        parsed = materialize(_declared_columns(observed, table, line_breaks))
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(sign in str(error) for sign in ("TextParsingException", "CSV header does not conform")):
+            raise
+        raise ExtractError(f"{path} has a stray quote, or files whose headers differ") from error
+    if seen.get["run_on"]:
+        _require_closed_quotes(records, runs_on, path)
+    return parsed
+
+
+def _files_ending_with(rows: DataFrame, condition: Column) -> DataFrame:
+    """Each `file` of a scan whose last row meets the condition."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    marked = rows.select(F.col("_metadata.file_path").alias("file"), place.alias("place"), condition.alias("meets"))
+    return marked.groupBy("file").agg(F.max_by("meets", "place").alias("meets")).where("meets").select("file")
+
+
+def _require_closed_quotes(records: DataFrame, runs_on: Column, path: str) -> None:
+    """Spark's reader lets the end of a file close a quote, which would make one field of all the records after it."""
+    lines = records.sparkSession.read.text(path).where(F.col("value").rlike(r"\S"))
+    unclosed = _files_ending_with(lines, ~F.col("value").rlike(_ENDS_IN_CLOSING_QUOTE))
+    if damaged := _files_ending_with(records, runs_on).intersect(unclosed).first():
+        raise ExtractError(f"{damaged.file} has a stray quote that is never closed")

@@ -12,8 +12,6 @@ import uuid
 from collections.abc import Iterable
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from grainwise import files
@@ -35,14 +33,7 @@ def read_extract(spark: SparkSession, path: str, dataset: Dataset, table: Table)
     """
     if path.endswith(".sql"):
         return materialize(read_insert_scripts(spark, path, table, dataset.full_name(table)))
-    if not path.endswith(".csv"):
-        return spark.read.parquet(path)
-    try:
-        return materialize(read_csv(spark, path, table))
-    except (Py4JJavaError, PySparkException) as error:
-        if not any(sign in str(error) for sign in ("TextParsingException", "CSV header does not conform")):
-            raise
-        raise ExtractError(f"{path} has a stray quote, or files whose headers differ") from error
+    return read_csv(spark, path, table) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 class Delivery:

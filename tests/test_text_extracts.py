@@ -99,6 +99,23 @@ def test_a_stray_quote_fails_instead_of_swallowing_records(spark, tmp_path, reco
         read_extract(spark, path, RETAIL, CATEGORIES)
 
 
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n\r\n", '""\n'])
+def test_a_last_field_that_is_never_closed_fails_instead_of_swallowing_records(spark, tmp_path, ending):
+    header = "category_id,parent_category_id,category_name\n"
+    write(tmp_path / "all.csv" / "sound.csv", header + '1,,"two\nlines"\n')
+    write(tmp_path / "all.csv" / "damaged.csv", header + '2,,"open\n' + "3,,b\n" * 900 + f"4,,{ending}")
+    with settings(spark, TINY_SPLITS), pytest.raises(ExtractError, match="damaged.csv has a stray quote"):
+        read_csv(spark, str(tmp_path / "all.csv"), CATEGORIES)
+
+
+def test_a_last_field_may_span_lines_if_it_is_closed(spark, tmp_path):
+    notes = ['"a\nb"', '"a\n"\r\n\n', '"a\n""b"""\n', '"a\nb"\n2,bare,,5" disk\n']
+    for number, note in enumerate(notes):
+        write(tmp_path / "all.csv" / f"{number}.csv", f"{','.join(CATEGORIES.columns)},misc. `note`\n1,a,,{note}")
+    raw = read_csv(spark, str(tmp_path / "all.csv"), CATEGORIES)
+    assert_same_rows(raw, [("1", "a", None, None)] * len(notes) + [("2", "bare", None, None)])
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 @pytest.mark.parametrize("first_ending", ["\n", "\r\n"])
 def test_csv_records_end_either_way_and_only_the_first_is_the_header(spark, tmp_path, first_ending, line_breaks):
