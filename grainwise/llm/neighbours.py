@@ -102,7 +102,7 @@ def _scan_lists(probes: DataFrame, members: DataFrame, shared: Broadcast, count:
             Vectors.of(side["vec_id"].to_numpy(), _matrix(side["embedding"], width), index, search.block_width)
             for side in (asking, stored)
         )
-        bars = asking["bar"].to_numpy()
+        bars, candidates = asking["bar"].to_numpy(), candidates.contenders(count)
         parts = [slice(first, first + _QUERIES_AT_ONCE) for first in range(0, len(bars), _QUERIES_AT_ONCE)]
         found = [scan(queries.part(part), candidates, bars[part], count, search.sigmas) for part in parts]
         return pa.table(list(map(np.concatenate, zip(*found, strict=True))), schema=_FOUND)

@@ -92,9 +92,21 @@ class Vectors(NamedTuple):
         blocks = np.split(directions, range(block_width, directions.shape[1], block_width), axis=1)
         return cls(ids, originals, lengths_of(originals), list(map(np.ascontiguousarray, blocks)))
 
-    def part(self, rows: slice) -> Vectors:
+    def part(self, rows: slice | np.ndarray) -> Vectors:
         return Vectors(self.ids[rows], self.originals[rows], self.lengths[rows], [block[rows] for block in self.blocks])
 
+    def contenders(self, neighbours: int) -> Vectors:
+        """Those that can be among the `neighbours` nearest of any query.
+
+        Copies of a vector tie, so no test can abandon one and keep another. But ties go to the smaller id, and a
+        query skips only its own id, so a copy with `neighbours + 1` smaller ids before it is in no result.
+        """
+        as_bytes = np.ascontiguousarray(self.originals).view(f"V{self.originals[0].nbytes}").ravel()
+        vectors = np.unique(as_bytes, return_inverse=True)[1]
+        different, codes = np.unique(np.column_stack([vectors, self.ids]), axis=0, return_inverse=True)
+        smaller_ids = np.arange(len(different)) - np.searchsorted(different[:, 0], different[:, 0])
+        return self.part(smaller_ids[codes.ravel()] <= neighbours)
+
 
 def survivors(queries: Vectors, candidates: Vectors, bars: np.ndarray, sigmas: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs, by row, that no test abandons. `bars` has the score that each query's candidates must reach.

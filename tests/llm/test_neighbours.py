@@ -7,7 +7,7 @@ import pytest
 
 from grainwise.llm.neighbours import Search, nearest_neighbours
 from grainwise.llm.queries import embedding_neighbours
-from grainwise.llm.vector_index import VectorIndex, Vectors, survivors
+from grainwise.llm.vector_index import VectorIndex, Vectors, scan, survivors
 from grainwise.session import small_frame
 from tests.llm.support import generated, with_clashing_columns
 from tests.support import assert_same_rows, generated_tables
@@ -62,6 +62,16 @@ def test_the_tests_abandon_most_candidates_and_hardly_a_true_neighbour():
         assert (scores[alive] >= bars[alive[0]]).sum() >= 0.99 * 500
 
 
+def test_skipping_the_copies_that_lose_every_tie_changes_no_result():
+    random = np.random.default_rng(0)
+    matrix, ids = random.normal(size=(600, 24)), random.permutation(600) + 1
+    matrix[:400], ids[:30] = matrix[0], 0
+    every = Vectors.of(ids, matrix, VectorIndex.fit(matrix, len(matrix), 10, 0.9), 8)
+    contenders, bars = every.contenders(10), np.full(600, -math.inf)
+    assert len(contenders.ids) == 30 + 10 + 200
+    np.testing.assert_equal(scan(every, contenders, bars, 10, sigmas=9), scan(every, every, bars, 10, sigmas=9))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(10, [1.0, 2.0]), (11, [-3.0]), (13, [2.0, 0.0]), (12, [0.0, 1.0]), (12, [0.0, 1.0])]
