@@ -27,7 +27,10 @@ def within(one: str, other: str, radius: int) -> Column:
 
 
 def connected_groups(
-    entries: DataFrame, radius: int, verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs
+    entries: DataFrame,
+    radius: int,
+    verify: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    same_leaders: bool = False,
 ) -> DataFrame:
     """The connected components of all links, as `connected_components` gives them, without listing all links.
 
@@ -42,8 +45,10 @@ def connected_groups(
     Args:
         entries: `bucket`, `node`, `fingerprint`, and `stored`, which is false for a mere probe.
         verify: filters rows by their columns `node` and `other`.
+        same_leaders: whether buckets with the same members get the same leader, which leaves fewer pairs to verify.
     """
-    member = F.struct(F.xxhash64("bucket", "node").alias("lot"), "node", "fingerprint")
+    lot = F.xxhash64("node") if same_leaders else F.xxhash64("bucket", "node")
+    member = F.struct(lot.alias("lot"), "node", "fingerprint")
     buckets = entries.where("stored").groupBy("bucket").agg(F.min(member).alias("first"), F.count("*").alias("members"))
     leaders = buckets.select(
         "bucket",
