@@ -53,6 +53,25 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
     assert packed.where("piece = 0").count() == current.count() > 700
 
 
+def test_a_copy_with_edits_in_several_lines_does_not_reach_packing(spark, tmp_path):
+    docs, labels, benchmark = (generated(name, "sf0.01") for name in TABLES[:3])
+    good = {row["doc_id"] for row in labels if row["quality"]}
+    words = [word for row in docs if row["doc_id"] in good and row["lang"] == "en" for word in row["text"].split()[::7]]
+    original = [words[first : first + 30] for first in range(0, 600, 30)]
+    # A made-up copy, with three words replaced in every other line.
+    copy = [list(line) for line in original]
+    for number, line in enumerate(copy[::2]):
+        line[5::10] = words[600 + 3 * number : 603 + 3 * number]
+    for doc_id, lines in ((5000, original), (5001, copy)):
+        text = "\n".join(map(" ".join, lines))
+        docs.append({"doc_id": doc_id, "text": text, "n_chars": len(text)})
+    root = write_tables(tmp_path, documents=docs, labels=labels, benchmark=benchmark)
+
+    accepted = corpus_pipeline.keep_good_quality(spark, queries.read_table(spark, root, "documents"), root)
+    assert accepted.where("doc_id >= 5000").count() == 2
+    assert {row.doc_id for row in corpus_pipeline.run(spark, root).where("doc_id >= 5000").collect()} == {5000}
+
+
 @pytest.fixture(scope="module")
 def counts_on_empty_tables(spark, tmp_path_factory):
     root = write_tables(tmp_path_factory.mktemp("no corpus"))
