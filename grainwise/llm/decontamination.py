@@ -7,6 +7,10 @@ candidate aligns an item with a passage, and their exact weighted shingle simila
 Window sizes come from a ladder whose steps are at most a quarter apart. An item is indexed by all its
 windows of the largest size that it can fill, so a verbatim copy always matches at distance zero, and the
 work per word depends on the number of steps, not on how many different lengths the items have.
+
+No radius holds every edited copy, so a second search completes the first. The shingles of a passage that occur in
+an item bound their similarity from above, and each passage is verified whose bound reaches the threshold and
+beats the best one so far. The result is that of comparing every item with every passage.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ LONGEST_WINDOW = 255
 _BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 13
 _COMPARED_AT_ONCE = 1 << 18
+_SIEVE_BITS = 22
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MATCHES = f"{DOCUMENT_FIELD}, item_id bigint, similarity double"
 
@@ -49,7 +54,8 @@ class Matching:
             weighs as much as its words have bytes, so a run of short, common words proves little.
         min_line_words: a line of an item that has this many words is also searched for on its own. A question
             is often quoted without its answer, and line dedup may have cut the middle out of a copy.
-        radius: the most bits in which the fingerprints of two windows may differ.
+        radius: the most bits in which the fingerprints of two windows may differ in the first search. It
+            never changes the result.
         block_chars: how much benchmark text is indexed and broadcast at once. A larger benchmark takes
             one pass over the documents for each block, with the same result.
     """
@@ -129,17 +135,73 @@ class _Shingles:
 
     def __init__(self, words: Words, length: int) -> None:
         count, self._length = max(len(words.hashes) - length + 1, 0), length
-        self._hashes, self._weights = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+        self.hashes, self.weights = np.zeros(count, np.uint64), np.zeros(count, np.int64)
         for place in range(length):
-            self._hashes *= _MIXER
-            self._hashes += words.hashes[place : place + count]
-            self._weights += words.sizes[place : place + count]
+            self.hashes *= _MIXER
+            self.hashes += words.hashes[place : place + count]
+            self.weights += words.sizes[place : place + count]
 
     def of_spans(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every shingle in these spans of words: the span's number, a hash of that and the shingle, its weight."""
+        spans, places = self.places(starts, stops)
+        return spans, self.hashes[places] * _MIXER + spans.astype(np.uint64), self.weights[places]
+
+    def places(self, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every shingle in these spans of words: the span's number, and the word at which the shingle starts."""
         spans, places = places_in_runs(np.maximum(stops - starts - self._length + 1, 0))
-        places += starts[spans]
-        return spans, self._hashes[places] * _MIXER + spans.astype(np.uint64), self._weights[places]
+        return spans, places + starts[spans]
+
+
+class _ShingleIndex:
+    """Finds every passage that shares enough shingles with an item to be similar to it."""
+
+    def __init__(self, words: Words, shingles: _Shingles, matching: Matching) -> None:
+        self._matching = matching
+        items, places = shingles.places(words.bounds[:-1], words.bounds[1:])
+        self._counts, self._totals = np.bincount(items), np.bincount(items, shingles.weights[places])
+        self._hashes, codes = np.unique(shingles.hashes[places], return_inverse=True)
+        self._items, self._codes = np.unique(np.stack([items, codes]), axis=1)
+        self._is_used = np.zeros(1 << _SIEVE_BITS, bool)
+        self._is_used[self._hashes >> (64 - _SIEVE_BITS)] = True
+
+    def _hits(self, shingles: _Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items and the places of their shingles among `shingles`, sorted by both, for some whole items at a time."""
+        places = np.flatnonzero(self._is_used[shingles.hashes >> (64 - _SIEVE_BITS)])
+        codes = np.searchsorted(self._hashes, shingles.hashes[places])
+        known = self._hashes.take(codes, mode="clip") == shingles.hashes[places]
+        places, counts = places[known][np.argsort(codes[known])], np.bincount(codes[known], minlength=len(self._hashes))
+        sizes, firsts = counts[self._codes], bounds_of(counts)[self._codes]
+        entries = bounds_of(np.bincount(self._items))
+        for some in portions(np.diff(bounds_of(sizes)[entries]), _COMPARED_AT_ONCE):
+            part = slice(entries[some.start], entries[some.stop])
+            runs, offsets = places_in_runs(sizes[part])
+            items, found = self._items[part][runs], places[firsts[part][runs] + offsets]
+            order = np.lexsort([found, items])
+            yield items[order], found[order]
+
+    def search(self, words: Words, shingles: _Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of text, item and the word at which the item would begin, and an upper bound of each similarity."""
+        least, running = self._matching.min_similarity, bounds_of(shingles.weights)
+        for items, places in self._hits(shingles):
+            texts = np.searchsorted(words.bounds, places, side="right") - 1
+            ends = words.bounds[texts + 1] - self._matching.shingle_words + 1
+            counts, totals, bases = self._counts[items], self._totals[items], items * len(words.hashes)
+            keys, held = bases + places, bounds_of(shingles.weights[places])
+            ahead = held[np.searchsorted(keys, bases + np.minimum(places + counts, ends))] - held[:-1]
+            leading = np.flatnonzero((places < ends) & (ahead / totals >= least))
+
+            # A passage is listed under its first hit. It may overhang its text, which then cuts it short.
+            follows = (np.diff(items, prepend=-1) == 0) & (np.diff(texts, prepend=-1) == 0)
+            choices = np.where(follows, np.minimum(np.diff(places, prepend=0), counts), counts)[leading]
+            for part in portions(choices, _COMPARED_AT_ONCE):
+                runs, back = places_in_runs(choices[part])
+                hits = leading[part][runs]
+                starts = places[hits] - back
+                stops = np.minimum(starts + counts[hits], ends[hits])
+                shared = np.minimum(held[np.searchsorted(keys, bases[hits] + stops)] - held[hits], totals[hits])
+                own = running[stops] - running[np.maximum(starts, words.bounds[texts[hits]])]
+                bounds = shared / (totals[hits] + own - shared)
+                yield np.column_stack([texts[hits], items[hits], starts])[bounds >= least], bounds[bounds >= least]
 
 
 def _similarities(one: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> np.ndarray:
@@ -168,6 +230,7 @@ class ItemIndex:
         self._owners = np.concatenate([np.arange(len(whole)), owners[searched]])
         self._words = words = plain_words(pa.concat_arrays([whole, lines.flatten().filter(searched)]))
         self._shingles = _Shingles(words, matching.shingle_words)
+        self._by_shingle = _ShingleIndex(words, self._shingles, matching)
         windows = defaultdict(list)
         for item, (start, stop) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
             if stop - start >= matching.shingle_words:
@@ -199,7 +262,8 @@ class ItemIndex:
         words = plain_words(texts)
         shingles = _Shingles(words, self._matching.shingle_words)
         best: dict[tuple[int, int], float] = {}
-        for aligned in self._candidates(words):
+
+        def verify(aligned: np.ndarray) -> None:
             rows, items, starts = aligned.T
             firsts, lasts = self._words.bounds[items], self._words.bounds[items + 1]
             passages = np.clip([starts, starts + lasts - firsts], words.bounds[rows], words.bounds[rows + 1])
@@ -207,6 +271,17 @@ class ItemIndex:
             for hit in np.flatnonzero(similarities >= self._matching.min_similarity):
                 pair = int(rows[hit]), int(self._owners[items[hit]])
                 best[pair] = max(float(similarities[hit]), best.get(pair, 0))
+
+        for aligned in self._candidates(words):
+            verify(aligned)
+        for aligned, bounds in self._by_shingle.search(words, shingles):
+            order = np.argsort(-bounds)
+            aligned, bounds = aligned[order], bounds[order]
+            for part in portions(self._words.counts[aligned[:, 1]], _COMPARED_AT_ONCE):
+                pairs = zip(aligned[part, 0].tolist(), self._owners[aligned[part, 1]].tolist(), strict=True)
+                may_win = bounds[part] > [best.get(pair, 0) for pair in pairs]
+                if may_win.any():
+                    verify(aligned[part][may_win])
         return best
 
 

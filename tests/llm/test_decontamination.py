@@ -1,5 +1,6 @@
 """Benchmark passages planted in made-up documents, and the index against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -47,6 +48,42 @@ def test_a_verbatim_item_of_any_length_is_found_at_any_place(monkeypatch):
     assert all(0.8 * length < decontamination.window_size(length) <= length for length in range(1, 256))
 
 
+@pytest.mark.parametrize(("length", "first", "changed"), [(24, 22, 2), (32, 29, 3), (48, 44, 4), (128, 60, 9)])
+def test_every_edited_copy_that_is_similar_enough_is_found(length, first, changed):
+    # Made-up items, each quoted with a stretch of its words replaced.
+    items = [made_up_words(seed, length) for seed in range(100)]
+    copies = [[*item[:first], *made_up_words(text(item), changed), *item[first + changed :]] for item in items]
+    texts = [text(made_up_words(200, 30), copy, made_up_words(201, 30)) for copy in copies]
+    found = ItemIndex(list(map(text, items)), Matching()).matches(pa.array(texts))
+    similar = {(number, number) for number, item in enumerate(items) if similarity(item, copies[number]) >= 0.8}
+    assert len(similar) > 50 and similar <= set(found)
+
+
+@pytest.mark.parametrize(("min_similarity", "at_once"), [(0.8, 1 << 18), (0.5, 40)])
+def test_the_matches_equal_sliding_every_item_over_every_text(monkeypatch, min_similarity, at_once):
+    monkeypatch.setattr(decontamination, "_COMPARED_AT_ONCE", at_once)
+    # Made-up items, some very repetitive, quoted with words inserted, deleted or replaced.
+    draw, items, texts = random.Random(0), [], [[]]
+    for number in range(12):
+        vocabulary = made_up_words(number % 4, [2, 3, 50, 500][number % 4])
+        items.append(draw.choices(vocabulary, k=draw.randint(5, 48)))
+        for _ in range(3):
+            copy, place = list(items[-1]), draw.choice([0, draw.randrange(len(items[-1])), len(items[-1]) - 2])
+            copy[place : place + draw.randrange(3)] = draw.choices(vocabulary, k=draw.randrange(3))
+            before, after = (draw.choices(vocabulary, k=draw.choice([0, 1, 9])) for _ in range(2))
+            texts.append(before + copy + after)
+    expected = {}
+    for row, own in enumerate(texts):
+        for number, item in enumerate(items):
+            passages = (own[max(start, 0) : start + len(item)] for start in range(1 - len(item), len(own)))
+            best = max(similarity(item, passage) for passage in passages) if set(item) & set(own) else 0
+            if best >= min_similarity:
+                expected[row, number] = best
+    index = ItemIndex(list(map(text, items)), Matching(min_similarity=min_similarity))
+    assert len(expected) > 10 and index.matches(pa.array(list(map(text, texts)))) == expected
+    assert index.matches(pa.array([""])) == ItemIndex(["too short"], Matching()).matches(pa.array([text(*items)])) == {}
+
+
 def test_a_long_line_of_an_item_is_found_on_its_own_and_a_short_one_is_not():
     question, hint, answer = made_up_words(1, 8), made_up_words(2, 20), made_up_words(3, 7)
     index = ItemIndex(["unrelated", "\n".join(map(text, (question, hint, answer)))], Matching())
