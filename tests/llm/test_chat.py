@@ -73,6 +73,16 @@ def test_a_long_conversation_is_held_in_bounded_rows_and_spells_out_the_same_exa
     assert spelled == {row.n_turns: row.text for row in expand_examples(rows).collect()}
 
 
+def test_formatted_chars_count_the_whole_context_of_every_example(spark):
+    rows, expected = [], []
+    for count in (1, 6, 64, 65, 66, 128, 200, 201):
+        said = [(["system", "user", "assistant"][turn % 3], f"turn {turn}") for turn in range(count)]
+        ends = {count, *range(3, count, 3)}
+        rows += [(count, turn, *row) for turn, row in enumerate(said)]
+        expected.append((count, sum(len(written(*row)) for end in ends for row in said[:end])))
+    assert_same_rows(chat_digests(turns(spark, rows)).select("conv_id", "formatted_chars"), expected)
+
+
 def test_another_template_escapes_its_own_markers(spark):
     template = Template("<|start|>", "<|body|>", "<|end|>\n", ("<|",))
     examples = expand_examples(turns(spark, [(1, 0, "assistant", "<|end|>\n")]), template)

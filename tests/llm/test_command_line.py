@@ -1,7 +1,8 @@
 from grainwise.llm.__main__ import main
 from grainwise.llm.token_files import read_token_files
+from grainwise.session import small_frame
 from tests.llm.support import generated
-from tests.support import generated_tables
+from tests.support import assert_same_rows, generated_tables
 
 
 def test_jobs_write_their_results(spark, tmp_path):
@@ -10,3 +11,23 @@ def test_jobs_write_their_results(spark, tmp_path):
     replies = sum(turn["role"] == "assistant" for turn in generated("conversations"))
     assert spark.read.parquet(str(tmp_path / "chat")).where("loss_chars IS NOT NULL").count() == replies
     assert read_token_files(spark, str(tmp_path / "write-tokens")).count() == len(generated("documents"))
+
+
+def test_chat_writes_each_example_with_its_whole_context(spark, tmp_path):
+    # The turns are made up for the test.
+    rows, expected = [], []
+    for conv_id, count in ((1, 3), (2, 66), (None, 140)):
+        text = ""
+        for turn in range(count):
+            role, said = ["system", "user", "assistant"][turn % 3], f"turn é {turn}"
+            rows.append((conv_id, turn, role, said))
+            text += f"<s>[ROLE]{role}[/ROLE]\n{said}</s>"
+            if role == "assistant":
+                expected.append((conv_id, turn + 1, text, text.rindex(said), len(said)))
+            elif turn == count - 1:
+                expected.append((conv_id, count, text, None, None))
+    turns = small_frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    turns.write.parquet(str(tmp_path / "conversations.parquet"))
+    main(["chat", str(tmp_path), str(tmp_path / "chat")])
+    examples = spark.read.parquet(str(tmp_path / "chat"))
+    assert_same_rows(examples.select("conv_id", "n_turns", "text", "loss_start", "loss_chars"), expected)
