@@ -7,11 +7,12 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from grainwise.llm import hamming
 from grainwise.llm.components import connected_components
 from grainwise.llm.hamming import signed
 from grainwise.llm.near_duplicates import drop_near_duplicates, group_fingerprints, near_duplicate_groups, segments_for
-from grainwise.session import small_frame
-from tests.llm.support import ODD_TEXTS, documents, generated, least_reachable, made_up_words, majority_bits
+from grainwise.session import materialize, small_frame
+from tests.llm.support import ODD_TEXTS, documents, generated, least_reachable, made_up_words, majority_bits, plan_of
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 
@@ -52,6 +53,14 @@ def test_no_link_is_lost_at_the_radius_or_in_a_dense_cloud(spark, session, radiu
         assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_neither_probes_nor_their_tables_pass_through_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(hamming, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert_same_rows(group_fingerprints(small_frame(spark, zip([0, 3, -1]), "fingerprint bigint"), 4), [(3, 0)])
+    [probing] = [plan for plan in plans if "Generate inline" in plan]
+    assert "Broadcast" not in probing
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(300, 500)), (7000, 7000), (900, 300)]
