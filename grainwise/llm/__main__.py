@@ -6,7 +6,6 @@ import argparse
 from collections.abc import Sequence
 
 from grainwise.llm import queries
-from grainwise.llm.chat import expand_examples, whole_examples
 from grainwise.session import build_session
 
 JOBS = {
@@ -18,7 +17,7 @@ JOBS = {
     "count-tokens": queries.token_counts,
     "pack": queries.packed_documents,
     "neighbours": queries.embedding_neighbours,
-    "chat": lambda spark, root: whole_examples(expand_examples(queries.read_table(spark, root, "conversations"))),
+    "chat": queries.chat_examples,
 }
 
 

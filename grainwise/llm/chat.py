@@ -18,6 +18,9 @@ from grainwise.session import materialize
 
 ASSISTANT = "assistant"
 
+# The examples that end within this many turns are built together, so a very long conversation takes many tasks.
+_BATCH_TURNS = 64
+
 
 @dataclass(frozen=True)
 class Template:
@@ -60,17 +63,18 @@ class Template:
 TEMPLATE = Template()
 
 
-def expand_examples(turns: DataFrame, template: Template = TEMPLATE, part_turns: int = 64) -> DataFrame:
+def expand_examples(turns: DataFrame, template: Template = TEMPLATE, part_turns: int | None = None) -> DataFrame:
     """One example for each assistant turn of rows with `conv_id`, `turn`, `role` and `text`.
 
     Turns are ordered by `turn` (nulls last), then by role and text. Null text and a null role count as
     empty, a repeated row is another turn, and rows with a null `conv_id` form one conversation.
 
-    So that no row grows without bound, a conversation is held in parts of `part_turns` turns. An example's
-    `text` runs from the start of its part to its reply, and its context also includes the closing row of
-    each earlier part, which `with_earlier_parts` spells out. In the first part, and so in any ordinary
-    conversation, `text` is the whole example. A part that does not end in a reply gets a closing row in
-    which nothing is trainable, so the output holds every turn.
+    An example's `text` is every turn of the conversation up to its reply, so the total size is quadratic in a
+    conversation's length. A conversation that does not end in a reply gets a closing row in which nothing is
+    trainable, so the output holds every turn.
+
+    `part_turns` asks for a compact form instead, in parts of so many turns that each have a closing row. A
+    `text` then starts with its own part, and `whole_examples` puts the earlier parts before it.
 
     Returns:
         `conv_id`, `n_turns` (up to and including the example's last), `part`, `closes_part`, `text`, and
@@ -82,26 +86,36 @@ def expand_examples(turns: DataFrame, template: Template = TEMPLATE, part_turns:
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    rows = running_totals(rows, {"n_turns": F.lit(1)}, ["conv_id"], ["unnumbered", "turn", "role", "text"])
+    # Whole examples need every turn in all later batches, which a turn knows if it is numbered from the end.
+    step, direction = (1, F.asc) if part_turns else (-1, F.desc)
+    order = [direction(name) for name in ("unnumbered", "turn", "role", "text")]
+    rows = running_totals(rows, {"number": F.lit(step)}, ["conv_id"], order)
     rows = rows.withColumn("content", template.escape(F.col("text")))
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     written = F.concat(header, "content", F.lit(template.turn_end))
     loss_chars = F.when(F.col("role") == ASSISTANT, F.length("content").cast("bigint"))
-    turn = F.struct("n_turns", written.alias("written"), loss_chars.alias("loss_chars"))
-    parts = rows.groupBy("conv_id", F.expr(f"(n_turns - 1) div {part_turns}").alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    own_batch = F.expr(f"(abs(number) - 1) div {part_turns or _BATCH_TURNS}")
+    turn = F.struct("number", own_batch.alias("batch"), written.alias("written"), loss_chars.alias("loss_chars"))
+    batches = (
+        rows.select("conv_id", turn.alias("turn"))
+        .withColumn("batch", F.col("turn.batch") if part_turns else F.explode(F.sequence(F.lit(0), "turn.batch")))
+        .groupBy("conv_id", "batch")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
 
-    closes_part = (F.col("place") == F.size("turns") - 1).alias("closes_part")
+    held = (F.col("place") + 1).cast("bigint")
+    if part_turns:
+        place = {"n_turns": F.col("last.number"), "part": F.col("batch"), "closes_part": held == F.size("turns")}
+    else:
+        place = {"n_turns": held, "part": F.lit(0).cast("bigint"), "closes_part": F.col("last.number") == -1}
     examples = (
-        parts.select("*", F.posexplode("turns").alias("place", "last"))
-        .where(F.col("last.loss_chars").isNotNull() | closes_part)
+        batches.select("*", F.posexplode("turns").alias("place", "last"))
+        .withColumns(place)
+        .where("last.batch = batch AND (last.loss_chars IS NOT NULL OR closes_part)")
         .withColumn("text", F.array_join(F.slice("turns.written", 1, F.col("place") + 1), ""))
     )
     loss_start = F.length("text") - len(template.turn_end) - F.col("last.loss_chars")
-    return examples.select(
-        "conv_id", "last.n_turns", "part", closes_part, "text", loss_start.alias("loss_start"), "last.loss_chars"
-    )
+    return examples.select("conv_id", *place, "text", loss_start.alias("loss_start"), "last.loss_chars")
 
 
 def _spelled_out(rows: DataFrame, examples: DataFrame) -> DataFrame:
@@ -121,7 +135,7 @@ def with_earlier_parts(examples: DataFrame) -> DataFrame:
 
 
 def whole_examples(examples: DataFrame) -> DataFrame:
-    """Every example as one row with all its context. Their total size is quadratic in a conversation's length.
+    """Every example of the compact form as one row with all its context.
 
     A conversation that does not end in a reply keeps a last row without a loss mask, so no turn is lost.
 

@@ -54,7 +54,7 @@ def running_totals(
     rows: DataFrame,
     totals: Mapping[str, Column],
     by: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each entry of `totals`, its sum over the rows of the group up to and including this one.

@@ -7,11 +7,11 @@ from collections import defaultdict
 
 import pytest
 
-from grainwise.llm.chat import TEMPLATE, Template, expand_examples, with_earlier_parts
+from grainwise.llm.chat import TEMPLATE, Template, expand_examples, whole_examples, with_earlier_parts
 from grainwise.llm.queries import chat_digests
 from grainwise.session import small_frame
 from tests.llm.support import ODD_TEXTS, plan_of, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
 
 def turns(spark, rows):
@@ -73,6 +73,19 @@ def test_a_long_conversation_is_held_in_bounded_rows_and_spells_out_the_same_exa
     assert spelled == {row.n_turns: row.text for row in expand_examples(rows).collect()}
 
 
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+def test_late_replies_keep_every_earlier_turn(spark, session):
+    said = [(["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(131)]
+    expected = []
+    for end in [*range(2, 131, 2), 131]:
+        text, (role, last) = "".join(written(*row) for row in said[:end]), said[end - 1]
+        expected.append((1, end, text, *((text.rindex(last), len(last)) if role == "assistant" else (None, None))))
+    with settings(spark, session):
+        rows = turns(spark, [(1, turn, *row) for turn, row in enumerate(said)])
+        assert_same_rows(expand_examples(rows).drop("part", "closes_part"), expected)
+    assert_same_rows(whole_examples(expand_examples(rows, part_turns=64)), expected)
+
+
 def test_formatted_chars_count_the_whole_context_of_every_example(spark):
     rows, expected = [], []
     for count in (1, 6, 64, 65, 66, 128, 200, 201):
