@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import permutations
+from itertools import batched, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainwise.session import small_frame
+from grainwise.modelling.column_sets import ESTIMATE_ERROR, SETS_PER_SCAN, Claim, Profile, try_claims, value_counts
+from grainwise.session import materialize, small_frame
 
-# Candidates are tried on this share of the rows first. One broken there is broken in the whole table;
-# the few that survive are then tested on every row.
-_SCREENING_SHARE = 0.05
-_SETS_PER_SCAN = 32
+# Candidates are tried on about this many rows first, and then on up to one in so many values of their determinant.
+# One broken there is broken in the whole table; the few that survive are tested on every row that could break them.
+_SCREENING_ROWS = 10_000
+_SCREENING_ONE_IN = 100
 
 # Columns almost determine another if their values average fewer than this many values of it.
 _NEARLY_ONE = 1.5
@@ -109,6 +110,8 @@ def discover_dependencies(rows: DataFrame, max_columns: int | None = None) -> Di
     found: dict[Dependency, int] = {}
     accidents: set[Dependency] = set()
     columns, determinants = rows.columns, [(name,) for name in rows.columns]
+    profile, count = Profile(rows), rows.count()
+    sample = materialize(rows.sample(fraction=_SCREENING_ROWS / count, seed=0)) if count > _SCREENING_ROWS else rows
     while determinants:
         trusted = [rule for rule in found if rule not in accidents]
         candidates = [
@@ -118,9 +121,11 @@ def discover_dependencies(rows: DataFrame, max_columns: int | None = None) -> Di
         ]
         if candidates and max_columns is not None and len(determinants[0]) > max_columns:
             return Discovery(found, accidents, is_complete=False)
-        plausible = _holding(rows.sample(fraction=_SCREENING_SHARE, seed=0), candidates)
-        holding = _holding(rows, list(plausible))
-        found, accidents = found | holding, accidents | _likely_accidents(rows, holding)
+        holding = _holding(sample, candidates)
+        if sample is not rows:
+            holding = _confirmed(profile, _screened(rows, count, list(holding)), found)
+        found |= holding
+        accidents |= _likely_accidents(profile, holding, found)
         wider = ((*names, name) for names in determinants for name in columns[columns.index(names[-1]) + 1 :])
         determinants = [names for names in wider if _are_independent(names, found)]
     return Discovery(found, accidents, is_complete=True)
@@ -138,12 +143,62 @@ def _open_dependents(
     return [name for name in columns if name not in known]
 
 
-def _likely_accidents(rows: DataFrame, holding: Mapping[Dependency, int]) -> set[Dependency]:
+def _claim(rule: Dependency) -> Claim:
+    return Claim(frozenset(rule.determinant), frozenset([rule.dependent]))
+
+
+def _screened(rows: DataFrame, count: int, candidates: list[Dependency]) -> list[Dependency]:
+    """Drop the candidates that a share of their values breaks. Rows drawn singly seldom share a nearly unique value."""
+    for one_in in sorted({max(count // _SCREENING_ROWS, _SCREENING_ONE_IN), _SCREENING_ONE_IN}, reverse=True):
+        outcomes = try_claims(rows, map(_claim, candidates), one_in)
+        candidates = [rule for rule in candidates if outcomes[_claim(rule)].holds]
+    return candidates
+
+
+def _confirmed(
+    profile: Profile, candidates: Sequence[Dependency], found: Mapping[Dependency, int]
+) -> dict[Dependency, int]:
+    """The candidates that hold in the whole table, each with the number of values of its determinant."""
+    untested, proven = {_claim(rule): rule for rule in candidates}, list(found)
+    for part, claims in profile.rows_in_doubt(claim for claim in untested if len(claim.determinant) > 1).items():
+        # Rare counterexamples to the other candidates tend to lie among the same rows.
+        unbroken = {claim: untested[claim] for claim, outcome in try_claims(part, untested).items() if outcome.holds}
+        proven += [rule for claim, rule in unbroken.items() if claim in claims]
+        untested = {claim: rule for claim, rule in unbroken.items() if claim not in claims}
+
+    # Nearly all that are left hold, so a determinant's dependents are tested as one, and singly only if that fails.
+    left: dict[frozenset[str], list[Dependency]] = {}
+    for claim, rule in untested.items():
+        if rule.dependent not in closure(rule.determinant, proven):
+            left.setdefault(claim.determinant, []).append(rule)
+    together = [Claim(names, frozenset(rule.dependent for rule in rules)) for names, rules in left.items()]
+    counts, singly = {frozenset(rule.determinant): count for rule, count in found.items()}, []
+    for (names, dependents), outcome in try_claims(profile.rows, together).items():
+        counts[names] = outcome.value_count
+        if outcome.holds:
+            proven += left[names]
+        elif len(dependents) > 1:
+            singly += map(_claim, left[names])
+    proven += [untested[claim] for claim, outcome in try_claims(profile.rows, singly).items() if outcome.holds]
+
+    # Sets that determine each other have equally many values.
+    reach = {rule: frozenset(closure(rule.determinant, proven)) for rule in candidates}
+    holding = [rule for rule in candidates if rule.dependent in reach[rule]]
+    counts = {frozenset(closure(names, proven)): count for names, count in counts.items()}
+    counts |= value_counts(profile.rows, [reach[rule] for rule in holding if reach[rule] not in counts])
+    return {rule: counts[reach[rule]] for rule in holding}
+
+
+def _likely_accidents(
+    profile: Profile, holding: Mapping[Dependency, int], found: Collection[Dependency]
+) -> set[Dependency]:
     """The dependencies in which one column merely breaks the few ties that the others leave.
 
     A product's name is nearly unique, so name and billed price may happen to identify the product. That
     is likely chance if the name alone almost does, and if a price unrelated to the product would also
     have told nearly all namesakes apart.
+
+    Estimates decide only where their whole range gives one answer. Exact counts decide the rest.
     """
     splits = [
         (rule, frozenset(rule.determinant) - {name}, frozenset([name]))
@@ -151,39 +206,55 @@ def _likely_accidents(rows: DataFrame, holding: Mapping[Dependency, int]) -> set
         for name in rule.determinant
         if len(rule.determinant) > 1
     ]
-    needed = {names for rule, rest, one in splits for names in (rest, rest | {rule.dependent}, one)}
-    counts = _value_counts(rows, needed)
-
-    def is_chance(rule: Dependency, rest: frozenset[str], one: frozenset[str]) -> bool:
-        dependents_per_value = counts[rest | {rule.dependent}] / counts[rest]
-        pairs_told_apart = holding[rule] ** 2 / (2 * counts[rest]) * (1 - 1 / dependents_per_value)
-        return dependents_per_value < _NEARLY_ONE and pairs_told_apart / counts[one] < _FEW_CLASHES
 
-    return {rule for rule, rest, one in splits if is_chance(rule, rest, one)}
+    def needed() -> set[frozenset[str]]:
+        return {names for rule, rest, one in splits for names in (rest, rest | {rule.dependent}, one)}
 
+    def is_chance(rule: Dependency, values: float, with_dependent: float, tie_breakers: float) -> bool:
+        dependents_per_value = with_dependent / values
+        pairs_told_apart = holding[rule] ** 2 / (2 * values) * (1 - 1 / dependents_per_value)
+        return dependents_per_value < _NEARLY_ONE and pairs_told_apart / tie_breakers < _FEW_CLASHES
 
-def _value_counts(rows: DataFrame, column_sets: Collection[frozenset[str]]) -> dict[frozenset[str], int]:
-    counts = {}
-    for sets in _batches(sorted(column_sets, key=sorted)):
-        grouped = [name for name in rows.columns if any(name in names for names in sets)]
-        values = rows.groupingSets([sorted(names) for names in sets], *grouped).agg(F.grouping_id().alias("_set"))
-        by_id = dict(values.groupBy("_set").count().collect())
-        counts |= {names: by_id[_grouping_id(grouped, names)] for names in sets}
-    return counts
+    estimates = profile.estimates(needed())
+    low, high = ({names: size * (1 + side * ESTIMATE_ERROR) for names, size in estimates.items()} for side in (-1, 1))
+    splits = [
+        (rule, rest, one)
+        for rule, rest, one in splits
+        if is_chance(rule, high[rest], low[rest | {rule.dependent}], high[one])
+    ]
+    ties = _ties(profile, [Claim(rest, frozenset([rule.dependent])) for rule, rest, _ in splits])
+    # A dependent parts no more ties than any column from which it then follows.
+    accidents = {
+        rule
+        for rule, rest, one in splits
+        for (names, added), most in ties.items()
+        if names == rest and rule.dependent in closure(rest | added, found)
+        if is_chance(rule, low[rest], low[rest] + most, low[one])
+    }
+    splits = [split for split in splits if split[0] not in accidents]
+    exact = value_counts(profile.rows, needed())
+    return accidents | {
+        rule for rule, rest, one in splits if is_chance(rule, exact[rest], exact[rest | {rule.dependent}], exact[one])
+    }
+
+
+def _ties(profile: Profile, claims: Iterable[Claim]) -> dict[Claim, int]:
+    """How many more values a determinant has together with its dependent, where a part of the table shows that."""
+    ties = {}
+    for part, own in profile.rows_in_doubt(claims).items():
+        counts = value_counts(part, [names for rest, dependents in own for names in (rest, rest | dependents)])
+        ties |= {claim: counts[claim.determinant | claim.dependents] - counts[claim.determinant] for claim in own}
+    return ties
 
 
 def _holding(rows: DataFrame, candidates: Sequence[Dependency]) -> dict[Dependency, int]:
     counts = {}
-    for determinants in _batches(list(dict.fromkeys(candidate.determinant for candidate in candidates))):
+    for determinants in batched(dict.fromkeys(candidate.determinant for candidate in candidates), SETS_PER_SCAN):
         measured = measure_dependencies(rows, [each for each in candidates if each.determinant in determinants])
         unbroken = measured.where(F.col("broken_count") == 0).collect()
         counts |= {Dependency(tuple(row.determinant), row.dependent): row.value_count for row in unbroken}
     return {candidate: counts[candidate] for candidate in candidates if candidate in counts}
 
 
-def _batches(sets: Sequence) -> list[Sequence]:
-    return [sets[first : first + _SETS_PER_SCAN] for first in range(0, len(sets), _SETS_PER_SCAN)]
-
-
 def _grouping_id(grouped: Sequence[str], names: Collection[str]) -> int:
     return sum(1 << place for place, name in enumerate(reversed(grouped)) if name not in names)

@@ -6,6 +6,7 @@ from itertools import permutations, product
 import pytest
 
 from grainwise import IntegrityError
+from grainwise.modelling import column_sets, dependencies
 from grainwise.modelling.decomposition import Entity, decompose
 from grainwise.modelling.dependencies import Dependency, discover_dependencies, pairwise_dependencies
 from grainwise.modelling.sheets import normalize_order_sheet, normalize_statement
@@ -94,6 +95,36 @@ def test_a_dependency_that_chance_explains_is_listed_but_not_built_on(spark):
     assert {row.key_columns for row in findings if row.finding == "table"} == {"id", "id, price"}
 
 
+def test_a_large_table_is_shuffled_once_for_each_determinant_that_holds(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr(
+        "id div 3 AS product",
+        "nullif(greatest(id div 3, 1), 5) AS name",
+        "(7 * (id div 3) + id % 3) % 40 AS price",
+        "id div 3 % 7 AS category",
+    )
+    shuffled, try_claims = [], column_sets.try_claims
+
+    def recording(table, claims, one_in=1):
+        outcomes = try_claims(table, claims, one_in)
+        shuffled.extend(sorted(claim.determinant) for claim in outcomes if table is rows and one_in == 1)
+        return outcomes
+
+    for module in (column_sets, dependencies):
+        monkeypatch.setattr(module, "try_claims", recording)
+    found = discover_dependencies(rows)
+    by_product = [Dependency(("product",), name) for name in ("name", "category")]
+    by_chance = {Dependency(("name", "price"), name): 30_000 for name in ("product", "category")}
+    by_chance[Dependency(("name", "category"), "product")] = 10_000
+    assert found.value_counts == dict.fromkeys(by_product, 10_000) | by_chance
+    assert found.likely_accidents == set(by_chance)
+    assert shuffled == [["product"], sorted(rows.columns)]
+
+
+def test_one_row_of_a_large_table_refutes_only_its_own_dependent(spark):
+    rows = spark.range(60_000).selectExpr("id div 2 AS a", "id div 2 % 5 AS b", "IF(id = 4321, -1, id div 2 % 3) AS c")
+    assert discover_dependencies(rows).value_counts == {Dependency(("a",), "b"): 30_000}
+
+
 def test_proposed_tables_join_back(spark, sheet):
     release = decompose(sheet, synthesize(sheet.columns, discover_dependencies(sheet).trusted), Store(spark))
     assert sorted(table.rows for table in release.tables.values()) == [12, 150, 600]
