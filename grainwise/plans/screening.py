@@ -30,6 +30,7 @@ from grainwise.operators.constraints import rows_differ
 from grainwise.operators.hierarchy import inherit_distance
 from grainwise.operators.joins import lookup
 from grainwise.operators.skew import KeyProbe
+from grainwise.operators.spread import partitions_for
 from grainwise.session import materialize
 from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
 from grainwise.sources.store import Part, Store, StoredTable
@@ -104,16 +105,16 @@ def check_rules(
     Args:
         parents: for each parent table, one row for each `key` with its `reject_distance`, which is
             null if that parent is kept.
-        probe: the rows before any shuffle, from which hot foreign keys are sampled.
+        probe: the rows before any shuffle, from which hot foreign keys are sampled and the joins are sized.
         required: the columns that must not be null, if not the table's required ones.
     """
     # Null if the parent does not exist, 0 if it is kept, else the distance that it hands down.
     links = {field.name: f"_via_{field.name}" for field in table.foreign_keys}
-    sample = KeyProbe(probe, *links)
+    sample, partitions = KeyProbe(probe, *links), partitions_for(probe)
     for field in table.foreign_keys:
         handed_down = f"coalesce({DISTANCE} + 1, 0) AS {links[field.name]}"
         known = parents[field.parent].selectExpr(f"key AS `{field.name}`", handed_down)
-        rows = lookup(rows, known, field.name, "left", probe=sample)
+        rows = lookup(rows, known, field.name, "left", probe=sample, partitions=partitions)
 
     faults = missing_values(table.required if required is None else required)
     faults += [Fault(f"`{name}` IS NOT NULL AND {link} IS NULL", "orphan", name) for name, link in links.items()]

@@ -19,6 +19,7 @@ from grainwise.errors import ExtractError, PublishError
 from grainwise.model import Dataset, Repeats, Table
 from grainwise.operators.joins import join_on
 from grainwise.operators.key_ranges import key_ranges
+from grainwise.operators.spread import for_grouping
 from grainwise.plans.screening import empty_quarantine, quarantine_name, write_lots
 from grainwise.sources.conform import conform
 from grainwise.sources.store import Release, Store, StoredTable
@@ -100,7 +101,7 @@ def take_in(store: Store, feed: Feed, batch: DataFrame) -> None:
 
     arrived = conform(batch if feed.where is None else batch.where(feed.where), table)
     identity = table.columns if table.repeats == Repeats.ANYTHING else [table.key]
-    fresh = arrived.dropDuplicates(identity)
+    fresh = for_grouping(arrived, identity).dropDuplicates(identity)
     if journal.parts or quarantine.parts:
         seen = _seen_near(store, feed.arrival_key, arrived, journal, quarantine).select(*identity)
         fresh = join_on(fresh, seen, identity, "left_anti", nulls_match=True)
