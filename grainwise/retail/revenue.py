@@ -25,7 +25,7 @@ def orders_with_totals(retail: Tables, *columns: str) -> DataFrame:
     Lines are summed before the join, so counting the result counts orders.
     """
     totals = (
-        retail.rows("order_items")
+        retail.rows("order_items", where=F.col("order_id").isNotNull(), by=["order_id"])
         .groupBy("order_id")
         .agg(F.count("*").alias("line_count"), total(line_amount()).alias("revenue"))
     )

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from grainwise import streaming
+from grainwise import retail, streaming
+from grainwise.datasets import RETAIL
 from grainwise.operators.spread import TASK_BYTES, for_grouping
 from grainwise.registry import plain_sql
-from tests.support import assert_matches_sql, settings, write_extracts
+from grainwise.retail.revenue import orders_with_totals
+from grainwise.sources.tables import open_extracts
+from tests.support import assert_matches_sql, assert_same_rows, settings, write_extracts
 
 SHUFFLE_PARTITIONS = 4
 
@@ -53,3 +56,11 @@ def test_a_large_micro_batch_is_taken_in_by_many_tasks(spark, root):
     stored = streaming.stream_checked_ledger(spark, root)
     assert len(stored.inputFiles()) > SHUFFLE_PARTITIONS
     assert_matches_sql(stored, root, plain_sql(streaming.stream_checked_ledger))
+
+
+def test_order_totals_are_summed_by_many_tasks(spark, root):
+    totals = orders_with_totals(open_extracts(spark, root, RETAIL), "channel")
+    assert set(spread_keys(totals)) == {"order_id"}
+    quantiles = retail.order_total_quantiles(spark, root).collect()
+    with settings(spark, {TASK_BYTES: "1000000"}):
+        assert_same_rows(quantiles, retail.order_total_quantiles(spark, root))
