@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from grainwise import retail, streaming
-from grainwise.datasets import RETAIL
+from grainwise import load_dataset, retail, streaming
+from grainwise.datasets import LEDGER, RETAIL
 from grainwise.operators.spread import TASK_BYTES, for_grouping
 from grainwise.registry import plain_sql
 from grainwise.retail.revenue import orders_with_totals
-from grainwise.sources.tables import open_extracts
+from grainwise.sources.tables import open_dataset, open_extracts
 from tests.support import assert_matches_sql, assert_same_rows, settings, write_extracts
 
 SHUFFLE_PARTITIONS = 4
@@ -64,3 +64,14 @@ def test_order_totals_are_summed_by_many_tasks(spark, root):
     quantiles = retail.order_total_quantiles(spark, root).collect()
     with settings(spark, {TASK_BYTES: "1000000"}):
         assert_same_rows(quantiles, retail.order_total_quantiles(spark, root))
+
+
+def test_a_reload_screens_in_many_tasks_also_when_parents_are_broadcast(spark, root, warehouse):
+    load_dataset(spark, root, LEDGER, warehouse)
+    first = open_dataset(spark, warehouse, LEDGER).rows("transactions")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        load_dataset(spark, root, LEDGER, warehouse)
+    second = open_dataset(spark, warehouse, LEDGER).rows("transactions")
+    assert min(len(first.inputFiles()), len(second.inputFiles())) > SHUFFLE_PARTITIONS
+    assert_same_rows(second, first)
+    assert_same_rows(second.select("transaction_id"), [(key,) for key in range(600) if key % 51 < 50])
