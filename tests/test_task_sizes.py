@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from grainwise import load_dataset, retail, streaming
+from grainwise import ledger, load_dataset, retail, streaming
 from grainwise.datasets import LEDGER, RETAIL
 from grainwise.operators.spread import TASK_BYTES, for_grouping
+from grainwise.plans import screening
 from grainwise.registry import plain_sql
 from grainwise.retail.revenue import orders_with_totals
 from grainwise.sources.tables import open_dataset, open_extracts
@@ -75,3 +76,22 @@ def test_a_reload_screens_in_many_tasks_also_when_parents_are_broadcast(spark, r
     assert min(len(first.inputFiles()), len(second.inputFiles())) > SHUFFLE_PARTITIONS
     assert_same_rows(second, first)
     assert_same_rows(second.select("transaction_id"), [(key,) for key in range(600) if key % 51 < 50])
+
+
+@pytest.fixture
+def screened_by(monkeypatch):
+    """The `spread_keys` of all tables that have been screened."""
+    keys, screen = [], screening.screen
+
+    def recording(*given):
+        rows = screen(*given)
+        keys.extend(spread_keys(rows))
+        return rows
+
+    monkeypatch.setattr(screening, "screen", recording)
+    return keys
+
+
+def test_a_load_checks_keys_and_references_in_many_tasks(spark, root, screened_by):
+    assert_matches_sql(ledger.load_ledger(spark, root), root, plain_sql(ledger.load_ledger))
+    assert {"transaction_id", "account_id", "merchant_id"} <= set(screened_by)
