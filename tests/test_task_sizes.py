@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from grainwise import ledger, load_dataset, retail, streaming
+from grainwise import ledger, load_dataset, plans, retail, streaming
 from grainwise.datasets import LEDGER, RETAIL
 from grainwise.operators.spread import TASK_BYTES, for_grouping
 from grainwise.plans import screening
@@ -95,3 +95,8 @@ def screened_by(monkeypatch):
 def test_a_load_checks_keys_and_references_in_many_tasks(spark, root, screened_by):
     assert_matches_sql(ledger.load_ledger(spark, root), root, plain_sql(ledger.load_ledger))
     assert {"transaction_id", "account_id", "merchant_id"} <= set(screened_by)
+
+
+def test_a_strict_load_finds_its_bad_rows_in_many_tasks(spark, root, screened_by):
+    assert_matches_sql(plans.strict_load_drill(spark, root), root, plain_sql(plans.strict_load_drill))
+    assert screened_by.count("transaction_id") == 2
