@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from grainwise.model import Dataset, Table
 from grainwise.operators.reshape import labelled, stack
+from grainwise.operators.spread import partitions_for, spread
 from grainwise.plans.load import current_or_trial_load, declared_dataset
 from grainwise.plans.screening import quarantine_name
 from grainwise.plans.staging import stage_delivery
@@ -35,6 +36,8 @@ def changed_keys(old: Release, new: Release, table: Table) -> DataFrame:
     before = old.read(table.name).select(key, F.struct("*").alias("old"))
     refused = new.read(quarantine_name(table)).select(key).distinct().withColumn("rejected", F.lit(True))
     after = new.read(table.name).select(key, F.struct("*").alias("new")).unionByName(refused, allowMissingColumns=True)
+    partitions = partitions_for(old.read(table.name).union(new.read(table.name)))
+    before, after = (spread(rows, ["row_key"], partitions) for rows in (before, after))
 
     differing = (F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in table.columns)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

@@ -100,3 +100,9 @@ def test_a_load_checks_keys_and_references_in_many_tasks(spark, root, screened_b
 def test_a_strict_load_finds_its_bad_rows_in_many_tasks(spark, root, screened_by):
     assert_matches_sql(plans.strict_load_drill(spark, root), root, plain_sql(plans.strict_load_drill))
     assert screened_by.count("transaction_id") == 2
+
+
+def test_deliveries_are_compared_by_many_tasks(spark, root):
+    changes = plans.delivery_changes(spark, root)
+    assert "row_key" in spread_keys(changes)
+    assert_matches_sql(changes, root, plain_sql(plans.delivery_changes))
