@@ -15,6 +15,7 @@ from grainwise.functions.money import MONEY, line_amount, rounded_quotient, tota
 from grainwise.operators.joins import lookup
 from grainwise.operators.ordering import Descending, page
 from grainwise.operators.reshape import labelled, stack
+from grainwise.operators.spread import partitions_for, spread
 from grainwise.session import materialize_measuring
 from grainwise.sources.tables import Tables, open_dataset
 
@@ -112,6 +113,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "customer_id",
         "left",
         probe=retail.delivered("orders"),
+        partitions=partitions_for(retail.delivered("orders")),
     )
     parents = stack(
         [
@@ -119,6 +121,8 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
             labelled(retail.rows("products").select("product_id", F.lit(False)), link="product_id"),
         ]
     ).toDF("link", "id", "has_customer")
+    partitions = partitions_for(retail.delivered("order_items"))
+    sums, parents = (spread(rows, ["id", "link"], partitions) for rows in (sums, parents))
 
     by_order, found = F.col("link") == "order_id", F.col("has_customer").isNotNull()
     scopes = {
@@ -127,7 +131,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         "with_customer": F.col("has_customer"),
         "with_product": ~by_order & found,
     }
-    measured = sums.join(parents, ["link", "id"], "left").agg(
+    measured = sums.join(parents, ["id", "link"], "left").agg(
         *(
             F.struct(
                 F.coalesce(F.sum(F.when(within, F.col("lines"))), F.lit(0)).alias("line_count"),

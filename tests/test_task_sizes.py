@@ -106,3 +106,9 @@ def test_deliveries_are_compared_by_many_tasks(spark, root):
     changes = plans.delivery_changes(spark, root)
     assert "row_key" in spread_keys(changes)
     assert_matches_sql(changes, root, plain_sql(plans.delivery_changes))
+
+
+def test_revenue_is_reconciled_by_many_tasks(spark, root):
+    scopes = retail.revenue_reconciliation(spark, root)
+    assert {"order_item_id", "id"} <= set(spread_keys(scopes))
+    assert_matches_sql(scopes, root, plain_sql(retail.revenue_reconciliation))
