@@ -69,7 +69,7 @@ def check_natural_key(spark: SparkSession, root: str, enforce: bool = False) ->
 
     A pair is listed if it is on several different lines or holds a null. `enforce` raises if any is.
     """
-    lines = open_dataset(spark, root, RETAIL).rows("order_items")
+    lines = open_dataset(spark, root, RETAIL).rows("order_items", by=NATURAL_KEY)
     violations = key_violations(lines, NATURAL_KEY, F.min("order_item_id").alias("first_order_item_id"))
     if enforce:
         require_none(violations, "order and product do not identify a line")

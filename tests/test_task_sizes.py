@@ -112,3 +112,9 @@ def test_revenue_is_reconciled_by_many_tasks(spark, root):
     scopes = retail.revenue_reconciliation(spark, root)
     assert {"order_item_id", "id"} <= set(spread_keys(scopes))
     assert_matches_sql(scopes, root, plain_sql(retail.revenue_reconciliation))
+
+
+def test_the_natural_key_is_checked_by_many_tasks(spark, root):
+    violations = retail.check_natural_key(spark, root)
+    assert spread_keys(violations) == ["order_id"]
+    assert_matches_sql(violations, root, plain_sql(retail.check_natural_key))
