@@ -110,7 +110,8 @@ def check_rules(
     """
     # Null if the parent does not exist, 0 if it is kept, else the distance that it hands down.
     links = {field.name: f"_via_{field.name}" for field in table.foreign_keys}
-    sample, partitions = KeyProbe(probe, *links), partitions_for(probe)
+    partitions = partitions_for(probe)
+    sample = KeyProbe(probe, *links, partitions=partitions)
     for field in table.foreign_keys:
         handed_down = f"coalesce({DISTANCE} + 1, 0) AS {links[field.name]}"
         known = parents[field.parent].selectExpr(f"key AS `{field.name}`", handed_down)

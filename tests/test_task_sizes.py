@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from grainwise import ledger, load_dataset, plans, retail, streaming
 from grainwise.datasets import LEDGER, RETAIL
+from grainwise.operators.skew import HOT_KEY_ROWS
 from grainwise.operators.spread import TASK_BYTES, for_grouping
 from grainwise.plans import screening
 from grainwise.registry import plain_sql
@@ -102,6 +104,41 @@ def test_a_strict_load_finds_its_bad_rows_in_many_tasks(spark, root, screened_by
     assert screened_by.count("transaction_id") == 2
 
 
+@pytest.fixture
+def busy_account(spark, tmp_path):
+    """A ledger for dozens of tasks, in which one account has 600 of 8,000 transactions."""
+    owners = [0] * 600 + [1 + key % 999 for key in range(7400)]
+    moves = [(key, owner, key % 1001, "1.50", "card", "2024-02-01", "completed") for key, owner in enumerate(owners)]
+    root = write_extracts(
+        tmp_path,
+        ledger_accounts=[(key, "Holder", "current", "2024-01-01") for key in range(1000)],
+        ledger_merchants=[(key, "Shop", "food") for key in range(1000)],
+        ledger_transactions=moves,
+    )
+    task_bytes = (tmp_path / "ledger_transactions.parquet").stat().st_size // 30
+    with settings(spark, {TASK_BYTES: str(task_bytes), HOT_KEY_ROWS: "50"}):
+        yield root
+
+
+@pytest.fixture
+def fullest_tasks(monkeypatch):
+    """For each reference that has been checked, the most rows in one task of its join."""
+    counts, lookup = [], screening.lookup
+
+    def recording(*given, **options):
+        rows = lookup(*given, **options)
+        counts.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return rows
+
+    monkeypatch.setattr(screening, "lookup", recording)
+    return counts
+
+
+def test_a_load_splits_an_account_that_would_overfill_a_task(spark, busy_account, fullest_tasks):
+    assert_matches_sql(ledger.load_ledger(spark, busy_account), busy_account, plain_sql(ledger.load_ledger))
+    assert max(fullest_tasks) < 600
+
+
 def test_deliveries_are_compared_by_many_tasks(spark, root):
     changes = plans.delivery_changes(spark, root)
     assert "row_key" in spread_keys(changes)
