@@ -139,6 +139,11 @@ def test_a_load_splits_an_account_that_would_overfill_a_task(spark, busy_account
     assert max(fullest_tasks) < 600
 
 
+def test_a_strict_load_splits_an_account_that_would_overfill_a_task(spark, busy_account, fullest_tasks):
+    assert_matches_sql(plans.strict_load_drill(spark, busy_account), busy_account, plain_sql(plans.strict_load_drill))
+    assert len(fullest_tasks) == 4 and max(fullest_tasks) < 600
+
+
 def test_deliveries_are_compared_by_many_tasks(spark, root):
     changes = plans.delivery_changes(spark, root)
     assert "row_key" in spread_keys(changes)
