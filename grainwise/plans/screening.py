@@ -30,7 +30,7 @@ from grainwise.operators.constraints import rows_differ
 from grainwise.operators.hierarchy import inherit_distance
 from grainwise.operators.joins import lookup
 from grainwise.operators.skew import KeyProbe
-from grainwise.operators.spread import for_grouping, partitions_for
+from grainwise.operators.spread import partitions_for, per_key
 from grainwise.session import materialize
 from grainwise.sources.conform import COLUMN, REASON, RECORD, conform
 from grainwise.sources.store import Part, Store, StoredTable
@@ -155,12 +155,14 @@ def screen(
 def _one_row_per_key(typed: DataFrame, key: str) -> DataFrame:
     """Drop copies and find conflicts in one shuffle, which carries each key's row once."""
     others = [name for name in typed.columns if name != key]
-    per_key = for_grouping(typed, [key]).groupBy(key).agg(
+    merged = per_key(
+        typed,
+        [key],
         F.expr(f"min(struct({sql_names(others)})) AS _row"),
         F.expr("count(*) AS _copies"),
         rows_differ(others).alias("_contested"),
     )
-    return per_key.selectExpr(f"`{key}`", "_row.*", "_copies", "_contested")
+    return merged.selectExpr(f"`{key}`", "_row.*", "_copies", "_contested")
 
 
 def _cascade_within(rows: DataFrame, new_rows: DataFrame, key: str, parent_key: str) -> DataFrame:

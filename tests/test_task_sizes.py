@@ -104,6 +104,15 @@ def test_a_strict_load_finds_its_bad_rows_in_many_tasks(spark, root, screened_by
     assert screened_by.count("transaction_id") == 2
 
 
+@pytest.mark.parametrize("frequent_key", [7, None])
+def test_one_frequent_key_does_not_enlarge_the_tasks_of_a_strict_load(spark, tmp_path, screened_by, frequent_key):
+    keys = [*range(4000), *[frequent_key] * 2000]
+    moves = [(key, 1, None, "1.50", "card", "2024-02-01", "completed") for key in keys]
+    root = write_extracts(tmp_path, ledger_accounts=[(1, "Holder", "current", "2024-01-01")], ledger_transactions=moves)
+    assert_matches_sql(plans.strict_load_drill(spark, root), root, plain_sql(plans.strict_load_drill))
+    assert screened_by.count("transaction_id") == 2
+
+
 @pytest.fixture
 def busy_account(spark, tmp_path):
     """A ledger for dozens of tasks, in which one account has 600 of 8,000 transactions."""
