@@ -19,6 +19,9 @@ from grainwise.llm.factorisation import FactorisationMachine, SparseRows
 from grainwise.llm.quality_features import WIDTH, features_of
 from grainwise.llm.tasks import Columns, bounds_of, map_texts, ship_library, slices, texts_of
 
+# Scoring takes about three times the working memory for its text that `slices` reckons with.
+_FINER_SLICES = 3
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -43,6 +46,14 @@ def _features(batch: pa.RecordBatch) -> SparseRows:
     return features_of(batch["text"], batch["metadata"].flatten().to_numpy().reshape(len(batch), -1))
 
 
+def _fitted(examples: DataFrame, rank: int, penalty: float) -> FactorisationMachine:
+    table = examples.toArrow().sort_by("doc_id")
+    features, values = (table[name].combine_chunks() for name in ("features", "values"))
+    bounds = bounds_of(features.value_lengths().to_numpy())
+    rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
+    return FactorisationMachine.fit(rows, table["label"].to_numpy(), WIDTH, rank, penalty)
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -72,11 +83,9 @@ def fit_quality_model(
 
     described = map_texts(sample, describe, "doc_id bigint, label int, features array<smallint>, values array<float>")
     one_each = described.groupBy("doc_id").agg(F.min(F.struct("label", "features", "values")).alias("row"))
-    table = one_each.select("doc_id", "row.*").toArrow().sort_by("doc_id")
-    features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    bounds = bounds_of(features.value_lengths().to_numpy())
-    rows = SparseRows(features.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
-    machine = FactorisationMachine.fit(rows, table["label"].to_numpy(), WIDTH, rank, penalty)
+    machine = _fitted(one_each.select("doc_id", "row.*"), rank, penalty)
+    # The pool would hold on to the memory of the examples for the rest of the application.
+    pa.default_memory_pool().release_unused()
     return QualityModel(machine, tuple(metadata))
 
 
@@ -91,7 +100,11 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts, "metadata": metadata})])
-        return pa.array(np.concatenate([[], *(machine.probabilities(_features(part)) for part in parts)]))
+        parts = slices([pa.record_batch({"text": texts, "metadata": metadata})], finer=_FINER_SLICES)
+        # As in `map_batches`, the worker outlives its task and must not hold on to freed memory.
+        pa.set_memory_pool(pa.system_memory_pool())
+        scores = np.concatenate([[], *(machine.probabilities(_features(part)) for part in parts)])
+        pa.default_memory_pool().release_unused()
+        return pa.array(scores)
 
     return score(F.coalesce(docs["text"], F.lit("")), _metadata_hashes(docs, model.metadata))

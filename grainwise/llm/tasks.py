@@ -85,10 +85,10 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = last
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices that hold up to `SLICE_BYTES` of `column`, or one longer text."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", finer: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices that hold up to `SLICE_BYTES / finer` of `column`, or one longer text."""
     for batch in batches:
-        yield from (batch[part] for part in portions(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES))
+        yield from (batch[part] for part in portions(pc.binary_length(batch[column]).to_numpy(), SLICE_BYTES // finer))
 
 
 def map_texts(texts: DataFrame, transform: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:

@@ -69,6 +69,17 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
+def test_only_linked_roots_go_through_the_passes_again(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(hamming, "connected_components", lambda rows: taken.append(rows) or connected_components(rows))
+    groups = small_frame(spark, [(node, node % 5) for node in range(10, 60)], "node int, root int")
+    bridges = [(3, 1), (4, 3), (70, 2)]
+    joined = hamming._joined(groups, small_frame(spark, bridges, "group int, other_group int"))
+    roots = least_reachable([*range(60), 70], [*map(tuple, groups.collect()), *bridges])
+    assert_same_rows(joined.select("node", "root"), [(node, root) for node, root in roots.items() if node != root])
+    assert [rows.count() for rows in taken] == [len(bridges)]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     staying = [(2, "a b"), (None, "only here"), (None, "nor there"), (2, "other"), (4, " ")]
     docs = documents(spark, [(2, "a b"), (3, "A  B"), (None, "a b"), (5, None), *staying])

@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from grainwise.llm.factorisation import FactorisationMachine, SparseRows
 from grainwise.llm.quality import fit_quality_model, quality_score
-from grainwise.llm.queries import document_quality
+from grainwise.llm.queries import document_quality, read_table
 from grainwise.session import small_frame
 from tests.llm.support import ODD_TEXTS, documents, generated
 from tests.support import generated_tables
@@ -64,6 +65,17 @@ def test_held_out_labels_language_source_and_row_order_do_not_move_a_score(spark
     assert again == scored
 
 
+def test_fitting_gives_back_the_memory_of_its_examples(spark, monkeypatch):
+    docs, labels = (read_table(spark, generated_tables("sf0.01"), name) for name in ("documents", "labels"))
+    pool, in_use = pa.default_memory_pool(), []
+    recording = SimpleNamespace(release_unused=lambda: in_use.append(pool.bytes_allocated()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: recording)
+    before = pool.bytes_allocated()
+    fit_quality_model(docs, labels)
+    [at_release] = in_use
+    assert at_release <= before
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0), (1, 1), (4, None), (None, 1), (9, 0), (99, 1)]])
 def test_odd_rows_get_a_score(spark, labels):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "no id"), (9, "same id")])

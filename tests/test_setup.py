@@ -9,7 +9,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from grainwise import Control, Dataset, DeclarationError, Field, Measure, Table, View, files
+from grainwise import Control, Dataset, DeclarationError, Field, Measure, Table, View, files, session
 from grainwise.cli import main
 from grainwise.datasets import DATASETS
 from grainwise.plans.load import published_load
@@ -104,6 +104,14 @@ def test_load_then_query_from_the_command_line(spark, sample, warehouse, tmp_pat
     assert spark.read.parquet(str(tmp_path / "balances")).count() == 3
 
 
+def test_releasing_shuffles_also_gives_back_freed_native_memory(spark, monkeypatch):
+    reports, trim = [], session._trim_native_heap
+    monkeypatch.setattr(session, "_trim_native_heap", lambda spark: reports.append(trim(spark)))
+    session.release_shuffles(spark)
+    [report] = reports
+    assert report.startswith(("Trim native heap", "Not available"))
+
+
 def test_a_normal_form_from_the_command_line(spark, sample, capsys):
     assert main(["propose", f"{sample}/retail_order_items.parquet"]) == 0
     assert re.search(r"key\| +order_item_id\|", capsys.readouterr().out)
